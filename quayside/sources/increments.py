@@ -1,0 +1,77 @@
+"""Tables that grow by numbered folders.
+
+An increment counts only once its marker file exists, and a finished increment is never changed.
+Readers therefore never see half of a write, and a stopped writer can simply run again. A table
+has one writer at a time.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quayside.sources import files
+
+NUMBER = "increment"
+_MARKER = "_FINISHED"
+
+
+def increment_path(table: str, number: int) -> str:
+    return f"{table}/{NUMBER}={number}"
+
+
+def _started(spark: SparkSession, table: str) -> list[int]:
+    prefix = f"{NUMBER}="
+    names = files.list_names(spark, table)
+    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+
+
+def is_finished(spark: SparkSession, table: str, number: int) -> bool:
+    return files.exists(spark, f"{increment_path(table, number)}/{_MARKER}")
+
+
+def finished(spark: SparkSession, table: str) -> list[int]:
+    """The numbers of the finished increments, rising."""
+    return [number for number in _started(spark, table) if is_finished(spark, table, number)]
+
+
+def last_finished(spark: SparkSession, table: str) -> int | None:
+    return next((number for number in reversed(_started(spark, table)) if is_finished(spark, table, number)), None)
+
+
+def _write(rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = ()) -> None:
+    rows.write.mode("overwrite").format(file_format).partitionBy(*partition_by).save(path)
+    files.write_text(rows.sparkSession, f"{path}/{_MARKER}", "")
+
+
+def write_increment(rows: DataFrame, table: str, *, partition_by: Sequence[str] = ()) -> None:
+    """Add an increment after the last one that was started."""
+    number = max(_started(rows.sparkSession, table), default=-1) + 1
+    _write(rows, increment_path(table, number), "parquet", partition_by)
+
+
+def write_batch(rows: DataFrame, table: str, batch_id: int, file_format: str = "parquet") -> None:
+    """Store a streaming batch as the increment with its number.
+
+    A batch that is replayed after its increment was finished is still computed, because that is
+    what rebuilds the stream's state, but it is not stored again.
+    """
+    if is_finished(rows.sparkSession, table, batch_id):
+        rows.write.mode("append").format("noop").save()
+    else:
+        _write(rows, increment_path(table, batch_id), file_format)
+
+
+def read_folders(
+    spark: SparkSession, table: str, folders: Sequence[str], schema: str, file_format: str = "parquet"
+) -> DataFrame:
+    """The rows in some folders of a table, each with the number of its increment."""
+    schema = f"{schema}, {NUMBER} bigint"
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).format(file_format).option("basePath", table).load(list(folders))
+
+
+def read_increments(spark: SparkSession, table: str, schema: str, file_format: str = "parquet") -> DataFrame:
+    """The rows of all finished increments."""
+    folders = [increment_path(table, number) for number in finished(spark, table)]
+    return read_folders(spark, table, folders, schema, file_format).drop(NUMBER)
