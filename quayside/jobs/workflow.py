@@ -13,9 +13,10 @@ from quayside.jobs.recipes import FINAL_CHAINED, Recipe
 from quayside.jobs.score import score_requests
 from quayside.jobs.train import train
 from quayside.models.trained import load_model
-from quayside.schema import CONTAINER_KEY, MODEL_COLUMNS, TABLES, ddl
+from quayside.schema import CONTAINER_KEY, MODEL_COLUMNS, ddl
 from quayside.sources import files
 from quayside.sources.feature_specs import read_spec
+from quayside.sources.request_files import read_requests
 from quayside.sources.run_folders import model_path
 
 log = logging.getLogger(__name__)
@@ -77,8 +78,8 @@ def run_workflow(
     trained = _stage(spark, f"{output_dir}/stages/train.json", [prepared["attempt"], repr(recipe), experiment], train_stage)
 
     def score_stage() -> dict:
-        requests = spark.read.schema(ddl(TABLES["requests"])).parquet(requests_path)
-        score_requests(requests, load_model(spark, model_path(runs_dir, experiment, trained["run_id"])), scoring_dir)
+        model = load_model(spark, model_path(runs_dir, experiment, trained["run_id"]))
+        score_requests(read_requests(spark, requests_path), model, scoring_dir)
         return {"predictions": f"{scoring_dir}/predictions"}
 
     scored = _stage(spark, f"{output_dir}/stages/score.json", [trained["attempt"], requests_path], score_stage)

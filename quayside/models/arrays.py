@@ -10,8 +10,8 @@ BLOCK_ROWS = 384
 
 
 def to_matrix(lists: pa.Array) -> np.ndarray:
-    """Equally long lists as the rows of a matrix."""
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
+    """Equally long lists as the rows of a matrix, with NaN for null."""
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
 def to_lists(matrix: np.ndarray) -> pa.Array:

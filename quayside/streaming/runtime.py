@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quayside.schema import TABLES, ddl
 from quayside.session import is_local, overridden
+from quayside.sources.request_files import load_requests
 
 # Rows count however late they come, so no job sets a watermark and state is never evicted. It is
 # kept on disk, and each batch saves only its changes to the checkpoint.
@@ -35,8 +36,10 @@ CATCH_UP = StreamOptions()
 
 def watch(spark: SparkSession, path: str, table: str, options: StreamOptions) -> DataFrame:
     """The files that arrive in a folder or match a glob, with the declared schema of ``table``."""
-    reader = spark.readStream.schema(ddl(TABLES[table])).option("maxFilesPerTrigger", options.max_files_per_batch)
-    return reader.format(options.file_format).load(path)
+    reader = spark.readStream.option("maxFilesPerTrigger", options.max_files_per_batch)
+    if table == "requests":
+        return load_requests(reader, path, options.file_format)
+    return reader.load(path, options.file_format, ddl(TABLES[table]))
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
