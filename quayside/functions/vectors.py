@@ -1,19 +1,16 @@
-"""Spark ML vectors built from columns."""
+"""Sparse Spark ML vectors built from columns, without sending rows to Python.
+
+Spark converts arrays to dense vectors only. But in Parquet a vector is a plain struct, so a stored
+struct of that layout reads back as one.
+"""
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 _SPARSE = 0
 
 
-def sparse_vector(size: Column, indices: Column, values: Column) -> Column:
-    """A sparse vector from rising ``indices``.
-
-    Spark converts arrays to dense vectors only. Going through JSON gives a sparse one without
-    sending every row to Python.
-    """
-    fields = F.struct(F.lit(_SPARSE).alias("type"), size.alias("size"), indices.alias("indices"), values.alias("values"))
-    holder = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), holder)["vector"]
+def sparse_vector_fields(size: Column, indices: Column, values: Column) -> Column:
+    """The stored layout of a sparse vector with rising ``indices``."""
+    layout = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
+    return F.struct(F.lit(_SPARSE), size, indices, values).cast(layout)

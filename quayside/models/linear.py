@@ -6,13 +6,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.vectors import sparse_vector
-from quayside.operators.encoding import Moments, VectorLayout, moments_of, with_hot_slots
+from quayside.functions.vectors import sparse_vector_fields
+from quayside.operators.encoding import Moments, VectorLayout, moments_of, token_of, with_hot_slots
+from quayside.operators.lookup import lookup_tokens
 from quayside.operators.vocabulary import build_text_vocabulary
 from quayside.schema import LATE_FLAG, LATE_SCORE, TEXT_FEATURES, WEIGHT
 from quayside.session import spread
@@ -31,51 +31,42 @@ _CURVATURE = 0.2
 _BALLAST_VALUE = 1e6
 
 
-@dataclass(frozen=True)
-class _Inputs:
-    moments: Moments
-    vocabulary: DataFrame
-    layout: VectorLayout
-
-    def with_features(self, rows: DataFrame, row_key: Sequence[str]) -> DataFrame:
-        weight = self.moments.standardise(WEIGHT) if self.moments.variance else F.lit(0.0)
-        values = F.array_prepend(F.array_repeat(F.lit(1.0), len(TEXT_FEATURES)), weight)
-        features = sparse_vector(F.lit(self.layout.size), F.array_prepend("hot_slots", 0), values)
-        slotted = with_hot_slots(spread(rows), self.vocabulary, self.layout, row_key)
-        return slotted.select(*rows.columns, features.alias("features"))
-
-
 @dataclass(frozen=True)
 class LinearModel:
-    inputs: _Inputs
-    regression: LogisticRegressionModel
-
-    @property
-    def iterations(self) -> int:
-        return self.regression.summary.totalIterations
+    """``by_token`` is a stored table of ``feature``, ``token`` and ``coefficient``."""
 
-    @property
-    def objective(self) -> float:
-        return self.regression.summary.objectiveHistory[-1]
+    moments: Moments
+    intercept: float
+    weight_coefficient: float
+    by_token: DataFrame
+    iterations: int
+    objective: float
 
     def score(self, rows: DataFrame, row_key: Sequence[str]) -> DataFrame:
-        scored = self.regression.transform(self.inputs.with_features(rows, row_key))
-        return scored.select(*rows.columns, vector_to_array("probability")[1].alias(LATE_SCORE))
+        tokens = {name: token_of(name) for name in TEXT_FEATURES}
+        logit = _weight_input(self.moments) * self.weight_coefficient + self.intercept
+        for name in tokens:
+            logit += F.zeroifnull(f"{name}_coefficient")
+        joined = lookup_tokens(rows, self.by_token, tokens, "coefficient", row_key=row_key)
+        return joined.select(*rows.columns, (1 / (1 + F.exp(-logit))).alias(LATE_SCORE))
 
     def coefficients(self) -> DataFrame:
         """By feature and value; the weight and the intercept have a null token."""
-        spark = self.inputs.vocabulary.sparkSession
-        values = self.regression.coefficients.toArray()
-        by_slot = spark.createDataFrame(pa.table({"slot": np.arange(values.size), "coefficient": values}))
-        starts = self.inputs.layout.block_starts
-        start = F.element_at(F.map_from_arrays(F.lit(list(starts)), F.lit(list(starts.values()))), F.col("feature"))
-        others = pa.table({"feature": [WEIGHT, "(intercept)"], "coefficient": [values[0], self.regression.intercept]})
-        return (
-            self.inputs.vocabulary.withColumn("slot", start + F.col("token_index"))
-            .join(by_slot, "slot")
-            .select("feature", "token", "coefficient")
-            .unionByName(spark.createDataFrame(others), allowMissingColumns=True)
-        )
+        others = {"feature": [WEIGHT, "(intercept)"], "coefficient": [self.weight_coefficient, self.intercept]}
+        spark = self.by_token.sparkSession
+        return self.by_token.unionByName(spark.createDataFrame(pa.table(others)), allowMissingColumns=True)
+
+
+def _weight_input(moments: Moments) -> Column:
+    return moments.standardise(WEIGHT) if moments.variance else F.lit(0.0)
+
+
+def _by_token(vocabulary: DataFrame, layout: VectorLayout, values: np.ndarray) -> DataFrame:
+    by_slot = vocabulary.sparkSession.createDataFrame(pa.table({"slot": np.arange(values.size), "coefficient": values}))
+    starts = layout.block_starts
+    start = F.element_at(F.map_from_arrays(F.lit(list(starts)), F.lit(list(starts.values()))), F.col("feature"))
+    slotted = vocabulary.withColumn("slot", start + F.col("token_index"))
+    return materialize(slotted.join(by_slot, "slot").select("feature", "token", "coefficient"), "coefficients")
 
 
 def _with_ballast(examples: DataFrame, size: int, n_rows: int) -> DataFrame:
@@ -86,7 +77,7 @@ def _with_ballast(examples: DataFrame, size: int, n_rows: int) -> DataFrame:
     puts a floor under every variance, matched to the penalty, and moves the optimum by about 1e-5.
     """
     variance_floor = 2 * PENALTY / _CURVATURE
-    indicators = sparse_vector(
+    indicators = sparse_vector_fields(
         F.lit(size), F.sequence(F.lit(1), F.lit(size - 1)), F.array_repeat(F.lit(_BALLAST_VALUE), size - 1)
     )
     ballast = examples.sparkSession.range(1, numPartitions=1).select(
@@ -97,13 +88,17 @@ def _with_ballast(examples: DataFrame, size: int, n_rows: int) -> DataFrame:
 
 def fit_linear(training: DataFrame, row_key: Sequence[str]) -> LinearModel | None:
     """Fit to convergence on rows flagged 0 or 1; None if either flag is lacking."""
-    n_rows, n_late, moments = training.agg(F.count("*"), F.count_if(F.col(LATE_FLAG) == 1), moments_of(WEIGHT)).first()
+    totals = training.agg(F.count("*"), F.count_if(F.col(LATE_FLAG) == 1), moments_of(WEIGHT))
+    n_rows, n_late, statistics = totals.first()
     if n_late in (0, n_rows):
         return None
     min_rows = math.floor(n_rows * 2 * PENALTY * NEGLIGIBLE_COEFFICIENT)
     vocabulary = build_text_vocabulary(training, new_folder(training.sparkSession, "baseline"), min_rows=min_rows)
-    inputs = _Inputs(Moments(*moments), vocabulary, VectorLayout.of(vocabulary))
-    examples = _with_ballast(inputs.with_features(training, row_key), inputs.layout.size, n_rows)
+    moments, layout = Moments(*statistics), VectorLayout.of(vocabulary)
+    values = F.array(_weight_input(moments), *(F.lit(1.0) for _ in TEXT_FEATURES))
+    features = sparse_vector_fields(F.lit(layout.size), F.array_prepend("hot_slots", 0), values)
+    examples = with_hot_slots(spread(training), vocabulary, layout, row_key).withColumn("features", features)
+    examples = materialize(_with_ballast(examples, layout.size, n_rows), "baseline-examples", vectors=["features"])
     estimator = LogisticRegression(
         labelCol=LATE_FLAG,
         weightCol="row_weight",
@@ -113,7 +108,15 @@ def fit_linear(training: DataFrame, row_key: Sequence[str]) -> LinearModel | Non
         maxIter=_MAX_ITERATIONS,
         tol=_TOLERANCE,
     )
-    model = LinearModel(inputs, estimator.fit(materialize(examples, "baseline-examples")))
-    if model.iterations >= _MAX_ITERATIONS:
+    fitted = estimator.fit(examples)
+    if fitted.summary.totalIterations >= _MAX_ITERATIONS:
         raise RuntimeError(f"the baseline did not converge in {_MAX_ITERATIONS} iterations")
-    return model
+    coefficients = fitted.coefficients.toArray()
+    return LinearModel(
+        moments=moments,
+        intercept=fitted.intercept,
+        weight_coefficient=float(coefficients[0]),
+        by_token=_by_token(vocabulary, layout, coefficients),
+        iterations=fitted.summary.totalIterations,
+        objective=fitted.summary.objectiveHistory[-1],
+    )

@@ -5,6 +5,7 @@ of the table. Here the order is first cut into slices of similar size. Windows r
 and what earlier slices contribute is added from a table with one row per slice.
 """
 
+import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -28,31 +29,34 @@ def slice_count(rows: DataFrame, n_rows: int) -> int:
     return min(max(4 * cores, n_rows // ROWS_PER_SLICE), MAX_SLICES)
 
 
-def range_slices(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A slice number that never falls as ``keys`` rise and that cuts ``rows`` into similar parts.
+def range_sliced(rows: DataFrame, keys: Sequence[str], sample_from: DataFrame | None = None) -> DataFrame:
+    """Add a slice number that never falls as ``keys`` rise and that cuts the rows into similar parts.
 
-    The cut points are sampled now and built into the expression, so a task that runs again gives
-    every row the same slice. The sample decides the balance only, never a result.
+    The cut points are sampled now and built into the plan, so a task that runs again gives every
+    row the same slice. The sample decides the balance only, never a result. Where ``rows`` come from
+    an aggregation, pass its input as ``sample_from`` to avoid running the aggregation once more.
     """
-    key_rows = rows.select(*keys)
+    key_rows = (rows if sample_from is None else sample_from).select(*keys)
     n_rows = key_rows.count()
     fraction = min(1.0, slice_count(rows, n_rows) / max(n_rows, 1))
-    key = F.struct(*keys)
-    drawn = F.sort_array(F.collect_set(key))
-    cuts_json, n_cuts = key_rows.sample(fraction, SEED).agg(F.to_json(drawn), F.size(drawn)).first()
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(key_rows.schema))
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(cuts, passed + step) <= key, passed + step).otherwise(passed)
-
-    halving_steps = [1 << bit for bit in reversed(range(max(n_cuts.bit_length(), 1)))]
-    return F.aggregate(F.lit(halving_steps), F.lit(0), advance)
-
-
-def hash_slices(rows: DataFrame, hashed: str) -> Column:
-    """Slices of a 64-bit hash, which is uniform and so needs no sample."""
+    drawn = F.sort_array(F.collect_set(F.struct(*keys)))
+    cuts = json.loads(key_rows.sample(fraction, SEED).agg(F.to_json(drawn)).first()[0])
+
+    # A binary search with one projection per halving, which unlike a lambda runs as generated code.
+    # Each halving carries only the cuts that it can reach, so the plan holds every cut once.
+    search = rows.withColumns({"sort_key": F.struct(*keys), SLICE: F.lit(0)})
+    for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        reachable = F.from_json(F.lit(json.dumps(cuts[step - 1 :: 2 * step])), ArrayType(key_rows.schema))
+        upper_half = F.when(F.get(reachable, SLICE) <= F.col("sort_key"), 1).otherwise(0)
+        search = search.withColumn(SLICE, F.expr(f"2 * {SLICE}") + upper_half)
+    # The generator keeps later filters from inlining the search, whose size would double per step.
+    return search.select(*rows.columns, F.explode(F.array(SLICE)).alias(SLICE))
+
+
+def hash_sliced(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`range_sliced` where the first key is a 64-bit hash, which needs no sample."""
     bits = slice_count(rows, rows.count()).bit_length() - 1
-    return (F.shiftright(hashed, 64 - bits) + (1 << (bits - 1))).cast("int")
+    return rows.withColumn(SLICE, (F.shiftright(keys[0], 64 - bits) + (1 << (bits - 1))).cast("int"))
 
 
 class Running(NamedTuple):
@@ -85,11 +89,9 @@ def with_running(
 ) -> DataFrame:
     """Add aggregates over each row and those before it in its group, in rising ``order``.
 
-    ``order`` must be unique within a group. Where ``rows`` come from an aggregation, pass its input
-    as ``sample_from`` to choose the slices without running the aggregation once more.
+    ``order`` must be unique within a group. For ``sample_from`` see :func:`range_sliced`.
     """
-    slices = range_slices(rows if sample_from is None else sample_from, [*by, *order])
-    sliced = rows.withColumns({"group_key": F.struct(*by), SLICE: slices})
+    sliced = range_sliced(rows, [*by, *order], sample_from).withColumn("group_key", F.struct(*by))
 
     slices_of_group = Window.partitionBy("group_key").orderBy(SLICE)
     earlier_slices = slices_of_group.rowsBetween(Window.unboundedPreceding, -1)
@@ -129,16 +131,16 @@ def _positioned(sliced: DataFrame, starts: list[int], order: Sequence[str], name
     return sliced.withColumn(name, start + within - 1).drop(SLICE)
 
 
-def with_position(rows: DataFrame, order: Sequence[str], name: str, slices: Column | None = None) -> DataFrame:
+def with_position(rows: DataFrame, order: Sequence[str], name: str, slicer: Callable = range_sliced) -> DataFrame:
     """Number all rows from 0 in rising ``order``, which must be unique."""
-    sliced = rows.withColumn(SLICE, range_slices(rows, order) if slices is None else slices)
+    sliced = slicer(rows, order)
     return _positioned(sliced, _slice_starts(sliced), order, name)
 
 
 def at_positions(rows: DataFrame, order: Sequence[str], name: str, positions: Iterable[int]) -> DataFrame:
     """The rows at the given positions of the order. Only the slices that hold them are sorted."""
     positions = list(positions)
-    sliced = rows.withColumn(SLICE, range_slices(rows, order))
+    sliced = range_sliced(rows, order)
     starts = _slice_starts(sliced)
     needed = (np.searchsorted(starts, positions, side="right") - 1).tolist()
     return _positioned(sliced.where(F.col(SLICE).isin(needed)), starts, order, name).where(F.col(name).isin(positions))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.ordering import hash_slices, with_position
+from quayside.operators.ordering import hash_sliced, with_position
 from quayside.schema import BATCH_SIZE, SEED
 
 
@@ -28,5 +28,5 @@ def shuffle_into_batches(
 ) -> DataFrame:
     """Add ``shuffle_pos``, the row's place in a random order of the whole table, and ``batch_no``."""
     drawn = rows.withColumn("lot", lot(key, seed, "shuffle"))
-    shuffled = with_position(drawn, ["lot", *key], "shuffle_pos", hash_slices(drawn, "lot"))
+    shuffled = with_position(drawn, ["lot", *key], "shuffle_pos", hash_sliced)
     return shuffled.drop("lot").withColumn("batch_no", batch_number("shuffle_pos", batch_size))

@@ -32,12 +32,13 @@ MATCHES = AppendedTable(
 def count_hourly_traffic(
     spark: SparkSession, requests_path: str, output_dir: str, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
-    """Keep :data:`HOURLY_TRAFFIC` current by UTC hour. Bodies are parsed where they are read, never shuffled."""
-    parsed = parse_bodies(watch(spark, requests_path, "requests", options))
+    """Keep :data:`HOURLY_TRAFFIC` current: requests, rejections and instances per UTC hour."""
+    requests = first_arrivals(watch(spark, requests_path, "requests", options), "request_id")
     seconds = F.unix_seconds("received_at")
     hour_start = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600))).alias("hour_start")
     traffic = (
-        first_arrivals(parsed.select("request_id", hour_start, instance_count()), "request_id")
+        parse_bodies(requests)
+        .select(hour_start, instance_count())
         .groupBy("hour_start")
         .agg(
             F.count("*").alias("n_requests"),

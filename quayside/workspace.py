@@ -3,11 +3,13 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Collection
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from quayside.session import is_local
-from quayside.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -33,6 +35,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Cut lineage by writing the rows to the shared folder, where they outlive any executor."""
-    return write_table(rows, new_folder(rows.sparkSession, purpose), "rows")
+def materialize(rows: DataFrame, purpose: str, *, vectors: Collection[str] = ()) -> DataFrame:
+    """Cut lineage by writing the rows to the shared folder, where they outlive any executor.
+
+    The columns named in ``vectors`` hold the fields of a vector and come back as Spark ML vectors.
+    """
+    path = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    fields = [StructField(field.name, VectorUDT()) if field.name in vectors else field for field in rows.schema]
+    return rows.sparkSession.read.schema(StructType(fields)).parquet(path)
