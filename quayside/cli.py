@@ -3,17 +3,22 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from argparse import Namespace
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from quayside.jobs import prepare, score
+from quayside.jobs import evaluate, score
+from quayside.jobs.merge import merge_delivery
+from quayside.jobs.prepare import BILL_INPUT_COLUMNS, prepare_period
 from quayside.jobs.recipes import FINAL_CHAINED, RECIPES
 from quayside.jobs.runs import catalog_runs, load_metric_files
+from quayside.jobs.split import split_table
 from quayside.jobs.train import train
 from quayside.jobs.workflow import run_workflow
 from quayside.models.trained import load_model
-from quayside.plans import datasets, evaluation, features, preparation, runs, scoring, streams, training
+from quayside.operators.splits import POLICIES
+from quayside.plans.catalog import named_queries
 from quayside.session import get_session
 from quayside.sources.bills import read_bills
 from quayside.sources.feature_specs import read_spec
@@ -21,108 +26,140 @@ from quayside.sources.model_tables import read_model_table
 from quayside.sources.request_files import REQUEST_FORMATS, read_requests
 from quayside.sources.run_folders import read_run_files
 from quayside.sources.tables import write_table
+from quayside.sources.versions import new_version, resolve
+from quayside.streaming import monitoring, preparation
 from quayside.streaming.runtime import StreamOptions
 from quayside.streaming.scoring import answer_arriving_requests
 
+# The streaming jobs other than scoring, and the tables that each one watches.
+_STREAMS = {
+    "model_table": (preparation.prepare_arriving_bills, ("bills",)),
+    "vocabulary": (preparation.count_arriving_tokens, ("shipments",)),
+    "traffic": (monitoring.count_hourly_traffic, ("requests",)),
+    "matches": (monitoring.match_replies, ("requests", "replies")),
+    "confusion": (monitoring.count_confusions, ("scores",)),
+}
+
+# An option without a default is required.
 _OPTIONS = {
     "bills": {"nargs": "+", "help": "Parquet files or folders of bills of lading"},
     "period": {"help": "name of the data period, such as 201901-202212"},
+    "blank-as-missing": {"action": "store_true", "default": False, "help": "read blank text as unknown"},
     "table": {"help": "model table as Parquet or CSV"},
+    "policy": {"choices": POLICIES, "help": "how to split"},
     "spec": {"help": "feature specification"},
-    "recipe": {"choices": RECIPES, "default": FINAL_CHAINED.name},
+    "recipe": {"choices": RECIPES, "default": FINAL_CHAINED.name, "help": "what to train"},
     "experiment": {"default": "release", "help": "name under which runs are grouped"},
     "requests": {"help": "file or folder of scoring requests"},
     "format": {"choices": REQUEST_FORMATS, "default": "parquet", "help": "a request log, or one body per file"},
     "model": {"help": "model folder of a run, or Parquet table of tensors"},
+    "reports": {"nargs": "+", "choices": evaluate.REPORTS, "default": evaluate.HOLDOUT_REPORTS},
     "size": {"type": int, "default": 2, "help": "rows to draw"},
+    "keep": {"choices": _STREAMS, "help": "the table to keep current"},
+    "inputs": {"nargs": "+", "help": "the folder to watch; for matches, that of requests and that of replies"},
     "interval": {"default": None, "help": "keep running at this pace, such as '30 seconds'"},
     "runs": {"help": "folder of experiments"},
+    "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of %(choices)s"},
     "data": {"help": "folder of the standard Parquet tables"},
-    "name": {"help": "name of a query"},
     "output": {"help": "folder for the job's outputs"},
 }
+# Options that may name the output of another job by a path with @current in it.
+_VERSIONED_OPTIONS = ("table", "spec", "model", "requests")
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    modules = (preparation, features, datasets, training, evaluation, runs, scoring, streams)
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
+def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Turn bills into a period's model table and feature specification."""
-    prepare.prepare_period(spark, args.bills, args.period, args.output)
+    prepare_period(spark, args.bills, args.period, args.output, blank_as_missing=args.blank_as_missing)
 
 
-def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge a delivery of bills into a model table stored by month."""
-    prepare.merge_delivery(read_bills(spark, args.bills, prepare.BILL_INPUT_COLUMNS), args.output)
+    merge_delivery(read_bills(spark, args.bills, BILL_INPUT_COLUMNS), f"{args.output}/merged_table")
+
 
+def _split(spark: SparkSession, args: Namespace) -> None:
+    """Split a model table into training, validation and test rows."""
+    table, key = read_model_table(spark, args.table)
+    split_table(table, POLICIES[args.policy], key, args.output)
 
-def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+
+def _train(spark: SparkSession, args: Namespace) -> None:
     """Train a model, log it as a run and print where it is saved."""
     table, key = read_model_table(spark, args.table)
-    print(train(table, read_spec(spark, args.spec), RECIPES[args.recipe], args.output, args.experiment, key).model_path)
+    run = train(table, read_spec(spark, args.spec), RECIPES[args.recipe], f"{args.output}/runs", args.experiment, key)
+    print(run.model_path)
 
 
-def _score(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Score requests and write the prediction table."""
-    score.score_requests(read_requests(spark, args.requests, args.format), load_model(spark, args.model), args.output)
+def _evaluate(spark: SparkSession, args: Namespace) -> None:
+    """Score a whole held-out table with a stored model and write its reports."""
+    table, key = read_model_table(spark, args.table)
+    evaluate.evaluate_model(table, load_model(spark, args.model), key, args.output, reports=args.reports)
 
 
-def _check(spark: SparkSession, args: argparse.Namespace) -> None:
+def _check(spark: SparkSession, args: Namespace) -> None:
     """Show truth beside prediction for a sample of held-out rows."""
     table, key = read_model_table(spark, args.table)
     score.spot_check(table, load_model(spark, args.model), args.size, args.output, key=key).show(truncate=False)
 
 
-def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
+def _score(spark: SparkSession, args: Namespace) -> None:
+    """Score requests and write the prediction table."""
+    score.score_requests(read_requests(spark, args.requests, args.format), load_model(spark, args.model), args.output)
+
+
+def _serve(spark: SparkSession, args: Namespace) -> None:
     """Answer requests as their files arrive in a folder."""
-    options = StreamOptions(args.format, args.interval)
-    answer_arriving_requests(spark, args.requests, load_model(spark, args.model), args.output, options).awaitTermination()
+    model, options = load_model(spark, args.model), StreamOptions(args.format, args.interval)
+    answer_arriving_requests(spark, args.requests, model, f"{args.output}/service", options).awaitTermination()
 
 
-def _workflow(spark: SparkSession, args: argparse.Namespace) -> None:
+def _follow(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table current as files arrive."""
+    job, tables = _STREAMS[args.keep]
+    if len(args.inputs) != len(tables):
+        raise SystemExit(f"{args.keep} needs one input folder for each of: {', '.join(tables)}")
+    options = StreamOptions(interval=args.interval)
+    job(spark, *args.inputs, f"{args.output}/live_{args.keep}", options).awaitTermination()
+
+
+def _workflow(spark: SparkSession, args: Namespace) -> None:
     """Prepare, train and score in one restartable run."""
     recipe = RECIPES[args.recipe]
     run_workflow(spark, args.bills, args.requests, args.period, args.output, recipe=recipe, experiment=args.experiment)
 
 
-def _catalog(spark: SparkSession, args: argparse.Namespace) -> None:
+def _catalog(spark: SparkSession, args: Namespace) -> None:
     """Load run folders into tables of runs, parameters and metrics."""
     run_files = read_run_files(spark, args.runs)
     catalog_runs(run_files, args.output)
     load_metric_files(run_files, args.output)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a named query and store its result."""
-    queries = named_queries()
-    if args.name not in queries:
-        raise SystemExit(f"unknown query {args.name}; choose from {', '.join(sorted(queries))}")
-    query = queries[args.name]
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query, store its result and show its first rows."""
+    query = named_queries()[args.name]
     folder = {"output_dir": args.output} if "output_dir" in inspect.signature(query).parameters else {}
-    write_table(query(spark, args.data, **folder), args.output, "result").show()
+    with new_version(spark, f"{args.output}/results/{args.name}") as version:
+        write_table(query(spark, args.data, **folder), version).show()
 
 
 _COMMANDS = {
-    "prepare": (_prepare, ("bills", "period")),
+    "prepare": (_prepare, ("bills", "period", "blank-as-missing")),
     "merge": (_merge, ("bills",)),
+    "split": (_split, ("table", "policy")),
     "train": (_train, ("table", "spec", "recipe", "experiment")),
-    "score": (_score, ("requests", "format", "model")),
+    "evaluate": (_evaluate, ("table", "model", "reports")),
     "check": (_check, ("table", "model", "size")),
+    "score": (_score, ("requests", "format", "model")),
     "serve": (_serve, ("requests", "format", "model", "interval")),
+    "follow": (_follow, ("keep", "inputs", "interval")),
     "workflow": (_workflow, ("bills", "requests", "period", "recipe", "experiment")),
     "catalog": (_catalog, ("runs",)),
     "query": (_query, ("name", "data")),
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quayside", description="Sea-freight lateness jobs on Apache Spark.")
     commands = parser.add_subparsers(required=True)
     for name, (action, options) in _COMMANDS.items():
@@ -130,7 +167,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.set_defaults(action=action)
         for option in (*options, "output"):
             command.add_argument(f"--{option}", required="default" not in _OPTIONS[option], **_OPTIONS[option])
-    args = parser.parse_args(argv)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quayside").setLevel(logging.INFO)
-    args.action(SparkSession.getActiveSession() or get_session(), args)
+    spark = SparkSession.getActiveSession() or get_session()
+    for option in _VERSIONED_OPTIONS:
+        if option in args:
+            setattr(args, option, resolve(spark, getattr(args, option)))
+    args.action(spark, args)

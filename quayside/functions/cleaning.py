@@ -43,9 +43,10 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def clean_text(text: Column | str) -> Column:
-    """Fill, then strip: null becomes the stand-in, while a blank becomes empty text."""
-    return strip(or_unknown(text))
+def clean_text(text: Column | str, *, blank_as_missing: bool = False) -> Column:
+    """Stripped text. Null becomes the stand-in, and a blank becomes empty unless ``blank_as_missing``."""
+    stripped = strip(text)
+    return or_unknown(F.nullif(stripped, F.lit("")) if blank_as_missing else stripped)
 
 
 def parse_integer(text: Column, data_type: str) -> Column:

@@ -11,6 +11,11 @@ def wide(count: Column | str) -> Column:
     return as_column(count).cast("decimal(38,0)")
 
 
+def quotient(count: Column | str, divisor: Column | int) -> Column:
+    """Whole-number division, exact also beyond the integers that a double holds."""
+    return F.call_function("div", as_column(count), F.lit(divisor))
+
+
 def share_or_zero(part: Column | str, whole: Column | str) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
@@ -21,7 +26,7 @@ def rounded_ratio(part: Column | str, whole: Column | str, decimals: int) -> Col
     Dividing as doubles first would move some ties to one side before they are rounded.
     """
     scaled, divisor = wide(part) * 10**decimals, F.nullifzero(wide(whole))
-    units = F.call_function("div", scaled, divisor)
+    units = quotient(scaled, divisor)
     goes_up = 2 * (scaled % divisor) + units % 2 > divisor
     return (units + goes_up.cast("int")) / 10**decimals
 

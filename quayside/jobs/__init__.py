@@ -1 +1,5 @@
-"""Batch jobs: each reads its inputs, writes named outputs below one folder and logs a summary."""
+"""Batch jobs: each reads tables, applies operators and publishes its outputs.
+
+A job writes into a subfolder of the output folder that is named after it, as a new version of that
+subfolder (see :mod:`quayside.sources.versions`). Running it again replaces all its outputs at once.
+"""

@@ -8,19 +8,25 @@ from pyspark.sql import functions as F
 from quayside.jobs.summary import report
 from quayside.models.linear import fit_linear
 from quayside.schema import LATE_FLAG, LATE_SCORE
+from quayside.session import spread
 from quayside.sources.tables import write_table
+from quayside.sources.versions import new_version
 
 
 def train_baseline(table: DataFrame, is_training: Column, key: Sequence[str], output_dir: str) -> DataFrame:
-    """Fit on the chosen rows, store ``coefficients``, and return all rows with ``in_training`` and a score.
+    """Fit on the chosen rows, publish the coefficients in ``baseline``, and score all rows.
 
-    If the training rows lack either flag there is no model, and every score is null.
+    ``in_training`` marks the rows that were fitted. If they lack either flag there is no model, and
+    every score is null.
     """
+    spark = table.sparkSession
     rows = table.withColumn("in_training", (is_training & F.col(LATE_FLAG).isin(0, 1)).eqNullSafe(True))
     model = fit_linear(rows.where("in_training"), key)
-    if model is None:
-        report(table.sparkSession, output_dir, "baseline", {"iterations": 0, "objective": None})
-        return rows.withColumn(LATE_SCORE, F.lit(None).cast("double"))
-    write_table(model.coefficients(), output_dir, "coefficients")
-    report(table.sparkSession, output_dir, "baseline", {"iterations": model.iterations, "objective": model.objective})
-    return model.score(rows, key)
+    with new_version(spark, f"{output_dir}/baseline") as folder:
+        if model is None:
+            report(spark, folder, {"iterations": 0, "objective": None})
+            return rows.withColumn(LATE_SCORE, F.lit(None).cast("double"))
+        write_table(model.coefficients(), f"{folder}/coefficients")
+        statistics = {"weight_mean": model.moments.mean, "weight_variance": model.moments.variance}
+        report(spark, folder, {"iterations": model.iterations, "objective": model.objective, **statistics})
+        return model.score(spread(rows, key), key)

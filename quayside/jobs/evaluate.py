@@ -1,46 +1,107 @@
-"""Jobs that store the evaluation of scored rows."""
+"""Jobs that store the evaluation of scored rows, or of a stored model."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.jobs.runs import merge_metrics
-from quayside.operators import confusion, distributions, losses, roc
-from quayside.operators.splits import TEST, VAL, in_split
-from quayside.schema import CLASSES, SCORE_GROUP
+from quayside.models.base import Model
+from quayside.operators import class_reports, confusion, distributions, losses, roc
+from quayside.operators.splits import SPLIT, TEST, VAL, in_split
+from quayside.schema import CLASSES, SCORE_GROUP, TABLES
+from quayside.session import run_concurrently, spread
 from quayside.sources.run_folders import now_ms
 from quayside.sources.tables import write_table
+from quayside.sources.versions import new_version
+from quayside.workspace import materialize
 
-# The reports that a training run can store, each a function of the scored rows and the classes.
-REPORTS: dict[str, Callable[[DataFrame, Sequence[str]], DataFrame]] = {
-    "flag_confusion": lambda scores, _: confusion.flag_matrix(scores),
-    "roc_points": lambda scores, _: roc.roc_curve(scores),
-    "roc_auc": lambda scores, _: roc.flag_auc(scores),
-    "test_score_medians": lambda scores, _: distributions.medians(scores.where(in_split(TEST))).drop("train_median"),
-    "test_score_density": lambda scores, _: distributions.density(scores.where(in_split(TEST))),
-    "class_confusion": lambda scores, classes: confusion.class_matrix(scores, classes=classes),
-    "one_vs_rest": lambda scores, classes: confusion.one_vs_rest_counts(
-        scores.where(in_split(VAL, TEST)), classes=classes
-    ),
-    "class_report": lambda scores, classes: confusion.classification_report(scores, classes=classes),
-    "class_auc_hard": lambda scores, classes: confusion.hard_class_auc(scores, classes=classes),
-    "class_auc_scores": lambda scores, classes: roc.class_auc(scores, classes=classes),
+# Reports as functions of the scored rows and the classes.
+_FROM_SCORES: dict[str, Callable[..., DataFrame]] = {
+    "evaluation": losses.evaluate,
+    "evaluation_by_month": partial(losses.evaluate, by=(*SCORE_GROUP, "report_month")),
+    "flag_confusion": lambda scores, classes: confusion.flag_matrix(scores),
+    "roc_points": lambda scores, classes: roc.roc_curve(scores),
+    "roc_auc": lambda scores, classes: roc.flag_auc(scores),
+    "test_score_medians": lambda scores, classes: distributions.medians(scores.where(in_split(TEST))),
+    "test_score_density": lambda scores, classes: distributions.density(scores.where(in_split(TEST))),
+    "one_vs_rest": lambda scores, classes: confusion.one_vs_rest(scores.where(in_split(VAL, TEST)), classes=classes),
+    "class_auc_scores": roc.class_auc,
 }
+# Reports as functions of the cells of the class confusion matrix, which are counted once for all of them.
+_FROM_CELLS: dict[str, Callable[..., DataFrame]] = {
+    "class_confusion": confusion.class_matrix,
+    "class_report": class_reports.classification_report,
+    "class_auc_hard": class_reports.hard_class_auc,
+}
+REPORTS = (*_FROM_SCORES, *_FROM_CELLS)
+HOLDOUT_REPORTS = ("evaluation", "evaluation_by_month", "flag_confusion", "roc_auc", *_FROM_CELLS)
+
+
+def write_reports(
+    scores: DataFrame, names: Collection[str], folder: str, classes: Sequence[str] = CLASSES
+) -> dict[str, DataFrame]:
+    """Store some of :data:`REPORTS` as tables of their names, side by side, and return them.
+
+    The class report is also written as one text per model and split, in ``class_report_text``.
+    """
+    if unknown := set(names) - set(REPORTS):
+        raise ValueError(f"unknown reports {sorted(unknown)}; choose from {REPORTS}")
+    needs_cells = any(name in _FROM_CELLS for name in names)
+    cells = materialize(confusion.class_cells(scores, classes=classes), "cells") if needs_cells else None
+
+    def write(name: str) -> DataFrame:
+        build, source = (_FROM_CELLS[name], cells) if name in _FROM_CELLS else (_FROM_SCORES[name], scores)
+        table = write_table(build(source, classes=classes), f"{folder}/{name}")
+        if name == "class_report":
+            texts = class_reports.report_texts(table, classes=classes)
+            texts.write.partitionBy(*SCORE_GROUP).text(f"{folder}/class_report_text")
+        return table
+
+    return dict(zip(names, run_concurrently(scores.sparkSession, *(partial(write, name) for name in names))))
 
 
-def write_report(scores: DataFrame, name: str, output_dir: str, classes: Sequence[str] = CLASSES) -> DataFrame:
-    """Store one of :data:`REPORTS` as a table. The class report also gets a text per model and split."""
-    table = write_table(REPORTS[name](scores, classes), output_dir, name)
-    if name == "class_report":
-        texts = confusion.report_texts(table, classes=classes)
-        texts.write.mode("overwrite").partitionBy(*SCORE_GROUP).text(f"{output_dir}/class_report_text")
-    return table
+def write_scores(rows: DataFrame, model: Model, model_name: str, key: Sequence[str], path: str) -> DataFrame:
+    """Score rows that have a split, and store them in the layout that the reports read.
+
+    A head that the model lacks is null. A ``class_weight`` of the rows is kept.
+    """
+    scored = model.score(rows, key).withColumn("model_name", F.lit(model_name))
+    layout = {name: data_type for name, data_type in TABLES["scores"].items() if name != "row_id"}
+    columns = (
+        F.col(name) if name in scored.columns else F.lit(None).cast(data_type).alias(name)
+        for name, data_type in {**layout, "class_weight": "double"}.items()
+    )
+    return write_table(scored.select(*key, *columns), path)
+
+
+def publish_reports(scores: DataFrame, names: Collection[str], output_dir: str) -> dict[str, DataFrame]:
+    """Publish some of :data:`REPORTS` on logged scores in ``reports``, and return them."""
+    with new_version(scores.sparkSession, f"{output_dir}/reports") as folder:
+        return write_reports(scores, names, folder)
 
 
 def evaluate_and_log(scores: DataFrame, output_dir: str, experiment_id: str = "evaluation") -> DataFrame:
-    """Store losses and errors per model and split, and log them as metrics with one run per model."""
-    evaluation = write_table(losses.evaluate(scores), output_dir, "evaluation")
-    context = {"run_id": F.col("model_name"), "experiment_id": F.lit(experiment_id), "ts": F.lit(now_ms()), "step": F.lit(0)}
-    merge_metrics(losses.named_metrics(evaluation).withColumns(context), output_dir)
+    """Publish losses and errors per model and split, and log them as metrics with one run per model."""
+    evaluation = publish_reports(scores, ["evaluation"], output_dir)["evaluation"]
+    context = {"experiment_id": F.lit(experiment_id), "ts": F.lit(now_ms()), "step": F.lit(0)}
+    points = losses.named_metrics(evaluation).withColumnRenamed("model_name", "run_id").withColumns(context)
+    merge_metrics(points, output_dir)
     return evaluation
+
+
+def evaluate_model(
+    holdout: DataFrame,
+    model: Model,
+    key: Sequence[str],
+    output_dir: str,
+    *,
+    model_name: str = "stored",
+    reports: Collection[str] = HOLDOUT_REPORTS,
+) -> dict[str, DataFrame]:
+    """Score a whole held-out table with a stored model, publish scores and reports in ``holdout``, and return these."""
+    rows = spread(holdout, key).withColumn(SPLIT, F.lit(TEST))
+    with new_version(holdout.sparkSession, f"{output_dir}/holdout") as folder:
+        scores = write_scores(rows, model, model_name, key, f"{folder}/scores")
+        return write_reports(scores, reports, folder, model.classes)

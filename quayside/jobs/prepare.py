@@ -1,29 +1,24 @@
-"""The preparation job, and the incremental upkeep of a stored model table."""
+"""The preparation job: from a period's bill files to its model table and feature specification."""
 
-import logging
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.jobs.summary import report
-from quayside.operators.preparation import container_rows, modelled_bills, prepare, with_fingerprint
+from quayside.operators.preparation import prepare
 from quayside.operators.vocabulary import build_text_vocabulary
-from quayside.schema import BILL_READ_COLUMNS, CONTAINER_KEY, MODEL_COLUMNS, ddl
-from quayside.session import cached, run_concurrently
-from quayside.sources import files, increments
+from quayside.schema import BILL_READ_COLUMNS, MODEL_COLUMNS
+from quayside.session import run_concurrently
 from quayside.sources.bills import read_bills
 from quayside.sources.csv_tables import write_csv
 from quayside.sources.feature_specs import FeatureSpec, write_spec
 from quayside.sources.tables import write_table
-
-log = logging.getLogger(__name__)
+from quayside.sources.versions import new_version
 
 BILL_INPUT_COLUMNS = ("bill_id", *BILL_READ_COLUMNS)
-_MONTH = "report_month"
-_STORED_COLUMNS = {"fingerprint": "binary", **CONTAINER_KEY, **MODEL_COLUMNS}
 
 
 @dataclass(frozen=True)
@@ -34,87 +29,48 @@ class Prepared:
     spec_path: str
 
 
-def _check_period(period: str) -> None:
+def period_of(rows: DataFrame) -> str:
+    """The months that the rows span, as ``yyyymm-yyyymm``."""
+    first, last = rows.agg(F.min("report_month"), F.max("report_month")).first()
+    return "empty" if first is None else f"{first}-{last}"
+
+
+def _period_folder(parent: str, period: str) -> str:
     if not re.fullmatch(r"[\w-]+", period):
         raise ValueError(f"period {period!r} becomes part of file names; use letters, digits, '-' and '_'")
+    return f"{parent}/{period}"
 
 
-def period_of(rows: DataFrame) -> str:
-    """The months that the rows span, as ``yyyymm-yyyymm``."""
-    first, last = rows.agg(F.min(_MONTH), F.max(_MONTH)).first()
-    return "empty" if first is None else f"{first}-{last}"
+def _store_spec(table: DataFrame, period: str, folder: str) -> tuple[FeatureSpec, str]:
+    spec = FeatureSpec.of_model_table(build_text_vocabulary(table, f"{folder}/vocabulary"))
+    return spec, write_spec(spec, folder, period)
 
 
 def publish_spec(table: DataFrame, period: str, output_dir: str) -> tuple[FeatureSpec, str]:
-    """Store the vocabulary table and the JSON specification of a model table; also gives the latter's path."""
-    _check_period(period)
-    spec = FeatureSpec.of_model_table(build_text_vocabulary(table, output_dir, f"vocabulary_{period}"))
-    return spec, write_spec(spec, output_dir, period)
+    """Publish ``specification/PERIOD`` for an existing model table; returns it and the path of its JSON file."""
+    with new_version(table.sparkSession, _period_folder(f"{output_dir}/specification", period)) as folder:
+        return _store_spec(table, period, folder)
 
 
-def prepare_period(spark: SparkSession, bill_files: Sequence[str], period: str, output_dir: str) -> Prepared:
-    """Turn bill files into the period's model table, its CSV export and its feature specification.
+def prepare_period(
+    spark: SparkSession, bill_files: Sequence[str], period: str, output_dir: str, *, blank_as_missing: bool = False
+) -> Prepared:
+    """Publish ``preparation/PERIOD``: the model table, its CSV export, its vocabularies and its specification.
 
     The bills are shuffled once. Export and vocabularies read the written table. Running the job
     again replaces the outputs of that period and no others.
     """
-    _check_period(period)
+    period_folder = _period_folder(f"{output_dir}/preparation", period)
     bills = read_bills(spark, bill_files, BILL_INPUT_COLUMNS)
-    name = f"model_table_{period}"
-    table = write_table(prepare(bills), output_dir, name)
-    csv_path, (_, spec_path), rows_loaded, rows_written = run_concurrently(
-        spark,
-        lambda: write_csv(table.select(*MODEL_COLUMNS), output_dir, f"{name}_csv"),
-        lambda: publish_spec(table, period, output_dir),
-        bills.count,
-        table.count,
-    )
-    report(spark, output_dir, f"preparation_{period}", {"rows_loaded": rows_loaded, "rows_written": rows_written})
-    return Prepared(table, f"{output_dir}/{name}", csv_path, spec_path)
-
-
-def _current_rows(spark: SparkSession, store: str, months: Collection[int] | None = None) -> DataFrame:
-    """Each month as the latest finished increment that holds it has it."""
-    prefix = f"{_MONTH}="
-    latest = {}
-    for number in increments.finished(spark, store):
-        folder = increments.increment_path(store, number)
-        for name in files.list_names(spark, folder):
-            if name.startswith(prefix):
-                latest[int(name.removeprefix(prefix))] = f"{folder}/{name}"
-    folders = [folder for month, folder in latest.items() if months is None or month in months]
-    return increments.read_folders(spark, store, folders, ddl(_STORED_COLUMNS)).select(*_STORED_COLUMNS)
-
-
-def read_merged_table(spark: SparkSession, store: str, months: Collection[int] | None = None) -> DataFrame:
-    """The model table that :func:`merge_delivery` keeps in ``store``, or some months of it."""
-    return _current_rows(spark, store, months).drop("fingerprint")
-
-
-def _months(rows: DataFrame) -> list[int]:
-    return sorted(rows.agg(F.collect_set(_MONTH)).first()[0])
-
-
-def merge_delivery(bills: DataFrame, store: str) -> list[int]:
-    """Merge bills into a model table stored by month, and return the months that changed.
-
-    A bill changes its month if it is new, or is known but now has a smaller ``bill_id``. Changed
-    months are written anew into one increment, which takes effect as a whole or not at all. So
-    deliveries may come in any order and any number of times.
-    """
-    spark = bills.sparkSession
-    known = (
-        _current_rows(spark, store, _months(bills))
-        .where(F.col("container_pos") == 0)
-        .select(F.col("fingerprint").alias("known_fingerprint"), F.col("bill_id").alias("known_id"))
-    )
-    adds_nothing = F.expr("fingerprint = known_fingerprint AND bill_id >= known_id")
-    with cached(with_fingerprint(modelled_bills(bills)).join(known, adds_nothing, "left_anti")) as changes:
-        months = _months(changes)
-        if months:
-            unchanged = _current_rows(spark, store, months).join(changes, "fingerprint", "left_anti")
-            merged = unchanged.unionByName(container_rows(changes, keep=["fingerprint", "bill_id"]))
-            # Rebalancing gathers each month into few files, yet splits a month too large for one task.
-            increments.write_increment(merged.hint("rebalance", _MONTH), store, partition_by=[_MONTH])
-    log.info("delivery changed %d months of %s", len(months), store)
-    return months
+    with new_version(spark, period_folder) as folder:
+        table_path, csv_path = f"{folder}/model_table", f"{folder}/model_table_csv"
+        table = write_table(prepare(bills, blank_as_missing=blank_as_missing), table_path)
+        (_, spec_path), rows_loaded, rows_written, _ = run_concurrently(
+            spark,
+            lambda: _store_spec(table, period, folder),
+            bills.count,
+            table.count,
+            lambda: write_csv(table.select(*MODEL_COLUMNS), csv_path),
+        )
+        report(spark, folder, {"rows_loaded": rows_loaded, "rows_written": rows_written})
+        return Prepared(table, table_path, csv_path, spec_path)

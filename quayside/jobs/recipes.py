@@ -3,14 +3,7 @@
 from dataclasses import dataclass, field
 
 from quayside.models.fitting import Schedule
-from quayside.operators.splits import (
-    LATEST_MONTHS,
-    RELEASE_SPLIT,
-    THREE_WAY_BY_CLASS,
-    THREE_WAY_BY_FLAG,
-    MonthSplit,
-    RandomSplit,
-)
+from quayside.operators.splits import LATEST_MONTHS, RELEASE_SPLIT, THREE_WAY_BY_CLASS, THREE_WAY_BY_FLAG, SplitPolicy
 from quayside.schema import CLASS_SCORES, LATE_SCORE
 
 
@@ -20,7 +13,7 @@ class Recipe:
 
     name: str
     outputs: tuple[str, ...]
-    split: RandomSplit | MonthSplit
+    split: SplitPolicy
     hidden: tuple[int, ...] = (64, 32)
     chained: bool = False
     schedule: Schedule = field(default_factory=Schedule)
@@ -54,14 +47,16 @@ DEV_CHAINED = Recipe(
 )
 TWO_HEADS = Recipe("two_heads", _BOTH_HEADS, THREE_WAY_BY_CLASS)
 LATE_FLAG_ONLY = Recipe("binary_dev", (LATE_SCORE,), THREE_WAY_BY_FLAG, reports=_FLAG_REPORTS + _ROC_REPORTS)
-DELAY_CLASS_ONLY = Recipe("multiclass_dev", (CLASS_SCORES,), THREE_WAY_BY_CLASS, reports=(*_CLASS_REPORTS, "one_vs_rest"))
-CLASS_WEIGHTED = Recipe("binary_weighted", (LATE_SCORE,), THREE_WAY_BY_FLAG, class_weighted=True, reports=("flag_confusion",))
+DELAY_CLASS_ONLY = Recipe(
+    "multiclass_dev", (CLASS_SCORES,), THREE_WAY_BY_CLASS, reports=(*_CLASS_REPORTS, "one_vs_rest")
+)
+CLASS_WEIGHTED = Recipe(
+    "binary_weighted", (LATE_SCORE,), THREE_WAY_BY_FLAG, class_weighted=True, reports=("flag_confusion",)
+)
 LATEST_MONTH = Recipe("binary_by_month", (LATE_SCORE,), LATEST_MONTHS, reports=("roc_auc",))
 
-RECIPES = {
-    recipe.name: recipe
-    for recipe in (FINAL_CHAINED, DEV_CHAINED, TWO_HEADS, LATE_FLAG_ONLY, DELAY_CLASS_ONLY, CLASS_WEIGHTED, LATEST_MONTH)
-}
+_ALL = (FINAL_CHAINED, DEV_CHAINED, TWO_HEADS, LATE_FLAG_ONLY, DELAY_CLASS_ONLY, CLASS_WEIGHTED, LATEST_MONTH)
+RECIPES = {recipe.name: recipe for recipe in _ALL}
 
 # What the candidates for the late flag share, and their hidden layers, simplest first.
 CANDIDATE = Recipe("candidate", (LATE_SCORE,), THREE_WAY_BY_FLAG)

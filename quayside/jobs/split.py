@@ -1,16 +1,35 @@
-"""The split job."""
+"""The split jobs."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from quayside.jobs.summary import report
-from quayside.operators.splits import SPLIT, MonthSplit, RandomSplit, split_sizes
+from quayside.operators.preparation import bill_features, explode_containers, modelled_bills
+from quayside.operators.splits import SPLIT, SplitPolicy, split_sizes
 from quayside.sources.tables import write_table
+from quayside.sources.versions import new_version
+from quayside.workspace import materialize
 
 
-def split_table(rows: DataFrame, policy: RandomSplit | MonthSplit, key: Sequence[str], output_dir: str) -> DataFrame:
-    """Store the full rows of each split under ``splits/split_name=NAME`` and return them."""
-    stored = write_table(policy.assign(rows, key), output_dir, "splits", partition_by=[SPLIT])
-    report(rows.sparkSession, output_dir, "split", split_sizes(stored))
-    return stored
+def _publish(assigned: DataFrame, output_dir: str) -> DataFrame:
+    spark = assigned.sparkSession
+    with new_version(spark, f"{output_dir}/split") as folder:
+        stored = write_table(assigned, f"{folder}/rows", partition_by=[SPLIT])
+        report(spark, folder, split_sizes(stored))
+        return stored
+
+
+def split_table(rows: DataFrame, policy: SplitPolicy, key: Sequence[str], output_dir: str) -> DataFrame:
+    """Publish ``split``, with the full rows of each split under ``rows/split_name=NAME``, and return them."""
+    return _publish(policy.assign(rows, key), output_dir)
+
+
+def split_bills(bills: DataFrame, policy: SplitPolicy, output_dir: str) -> DataFrame:
+    """Like :func:`split_table` for the model rows of raw bills, but the shares are of whole bills.
+
+    The containers of a bill share their targets and nearly all features. Keeping them in one split
+    stops a model from passing its test by remembering them.
+    """
+    per_bill = materialize(bill_features(modelled_bills(bills)), "bills")
+    return _publish(explode_containers(policy.assign(per_bill, ["bill_id"]), ["bill_id", SPLIT]), output_dir)

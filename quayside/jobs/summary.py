@@ -11,7 +11,7 @@ from quayside.sources import files
 log = logging.getLogger(__name__)
 
 
-def report(spark: SparkSession, output_dir: str, job: str, figures: Mapping[str, object]) -> None:
-    """Log a job's figures and keep them beside its outputs, as ``JOB_summary.json``."""
-    log.info("%s: %s", job, ", ".join(f"{name}={value}" for name, value in figures.items()))
-    files.write_text(spark, f"{output_dir}/{job}_summary.json", json.dumps(figures, indent=2) + "\n")
+def report(spark: SparkSession, folder: str, figures: Mapping[str, object]) -> None:
+    """Log a job's figures and keep them beside its outputs, as ``summary.json``."""
+    log.info("%s: %s", folder, ", ".join(f"{name}={value}" for name, value in figures.items()))
+    files.write_text(spark, f"{folder}/summary.json", json.dumps(figures, indent=2) + "\n")

@@ -2,7 +2,6 @@
 
 import json
 import logging
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +17,7 @@ from quayside.sources import files
 from quayside.sources.feature_specs import read_spec
 from quayside.sources.request_files import read_requests
 from quayside.sources.run_folders import model_path
+from quayside.sources.versions import current_version, new_version
 
 log = logging.getLogger(__name__)
 
@@ -28,23 +28,21 @@ class Outcome:
     predictions: DataFrame
 
 
-def _stage(spark: SparkSession, receipt_path: str, inputs: list[str], action: Callable[[], dict]) -> dict:
-    """Run a stage unless its receipt says that it finished with the same inputs; return the receipt.
+def _stage(spark: SparkSession, receipts: str, inputs: list[str], action: Callable[[], dict]) -> dict:
+    """Run a stage unless its latest receipt is for the same inputs, and return where its outputs are.
 
-    The receipt is voided before the stage touches its outputs and written after the last of them.
-    Its ``attempt`` is an input of the next stage, so redoing one stage redoes those after it.
+    The receipt is published after the last output, and those outputs never change. They are the
+    inputs of the next stage, so redoing one stage redoes those after it.
     """
-    try:
-        receipt = json.loads(files.read_text(spark, receipt_path))
-    except (FileNotFoundError, json.JSONDecodeError):
-        receipt = {}
-    if receipt.get("inputs") == inputs:
-        log.info("already finished: %s", receipt_path)
-        return receipt
-    files.write_text(spark, receipt_path, "{}")
-    receipt = {**action(), "inputs": inputs, "attempt": uuid.uuid4().hex}
-    files.write_text(spark, receipt_path, json.dumps(receipt, indent=2))
-    return receipt
+    if latest := current_version(spark, receipts):
+        receipt = json.loads(files.read_text(spark, f"{latest}/receipt.json"))
+        if receipt["inputs"] == inputs:
+            log.info("already finished: %s", latest)
+            return receipt["outputs"]
+    outputs = action()
+    with new_version(spark, receipts) as folder:
+        files.write_text(spark, f"{folder}/receipt.json", json.dumps({"inputs": inputs, "outputs": outputs}, indent=2))
+    return outputs
 
 
 def run_workflow(
@@ -62,25 +60,27 @@ def run_workflow(
     Called again with the same arguments, it resumes at the first unfinished stage. Inputs are known
     by their paths, so give new data a new path or a new period.
     """
-    runs_dir, scoring_dir = f"{output_dir}/runs", f"{output_dir}/scoring"
+    if len(recipe.outputs) < 2:
+        raise ValueError(f"predictions need both heads, but recipe {recipe.name} has only {recipe.outputs}")
+    runs_dir, stages = f"{output_dir}/runs", f"{output_dir}/stages"
 
     def prepare_stage() -> dict:
-        result = prepare_period(spark, bill_files, period, f"{output_dir}/preparation")
+        result = prepare_period(spark, bill_files, period, output_dir)
         return {"table": result.table_path, "spec": result.spec_path}
 
-    prepared = _stage(spark, f"{output_dir}/stages/prepare.json", [period, *sorted(bill_files)], prepare_stage)
+    prepared = _stage(spark, f"{stages}/prepare", [period, *sorted(bill_files)], prepare_stage)
 
     def train_stage() -> dict:
         table = spark.read.schema(ddl(CONTAINER_KEY | MODEL_COLUMNS)).parquet(prepared["table"])
         run = train(table, read_spec(spark, prepared["spec"]), recipe, runs_dir, experiment, list(CONTAINER_KEY))
         return {"run_id": run.run_id}
 
-    trained = _stage(spark, f"{output_dir}/stages/train.json", [prepared["attempt"], repr(recipe), experiment], train_stage)
+    run_id = _stage(spark, f"{stages}/train", [prepared["table"], repr(recipe), experiment], train_stage)["run_id"]
 
     def score_stage() -> dict:
-        model = load_model(spark, model_path(runs_dir, experiment, trained["run_id"]))
-        score_requests(read_requests(spark, requests_path), model, scoring_dir)
-        return {"predictions": f"{scoring_dir}/predictions"}
+        model = load_model(spark, model_path(runs_dir, experiment, run_id))
+        score_requests(read_requests(spark, requests_path), model, output_dir)
+        return {"scoring": current_version(spark, f"{output_dir}/scoring")}
 
-    scored = _stage(spark, f"{output_dir}/stages/score.json", [trained["attempt"], requests_path], score_stage)
-    return Outcome(trained["run_id"], spark.read.parquet(scored["predictions"]))
+    scoring = _stage(spark, f"{stages}/score", [run_id, requests_path], score_stage)["scoring"]
+    return Outcome(run_id, spark.read.parquet(f"{scoring}/predictions"))

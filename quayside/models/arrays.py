@@ -24,12 +24,11 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=1, keepdims=True)
 
 
-def in_blocks(function: Callable[[np.ndarray], np.ndarray], matrix: np.ndarray) -> np.ndarray:
-    """Apply a row-wise function to blocks of one fixed height.
+def in_blocks(function: Callable[[np.ndarray], np.ndarray], n_rows: int) -> np.ndarray:
+    """Stack the results of a row-wise function, which gets the row numbers in blocks of one fixed height.
 
-    BLAS sums in another order for left-over rows. Padding leaves none over, so a row's result does
-    not depend, even in the last bit, on where it stands in a batch.
+    BLAS sums in another order for left-over rows. Repeating the last row leaves none over, so a row's
+    result does not depend, even in the last bit, on where it stands in a batch.
     """
-    padded = np.pad(matrix, ((0, -len(matrix) % BLOCK_ROWS), (0, 0)))
-    blocks = np.split(padded, len(padded) // BLOCK_ROWS)
-    return np.concatenate([function(block) for block in blocks])[: len(matrix)]
+    blocks = np.arange(n_rows + -n_rows % BLOCK_ROWS).clip(max=n_rows - 1).reshape(-1, BLOCK_ROWS)
+    return np.concatenate([function(rows) for rows in blocks])[:n_rows]

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 from quayside.functions.vectors import sparse_vector_fields
 from quayside.operators.encoding import Moments, VectorLayout, moments_of, token_of, with_hot_slots
 from quayside.operators.lookup import lookup_tokens
-from quayside.operators.vocabulary import build_text_vocabulary
+from quayside.operators.vocabulary import build_text_vocabulary, feature_tokens
 from quayside.schema import LATE_FLAG, LATE_SCORE, TEXT_FEATURES, WEIGHT
 from quayside.session import spread
-from quayside.workspace import materialize, new_folder
+from quayside.workspace import materialize
 
 # The objective is the mean cross-entropy plus this factor times the sum of squared coefficients.
 PENALTY = 0.0005
 # At the optimum a coefficient is at most its value's share of the rows over twice the penalty.
-# Values too rare to reach this size get none, which bounds the model at two million per feature.
-NEGLIGIBLE_COEFFICIENT = 0.0005
+# Values too rare to reach this size are solved in Spark after the others, which bounds the solver's
+# vector at two million coefficients per feature, however large the vocabularies are.
+SMALL_COEFFICIENT = 0.0005
 
 _MAX_ITERATIONS = 500
 _TOLERANCE = 1e-9
@@ -86,19 +87,13 @@ def _with_ballast(examples: DataFrame, size: int, n_rows: int) -> DataFrame:
     return examples.select("features", LATE_FLAG, F.lit(1.0).alias("row_weight")).union(ballast)
 
 
-def fit_linear(training: DataFrame, row_key: Sequence[str]) -> LinearModel | None:
-    """Fit to convergence on rows flagged 0 or 1; None if either flag is lacking."""
-    totals = training.agg(F.count("*"), F.count_if(F.col(LATE_FLAG) == 1), moments_of(WEIGHT))
-    n_rows, n_late, statistics = totals.first()
-    if n_late in (0, n_rows):
-        return None
-    min_rows = math.floor(n_rows * 2 * PENALTY * NEGLIGIBLE_COEFFICIENT)
-    vocabulary = build_text_vocabulary(training, new_folder(training.sparkSession, "baseline"), min_rows=min_rows)
-    moments, layout = Moments(*statistics), VectorLayout.of(vocabulary)
+def _solve(training: DataFrame, row_key: Sequence[str], moments: Moments, n_rows: int, min_rows: int) -> LinearModel:
+    """The optimum over the weight and the values that have at least ``min_rows`` rows."""
+    vocabulary = build_text_vocabulary(training, min_rows=min_rows)
+    layout = VectorLayout.of(vocabulary)
     values = F.array(_weight_input(moments), *(F.lit(1.0) for _ in TEXT_FEATURES))
     features = sparse_vector_fields(F.lit(layout.size), F.array_prepend("hot_slots", 0), values)
-    examples = with_hot_slots(spread(training), vocabulary, layout, row_key).withColumn("features", features)
-    examples = materialize(_with_ballast(examples, layout.size, n_rows), "baseline-examples", vectors=["features"])
+    examples = with_hot_slots(spread(training, row_key), vocabulary, layout, row_key).withColumn("features", features)
     estimator = LogisticRegression(
         labelCol=LATE_FLAG,
         weightCol="row_weight",
@@ -108,7 +103,7 @@ def fit_linear(training: DataFrame, row_key: Sequence[str]) -> LinearModel | Non
         maxIter=_MAX_ITERATIONS,
         tol=_TOLERANCE,
     )
-    fitted = estimator.fit(examples)
+    fitted = estimator.fit(materialize(_with_ballast(examples, layout.size, n_rows), "examples", vectors=["features"]))
     if fitted.summary.totalIterations >= _MAX_ITERATIONS:
         raise RuntimeError(f"the baseline did not converge in {_MAX_ITERATIONS} iterations")
     coefficients = fitted.coefficients.toArray()
@@ -120,3 +115,29 @@ def fit_linear(training: DataFrame, row_key: Sequence[str]) -> LinearModel | Non
         iterations=fitted.summary.totalIterations,
         objective=fitted.summary.objectiveHistory[-1],
     )
+
+
+def _with_rare_values(model: LinearModel, training: DataFrame, row_key: Sequence[str], n_rows: int) -> LinearModel:
+    """Add the values that the solver left out, each from its own condition for the optimum.
+
+    Their coefficients are too small to move the others, so one Newton step from zero settles each.
+    """
+    scored = feature_tokens(model.score(training, row_key), LATE_FLAG, LATE_SCORE)
+    slope = f"sum({LATE_FLAG} - {LATE_SCORE}) / {n_rows}"
+    curvature = f"sum({LATE_SCORE} * (1 - {LATE_SCORE})) / {n_rows} + {2 * PENALTY}"
+    steps = scored.groupBy("feature", "token").agg(F.expr(slope).alias("slope"), F.expr(curvature).alias("curvature"))
+    rare = materialize(steps.join(model.by_token, ["feature", "token"], "left_anti"), "rare-values")
+    gain = rare.agg(F.expr("sum(slope * slope / curvature) / 2")).first()[0] or 0.0
+    by_token = model.by_token.union(rare.selectExpr("feature", "token", "slope / curvature"))
+    return replace(model, by_token=by_token, objective=model.objective - gain)
+
+
+def fit_linear(training: DataFrame, row_key: Sequence[str]) -> LinearModel | None:
+    """Fit to convergence on rows flagged 0 or 1; None if either flag is lacking."""
+    totals = training.agg(F.count("*"), F.count_if(F.col(LATE_FLAG) == 1), moments_of(WEIGHT))
+    n_rows, n_late, statistics = totals.first()
+    if n_late in (0, n_rows):
+        return None
+    min_rows = math.floor(n_rows * 2 * PENALTY * SMALL_COEFFICIENT)
+    model = _solve(training, row_key, Moments(*statistics), n_rows, min_rows)
+    return _with_rare_values(model, training, row_key, n_rows) if min_rows > 1 else model

@@ -1,4 +1,4 @@
-"""Confusion matrices and the reports that follow from them.
+"""Confusion matrices of the late flag and of the lateness classes.
 
 Each starts with one aggregation to a few cells per group. All windows here run over those cells.
 """
@@ -13,8 +13,9 @@ from quayside.functions.ratios import edges_below, rounded_ratio, share_or_zero,
 from quayside.functions.scores import class_is_usable, flag_is_usable
 from quayside.schema import CLASS_SCORES, CLASSES, DELAY_CLASS, LATE_FLAG, LATE_SCORE, SCORE_GROUP
 
-SUMMARY_LINES = ("accuracy", "macro avg", "weighted avg")
-_REPORT_SCORES = ("precision_score", "recall_score", "f1_score")
+# What a cell can be a share of: the rows with its truth, with its prediction, or all rows.
+MARGINS = ("true", "pred", "all")
+
 _PRECISION_AND_RECALL = ("try_divide(tp, tp + fp) AS late_precision", "try_divide(tp, tp + fn) AS late_recall")
 
 
@@ -33,18 +34,21 @@ def flag_counts(scores: DataFrame, by: Sequence[str] = SCORE_GROUP, threshold: f
     return scores.where(flag_is_usable()).groupBy(*by).agg(*counts)
 
 
-def flag_matrix(scores: DataFrame, by: Sequence[str] = SCORE_GROUP, threshold: float = THRESHOLD) -> DataFrame:
-    """The four cells of the late flag, each with its share of the rows with that truth."""
+def _flag_cells(counts: DataFrame) -> DataFrame:
+    """Each row of :func:`flag_counts` as four cells with the totals of their row, column and matrix."""
     cells = """
-        stack(4, 0, 0, tn, tn + fp, 0, 1, fp, tn + fp, 1, 0, fn, fn + tp, 1, 1, tp, fn + tp)
-        AS (y_true, y_pred, n_rows, n_true)
+        stack(4, 0, 0, 'TN', tn, tn + fp, tn + fn,
+                 0, 1, 'FP', fp, tn + fp, fp + tp,
+                 1, 0, 'FN', fn, fn + tp, tn + fn,
+                 1, 1, 'TP', tp, fn + tp, fp + tp) AS (y_true, y_pred, outcome, n_rows, n_true, n_pred)
     """
-    return (
-        flag_counts(scores, by, threshold)
-        .selectExpr(*by, cells)
-        .withColumn("share_of_true", share_or_zero("n_rows", "n_true"))
-        .drop("n_true")
-    )
+    return counts.selectExpr("*", cells, "tp + fp + tn + fn AS n_all")
+
+
+def flag_matrix(scores: DataFrame, by: Sequence[str] = SCORE_GROUP, threshold: float = THRESHOLD) -> DataFrame:
+    """The four cells of the late flag, each with its share of the rows with that truth."""
+    cells = _flag_cells(flag_counts(scores, by, threshold))
+    return cells.select(*by, "y_true", "y_pred", "n_rows", share_or_zero("n_rows", "n_true").alias("share_of_true"))
 
 
 def flag_metrics(scores: DataFrame, by: Sequence[str] = SCORE_GROUP, threshold: float = THRESHOLD) -> DataFrame:
@@ -82,7 +86,7 @@ def sweep_thresholds(scores: DataFrame, by: Sequence[str] = SCORE_GROUP) -> Data
     )
 
 
-def one_vs_rest_counts(
+def one_vs_rest(
     scores: DataFrame, by: Sequence[str] = SCORE_GROUP, classes: Sequence[str] = CLASSES, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The four counts of each class against the rest, by a threshold on that class's probability."""
@@ -106,14 +110,13 @@ def class_cells(scores: DataFrame, by: Sequence[str] = SCORE_GROUP, classes: Seq
     )
 
 
-def _cells_with_margins(scores: DataFrame, by: Sequence[str], classes: Sequence[str]) -> DataFrame:
-    """Every cell, empty ones included, with the totals of its row, column, diagonal and matrix."""
+def with_margins(cells: DataFrame, by: Sequence[str] = SCORE_GROUP, classes: Sequence[str] = CLASSES) -> DataFrame:
+    """Fill in the empty cells, and give each the totals of its row, column, diagonal and matrix."""
     size = len(classes)
     place = label_index("true_class", classes) * size + label_index("predicted_class", classes)
     on_diagonal = F.expr("IF(true_class = predicted_class, n_rows, 0)")
     return (
-        class_cells(scores, by, classes)
-        .groupBy(*by)
+        cells.groupBy(*by)
         .agg(F.map_from_entries(F.collect_list(F.struct(place, "n_rows"))).alias("filled"))
         .selectExpr("*", f"explode(sequence(0, {size * size - 1})) AS place")
         .select(
@@ -133,102 +136,69 @@ def _cells_with_margins(scores: DataFrame, by: Sequence[str], classes: Sequence[
     )
 
 
-def class_matrix(scores: DataFrame, by: Sequence[str] = SCORE_GROUP, classes: Sequence[str] = CLASSES) -> DataFrame:
-    """The full matrix, normalised by truth, by prediction and overall, with its accuracy."""
-    return _cells_with_margins(scores, by, classes).select(
+def class_matrix(cells: DataFrame, by: Sequence[str] = SCORE_GROUP, classes: Sequence[str] = CLASSES) -> DataFrame:
+    """The full matrix of :func:`class_cells`, normalised by truth, by prediction and overall, with its accuracy."""
+    return with_margins(cells, by, classes).select(
         *by,
         "true_class",
         "predicted_class",
         "n_rows",
-        *(share_or_zero("n_rows", f"n_{margin}").alias(f"share_by_{margin}") for margin in ("true", "pred", "all")),
+        *(share_or_zero("n_rows", f"n_{margin}").alias(f"share_by_{margin}") for margin in MARGINS),
         share_or_zero("n_right", "n_all").alias("accuracy"),
     )
 
 
-def cell_labels(
-    scores: DataFrame,
-    by: Sequence[str] = SCORE_GROUP,
-    classes: Sequence[str] = CLASSES,
-    *,
-    heading: Column | None = None,
-    with_count: bool = True,
-    percent_of: str | None = "true",
-) -> DataFrame:
-    """Chart text for every cell: optional lines for a heading, the count and a percentage.
-
-    ``percent_of`` is ``"true"``, ``"pred"`` or ``"all"``. ``heading`` may use the cell's columns.
-    """
-    if percent_of not in ("true", "pred", "all", None):
-        raise ValueError(f"cannot give a percentage of {percent_of!r}")
+def _cell_text(heading: Column | None, with_count: bool, percent_of: str | None) -> Column:
+    if percent_of not in (*MARGINS, None):
+        raise ValueError(f"cannot give a percentage of {percent_of!r}; choose from {MARGINS}")
     lines = [] if heading is None else [heading]
     if with_count:
         lines.append(F.format_number("n_rows", 0))
     if percent_of:
         percent = F.coalesce(rounded_ratio(wide("n_rows") * 100, f"n_{percent_of}", 2), F.lit(0.0))
         lines.append(F.format_string("%.2f%%", percent))
-    label = F.concat_ws("\n", *lines).alias("cell_label")
-    return _cells_with_margins(scores, by, classes).select(*by, "true_class", "predicted_class", label)
-
-
-def _diagonal(scores: DataFrame, by: Sequence[str], classes: Sequence[str]) -> DataFrame:
-    return _cells_with_margins(scores, by, classes).where("true_class = predicted_class")
+    return F.concat_ws("\n", *lines).alias("cell_label")
 
 
-def with_summary_lines(lines: DataFrame, by: Sequence[str], *summaries: dict[str, str]) -> DataFrame:
-    """Append rows of aggregates to each group's few lines; a column that a summary omits is null."""
-    types = {name: data_type for name, data_type in lines.dtypes if name not in by}
-    summary_rows = (
-        ", ".join(f"CAST({summary.get(name, 'NULL')} AS {types[name]}) AS {name}" for name in types)
-        for summary in summaries
-    )
-    appended = F.array(*(F.expr(f"struct({row})") for row in summary_rows))
-    all_lines = F.concat(F.collect_list(F.struct(*types)), appended)
-    return lines.groupBy(*by).agg(all_lines.alias("lines")).select(*by, F.inline("lines"))
-
-
-def classification_report(
-    scores: DataFrame, by: Sequence[str] = SCORE_GROUP, classes: Sequence[str] = CLASSES
+def class_chart(
+    cells: DataFrame,
+    by: Sequence[str] = SCORE_GROUP,
+    classes: Sequence[str] = CLASSES,
+    *,
+    heading: Column | None = None,
+    with_count: bool = True,
+    percent_of: str | None = "true",
 ) -> DataFrame:
-    """Precision, recall, F1 and support per class (0 where undefined), then accuracy and averages."""
-    lines = _diagonal(scores, by, classes).select(
-        *by,
-        F.col("true_class").alias("report_line"),
-        share_or_zero("n_rows", "n_pred").alias("precision_score"),
-        share_or_zero("n_rows", "n_true").alias("recall_score"),
-        share_or_zero(2 * F.col("n_rows"), F.col("n_pred") + F.col("n_true")).alias("f1_score"),
-        F.col("n_true").alias("support"),
-        "n_right",
-    )
-    figures = (
-        {"f1_score": "max(n_right) / sum(support)"},
-        {name: f"avg({name})" for name in _REPORT_SCORES},
-        {name: f"sum({name} * support) / sum(support)" for name in _REPORT_SCORES},
-    )
-    summaries = [
-        {"report_line": f"'{line}'", "support": "sum(support)", **values} for line, values in zip(SUMMARY_LINES, figures)
-    ]
-    return with_summary_lines(lines, by, *summaries).drop("n_right")
+    """Chart text for the full matrix of :func:`class_cells`: lines for a heading, the count and a percentage.
 
+    ``percent_of`` is one of :data:`MARGINS` or None. ``heading`` may use the cell's columns.
+    """
+    text = _cell_text(heading, with_count, percent_of)
+    return with_margins(cells, by, classes).select(*by, "true_class", "predicted_class", text)
 
-def report_texts(report: DataFrame, by: Sequence[str] = SCORE_GROUP, classes: Sequence[str] = CLASSES) -> DataFrame:
-    """Each group's classification report as one fixed-width ``text`` with two decimals."""
-    names = [*classes, *SUMMARY_LINES]
-    layout = f"%{max(map(len, names))}s %10s%10s%10s%10s"
-    figures = [F.coalesce(F.format_number(name, 2), F.lit("")) for name in _REPORT_SCORES]
-    blank_line = F.when(F.col("report_line").isin(classes[0], SUMMARY_LINES[0]), "\n").otherwise("")
-    line = F.concat(blank_line, F.format_string(layout, "report_line", *figures, "support"))
-    lines = F.sort_array(F.collect_list(F.struct(label_index("report_line", names), line.alias("line"))))["line"]
-    header = layout % ("", "precision", "recall", "f1-score", "support")
-    return report.groupBy(*by).agg(F.concat_ws("\n", F.lit(header), lines).alias("text"))
 
+def flag_chart(
+    scores: DataFrame,
+    by: Sequence[str] = SCORE_GROUP,
+    threshold: float = THRESHOLD,
+    *,
+    with_count: bool = True,
+    percent_of: str | None = "true",
+) -> DataFrame:
+    """Chart text for the four cells of the late flag, each headed by its name, and the chart's ``caption``.
 
-def hard_class_auc(scores: DataFrame, by: Sequence[str] = SCORE_GROUP, classes: Sequence[str] = CLASSES) -> DataFrame:
-    """Each class's single ROC point from the predicted labels, its AUC, and the ``macro`` mean."""
-    points = _diagonal(scores, by, classes).selectExpr(
-        *by,
-        "true_class AS class_label",
-        "try_divide(n_rows, n_true) AS tpr",
-        "try_divide(n_pred - n_rows, n_all - n_true) AS fpr",
+    The caption has a line each for accuracy, precision, recall and F1, unless that figure is undefined.
+    """
+    figures = {
+        "accuracy": ("tp + tn", "tp + fp + tn + fn"),
+        "precision": ("tp", "tp + fp"),
+        "recall": ("tp", "tp + fn"),
+        "F1": ("2 * nullifzero(tp)", "2 * tp + fp + fn"),
+    }
+    lines = (
+        F.concat(F.lit(f"{name} "), F.format_number(rounded_ratio(F.expr(part), F.expr(whole), 4), 4))
+        for name, (part, whole) in figures.items()
     )
-    lines = points.selectExpr("*", "(tpr + 1 - fpr) / 2 AS auc")
-    return with_summary_lines(lines, by, {"class_label": "'macro'", "auc": "avg(auc)"})
+    counts = flag_counts(scores, by, threshold).withColumn("caption", F.concat_ws("\n", *lines))
+    text = _cell_text(F.col("outcome"), with_count, percent_of)
+    return _flag_cells(counts).select(*by, "y_true", "y_pred", text, "caption")

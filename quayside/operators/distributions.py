@@ -11,7 +11,7 @@ from quayside.functions.ratios import edges_below
 from quayside.functions.scores import flag_is_usable
 from quayside.operators.lookup import join_summary
 from quayside.operators.ordering import running_sum, with_running
-from quayside.operators.splits import SPLIT, TRAIN, in_split
+from quayside.operators.splits import TRAIN, in_split
 from quayside.schema import LATE_FLAG, LATE_SCORE, SCORE_GROUP
 
 # Scores within this share of a bandwidth are merged, and kernels are cut off this many bandwidths
@@ -25,7 +25,7 @@ def _usable(scores: DataFrame) -> DataFrame:
 
 
 def medians(scores: DataFrame, by: Sequence[str] = SCORE_GROUP) -> DataFrame:
-    """Exact median of the raw and of the rounded scores per group and flag, beside that of training.
+    """Exact median of the raw and of the rounded scores per group and flag.
 
     Spark's own exact percentile holds a whole group in one task; running counts find the middle
     values without that.
@@ -35,16 +35,22 @@ def medians(scores: DataFrame, by: Sequence[str] = SCORE_GROUP) -> DataFrame:
     distinct = rows.groupBy(*keys, "score").agg(F.count("*").alias("ties"))
     ranked = with_running(distinct, {"last_rank": running_sum("ties")}, by=keys, order=["score"], sample_from=rows)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.sum(predicted_flag("score")).alias("n_high"))
-    across_splits = Window.partitionBy(*(key for key in keys if key != SPLIT))
+    median_hard = F.expr("max(sign(2 * n_high - n_rows) + 1) / 2")
     return (
         join_summary(ranked, sizes, keys)
         .where("2 * last_rank >= n_rows AND 2 * (last_rank - ties) <= n_rows")
         .groupBy(*keys, "n_rows")
-        .agg(F.avg("score").alias("median_score"), F.expr("max(sign(2 * n_high - n_rows) + 1) / 2").alias("median_hard"))
-        .withColumn("train_median", F.max(F.when(in_split(TRAIN), F.col("median_score"))).over(across_splits))
+        .agg(F.avg("score").alias("median_score"), median_hard.alias("median_hard"))
     )
 
 
+def medians_beside_training(scores: DataFrame) -> DataFrame:
+    """:func:`medians` per model and split, each with the ``train_median`` of the same model and flag."""
+    in_training = F.when(in_split(TRAIN), F.col("median_score"))
+    across_splits = Window.partitionBy("model_name", LATE_FLAG)
+    return medians(scores).withColumn("train_median", F.max(in_training).over(across_splits))
+
+
 def approximate_quantiles(
     scores: DataFrame,
     by: Sequence[str] = SCORE_GROUP,

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.session import shuffle_partitions
+
 # Session setting for the most bytes that the library broadcasts at once.
 BROADCAST_LIMIT_SETTING = "spark.quayside.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
@@ -28,17 +30,21 @@ def smallest_within(sizes: Mapping[str, int], limit: int) -> list[str]:
     return chosen
 
 
+def fetch_if_small(summary: DataFrame) -> DataFrame | None:
+    """A table of short rows, computed now, if it fits the broadcast limit; otherwise None."""
+    most = broadcast_limit(summary) // _SUMMARY_ROW_BYTES
+    head = summary.limit(most + 1).toArrow()
+    return summary.sparkSession.createDataFrame(head, summary.schema) if head.num_rows <= most else None
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
     """Join rows with a table of one short row per group.
 
     Few groups are computed once and broadcast. Beyond that the join is shuffled, and adaptive
     execution splits the partitions of large groups.
     """
-    most = broadcast_limit(rows) // _SUMMARY_ROW_BYTES
-    head = summary.limit(most + 1).toArrow()
-    if head.num_rows <= most:
-        summary = F.broadcast(rows.sparkSession.createDataFrame(head, summary.schema))
-    return rows.join(summary, list(on))
+    small = fetch_if_small(summary)
+    return rows.join(summary if small is None else F.broadcast(small), list(on))
 
 
 def lookup_tokens(
@@ -81,8 +87,7 @@ def _join_salted(
     result: DataFrame, rows: DataFrame, entries: DataFrame, token: Column, row_key: Sequence[str]
 ) -> DataFrame:
     """An entry is copied only to the salts under which its token occurs, so rare ones stay single."""
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod(F.hash(*row_key), F.lit(n_salts))
+    salt = F.pmod(F.hash(*row_key), F.lit(shuffle_partitions(rows.sparkSession)))
     copies = rows.select(token.alias("entry"), salt.alias("entry_salt")).distinct().join(entries, "entry")
     matches = (token == F.col("entry")) & (salt == F.col("entry_salt"))
     return result.join(copies, matches, "left").drop("entry", "entry_salt")

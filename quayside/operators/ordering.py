@@ -15,32 +15,57 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from quayside.functions.lots import LOT_RANGE
+from quayside.functions.ratios import quotient
 from quayside.schema import SEED
+from quayside.session import core_count, shuffle_partitions
 
 SLICE = "slice_no"
 ROWS_PER_SLICE = 2_000_000
 # Bounds what is collected or broadcast here: never more than one short row per slice.
 MAX_SLICES = 100_000
+# Keys sampled to place the cuts between slices: this many per slice, up to the total.
+_SAMPLES_PER_SLICE = 200
+_MAX_SAMPLES = 1_000_000
 
 
-def slice_count(rows: DataFrame, n_rows: int) -> int:
+class Slices(NamedTuple):
+    """Rows with a ``slice_no`` below ``n_slices`` that never falls as their order rises."""
+
+    rows: DataFrame
+    n_slices: int
+
+    def dealt_out(self) -> DataFrame:
+        """The rows with their slices dealt in turn to the shuffle partitions, which hashing would fill unevenly."""
+        spark = self.rows.sparkSession
+        return self.rows.repartitionById(min(self.n_slices, max(shuffle_partitions(spark), core_count(spark))), SLICE)
+
+
+def _slice_count(rows: DataFrame, n_rows: int) -> int:
     """Enough slices to keep each one small and every core busy."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return min(max(4 * cores, n_rows // ROWS_PER_SLICE), MAX_SLICES)
+    return min(max(core_count(rows.sparkSession), n_rows // ROWS_PER_SLICE, 2), MAX_SLICES)
+
 
+def _sample_cuts(key_rows: DataFrame) -> list[dict]:
+    """The rising keys at which the second and later slices begin, evenly spaced in a random sample."""
+    n_rows = key_rows.count()
+    n_slices = _slice_count(key_rows, n_rows)
+    n_samples = min(n_slices * _SAMPLES_PER_SLICE, _MAX_SAMPLES)
+    sample = key_rows.sample(n_samples / max(n_rows, n_samples), SEED)
+    drawn = sample.agg(F.sort_array(F.collect_set(F.struct("*"))).alias("keys"))
+    cuts = f"filter(keys, (key, place) -> place > 0 AND place * {n_slices}L % size(keys) < {n_slices})"
+    return json.loads(drawn.select(F.to_json(F.expr(cuts))).first()[0])
 
-def range_sliced(rows: DataFrame, keys: Sequence[str], sample_from: DataFrame | None = None) -> DataFrame:
-    """Add a slice number that never falls as ``keys`` rise and that cuts the rows into similar parts.
+
+def slice_by_range(rows: DataFrame, keys: Sequence[str], sample_from: DataFrame | None = None) -> Slices:
+    """Cut the order of ``keys`` into slices of similar size.
 
     The cut points are sampled now and built into the plan, so a task that runs again gives every
     row the same slice. The sample decides the balance only, never a result. Where ``rows`` come from
     an aggregation, pass its input as ``sample_from`` to avoid running the aggregation once more.
     """
     key_rows = (rows if sample_from is None else sample_from).select(*keys)
-    n_rows = key_rows.count()
-    fraction = min(1.0, slice_count(rows, n_rows) / max(n_rows, 1))
-    drawn = F.sort_array(F.collect_set(F.struct(*keys)))
-    cuts = json.loads(key_rows.sample(fraction, SEED).agg(F.to_json(drawn)).first()[0])
+    cuts = _sample_cuts(key_rows)
 
     # A binary search with one projection per halving, which unlike a lambda runs as generated code.
     # Each halving carries only the cuts that it can reach, so the plan holds every cut once.
@@ -50,13 +75,13 @@ def range_sliced(rows: DataFrame, keys: Sequence[str], sample_from: DataFrame |
         upper_half = F.when(F.get(reachable, SLICE) <= F.col("sort_key"), 1).otherwise(0)
         search = search.withColumn(SLICE, F.expr(f"2 * {SLICE}") + upper_half)
     # The generator keeps later filters from inlining the search, whose size would double per step.
-    return search.select(*rows.columns, F.explode(F.array(SLICE)).alias(SLICE))
+    return Slices(search.select(*rows.columns, F.explode(F.array(SLICE)).alias(SLICE)), len(cuts) + 1)
 
 
-def hash_sliced(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like :func:`range_sliced` where the first key is a 64-bit hash, which needs no sample."""
-    bits = slice_count(rows, rows.count()).bit_length() - 1
-    return rows.withColumn(SLICE, (F.shiftright(keys[0], 64 - bits) + (1 << (bits - 1))).cast("int"))
+def slice_by_lot(rows: DataFrame, keys: Sequence[str]) -> Slices:
+    """Like :func:`slice_by_range` where the first key is a random lot, which needs no sample."""
+    n_slices = _slice_count(rows, rows.count())
+    return Slices(rows.withColumn(SLICE, quotient(keys[0], LOT_RANGE // n_slices + 1).cast("int")), n_slices)
 
 
 class Running(NamedTuple):
@@ -89,29 +114,31 @@ def with_running(
 ) -> DataFrame:
     """Add aggregates over each row and those before it in its group, in rising ``order``.
 
-    ``order`` must be unique within a group. For ``sample_from`` see :func:`range_sliced`.
+    ``order`` must be unique within a group. For ``sample_from`` see :func:`slice_by_range`.
     """
-    sliced = range_sliced(rows, [*by, *order], sample_from).withColumn("group_key", F.struct(*by))
+    slices = slice_by_range(rows, [*by, *order], sample_from)
+    part = F.struct(*by, SLICE).alias("group_part")
 
-    slices_of_group = Window.partitionBy("group_key").orderBy(SLICE)
+    slices_of_group = Window.partitionBy(*by).orderBy(SLICE)
     earlier_slices = slices_of_group.rowsBetween(Window.unboundedPreceding, -1)
-    # Only the first group of a slice can have begun earlier, which leaves one row per slice.
+    # Only the first group of a slice can have begun earlier, which leaves at most one row per slice.
     carried = (
-        sliced.groupBy("group_key", SLICE)
+        slices.rows.groupBy(*by, SLICE)
         .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
         .select(
-            "group_key",
-            SLICE,
+            part,
             F.lag(SLICE).over(slices_of_group).alias("previous_slice"),
             *(total.aggregate(name).over(earlier_slices).alias(f"earlier_{name}") for name, total in totals.items()),
         )
         .where(F.col("previous_slice").isNotNull())
     )
 
-    so_far = Window.partitionBy("group_key", SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*by, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.withColumns({name: total.aggregate(total.value).over(so_far) for name, total in totals.items()})
-        .join(F.broadcast(carried), ["group_key", SLICE], "left")
+        slices.dealt_out()
+        .withColumns({name: total.aggregate(total.value).over(so_far) for name, total in totals.items()})
+        .select("*", part)
+        .join(F.broadcast(carried), "group_part", "left")
         .select(
             *rows.columns,
             *(total.combine(F.col(f"earlier_{name}"), F.col(name)).alias(name) for name, total in totals.items()),
@@ -119,28 +146,34 @@ def with_running(
     )
 
 
-def _slice_starts(sliced: DataFrame) -> list[int]:
+def _slice_starts(slices: Slices) -> list[int]:
     """The position of each slice's first row, followed by the number of rows."""
-    sizes = dict(sliced.groupBy(SLICE).count().collect())
-    return [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))]
+    sizes = dict(slices.rows.groupBy(SLICE).count().collect())
+    return [0, *accumulate(sizes.get(number, 0) for number in range(slices.n_slices))]
 
 
-def _positioned(sliced: DataFrame, starts: list[int], order: Sequence[str], name: str) -> DataFrame:
-    start = F.get(F.from_json(F.lit(str(starts)), "array<bigint>"), SLICE)
+def _positioned(slices: Slices, starts: list[int], order: Sequence[str], name: str) -> DataFrame:
+    start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), SLICE)
     within = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))
-    return sliced.withColumn(name, start + within - 1).drop(SLICE)
+    return slices.dealt_out().withColumn(name, start + within - 1).drop(SLICE)
 
 
-def with_position(rows: DataFrame, order: Sequence[str], name: str, slicer: Callable = range_sliced) -> DataFrame:
+def with_position(
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str,
+    slicer: Callable[[DataFrame, Sequence[str]], Slices] = slice_by_range,
+) -> DataFrame:
     """Number all rows from 0 in rising ``order``, which must be unique."""
-    sliced = slicer(rows, order)
-    return _positioned(sliced, _slice_starts(sliced), order, name)
+    slices = slicer(rows, order)
+    return _positioned(slices, _slice_starts(slices), order, name)
 
 
 def at_positions(rows: DataFrame, order: Sequence[str], name: str, positions: Iterable[int]) -> DataFrame:
     """The rows at the given positions of the order. Only the slices that hold them are sorted."""
     positions = list(positions)
-    sliced = range_sliced(rows, order)
-    starts = _slice_starts(sliced)
+    slices = slice_by_range(rows, order)
+    starts = _slice_starts(slices)
     needed = (np.searchsorted(starts, positions, side="right") - 1).tolist()
-    return _positioned(sliced.where(F.col(SLICE).isin(needed)), starts, order, name).where(F.col(name).isin(positions))
+    chosen = slices._replace(rows=slices.rows.where(F.col(SLICE).isin(needed)))
+    return _positioned(chosen, starts, order, name).where(F.col(name).isin(positions))

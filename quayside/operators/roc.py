@@ -13,9 +13,9 @@ from quayside.functions.cleaning import or_unknown
 from quayside.functions.labels import THRESHOLD, label_at, label_index
 from quayside.functions.ratios import edges_below, rounded_ratio, wide
 from quayside.functions.scores import class_is_usable, flag_is_usable
-from quayside.operators.confusion import with_summary_lines
+from quayside.operators.class_reports import with_summary_lines
 from quayside.operators.lookup import join_summary
-from quayside.operators.ordering import SLICE, range_sliced, running_count, running_sum, with_running
+from quayside.operators.ordering import SLICE, running_count, running_sum, slice_by_range, with_running
 from quayside.schema import CLASS_SCORES, CLASSES, DELAY_CLASS, LATE_FLAG, LATE_SCORE, SCORE_GROUP
 
 # The cheap AUC uses this many evenly spaced thresholds, the outermost just outside [0, 1].
@@ -42,7 +42,8 @@ def ranking_summary(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
     positives, negatives, score = F.col("positives"), F.col("negatives"), F.col("score")
     up_to_score = Window.partitionBy(*by, SLICE).orderBy(score).rowsBetween(Window.unboundedPreceding, 0)
     per_slice = (
-        range_sliced(_tally(outcomes, *by, "score"), [*by, "score"], sample_from=outcomes)
+        slice_by_range(_tally(outcomes, *by, "score"), [*by, "score"], sample_from=outcomes)
+        .dealt_out()
         .withColumn("points", wide(positives) * (2 * F.sum(negatives).over(up_to_score) - negatives))
         .groupBy(*by, SLICE)
         .agg(

@@ -15,8 +15,8 @@ def _located(run_files: DataFrame) -> DataFrame:
     return located.where(F.col("inner_path").isNotNull())
 
 
-def _metric_lines(run_files: DataFrame) -> DataFrame:
-    """The non-empty lines of metric files; ``is_point`` marks those of the form ``ts value step``."""
+def metric_lines(run_files: DataFrame) -> DataFrame:
+    """The non-empty lines of metric files. ``is_point`` marks those that read ``ts value step``; ``nan`` is null."""
     ts, value, step = (F.get("fields", place) for place in range(3))
     has_value = F.col("metric_value").isNotNull() | (value == "nan")
     is_point = (F.size("fields") == 3) & F.col("ts").isNotNull() & F.col("step").isNotNull() & has_value
@@ -33,18 +33,18 @@ def _metric_lines(run_files: DataFrame) -> DataFrame:
                 "step": parse_integer(step, "int"),
             }
         )
-        .withColumn("is_point", is_point)
+        .select("file_path", "line", *TABLES["run_metrics"], is_point.alias("is_point"))
     )
 
 
-def metric_points(run_files: DataFrame) -> DataFrame:
-    """The points of all metric files in the layout of the metrics table; ``nan`` becomes null."""
-    return _metric_lines(run_files).where("is_point").select(*TABLES["run_metrics"])
+def metric_points(lines: DataFrame) -> DataFrame:
+    """The points among :func:`metric_lines`, in the layout of the metrics table."""
+    return lines.where("is_point").select(*TABLES["run_metrics"])
 
 
-def skipped_lines(run_files: DataFrame) -> DataFrame:
-    """The non-empty lines of metric files that are not points."""
-    return _metric_lines(run_files).where("NOT is_point").select("file_path", "line")
+def skipped_lines(lines: DataFrame) -> DataFrame:
+    """Those of :func:`metric_lines` that are not points, with the path of their file."""
+    return lines.where("NOT is_point").select("file_path", "line")
 
 
 def _is_parameter() -> Column:

@@ -2,31 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from quayside.operators.ordering import hash_sliced, with_position
+from quayside.functions.lots import lot
+from quayside.functions.ratios import quotient
+from quayside.operators.ordering import slice_by_lot, with_position
 from quayside.schema import BATCH_SIZE, SEED
 
 
-def lot(key: Sequence[str], seed: int, purpose: str) -> Column:
-    """A row's random 64-bit number. Draws for different purposes are independent of each other."""
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), *key)
-
-
 def sample_exact(rows: DataFrame, size: int, key: Sequence[str], seed: int = SEED) -> DataFrame:
     """A uniform sample of ``size`` rows without replacement; each task passes on its best only."""
     return rows.orderBy(lot(key, seed, "sample"), *key).limit(size)
 
 
-def batch_number(position: str, batch_size: int) -> Column:
-    return F.call_function("div", F.col(position), F.lit(batch_size))
-
-
 def shuffle_into_batches(
     rows: DataFrame, key: Sequence[str], batch_size: int = BATCH_SIZE, seed: int = SEED
 ) -> DataFrame:
     """Add ``shuffle_pos``, the row's place in a random order of the whole table, and ``batch_no``."""
     drawn = rows.withColumn("lot", lot(key, seed, "shuffle"))
-    shuffled = with_position(drawn, ["lot", *key], "shuffle_pos", hash_sliced)
-    return shuffled.drop("lot").withColumn("batch_no", batch_number("shuffle_pos", batch_size))
+    shuffled = with_position(drawn, ["lot", *key], "shuffle_pos", slice_by_lot)
+    return shuffled.drop("lot").withColumn("batch_no", quotient("shuffle_pos", batch_size))

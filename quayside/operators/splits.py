@@ -1,16 +1,18 @@
 """Train, validation and test splits. Each adds the column ``split_name``."""
 
 from collections import defaultdict
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.ratios import wide
+from quayside.functions.lots import LOT_RANGE, lot
+from quayside.functions.ratios import quotient, wide
+from quayside.operators.encoding import fill_features
 from quayside.operators.ordering import running_count, running_sum, with_running
-from quayside.operators.sampling import lot
-from quayside.schema import DELAY_CLASS, LATE_FLAG, SEED
+from quayside.schema import DELAY_CLASS, FEATURES, LATE_FLAG, SEED
 
 SPLIT = "split_name"
 TRAIN, VAL, TEST = "train", "val", "test"
@@ -18,7 +20,6 @@ TRAIN, VAL, TEST = "train", "val", "test"
 # Up to this many strata are cut by thresholds, found from histograms of this many cells each.
 MAX_THRESHOLD_STRATA = 64
 HISTOGRAM_CELLS = 1024
-_LOT_RANGE = 1 << 63
 
 
 def in_split(*names: str) -> Column:
@@ -75,7 +76,7 @@ class RandomSplit:
         neither sorted nor shuffled. With many, rows are ranked within their strata.
         """
         stratum = F.col(self.stratify).cast("string") if self.stratify else F.lit("")
-        drawn = rows.withColumns({"stratum": stratum, "lot": F.shiftrightunsigned(lot(key, self.seed, "split"), 1)})
+        drawn = rows.withColumns({"stratum": stratum, "lot": lot(key, self.seed, "split")})
         histograms = _stratum_histograms(drawn)
         assigned = self._by_rank(drawn) if histograms is None else self._by_threshold(drawn, histograms)
         return assigned.select(*rows.columns, SPLIT)
@@ -97,10 +98,10 @@ class RandomSplit:
         n_train = n_kept * self.train_pct // 100
 
         def kept_among(first_rows: Column) -> Column:
-            return F.call_function("div", wide(first_rows) * n_kept, F.lit(n_rows))
+            return quotient(wide(first_rows) * n_kept, n_rows)
 
         def training_among(first_rows: Column) -> Column:
-            return F.call_function("div", wide(kept_among(first_rows)) * n_train, F.lit(max(n_kept, 1)))
+            return quotient(wide(kept_among(first_rows)) * n_train, max(n_kept, 1))
 
         strata = drawn.groupBy("stratum").agg(F.count("*").alias("size"), F.lit(True).alias("all_strata"))
         end = F.col("end")
@@ -116,11 +117,38 @@ class RandomSplit:
         return ranked.join(quotas, F.col("stratum").eqNullSafe(F.col("quota_stratum"))).withColumn(SPLIT, name)
 
 
+SplitPolicy = RandomSplit | MonthSplit
+
 RELEASE_SPLIT = RandomSplit(99, stratify=DELAY_CLASS)
 THREE_WAY_BY_CLASS = RandomSplit(90, 90, stratify=DELAY_CLASS)
 THREE_WAY_BY_FLAG = RandomSplit(90, 90, stratify=LATE_FLAG)
 UNSTRATIFIED = RandomSplit(80, 85)
 LATEST_MONTHS = MonthSplit()
+POLICIES = {
+    "release": RELEASE_SPLIT,
+    "by_class": THREE_WAY_BY_CLASS,
+    "by_flag": THREE_WAY_BY_FLAG,
+    "unstratified": UNSTRATIFIED,
+    "by_month": LATEST_MONTHS,
+}
+
+
+def twins_in_training(rows: DataFrame, policies: Mapping[str, SplitPolicy], key: Sequence[str]) -> DataFrame:
+    """Per policy and held-out split, the rows that equal some training row in every feature.
+
+    The containers of one bill are often such twins. A model can get them right from memory, so their
+    share tells how far a split flatters it.
+    """
+    assigned = (policy.assign(rows, key).withColumn("policy", F.lit(name)) for name, policy in policies.items())
+    return (
+        fill_features(reduce(DataFrame.unionByName, assigned))
+        .groupBy("policy", *FEATURES)
+        .agg(*(F.count_if(in_split(name)).alias(name) for name in (TRAIN, VAL, TEST)))
+        .unpivot(["policy", TRAIN], [VAL, TEST], SPLIT, "n")
+        .groupBy("policy", SPLIT)
+        .agg(F.sum("n").alias("n_rows"), F.expr(f"sum(IF({TRAIN} > 0, n, 0))").alias("n_twins"))
+        .withColumn("twin_share", F.try_divide("n_twins", "n_rows"))
+    )
 
 
 def _apportion(sizes: Sequence[int], percent: int) -> list[int]:
@@ -146,8 +174,8 @@ class _Cut:
     stratum: Hashable
     rank: int
     low: int = 0
-    width: int = _LOT_RANGE
-    n_rows: int = _LOT_RANGE
+    width: int = LOT_RANGE
+    n_rows: int = LOT_RANGE
 
     @property
     def settled(self) -> bool:
@@ -162,8 +190,8 @@ class _Cut:
 
     def cell(self) -> Column:
         """A row's cell in the histogram of the range; null outside it."""
-        cell = f"IF(lot BETWEEN {self.low} AND {self.low + self.width - 1}, (lot - {self.low}) DIV {self.cell_width}, NULL)"
-        return F.when(self.in_stratum(), F.expr(cell))
+        in_range = F.expr(f"lot BETWEEN {self.low} AND {self.low + self.width - 1}")
+        return F.when(in_range & self.in_stratum(), F.expr(f"(lot - {self.low}) DIV {self.cell_width}"))
 
     def narrow(self, histogram: dict[int, int]) -> None:
         cell_width = self.cell_width
@@ -172,13 +200,13 @@ class _Cut:
                 self.low, self.width, self.n_rows = self.low + cell * cell_width, cell_width, n_rows
                 return
             self.rank -= n_rows
-        self.low, self.width = min(self.low + self.width, _LOT_RANGE - 1), 1
+        self.low, self.width = min(self.low + self.width, LOT_RANGE - 1), 1
 
 
 def _stratum_histograms(drawn: DataFrame) -> dict[Hashable, dict[int, int]] | None:
     """The lots per cell of each stratum, in a fixed order of strata; None if there are too many."""
     most = MAX_THRESHOLD_STRATA * HISTOGRAM_CELLS
-    cell = F.expr(f"lot DIV {_LOT_RANGE // HISTOGRAM_CELLS}")
+    cell = F.expr(f"lot DIV {LOT_RANGE // HISTOGRAM_CELLS}")
     histograms = defaultdict(dict)
     for stratum, number, n_rows in drawn.groupBy("stratum", cell).count().limit(most + 1).collect():
         histograms[stratum][number] = n_rows

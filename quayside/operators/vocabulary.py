@@ -13,6 +13,7 @@ from quayside.operators.ordering import running_count, with_running
 from quayside.schema import TEXT_FEATURES, UNKNOWN
 from quayside.session import cached
 from quayside.sources.tables import write_table
+from quayside.workspace import new_folder
 
 
 def feature_names(spark: SparkSession, features: Sequence[str] = TEXT_FEATURES) -> DataFrame:
@@ -32,26 +33,27 @@ def token_counts(rows: DataFrame, features: Sequence[str] = TEXT_FEATURES) -> Da
     return occurrences.union(stand_ins).groupBy("feature", "token").agg(F.sum("n_rows").alias("n_rows"))
 
 
-def _store_indexed(counts: DataFrame, order: Sequence[str], folder: str, name: str) -> DataFrame:
+def _store_indexed(counts: DataFrame, order: Sequence[str], path: str | None) -> DataFrame:
     with cached(counts):
         indexed = with_running(counts, {"place": running_count()}, by=["feature"], order=order)
         columns = ("feature", "string(token) AS token", "int(place) AS token_index", "n_rows")
-        return write_table(indexed.selectExpr(*columns), folder, name)
+        return write_table(indexed.selectExpr(*columns), path or new_folder(counts.sparkSession, "vocabulary"))
 
 
-def build_text_vocabulary(rows: DataFrame, folder: str, name: str = "vocabulary", *, min_rows: int = 0) -> DataFrame:
-    """Index and store the tokens in code point order. A stand-in that never occurs comes first."""
+def build_text_vocabulary(rows: DataFrame, path: str | None = None, *, min_rows: int = 0) -> DataFrame:
+    """Index the tokens in code point order; a stand-in that never occurs comes first.
+
+    The table is stored at ``path``, or else in the shared scratch folder.
+    """
     counts = token_counts(rows).where(F.col("n_rows") >= min_rows).withColumn("occurs", F.col("n_rows") > 0)
-    return _store_indexed(counts, ["occurs", "token"], folder, name)
+    return _store_indexed(counts, ["occurs", "token"], path)
 
 
-def build_integer_vocabulary(
-    rows: DataFrame, features: Sequence[str], folder: str, name: str = "integer_vocabulary"
-) -> DataFrame:
-    """Index and store the values of integer features in numeric order, as digits, with no stand-in."""
+def build_integer_vocabulary(rows: DataFrame, features: Sequence[str], path: str | None = None) -> DataFrame:
+    """Like :func:`build_text_vocabulary` for integer features: in numeric order, as digits, with no stand-in."""
     values = rows.unpivot([], list(features), "feature", "token").dropna()
     counts = values.groupBy("feature", "token").agg(F.count("*").alias("n_rows"))
-    return _store_indexed(counts, ["token"], folder, name)
+    return _store_indexed(counts, ["token"], path)
 
 
 def vocabulary_sizes(vocabulary: DataFrame, features: Sequence[str] = TEXT_FEATURES) -> dict[str, int]:

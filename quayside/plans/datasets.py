@@ -4,22 +4,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.jobs.split import split_table
+from quayside.jobs.split import split_bills, split_table
 from quayside.operators import splits
 from quayside.operators.ordering import at_positions
 from quayside.operators.sampling import sample_exact, shuffle_into_batches
-from quayside.schema import DELAY_CLASS, LATE_FLAG
+from quayside.operators.splits import SPLIT, SplitPolicy
+from quayside.schema import CONTAINER_KEY, DELAY_CLASS, LATE_FLAG
 from quayside.sources.tables import read_table
-from quayside.workspace import new_folder
+from quayside.workspace import or_scratch
 
 _KEY = ("shipment_id",)
 
 
-def _split(
-    spark: SparkSession, data_dir: str, output_dir: str | None, policy: splits.RandomSplit | splits.MonthSplit, *shown: str
-) -> DataFrame:
-    stored = split_table(read_table(spark, data_dir, "shipments"), policy, _KEY, output_dir or new_folder(spark, "split"))
-    return stored.select(*_KEY, *shown, splits.SPLIT)
+def _split(spark: SparkSession, data_dir: str, output_dir: str | None, policy: SplitPolicy, *shown: str) -> DataFrame:
+    stored = split_table(read_table(spark, data_dir, "shipments"), policy, _KEY, or_scratch(spark, output_dir))
+    return stored.select(*_KEY, *shown, SPLIT)
 
 
 def split_final_stratified(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,6 +46,18 @@ def split_by_month(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _split(spark, data_dir, output_dir, splits.LATEST_MONTHS, "report_month")
 
 
+def split_by_bill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split raw bills 81/9/10, keeping the class mix, with all containers of a bill on one side."""
+    stored = split_bills(read_table(spark, data_dir, "bills"), splits.THREE_WAY_BY_CLASS, or_scratch(spark, output_dir))
+    return stored.select(*CONTAINER_KEY, DELAY_CLASS, SPLIT)
+
+
+def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many held-out rows have a twin in training, under the random split and under that by month."""
+    policies = {name: splits.POLICIES[name] for name in ("by_class", "by_month")}
+    return splits.twins_in_training(read_table(spark, data_dir, "shipments"), policies, _KEY)
+
+
 def sample_shipments(spark: SparkSession, data_dir: str, size: int = 500) -> DataFrame:
     """A uniform random sample of an exact size."""
     return sample_exact(read_table(spark, data_dir, "shipments"), size, _KEY)

@@ -3,19 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.labels import THRESHOLD
-from quayside.jobs.evaluate import evaluate_and_log, write_report
-from quayside.operators import confusion, distributions, losses, roc
+from quayside.jobs.evaluate import evaluate_and_log, publish_reports
+from quayside.operators import class_reports, confusion, distributions, losses, roc
 from quayside.sources.tables import read_table
-from quayside.workspace import new_folder
+from quayside.workspace import or_scratch
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scores")
 
 
+def _class_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return confusion.class_cells(_scores(spark, data_dir))
+
+
 def evaluate_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-entropy losses, accuracy and mean absolute errors of both heads."""
-    return evaluate_and_log(_scores(spark, data_dir), output_dir or new_folder(spark, "evaluation"))
+    return evaluate_and_log(_scores(spark, data_dir), or_scratch(spark, output_dir))
 
 
 def binary_confusion(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
@@ -23,6 +27,11 @@ def binary_confusion(spark: SparkSession, data_dir: str, threshold: float = THRE
     return confusion.flag_matrix(_scores(spark, data_dir), threshold=threshold)
 
 
+def binary_confusion_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cell texts and caption for a chart of the late flag's confusion matrix."""
+    return confusion.flag_chart(_scores(spark, data_dir))
+
+
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, precision, recall and F1 of the late flag, with the counts behind them."""
     return confusion.flag_metrics(_scores(spark, data_dir))
@@ -35,22 +44,22 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion matrix of the lateness classes, normalised three ways."""
-    return confusion.class_matrix(_scores(spark, data_dir))
+    return confusion.class_matrix(_class_cells(spark, data_dir))
 
 
 def confusion_cell_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell texts for a chart of the class matrix: count and percentage of the true class."""
-    return confusion.cell_labels(_scores(spark, data_dir))
+    return confusion.class_chart(_class_cells(spark, data_dir))
 
 
 def one_vs_rest_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """A two-by-two matrix for each lateness class against the rest."""
-    return confusion.one_vs_rest_counts(_scores(spark, data_dir))
+    return confusion.one_vs_rest(_scores(spark, data_dir))
 
 
 def class_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Precision, recall, F1 and support per class, with accuracy and averages; also written as text."""
-    return write_report(_scores(spark, data_dir), "class_report", output_dir or new_folder(spark, "evaluation"))
+    return publish_reports(_scores(spark, data_dir), ["class_report"], or_scratch(spark, output_dir))["class_report"]
 
 
 def head_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +94,7 @@ def binned_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_auc_hard(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC point and AUC of each class from the predicted labels."""
-    return confusion.hard_class_auc(_scores(spark, data_dir))
+    return class_reports.hard_class_auc(_class_cells(spark, data_dir))
 
 
 def class_auc_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +104,7 @@ def class_auc_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median score of late and of on-time rows."""
-    return distributions.medians(_scores(spark, data_dir))
+    return distributions.medians_beside_training(_scores(spark, data_dir))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

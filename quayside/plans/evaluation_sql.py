@@ -28,7 +28,8 @@ _PRECISION_AND_RECALL = "tp / nullif(tp + fp, 0) AS late_precision, tp / nullif(
 
 
 def _mean_rank(score: str, keys: str = "model_name, split_name") -> str:
-    return f"rank() OVER (PARTITION BY {keys} ORDER BY {score}) + (count(*) OVER (PARTITION BY {keys}, {score}) - 1) / 2"
+    ties = f"count(*) OVER (PARTITION BY {keys}, {score})"
+    return f"rank() OVER (PARTITION BY {keys} ORDER BY {score}) + ({ties} - 1) / 2"
 
 
 def _auc(mean_rank: str) -> str:
@@ -66,12 +67,27 @@ SELECT *, (tp + tn) / (tp + fp + tn + fn) AS accuracy, {_PRECISION_AND_RECALL},
 FROM (SELECT model_name, split_name, {_COUNTS} FROM ({FLAG_ROWS}) GROUP BY ALL)
 """
 
+BINARY_CONFUSION_LABELS = f"""
+WITH captions AS (
+    SELECT model_name, split_name, array_to_string([
+        figure[1] || printf(' %.4f', round_even(round(1e4 * figure[2], 8), 0) / 1e4) FOR figure IN
+        [('accuracy', accuracy), ('precision', late_precision), ('recall', late_recall), ('F1', late_f1)]
+    ], chr(10)) AS caption
+    FROM ({BINARY_METRICS})
+)
+SELECT model_name, split_name, y_true, y_pred,
+       concat_ws(chr(10), IF(y_true = y_pred, 'T', 'F') || IF(y_pred = 1, 'P', 'N'), printf('%,d', n_rows),
+                 printf('%.2f%%', round_even(round(1e4 * share_of_true, 8), 0) / 100)) AS cell_label, caption
+FROM ({BINARY_CONFUSION}) JOIN captions USING (model_name, split_name)
+"""
+
 THRESHOLD_SWEEP = f"""
 WITH judged AS (
     SELECT * REPLACE ((p > threshold_pct / 100)::INT AS predicted)
     FROM (SELECT *, unnest(range(101))::INT AS threshold_pct FROM ({FLAG_ROWS}))
 )
-SELECT *, {_PRECISION_AND_RECALL} FROM (SELECT model_name, split_name, threshold_pct, {_COUNTS} FROM judged GROUP BY ALL)
+SELECT *, {_PRECISION_AND_RECALL}
+FROM (SELECT model_name, split_name, threshold_pct, {_COUNTS} FROM judged GROUP BY ALL)
 """
 
 _CLASS_CELLS = f"""

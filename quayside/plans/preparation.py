@@ -3,19 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.jobs.export import export_holdout, export_model_table
 from quayside.jobs.prepare import period_of, prepare_period
 from quayside.operators import bill_reports, preparation
 from quayside.schema import BILL_READ_COLUMNS, DELAY_CLASS, LATE_FLAG, TABLES, WEIGHT
-from quayside.sources.csv_tables import read_csv, read_holdout, write_csv, write_holdout
+from quayside.session import spread
+from quayside.sources.csv_tables import read_csv, read_holdout
 from quayside.sources.tables import read_table, table_path
-from quayside.workspace import new_folder
+from quayside.workspace import or_scratch
+
+
+def _shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "shipments"), ["shipment_id"])
 
 
 def prepare_model_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the preparation job: one row per container, with features and both lateness targets."""
     period = period_of(read_table(spark, data_dir, "bills"))
-    output_dir = output_dir or new_folder(spark, "preparation")
-    return prepare_period(spark, [table_path(data_dir, "bills")], period, output_dir).table
+    return prepare_period(spark, [table_path(data_dir, "bills")], period, or_scratch(spark, output_dir)).table
 
 
 def distinct_bills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,13 +62,11 @@ def approx_lane_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_table_csv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The model table as it reads back after an export to gzipped CSV."""
-    output_dir = output_dir or new_folder(spark, "export")
-    path = write_csv(read_table(spark, data_dir, "shipments"), output_dir, "model_table_csv")
+    path = export_model_table(_shipments(spark, data_dir), or_scratch(spark, output_dir))
     return read_csv(spark, path, TABLES["shipments"])
 
 
 def holdout_csv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The targets of a held-out set as they read back after an export with one-hot classes."""
-    output_dir = output_dir or new_folder(spark, "export")
-    path = write_holdout(read_table(spark, data_dir, "shipments"), output_dir, "holdout_csv")
+    path = export_holdout(_shipments(spark, data_dir), or_scratch(spark, output_dir))
     return read_holdout(spark, path).select("shipment_id", WEIGHT, LATE_FLAG, "y_one_hot", DELAY_CLASS)

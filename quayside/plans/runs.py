@@ -5,19 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.jobs.runs import catalog_runs, load_metric_files, merge_metrics
 from quayside.operators import run_history
 from quayside.sources.tables import read_table
-from quayside.workspace import new_folder
+from quayside.workspace import or_scratch
 
 
 def load_run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A stored copy of the metrics table with the points of the run folders merged in."""
-    output_dir = output_dir or new_folder(spark, "runs")
+    output_dir = or_scratch(spark, output_dir)
     merge_metrics(read_table(spark, data_dir, "run_metrics"), output_dir)
     return load_metric_files(read_table(spark, data_dir, "run_files"), output_dir)
 
 
 def run_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every run with its name, state, duration and parameters."""
-    return catalog_runs(read_table(spark, data_dir, "run_files"), output_dir or new_folder(spark, "runs"))
+    return catalog_runs(read_table(spark, data_dir, "run_files"), or_scratch(spark, output_dir))
 
 
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 MERGED_RUN_METRICS = r"""
 WITH lines AS (
-    SELECT string_split(file_path, '/') AS path, string_split(unnest(regexp_split_to_array(file_text, '\r?\n')), ' ') AS fields
+    SELECT string_split(file_path, '/') AS path,
+           string_split(unnest(regexp_split_to_array(file_text, '\r?\n')), ' ') AS fields
     FROM run_files
 )
 SELECT * REPLACE (IF(isnan(metric_value), NULL, metric_value) AS metric_value) FROM run_metrics
@@ -75,7 +76,8 @@ WITH finals AS (
     SELECT * FROM run_metrics WHERE NOT isnan(metric_value)
     QUALIFY row_number() OVER (PARTITION BY experiment_id, run_id, metric ORDER BY step DESC, ts DESC, metric_value) = 1
 )
-SELECT experiment_id, run_id, val.step AS final_step, val.metric_value AS final_val_loss, train.metric_value AS final_loss,
+SELECT experiment_id, run_id, val.step AS final_step, val.metric_value AS final_val_loss,
+       train.metric_value AS final_loss,
        row_number() OVER (PARTITION BY experiment_id ORDER BY val.metric_value, run_id)::INT AS run_rank
 FROM (SELECT * FROM finals WHERE metric = 'val_loss') val
 LEFT JOIN (SELECT * FROM finals WHERE metric = 'loss') train USING (experiment_id, run_id)

@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.jobs import score
+from quayside.jobs.evaluate import evaluate_model
+from quayside.jobs.export import export_requests
 from quayside.models.stored_network import StoredNetwork, known_tokens
 from quayside.operators import requests
 from quayside.operators.bill_reports import lateness_risk
 from quayside.operators.vocabulary import unknown_token_report
-from quayside.session import spread
-from quayside.sources.documents import write_json_files
-from quayside.sources.tables import read_table, write_table
-from quayside.workspace import new_folder
+from quayside.schema import SCORE_GROUP
+from quayside.sources.tables import read_table
+from quayside.workspace import or_scratch
+
+_KEY = ("shipment_id",)
 
 
 def _model(spark: SparkSession, data_dir: str) -> StoredNetwork:
@@ -22,6 +25,10 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "requests")
 
 
+def _shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "shipments")
+
+
 def request_instances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instances of the valid requests, in all five forms, as one typed table."""
     return requests.explode_instances(requests.parse_requests(_requests(spark, data_dir)), "request_form")
@@ -29,7 +36,7 @@ def request_instances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The verdict on every request; accepted and rejected ones are stored apart."""
-    checked = score.validate_requests(_requests(spark, data_dir), output_dir or new_folder(spark, "validation"))
+    checked = score.validate_requests(_requests(spark, data_dir), or_scratch(spark, output_dir))
     return checked.select("request_id", "verdict", "request_form", "n_instances")
 
 
@@ -40,22 +47,18 @@ def request_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_unknown_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature, how much of the request traffic falls outside the stored model's vocabularies."""
-    return unknown_token_report(request_instances(spark, data_dir), known_tokens(read_table(spark, data_dir, "model_weights")))
+    known = known_tokens(read_table(spark, data_dir, "model_weights"))
+    return unknown_token_report(request_instances(spark, data_dir), known)
 
 
 def build_request_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The model table packed into request documents of one batch each, also written as JSON files."""
-    output_dir = output_dir or new_folder(spark, "requests")
-    batches = write_table(requests.pack_requests(read_table(spark, data_dir, "shipments")), output_dir, "request_batches")
-    write_json_files(batches, "body", output_dir, "request_documents")
-    return batches
+    return export_requests(_shipments(spark, data_dir), or_scratch(spark, output_dir))
 
 
 def stored_model_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Both outputs of the stored model for every row of the model table."""
-    scored = _model(spark, data_dir).score(spread(read_table(spark, data_dir, "shipments")), ["shipment_id"])
-    output_dir = output_dir or new_folder(spark, "scoring")
-    return write_table(scored.select("shipment_id", "proba_delay", "dpd_delay"), output_dir, "scores")
+    return score.score_table(_shipments(spark, data_dir), _model(spark, data_dir), _KEY, or_scratch(spark, output_dir))
 
 
 def score_raw_bills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,30 +68,33 @@ def score_raw_bills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_request_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the batch scoring job: the prediction table of all valid requests."""
-    output_dir = output_dir or new_folder(spark, "scoring")
-    return score.score_requests(_requests(spark, data_dir), _model(spark, data_dir), output_dir)
+    return score.score_requests(_requests(spark, data_dir), _model(spark, data_dir), or_scratch(spark, output_dir))
 
 
-def holdout_spot_check(spark: SparkSession, data_dir: str, output_dir: str | None = None, sample_size: int = 2) -> DataFrame:
+def holdout_spot_check(spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = 2) -> DataFrame:
     """Truth beside the stored model's prediction for a random sample, with each head's error."""
-    output_dir = output_dir or new_folder(spark, "spot-check")
-    return score.spot_check(read_table(spark, data_dir, "shipments"), _model(spark, data_dir), sample_size, output_dir)
+    return score.spot_check(_shipments(spark, data_dir), _model(spark, data_dir), size, or_scratch(spark, output_dir))
+
+
+def evaluate_stored_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The stored model's losses and errors on the whole model table, month by month, to see it age."""
+    reports = evaluate_model(_shipments(spark, data_dir), _model(spark, data_dir), _KEY, or_scratch(spark, output_dir))
+    return reports["evaluation_by_month"].drop(*SCORE_GROUP)
 
 
 def response_documents_by_target(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored model's answer to each valid request, with one list of predictions per target."""
-    output_dir = output_dir or new_folder(spark, "scoring")
-    answers = score.answer_by_target(_requests(spark, data_dir), _model(spark, data_dir), output_dir)
+    answers = score.answer_by_target(_requests(spark, data_dir), _model(spark, data_dir), or_scratch(spark, output_dir))
     return answers.select("request_id", F.col("document.statusCode").alias("status_code"), "document.body.*")
 
 
 def response_documents_by_instance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each sound reply of a remote model with a label header and one prediction per instance."""
-    documents = score.document_replies(read_table(spark, data_dir, "replies"), output_dir or new_folder(spark, "replies"))
+    documents = score.document_replies(read_table(spark, data_dir, "replies"), or_scratch(spark, output_dir))
     return documents.select("reply_id", "request_id", "document.*")
 
 
 def remote_prediction_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each request's instances beside the outputs that a remote model returned for them."""
-    output_dir = output_dir or new_folder(spark, "replies")
-    return score.tabulate_replies(_requests(spark, data_dir), read_table(spark, data_dir, "replies"), output_dir)
+    replies = read_table(spark, data_dir, "replies")
+    return score.tabulate_replies(_requests(spark, data_dir), replies, or_scratch(spark, output_dir))

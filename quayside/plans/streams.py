@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside.models.stored_network import StoredNetwork
 from quayside.sources.tables import read_table
 from quayside.streaming import monitoring, preparation, scoring
-from quayside.workspace import new_folder
+from quayside.workspace import or_scratch
 
 
 def _source(data_dir: str, table: str) -> str:
@@ -16,38 +16,38 @@ def _source(data_dir: str, table: str) -> str:
 
 def stream_prepare_bills(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The model table, appended to as bills are delivered, without repeats across deliveries."""
-    output_dir = output_dir or new_folder(spark, "stream")
+    output_dir = or_scratch(spark, output_dir)
     preparation.prepare_arriving_bills(spark, _source(data_dir, "bills"), output_dir).awaitTermination()
     return preparation.MODEL_TABLE.read(spark, output_dir)
 
 
 def stream_vocabulary_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every text feature's values with counts and first and last month, kept current as rows arrive."""
-    output_dir = output_dir or new_folder(spark, "stream")
+    output_dir = or_scratch(spark, output_dir)
     preparation.count_arriving_tokens(spark, _source(data_dir, "shipments"), output_dir).awaitTermination()
     return preparation.VOCABULARY.read(spark, output_dir)
 
 
 def score_request_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One response, or a rejection, for every arriving request."""
-    output_dir = output_dir or new_folder(spark, "stream")
+    output_dir = or_scratch(spark, output_dir)
     model = StoredNetwork.load(read_table(spark, data_dir, "model_weights"))
     scoring.answer_arriving_requests(spark, _source(data_dir, "requests"), model, output_dir).awaitTermination()
-    answered = scoring.read_responses(spark, output_dir).select("request_id", F.lit("ok").alias("status"), "document.*")
-    refused = scoring.read_rejections(spark, output_dir).select("request_id", F.lit("rejected").alias("status"))
+    answered = scoring.RESPONSES.read(spark, output_dir).select("request_id", F.lit("ok").alias("status"), "document.*")
+    refused = scoring.REJECTIONS.read(spark, output_dir).select("request_id", F.lit("rejected").alias("status"))
     return answered.unionByName(refused, allowMissingColumns=True)
 
 
 def stream_request_traffic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Requests, rejections and instances of the scoring service by the hour."""
-    output_dir = output_dir or new_folder(spark, "stream")
+    output_dir = or_scratch(spark, output_dir)
     monitoring.count_hourly_traffic(spark, _source(data_dir, "requests"), output_dir).awaitTermination()
     return monitoring.HOURLY_TRAFFIC.read(spark, output_dir)
 
 
 def stream_request_replies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Latency and soundness of each reply that a remote model gave within the hour."""
-    output_dir = output_dir or new_folder(spark, "stream")
+    output_dir = or_scratch(spark, output_dir)
     sources = (_source(data_dir, "requests"), _source(data_dir, "replies"))
     monitoring.match_replies(spark, *sources, output_dir).awaitTermination()
     return monitoring.MATCHES.read(spark, output_dir)
@@ -55,6 +55,6 @@ def stream_request_replies(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_class_confusion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each model's class confusion counts, kept current as scored rows arrive."""
-    output_dir = output_dir or new_folder(spark, "stream")
+    output_dir = or_scratch(spark, output_dir)
     monitoring.count_confusions(spark, _source(data_dir, "scores"), output_dir).awaitTermination()
     return monitoring.CONFUSION_COUNTS.read(spark, output_dir)

@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from quayside.jobs import recipes
 from quayside.jobs.baseline import train_baseline
+from quayside.jobs.features import publish_embeddings
 from quayside.jobs.prepare import period_of
 from quayside.jobs.train import keep_best, train, train_candidates
 from quayside.jobs.workflow import run_workflow
-from quayside.models.embeddings import learn_embeddings
 from quayside.operators.splits import LATEST_MONTHS, SPLIT
-from quayside.operators.vocabulary import build_text_vocabulary, token_counts
+from quayside.operators.vocabulary import token_counts
 from quayside.schema import CLASS_SCORES, DELAY_CLASS, LATE_FLAG, LATE_SCORE
+from quayside.session import spread
 from quayside.sources.feature_specs import FeatureSpec
-from quayside.sources.tables import read_table, table_path, write_table
-from quayside.workspace import new_folder
+from quayside.sources.tables import read_table, table_path
+from quayside.workspace import or_scratch
 
 _KEY = ("shipment_id",)
 _BOTH_HEADS = (*_KEY, SPLIT, LATE_FLAG, DELAY_CLASS, LATE_SCORE, CLASS_SCORES)
@@ -28,7 +29,7 @@ def _train(
     spark: SparkSession, data_dir: str, output_dir: str | None, recipe: recipes.Recipe, spec: FeatureSpec | None = None
 ) -> DataFrame:
     shipments = read_table(spark, data_dir, "shipments")
-    runs_dir = f"{output_dir or new_folder(spark, 'training')}/runs"
+    runs_dir = f"{or_scratch(spark, output_dir)}/runs"
     return train(shipments, spec or _spec(shipments), recipe, runs_dir, experiment=recipe.name).scores
 
 
@@ -73,7 +74,7 @@ def train_latest_month_holdout(spark: SparkSession, data_dir: str, output_dir: s
 def select_late_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A plain and a deep late-flag model on one split; the one with the lower validation loss is kept."""
     shipments = read_table(spark, data_dir, "shipments")
-    output_dir = output_dir or new_folder(spark, "training")
+    output_dir = or_scratch(spark, output_dir)
     runs = train_candidates(
         shipments, _spec(shipments), recipes.CANDIDATE, recipes.LATE_FLAG_CANDIDATES, f"{output_dir}/runs", "selection"
     )
@@ -87,16 +88,14 @@ def select_late_classifier(spark: SparkSession, data_dir: str, output_dir: str |
 
 def linear_late_baseline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The one best ridge logistic model of the late flag on the training months, applied to all rows."""
-    output_dir = output_dir or new_folder(spark, "training")
+    output_dir = or_scratch(spark, output_dir)
     scored = train_baseline(read_table(spark, data_dir, "shipments"), LATEST_MONTHS.is_training(), _KEY, output_dir)
     return scored.select(*_KEY, "in_training", LATE_SCORE)
 
 
 def category_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A dense vector for every value of each text feature, learned from the lateness targets."""
-    shipments = read_table(spark, data_dir, "shipments")
-    output_dir = output_dir or new_folder(spark, "embeddings")
-    return write_table(learn_embeddings(shipments, build_text_vocabulary(shipments, output_dir)), output_dir, "embeddings")
+    return publish_embeddings(spread(read_table(spark, data_dir, "shipments"), _KEY), or_scratch(spark, output_dir))
 
 
 def bills_to_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -106,6 +105,6 @@ def bills_to_predictions(spark: SparkSession, data_dir: str, output_dir: str | N
         [table_path(data_dir, "bills")],
         table_path(data_dir, "requests"),
         period_of(read_table(spark, data_dir, "bills")),
-        output_dir or new_folder(spark, "workflow"),
+        or_scratch(spark, output_dir),
     )
     return outcome.predictions.select("request_id", "instance_pos", "port_of_unlading", LATE_SCORE, CLASS_SCORES)

@@ -1,16 +1,13 @@
 """The Spark session, and helpers for running work in it."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-
-from quayside.sources import files
-
-_SPLIT_BYTES = 128 * 1024 * 1024
+from pyspark.sql import functions as F
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -19,8 +16,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every expression costs milliseconds per column operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job is many queries. These let them, and the sessions of caches and streams, share generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_MAX_CONCURRENT_ACTIONS = 16
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults; leave ``master`` to spark-submit on a cluster."""
@@ -33,6 +35,14 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def core_count(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block."""
@@ -58,22 +68,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a part of a small input before costly per-row work.
+def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Deal stored rows to all cores by their unique ``key``, if their scan would leave most cores idle.
 
-    A small Parquet file is one row group and so one task. An input of a full split per core or
-    more is parallel as it is, and is not shuffled.
+    A Parquet row group is read by one task, however costly the work on its rows. A table with enough
+    files or row groups is parallel as it is, and is not shuffled.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    paths = rows.inputFiles()
-    if 0 < len(paths) < cores and sum(files.size(spark, path) for path in paths) < cores * _SPLIT_BYTES:
-        return rows.repartition(cores)
-    return rows
+    cores = core_count(rows.sparkSession)
+    if not 0 < len(rows.inputFiles()) < cores:
+        return rows
+    busy_tasks = len(rows.select(F.spark_partition_id()).distinct().take(cores))
+    return rows.repartition(cores, *key) if 2 * busy_tasks < cores else rows
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

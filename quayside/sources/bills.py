@@ -59,8 +59,8 @@ def read_bill_archive(
 
     sources = run_concurrently(spark, *(partial(read_source, name) for name in sorted(set(names))))
     bills = reduce(DataFrame.unionByName, sources)
-    if drop_repeats:
-        numbers = {name: nan_to_null(name) for name in columns if BILL_COLUMNS[name] == "double"}
-        bills = bills.withColumns(numbers).groupBy(*columns).agg(F.min("source_name").alias("source_name"))
-    log.info("loaded %d bills from %d files", bills.count(), len(sources))
-    return bills
+    log.info("loaded %d rows from %d bill files", bills.count(), len(sources))
+    if not drop_repeats:
+        return bills
+    numbers = {name: nan_to_null(name) for name in columns if BILL_COLUMNS[name] == "double"}
+    return bills.withColumns(numbers).groupBy(*columns).agg(F.min("source_name").alias("source_name"))

@@ -18,18 +18,19 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# A gzipped file with quoted line breaks cannot be split, so its size bounds the task that reads it.
+_MAX_ROWS_PER_FILE = 1_000_000
 
 
 def _is_list(data_type: str) -> bool:
     return data_type.startswith("array")
 
 
-def write_csv(rows: DataFrame, folder: str, name: str, *, compression: str = "gzip") -> str:
-    """Store rows as CSV files in ``folder/name``, one per partition, and return that path."""
-    path = f"{folder}/{name}"
+def write_csv(rows: DataFrame, path: str, *, compression: str = "gzip") -> None:
+    """Store rows as CSV files, each with the header, in a new folder."""
     lists = {column: F.to_json(column) for column, data_type in rows.dtypes if _is_list(data_type)}
-    rows.withColumns(lists).write.mode("overwrite").options(**_DIALECT, compression=compression).csv(path)
-    return path
+    writer = rows.withColumns(lists).write.options(**_DIALECT, maxRecordsPerFile=_MAX_ROWS_PER_FILE)
+    writer.csv(path, compression=compression)
 
 
 def read_csv(
@@ -51,9 +52,9 @@ def read_csv(
     return reader.schema(ddl(stored)).csv(path).select(*map(typed, columns or layout))
 
 
-def write_holdout(rows: DataFrame, folder: str, name: str, classes: Iterable[str] = CLASSES) -> str:
+def write_holdout(rows: DataFrame, path: str, classes: Iterable[str] = CLASSES) -> None:
     """Store held-out model rows with their class as a one-hot list."""
-    return write_csv(rows.withColumn(DELAY_CLASS, one_hot(DELAY_CLASS, classes)), folder, name)
+    write_csv(rows.withColumn(DELAY_CLASS, one_hot(DELAY_CLASS, classes)), path)
 
 
 def read_holdout(spark: SparkSession, path: str, key: Mapping[str, str] = SHIPMENT_KEY) -> DataFrame:

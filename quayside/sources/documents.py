@@ -2,16 +2,25 @@
 
 from pyspark.sql import DataFrame
 
+from quayside.sources import files
+from quayside.workspace import new_folder
 
-def write_json_lines(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store one JSON object per row and line in ``folder/name`` and return the stored rows."""
-    path = f"{folder}/{name}"
-    rows.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+
+def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
+    """Store one JSON object per row and line in a new folder, and return the stored rows."""
+    rows.write.option("ignoreNullFields", "false").json(path)
     return rows.sparkSession.read.schema(rows.schema).json(path, mode="FAILFAST")
 
 
-def write_json_files(rows: DataFrame, text_column: str, folder: str, name: str) -> str:
-    """Store each JSON text as a file of its own in ``folder/name`` and return that path."""
-    path = f"{folder}/{name}"
-    rows.select(text_column).write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
-    return path
+def write_json_files(texts: DataFrame, path: str) -> None:
+    """Store each row's JSON text as a file of its own in a new folder."""
+    texts.write.option("maxRecordsPerFile", 1).text(path)
+
+
+def write_json_file(text: DataFrame, path: str) -> None:
+    """Store the JSON text of a one-row aggregate as a plain file, where Spark would make a folder."""
+    spark = text.sparkSession
+    staged = new_folder(spark, "document")
+    text.write.text(staged)
+    (part,) = (name for name in files.list_names(spark, staged) if name.startswith("part-"))
+    files.copy(spark, f"{staged}/{part}", path)

@@ -5,13 +5,14 @@ On disk it is one JSON document. ``x`` and ``y`` list the features and targets,
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.json_text import with_parsed_json
 from quayside.schema import CLASSES, DELAY_CLASS, LATE_FLAG, TEXT_FEATURES, WEIGHT
+from quayside.sources.documents import write_json_file
 from quayside.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -49,18 +50,15 @@ class FeatureSpec:
         return [name for name, kind in self.features.items() if kind in kinds]
 
 
-def spec_columns(spec: FeatureSpec, *, with_tokens: bool = True) -> DataFrame:
+def spec_columns(spec: FeatureSpec) -> DataFrame:
     """One row per feature and target, with its vocabulary as a list in index order."""
     declared = [
         F.struct(F.lit(name), F.lit(role), F.lit(position), F.lit(kind))
         for role, kinds in (("x", spec.features), ("y", spec.targets))
         for position, (name, kind) in enumerate(kinds.items())
     ]
-    tokens = (
-        spec.vocabulary.where(F.lit(with_tokens))
-        .groupBy(F.col("feature").alias("column_name"))
-        .agg(F.sort_array(F.collect_list(F.struct("token_index", "token")))["token"].alias("tokens"))
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("token_index", "token")))["token"]
+    tokens = spec.vocabulary.groupBy(F.col("feature").alias("column_name")).agg(in_order.alias("tokens"))
     kind = F.col("kind")
     vocabulary = F.when(kind == MULTICLASS, F.lit(list(spec.classes))).when(
         kind.isin(INTEGER_CATEGORY, TEXT_CATEGORY), F.coalesce("tokens", F.array())
@@ -86,14 +84,15 @@ def _kinds_sql(role: str, kinds: tuple[str, ...]) -> str:
 
 
 def write_spec(spec: FeatureSpec, folder: str, period: str) -> str:
-    """Store the specification as ``feature_spec_PERIOD.json`` in ``folder`` and return that path."""
-    name = f"feature_spec_{period}"
+    """Store the specification as the file ``feature_spec_PERIOD.json`` in ``folder`` and return its path."""
+    stem = f"{folder}/feature_spec_{period}"
     n_bytes = spec.vocabulary.agg(F.sum(F.octet_length("token") + len('"",'))).first()[0] or 0
     pointer = None
     if n_bytes > MAX_INLINE_VOCABULARY_BYTES:
-        write_table(spec.vocabulary.select(*_VOCABULARY_COLUMNS), folder, f"{name}_tokens")
-        pointer = f"{folder}/{name}_tokens"
+        pointer = f"{stem}_tokens"
         log.warning("vocabularies of %d bytes are stored beside the specification, in %s", n_bytes, pointer)
+        write_table(spec.vocabulary.select(*_VOCABULARY_COLUMNS), pointer)
+        spec = replace(spec, vocabulary=spec.vocabulary.limit(0))
 
     document = F.struct(
         *(F.expr(f"filter(columns, c -> c.role = '{role}').column_name").alias(role) for role in ("x", "y")),
@@ -102,15 +101,9 @@ def write_spec(spec: FeatureSpec, folder: str, period: str) -> str:
         F.lit(pointer).cast("string").alias(_TABLE_POINTER),
     )
     column = F.struct("role", "column_pos", "column_name", "kind", "vocabulary")
-    path = f"{folder}/{name}.json"
-    (
-        spec_columns(spec, with_tokens=pointer is None)
-        .agg(F.sort_array(F.collect_list(column)).alias("columns"))
-        .select(F.to_json(document, {"ignoreNullFields": "true"}))
-        .write.mode("overwrite")
-        .text(path)
-    )
-    return path
+    columns = spec_columns(spec).agg(F.sort_array(F.collect_list(column)).alias("columns"))
+    write_json_file(columns.select(F.to_json(document, {"ignoreNullFields": "true"})), f"{stem}.json")
+    return f"{stem}.json"
 
 
 def _parsed(specs: DataFrame) -> DataFrame:
@@ -181,7 +174,7 @@ def stored_vocabulary(spec_row: DataFrame, kinds: tuple[str, ...] = (TEXT_CATEGO
 
 
 def read_spec(spark: SparkSession, path: str) -> FeatureSpec:
-    """The specification in a JSON file, or in a folder that :func:`write_spec` made."""
+    """The specification in a JSON file. Only names, kinds and classes are fetched; tokens stay in Spark."""
     spec_row = spark.read.text(path, wholetext=True).toDF("spec_json")
     classes = F.when(F.col("kind") == MULTICLASS, F.col("vocabulary"))
     columns = parse_specs(spec_row).withColumn("vocabulary", classes).collect()

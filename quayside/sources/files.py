@@ -1,36 +1,39 @@
-"""Listings and small text files on any file system that Spark can reach."""
+"""Listings and small files on any file system that Spark can reach.
 
-from urllib.parse import unquote
+PySpark has no interface of its own for these, so this is the one module that calls Hadoop's.
+"""
 
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
+    file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
-def size(spark: SparkSession, uri: str) -> int:
-    """The bytes of a file named by a percent-encoded URI, as Spark reports its input files."""
-    file_system, location = _resolve(spark, unquote(uri))
-    return file_system.getFileStatus(location).getLen()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is absent."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a path that does not exist yet."""
+    delete_source, overwrite = False, False
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        *_locate(spark, source), *_locate(spark, target), delete_source, overwrite, spark._jsc.hadoopConfiguration()
+    )
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    file_system, location = _resolve(spark, path)
+    file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(text.encode())
@@ -39,7 +42,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    file_system, location = _resolve(spark, path)
+    file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(path)
     stream = file_system.open(location)

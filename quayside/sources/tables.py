@@ -1,10 +1,10 @@
 """Parquet tables with declared schemas.
 
-Writers take a folder and the name of an output inside it. They replace that output only, never
-the folder, so a job can be pointed at a folder that holds other things.
+No writer in this package overwrites: a path that exists is an error. To replace an output, write it
+into a new version of its folder (see :mod:`quayside.sources.versions`).
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,9 +20,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
-def write_table(rows: DataFrame, folder: str, name: str, *, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store rows as ``folder/name`` and return the stored table."""
-    path = f"{folder}/{name}"
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+def read_folders(
+    spark: SparkSession, folders: Iterable[str], schema: str, file_format: str = "parquet", **options: str
+) -> DataFrame:
+    """The rows of any number of folders as one table, which is empty if there is no folder."""
+    paths = list(folders)
+    if not paths:
+        # The limit lets the optimiser see that there are no rows, and drop joins with them.
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.load(paths, file_format, schema, **options)
+
+
+def write_table(rows: DataFrame, path: str, *, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store rows at a new path and return the stored table."""
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

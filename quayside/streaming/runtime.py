@@ -9,16 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quayside.schema import TABLES, ddl
-from quayside.session import is_local, overridden
+from quayside.session import core_count, is_local, overridden, shuffle_partitions
 from quayside.sources.request_files import load_requests
 
 # Rows count however late they come, so no job sets a watermark and state is never evicted. It is
-# kept on disk, and each batch saves only its changes to the checkpoint.
+# kept on disk, each batch saves only its changes to the checkpoint, and no write is preceded by a
+# read just to keep a row count.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -61,8 +63,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, option
     settings = dict(_STATE_SETTINGS)
     if is_local(spark):
         # Every state partition is a database to open, and one machine gains nothing from more than its cores.
-        partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-        settings["spark.sql.shuffle.partitions"] = str(partitions)
+        settings["spark.sql.shuffle.partitions"] = str(min(shuffle_partitions(spark), core_count(spark)))
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     with overridden(spark, settings):
         return writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger).start()

@@ -7,36 +7,28 @@ from quayside.models.base import Model
 from quayside.operators.requests import parse_bodies, rejected
 from quayside.operators.responses import BY_INSTANCE_TYPE, answer, document_by_instance
 from quayside.session import cached
-from quayside.sources import increments
 from quayside.streaming.runtime import CATCH_UP, StreamOptions, first_arrivals, start, watch
+from quayside.streaming.sinks import BatchTable
 
-_RESPONSES = "responses"
-_REJECTED = "rejected_requests"
+RESPONSES = BatchTable("responses", f"request_id bigint, document {BY_INSTANCE_TYPE}", "json")
+REJECTIONS = BatchTable(
+    "rejected_requests", "request_id bigint, received_at timestamp, verdict string, request_form string, body string"
+)
 
 
 def answer_arriving_requests(
     spark: SparkSession, requests_path: str, model: Model, output_dir: str, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
-    """Answer each request once, with a JSON line of ``request_id`` and response ``document``.
+    """Answer each request once, with a JSON line of ``request_id`` and ``document`` in :data:`RESPONSES`.
 
-    An invalid request is stored with its body and the reason, and the stream goes on.
+    An invalid request goes to :data:`REJECTIONS` with its body and the reason, and the stream goes on.
     """
 
     def handle(requests: DataFrame, batch_id: int) -> None:
         with cached(parse_bodies(requests)) as parsed:
-            increments.write_batch(rejected(parsed), f"{output_dir}/{_REJECTED}", batch_id)
+            REJECTIONS.write(rejected(parsed), output_dir, batch_id)
             answers = answer(parsed, model).select("request_id", document_by_instance(model.classes))
-            increments.write_batch(answers, f"{output_dir}/{_RESPONSES}", batch_id, "json")
+            RESPONSES.write(answers, output_dir, batch_id)
 
     requests = first_arrivals(watch(spark, requests_path, "requests", options), "request_id")
     return start(spark, requests.writeStream.foreachBatch(handle), output_dir, options)
-
-
-def read_responses(spark: SparkSession, output_dir: str) -> DataFrame:
-    schema = f"request_id bigint, document {BY_INSTANCE_TYPE}"
-    return increments.read_increments(spark, f"{output_dir}/{_RESPONSES}", schema, "json")
-
-
-def read_rejections(spark: SparkSession, output_dir: str) -> DataFrame:
-    schema = "request_id bigint, received_at timestamp, verdict string, request_form string, body string"
-    return increments.read_increments(spark, f"{output_dir}/{_REJECTED}", schema)

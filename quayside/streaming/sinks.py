@@ -1,12 +1,16 @@
 """Stored tables that a stream keeps current, exactly once across restarts."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quayside.sources import increments
+from quayside.sources.tables import read_folders
+from quayside.sources.versions import current_version, new_version, numbered_folders
+
+_BATCH = "batch"
 
 
 @dataclass(frozen=True)
@@ -23,12 +27,40 @@ class AppendedTable:
         return spark.read.schema(self.schema).parquet(f"{output_dir}/{self.name}")
 
 
+@dataclass(frozen=True)
+class BatchTable:
+    """Rows written from ``foreachBatch``, in one folder per batch."""
+
+    name: str
+    schema: str
+    file_format: str = "parquet"
+
+    def write(self, rows: DataFrame, output_dir: str, batch_id: int) -> None:
+        """Store a batch once. A replayed batch is still computed, because that rebuilds the stream's state."""
+        spark, folder = rows.sparkSession, f"{output_dir}/{self.name}/{_BATCH}={batch_id}"
+        if current_version(spark, folder):
+            rows.write.mode("append").format("noop").save()
+            return
+        with new_version(spark, folder) as version:
+            rows.write.save(version, self.file_format)
+
+    def finished(self, spark: SparkSession, output_dir: str) -> Iterator[tuple[int, str]]:
+        """The number and path of each batch that is stored in full, the newest first."""
+        for batch_id, folder in numbered_folders(spark, f"{output_dir}/{self.name}", _BATCH).items():
+            if version := current_version(spark, folder):
+                yield batch_id, version
+
+    def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
+        paths = (path for _, path in self.finished(spark, output_dir))
+        return read_folders(spark, paths, self.schema, self.file_format)
+
+
 @dataclass(frozen=True)
 class UpsertedTable:
     """The latest row per key of a streaming aggregation.
 
-    A batch stores only the rows that it changed, as the increment with its batch number. Every
-    ``snapshot_every`` batches the whole table is stored instead, and readers start from there.
+    A batch stores only the rows that it changed. Every ``snapshot_every`` batches the whole table is
+    stored instead, and readers start from there.
     """
 
     name: str
@@ -36,25 +68,31 @@ class UpsertedTable:
     key: tuple[str, ...]
     snapshot_every: int = 32
 
+    @property
+    def _changes(self) -> BatchTable:
+        return BatchTable(self.name, f"{self.schema}, changed_in bigint")
+
     def writer(self, aggregated: DataFrame, output_dir: str) -> DataStreamWriter:
         def store(changed: DataFrame, batch_id: int) -> None:
+            rows = changed.withColumn("changed_in", F.lit(batch_id).cast("bigint"))
             if batch_id and batch_id % self.snapshot_every == 0:
-                history = self._history(changed.sparkSession, output_dir)
-                changed = self._latest(history.unionByName(changed.withColumn(increments.NUMBER, F.lit(batch_id))))
-            increments.write_batch(changed, f"{output_dir}/{self.name}", batch_id)
+                rows = self._latest(self._since_snapshot(rows.sparkSession, output_dir).unionByName(rows))
+            self._changes.write(rows, output_dir, batch_id)
 
         return aggregated.writeStream.outputMode("update").foreachBatch(store)
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
-        return self._latest(self._history(spark, output_dir))
-
-    def _history(self, spark: SparkSession, output_dir: str) -> DataFrame:
-        table = f"{output_dir}/{self.name}"
-        last = increments.last_finished(spark, table)
-        numbers = () if last is None else range(last - last % self.snapshot_every, last + 1)
-        return increments.read_folders(spark, table, [increments.increment_path(table, n) for n in numbers], self.schema)
-
-    def _latest(self, history: DataFrame) -> DataFrame:
-        values = [name for name in history.columns if name not in (*self.key, increments.NUMBER)]
-        latest = F.max_by(F.struct(*values), increments.NUMBER).alias("latest")
-        return history.groupBy(*self.key).agg(latest).select(*self.key, "latest.*")
+        return self._latest(self._since_snapshot(spark, output_dir)).drop("changed_in")
+
+    def _since_snapshot(self, spark: SparkSession, output_dir: str) -> DataFrame:
+        paths = []
+        for batch_id, path in self._changes.finished(spark, output_dir):
+            paths.append(path)
+            if batch_id % self.snapshot_every == 0:
+                break
+        return read_folders(spark, paths, self._changes.schema)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        values = F.struct(*(name for name in changes.columns if name not in self.key))
+        latest = changes.groupBy(*self.key).agg(F.max_by(values, "changed_in").alias("latest"))
+        return latest.select(*self.key, "latest.*")

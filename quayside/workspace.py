@@ -35,6 +35,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def or_scratch(spark: SparkSession, output_dir: str | None) -> str:
+    """The folder that the caller chose for a job's outputs, or else a new one in the shared folder."""
+    return output_dir or new_folder(spark, "outputs")
+
+
 def materialize(rows: DataFrame, purpose: str, *, vectors: Collection[str] = ()) -> DataFrame:
     """Cut lineage by writing the rows to the shared folder, where they outlive any executor.
 

@@ -29,6 +29,11 @@ def _typed(name: str, value):
     return float(value)
 
 
+def _first_value(name: str, given: dict):
+    values = [_typed(name, value) for value in _expect(given.get(name, []), list)]
+    return values[0] if values else None
+
+
 def _value_lists(form: str, payload) -> list[dict]:
     """Every instance as a mapping from name to list of values."""
     if form in ("list", "instances"):
@@ -58,10 +63,7 @@ def parse(body: str | None) -> tuple[str, str | None, list[dict] | None]:
         return "unknown_form", None, None
     ((form, payload),) = forms.items()
     try:
-        instances = [
-            {name: [*(_typed(name, value) for value in _expect(given.get(name, []), list)), None][0] for name in FEATURES}
-            for given in _value_lists(form, payload)
-        ]
+        instances = [{name: _first_value(name, given) for name in FEATURES} for given in _value_lists(form, payload)]
     except (_Misfit, ValueError):
         return "bad_fields", form, None
     return "ok", form, instances
@@ -104,6 +106,7 @@ class Network:
             vector = self._linear(layer, vector).clip(0)
         vector = self._norm("norm_2", vector)
         late = (1 + np.tanh(self._linear("proba_delay", vector) / 2)) / 2
-        logits = self._linear("dpd_delay", self._norm("norm_3", np.append(self._linear("dense_3", vector).clip(0), late)))
+        chained = np.append(self._linear("dense_3", vector).clip(0), late)
+        logits = self._linear("dpd_delay", self._norm("norm_3", chained))
         powers = np.exp(logits - logits.max())
         return {"proba_delay": float(late[0]), "dpd_delay": (powers / powers.sum()).tolist()}

@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
         # An odd offset, to show up anything that depends on the time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = get_session("local[*]", settings)
+    # A task gets a second attempt, as on a cluster.
+    session = get_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

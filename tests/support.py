@@ -3,7 +3,9 @@
 import json
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -82,6 +84,18 @@ def records(rows: DataFrame | pa.Table | Iterable[Mapping]) -> list[dict]:
     return rows.to_pylist() if isinstance(rows, pa.Table) else [dict(row) for row in rows]
 
 
+def current(folder: Path) -> Path:
+    """The newest finished version of an output folder."""
+    finished = (marker.parent for marker in folder.glob("version=*/_FINISHED"))
+    return max(finished, key=lambda version: int(version.name.removeprefix("version=")))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def read_json(path: Path) -> dict:
     return json.loads(path.read_text())
 

@@ -1,14 +1,18 @@
 """Splits, samples and shuffles: exact sizes, fair mixing and the same result on every run."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from quayside.operators import splits
 from quayside.operators.sampling import shuffle_into_batches
-from quayside.plans import datasets
-from tests.support import assert_same_rows, load, read_json, records
+from quayside.plans import datasets, preparation_sql
+from quayside.sources.tables import read_table
+from tests import brute_force
+from tests.support import assert_same_rows, current, load, read_json, records, run_sql
+
+KEY = ["shipment_id"]
 
 
 def assert_exact_cuts(rows: list[dict], stratum: str | None, kept_pct: int, train_pct: int) -> None:
@@ -33,8 +37,31 @@ def assert_exact_cuts(rows: list[dict], stratum: str | None, kept_pct: int, trai
 def test_split_job(spark, any_data_dir, tmp_path, query, stratum, kept_pct, train_pct):
     rows = records(query(spark, any_data_dir, str(tmp_path)))
     assert_exact_cuts(rows, stratum, kept_pct, train_pct)
-    assert +Counter(read_json(tmp_path / "split_summary.json")) == Counter(row["split_name"] for row in rows)
-    assert_same_rows(spark.read.parquet(str(tmp_path / "splits")).drop("split_name"), load(any_data_dir, "shipments"))
+    outputs = current(tmp_path / "split")
+    assert +Counter(read_json(outputs / "summary.json")) == Counter(row["split_name"] for row in rows)
+    assert_same_rows(spark.read.parquet(str(outputs / "rows")).drop("split_name"), load(any_data_dir, "shipments"))
+
+
+def test_a_split_by_bill_keeps_containers_together(spark, any_data_dir, tmp_path):
+    bills = records(datasets.split_by_bill(spark, any_data_dir, str(tmp_path)).drop("container_pos").distinct())
+    assert len(bills) == len({bill["bill_id"] for bill in bills})
+    assert_exact_cuts(bills, "y_dpd_delayed", 90, 90)
+    stored = spark.read.parquet(str(current(tmp_path / "split") / "rows"))
+    assert_same_rows(stored.drop("split_name"), run_sql(preparation_sql.MODEL_TABLE, any_data_dir))
+
+
+def test_twins_of_held_out_rows_are_counted(spark, any_data_dir):
+    expected = []
+    for policy in ("by_class", "by_month"):
+        features = defaultdict(list)
+        for row in records(splits.POLICIES[policy].assign(read_table(spark, any_data_dir, "shipments"), KEY)):
+            features[row["split_name"]].append(tuple(brute_force.filled(row).values()))
+        seen = set(features["train"])
+        for name in ("val", "test"):
+            n_rows, n_twins = len(features[name]), sum(row in seen for row in features[name])
+            counts = {"n_rows": n_rows, "n_twins": n_twins, "twin_share": n_twins / n_rows}
+            expected.append({"policy": policy, "split_name": name, **counts})
+    assert_same_rows(datasets.split_leakage(spark, any_data_dir), expected)
 
 
 @pytest.mark.parametrize("n_strata", [3, 10 * splits.MAX_THRESHOLD_STRATA])

@@ -1,15 +1,17 @@
 """The linear baseline against Newton's method, and what the category embeddings capture."""
 
+import hashlib
 import math
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from quayside.models import embeddings, linear
 from quayside.plans import features_sql, training
 from quayside.schema import TEXT_FEATURES
 from tests import brute_force
-from tests.support import assert_same_rows, load, read_json, run_sql, write_tables
+from tests.support import assert_same_rows, auc, current, load, read_json, run_sql, write_tables
 
 
 def exact_optimum(table: list[dict]) -> tuple[np.ndarray, np.ndarray, pd.Series, float]:
@@ -28,7 +30,8 @@ def exact_optimum(table: list[dict]) -> tuple[np.ndarray, np.ndarray, pd.Series,
         curvature = inputs.T * (fitted * (1 - fitted)) @ inputs / len(flags) + np.diag(ridge)
         coefficients -= np.linalg.solve(curvature, inputs.T @ (fitted - flags) / len(flags) + ridge * coefficients)
     objective = -np.log(np.where(flags, fitted, 1 - fitted)).mean() + ridge @ coefficients**2 / 2
-    return trains, 1 / (1 + np.exp(-design.to_numpy() @ coefficients)), pd.Series(coefficients, design.columns), objective
+    probabilities = 1 / (1 + np.exp(-design.to_numpy() @ coefficients))
+    return trains, probabilities, pd.Series(coefficients, design.columns), objective
 
 
 @pytest.mark.parametrize("folder", ["small_data_dir", "awkward_dir"])
@@ -39,11 +42,24 @@ def test_the_baseline_reaches_the_optimum(spark, request, tmp_path, folder):
     rows = training.linear_late_baseline(spark, data_dir, str(tmp_path)).toPandas().sort_values("shipment_id")
     assert rows.in_training.tolist() == trains.tolist()
     np.testing.assert_allclose(rows.proba_delay, probabilities, rtol=0.002)
-    assert read_json(tmp_path / "baseline_summary.json")["objective"] == pytest.approx(objective, rel=1e-5)
-    for feature, token, coefficient in spark.read.parquet(str(tmp_path / "coefficients")).collect():
+    outputs = current(tmp_path / "baseline")
+    assert read_json(outputs / "summary.json")["objective"] == pytest.approx(objective, rel=1e-5)
+    for feature, token, coefficient in spark.read.parquet(str(outputs / "coefficients")).collect():
         assert coefficient == pytest.approx(coefficients.get(f"{feature}={token}", 0), abs=0.002)
 
 
+def test_values_too_rare_for_the_solver_still_get_their_coefficients(spark, tmp_path, monkeypatch):
+    """A value is that rare only among millions of rows, so here the bar is raised above a single row."""
+    monkeypatch.setattr(linear, "SMALL_COEFFICIENT", 0.5)
+    common = [{"vessel_name": f"V{n % 4}", "y_be_delayed": int(n % 7 > n % 4), "weight_kg": n % 9} for n in range(5000)]
+    rare = [{"vessel_name": f"ONCE {flag}", "y_be_delayed": flag, "weight_kg": 4} for flag in (0, 1)]
+    folder = write_tables(tmp_path, shipments=common + rare)
+    _, probabilities, _, objective = exact_optimum(load(folder, "shipments"))
+    rows = training.linear_late_baseline(spark, folder, str(tmp_path)).toPandas().sort_values("shipment_id")
+    np.testing.assert_allclose(rows.proba_delay, probabilities, rtol=0.002)
+    assert read_json(current(tmp_path / "baseline") / "summary.json")["objective"] == pytest.approx(objective, rel=1e-5)
+
+
 def test_the_baseline_needs_both_flags(spark, tmp_path):
     folder = write_tables(tmp_path, shipments=[{}, {}, {"report_month": 202208, "y_be_delayed": 0}])
     rows = training.linear_late_baseline(spark, folder).orderBy("shipment_id").collect()
@@ -56,10 +72,12 @@ def test_the_baseline_ignores_a_weight_that_was_constant_in_training(spark, tmp_
     np.testing.assert_allclose(rows.proba_delay, 2 / 3, rtol=0.001)
 
 
-def test_every_value_gets_a_finite_embedding_of_its_features_width(spark, awkward_dir):
-    embeddings = training.category_embeddings(spark, awkward_dir)
-    assert_same_rows(embeddings.drop("embedding"), run_sql(features_sql.TEXT_VOCABULARIES, awkward_dir))
-    for _, rows in embeddings.toPandas().groupby("feature"):
+@pytest.mark.parametrize("max_slots", [2, embeddings.MAX_HASHED_SLOTS])
+def test_every_value_gets_a_finite_embedding_of_its_features_width(spark, awkward_dir, monkeypatch, max_slots):
+    monkeypatch.setattr(embeddings, "MAX_HASHED_SLOTS", max_slots)
+    learned = training.category_embeddings(spark, awkward_dir)
+    assert_same_rows(learned.drop("embedding"), run_sql(features_sql.TEXT_VOCABULARIES, awkward_dir))
+    for _, rows in learned.toPandas().groupby("feature"):
         vectors = np.stack(rows.embedding)
         assert vectors.shape[1] == math.isqrt(len(rows) + 1)
         assert np.isfinite(vectors).all()
@@ -74,9 +92,27 @@ def test_values_that_are_late_in_the_same_way_are_neighbours(spark, tmp_path):
         for number in range(20)
         for port in "NS" * (10 + number)
     ]
-    embeddings = training.category_embeddings(spark, write_tables(tmp_path, shipments=table))
-    vessels = embeddings.where("feature = 'vessel_name' AND n_rows > 0").toPandas()
+    learned = training.category_embeddings(spark, write_tables(tmp_path, shipments=table))
+    vessels = learned.where("feature = 'vessel_name' AND n_rows > 0").toPandas()
     vectors, kinds = np.stack(vessels.embedding), vessels.token.str.split().str[0].to_numpy()
     distances = np.linalg.norm(vectors[:, None] - vectors, axis=2)
     same_kind = kinds[:, None] == kinds
     assert distances[same_kind].max() < distances[~same_kind].min()
+
+
+def test_embeddings_predict_the_lateness_of_rows_that_they_never_saw(spark, data_dir, tmp_path):
+    """Half of the rows teach the embeddings, a quarter fits a ridge model on them, and a quarter tests it."""
+    table = sorted(load(data_dir, "shipments"), key=lambda row: hashlib.sha256(b"%d" % row["shipment_id"]).digest())
+    taught, unseen = table[::2], table[1::2]
+    learned = training.category_embeddings(spark, write_tables(tmp_path, shipments=taught)).toPandas()
+    values = pd.DataFrame(map(brute_force.filled, unseen))
+    inputs = np.hstack(
+        [
+            pd.DataFrame(np.stack(rows.embedding), rows.token).reindex(values[feature], fill_value=0)
+            for feature, rows in learned.groupby("feature")
+        ]
+    )
+    flags = np.array([row["y_be_delayed"] for row in unseen])
+    fitted = inputs[::2]
+    slopes = np.linalg.solve(fitted.T @ fitted + np.eye(inputs.shape[1]), fitted.T @ (flags[::2] - flags[::2].mean()))
+    assert auc(flags[1::2], inputs[1::2] @ slopes) > 0.75

@@ -1,14 +1,13 @@
 """Reading bills, the preparation job, merging deliveries, and the files that they exchange."""
 
 import gzip
-import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from quayside.jobs import prepare
+from quayside.jobs import merge, prepare
 from quayside.operators.vocabulary import build_text_vocabulary
 from quayside.plans import features_sql, preparation_sql
 from quayside.schema import BILL_COLUMNS, CLASSES, FEATURES, MODEL_COLUMNS, UNKNOWN
@@ -17,7 +16,7 @@ from quayside.sources.bills import read_bill_archive
 from quayside.sources.csv_tables import read_csv
 from quayside.sources.model_tables import read_model_table
 from quayside.sources.tables import read_table
-from tests.support import NAN, arrow_table, assert_same_rows, frame, load, read_json, records, run_sql, text_lines
+from tests.support import NAN, arrow_table, assert_same_rows, current, frame, load, read_json, records, run_sql
 
 
 @pytest.fixture
@@ -58,7 +57,7 @@ def test_preparation_writes_and_replaces_its_own_outputs(spark, archive, awkward
     expected = records(run_sql(preparation_sql.MODEL_TABLE, awkward_dir))
     assert (tmp_path / "2020.parquet").exists()
     counts = {"rows_loaded": len(load(awkward_dir, "bills")), "rows_written": len(expected)}
-    assert read_json(tmp_path / "preparation_p1_summary.json") == counts
+    assert read_json(current(tmp_path / "preparation" / "p1") / "summary.json") == counts
 
     exported, key = read_model_table(spark, result.csv_path)
     assert exported.select(*key).distinct().count() == len(expected)
@@ -67,7 +66,7 @@ def test_preparation_writes_and_replaces_its_own_outputs(spark, archive, awkward
     for path in data_files(Path(result.csv_path)):
         assert gzip.decompress(path.read_bytes()).decode().startswith(",".join(sorted(MODEL_COLUMNS)) + "\n")
 
-    (document,) = map(json.loads, text_lines(Path(result.spec_path)))
+    document = read_json(Path(result.spec_path))
     vessels = document["type_x"].pop("categorical_str_w_vocab")["vessel_name"]
     assert vessels == sorted({row["vessel_name"] for row in expected})
     assert document == {
@@ -84,9 +83,9 @@ def test_preparation_writes_and_replaces_its_own_outputs(spark, archive, awkward
     }
 
 
-def test_the_stand_in_keeps_its_sorted_place_only_if_it_occurs(spark, tmp_path):
+def test_the_stand_in_keeps_its_sorted_place_only_if_it_occurs(spark):
     rows = frame(spark, "shipments", [{"carrier_code": "!", "vessel_name": "!"}, {"carrier_code": "A"}])
-    tokens = build_text_vocabulary(rows, str(tmp_path)).toPandas().sort_values("token_index").groupby("feature").token
+    tokens = build_text_vocabulary(rows).toPandas().sort_values("token_index").groupby("feature").token
     assert list(tokens.get_group("carrier_code")) == [UNKNOWN, "!", "A"]
     assert list(tokens.get_group("vessel_name")) == ["!", UNKNOWN]
 
@@ -119,13 +118,13 @@ def test_csv_with_another_header_is_refused(spark, tmp_path):
 
 def test_deliveries_merge_to_the_full_table_in_any_order(spark, awkward_dir, tmp_path):
     bills, store = read_table(spark, awkward_dir, "bills"), str(tmp_path)
-    assert prepare.read_merged_table(spark, store).isEmpty()
+    assert merge.read_merged_table(spark, store).isEmpty()
     for delivery in ("bill_id > 700", "bill_id BETWEEN 500 AND 800", "bill_id < 500"):
-        assert prepare.merge_delivery(bills.where(delivery), store)
+        assert merge.merge_delivery(bills.where(delivery), store)
     written = data_files(tmp_path)
-    assert prepare.merge_delivery(bills, store) == []
+    assert merge.merge_delivery(bills, store) == []
     assert data_files(tmp_path) == written
-    assert_same_rows(prepare.read_merged_table(spark, store), run_sql(preparation_sql.MODEL_TABLE, awkward_dir))
+    assert_same_rows(merge.read_merged_table(spark, store), run_sql(preparation_sql.MODEL_TABLE, awkward_dir))
 
 
 def test_a_stopped_merge_is_invisible_and_touches_only_changed_months(spark, tmp_path, monkeypatch):
@@ -134,16 +133,16 @@ def test_a_stopped_merge_is_invisible_and_touches_only_changed_months(spark, tmp
     second = frame(spark, "bills", [{"bill_id": 1, "report_month": 202101}, {"bill_id": 9, "report_month": 202102}])
 
     def stored_ids() -> list[int]:
-        return sorted(row.bill_id for row in prepare.read_merged_table(spark, store).collect())
+        return sorted(row.bill_id for row in merge.read_merged_table(spark, store).collect())
 
     def power_cut(*_) -> None:
         raise OSError("power cut")
 
-    prepare.merge_delivery(frame(spark, "bills", first), store)
+    merge.merge_delivery(frame(spark, "bills", first), store)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
         patch.setattr(files, "write_text", power_cut)
-        prepare.merge_delivery(second, store)
+        merge.merge_delivery(second, store)
     assert stored_ids() == [5, 6]
-    assert prepare.merge_delivery(second, store) == [202101]
+    assert merge.merge_delivery(second, store) == [202101]
     assert stored_ids() == [1, 6]
     assert len(list(tmp_path.glob("*/report_month=202102"))) == 1

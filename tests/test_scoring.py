@@ -12,12 +12,23 @@ from quayside.models.stored_network import StoredNetwork
 from quayside.models.trained import load_model
 from quayside.operators.lookup import BROADCAST_LIMIT_SETTING
 from quayside.operators.preparation import container_rows
-from quayside.plans import scoring, scoring_sql
+from quayside.plans import evaluation_sql, scoring, scoring_sql
 from quayside.schema import CLASSES
 from quayside.session import overridden
 from quayside.sources.tables import read_table
 from tests import brute_force
-from tests.support import NAN, assert_same_rows, frame, load, read_json, records, run_sql, text_lines, write_tables
+from tests.support import (
+    NAN,
+    assert_same_rows,
+    current,
+    frame,
+    load,
+    read_json,
+    records,
+    run_sql,
+    text_lines,
+    write_tables,
+)
 
 TARGET = {"proba_delay": ["proba"], "dpd_delay": list(CLASSES)}
 
@@ -96,15 +107,15 @@ def test_bill_risk(spark, awkward_dir, network):
 def test_batch_scoring_replaces_its_output(spark, any_data_dir, small_data_dir, tmp_path, network):
     valid = brute_force.valid_requests(any_data_dir)
     expected = [
-        {"request_id": key, "instance_pos": position, **brute_force.filled(row), **network(row), "dpd_classes": [*CLASSES]}
+        dict(request_id=key, instance_pos=position, **brute_force.filled(row), **network(row), dpd_classes=[*CLASSES])
         for key, instances in valid.items()
         for position, row in enumerate(instances)
     ]
     scoring.score_request_files(spark, small_data_dir, str(tmp_path))
     assert_same_rows(scoring.score_request_files(spark, any_data_dir, str(tmp_path)), expected)
 
-    exported = []
-    for path in (tmp_path / "predictions_csv").glob("*.csv"):
+    outputs, exported = current(tmp_path / "scoring"), []
+    for path in (outputs / "predictions_csv").glob("*.csv"):
         with path.open(newline="") as file:
             exported += [
                 {"vessel": row["vessel_name"], "request": int(row["request_id"]), "place": int(row["instance_pos"])}
@@ -113,7 +124,7 @@ def test_batch_scoring_replaces_its_output(spark, any_data_dir, small_data_dir,
             ]
     wanted = ("vessel_name", "request_id", "instance_pos", "dpd_delay")
     assert_same_rows(exported, [dict(zip(exported[0], map(row.get, wanted))) for row in expected])
-    set_aside = {row.request_id for row in spark.read.parquet(str(tmp_path / "rejected_requests")).collect()}
+    set_aside = {row.request_id for row in spark.read.parquet(str(outputs / "rejected_requests")).collect()}
     assert set_aside == brute_force.parsed_requests(any_data_dir).keys() - valid.keys()
 
 
@@ -131,15 +142,17 @@ def test_responses_by_target(spark, any_data_dir, tmp_path, network):
     answers = scoring.response_documents_by_target(spark, any_data_dir, str(tmp_path))
     assert_same_rows(answers, [{"request_id": key, "status_code": 200, **body} for key, body in bodies.items()])
     documents = [{"request_id": key, "document": {"statusCode": 200, "body": body}} for key, body in bodies.items()]
-    assert_same_rows(map(json.loads, text_lines(tmp_path / "responses")), documents)
+    assert_same_rows(map(json.loads, text_lines(current(tmp_path / "gateway") / "responses")), documents)
 
 
 def test_every_reply_is_documented_or_set_aside(spark, awkward_dir, tmp_path):
     scoring.response_documents_by_instance(spark, awkward_dir, str(tmp_path))
-    lines = [json.loads(line) for line in text_lines(tmp_path / "responses")]
+    outputs = current(tmp_path / "reply_documents")
+    lines = [json.loads(line) for line in text_lines(outputs / "responses")]
     assert all(list(line["document"]) == ["target", "prediction"] for line in lines)
-    unsound = records(spark.read.parquet(str(tmp_path / "unsound_replies")))
-    assert sorted(row["reply_id"] for row in lines + unsound) == [row["reply_id"] for row in load(awkward_dir, "replies")]
+    unsound = records(spark.read.parquet(str(outputs / "unsound_replies")))
+    all_ids = [row["reply_id"] for row in load(awkward_dir, "replies")]
+    assert sorted(row["reply_id"] for row in lines + unsound) == all_ids
 
 
 def test_remote_predictions(spark, any_data_dir, tmp_path):
@@ -162,7 +175,22 @@ def test_remote_predictions(spark, any_data_dir, tmp_path):
             for position, instance in enumerate(instances)
         ]
     assert_same_rows(scoring.remote_prediction_table(spark, any_data_dir, str(tmp_path)), expected, tolerance=0)
-    assert read_json(tmp_path / "replies_summary.json") == {"requests_without_fitting_reply": n_unanswered}
+    summary = read_json(current(tmp_path / "remote_scoring") / "summary.json")
+    assert summary == {"requests_without_fitting_reply": n_unanswered}
+
+
+def test_a_stored_model_is_evaluated_on_the_whole_table(spark, awkward_dir, tmp_path, network):
+    by_month = scoring.evaluate_stored_model(spark, awkward_dir, str(tmp_path))
+    scored = [{**row, **network(row), "model_name": "stored"} for row in load(awkward_dir, "shipments")]
+    report = spark.read.parquet(str(current(tmp_path / "holdout") / "class_report"))
+    assert_same_rows(report, run_sql(evaluation_sql.CLASS_REPORT, write_tables(tmp_path / "whole", scores=scored)))
+
+    months_as_splits = [{**row, "split_name": str(row["report_month"])} for row in scored]
+    monthly = f"""
+        SELECT split_name::INT AS report_month, * EXCLUDE (model_name, split_name)
+        FROM ({evaluation_sql.MODEL_EVALUATION})
+    """
+    assert_same_rows(by_month, run_sql(monthly, write_tables(tmp_path / "monthly", scores=months_as_splits)))
 
 
 @pytest.mark.parametrize("size", [2, 1000])
@@ -185,5 +213,5 @@ def test_spot_check(spark, awkward_dir, tmp_path, network, size):
     }
     assert len(sample) == min(size, len(labelled))
     assert_same_rows(sample, [row | errors for row in expected])
-    (document,) = map(json.loads, text_lines(tmp_path / "sample_response"))
+    document = read_json(current(tmp_path / "spot_check") / "response.json")
     assert document["target"] == TARGET and len(document["prediction"]) == len(sample)

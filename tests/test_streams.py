@@ -111,8 +111,8 @@ def test_a_restarted_service_answers_each_request_once(spark, awkward_dir, tmp_p
     )
     answered = documents(awkward_dir)
     expected = [{"request_id": key, "document": document} for key, document in answered.items()]
-    assert_same_rows(scoring.read_responses(spark, output_dir), expected)
-    refused = [row.request_id for row in scoring.read_rejections(spark, output_dir).collect()]
+    assert_same_rows(scoring.RESPONSES.read(spark, output_dir), expected)
+    refused = [row.request_id for row in scoring.REJECTIONS.read(spark, output_dir).collect()]
     assert sorted(refused) == sorted(brute_force.parsed_requests(awkward_dir).keys() - answered.keys())
 
 
@@ -124,5 +124,5 @@ def test_the_service_takes_one_body_per_file(spark, data_dir, tmp_path):
     (inbox / "8.json").write_bytes(b"\xff\xfe\x00")
     model, output_dir = load_model(spark, f"{data_dir}/model_weights.parquet"), str(tmp_path / "output")
     scoring.answer_arriving_requests(spark, str(inbox), model, output_dir, StreamOptions("bodies")).awaitTermination()
-    assert [row["request_id"] for row in records(scoring.read_responses(spark, output_dir))] == [7]
-    assert [row["request_id"] for row in records(scoring.read_rejections(spark, output_dir))] == [8]
+    assert [row["request_id"] for row in records(scoring.RESPONSES.read(spark, output_dir))] == [7]
+    assert [row["request_id"] for row in records(scoring.REJECTIONS.read(spark, output_dir))] == [8]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quayside.jobs import recipes
 from quayside.jobs.train import train
 from quayside.models.base import ModelError
+from quayside.models.encoder import Encoder
 from quayside.models.fitting import Schedule
 from quayside.models.perceptron import Perceptron
 from quayside.models.trained import TrainedModel, load_model
@@ -23,7 +24,7 @@ from quayside.sources.csv_tables import read_holdout
 from quayside.sources.feature_specs import FeatureSpec
 from quayside.sources.run_folders import read_run_files
 from quayside.sources.tables import read_table
-from tests.support import assert_same_rows, auc, frame, load, read_json, records
+from tests.support import assert_same_rows, auc, current, frame, load, read_json, records
 from tests.test_datasets import assert_exact_cuts
 
 BRIEF = Schedule(epochs=3)
@@ -74,26 +75,27 @@ def train_briefly(rows, recipe, folder: Path, spec: FeatureSpec | None = None):
 
 @pytest.mark.parametrize("hidden", [(), (4,), (5, 3)])
 def test_the_gradient_equals_finite_differences(hidden):
-    network = Perceptron(1, 1, (1,) * 5, (2, 3), hidden, chained=False)
+    network = Perceptron(7, hidden, heads=(2, 3))
     random = np.random.default_rng(0)
-    weights = random.normal(size=network.initial_weights(0).size)
+    weights = random.normal(size=network.n_weights)
     inputs, row_weights = random.normal(size=(9, 7)), random.random(9)
     outcomes = np.hstack([np.eye(size)[random.integers(size, size=9)] for size in network.heads])
 
     def objective(at: np.ndarray) -> float:
-        return -np.mean(row_weights * (outcomes * np.log(network.predict(at, inputs))).sum(axis=1))
+        return -np.mean(row_weights * (outcomes * np.log(network.predict(network.layers(at), inputs))).sum(axis=1))
 
     slopes = [(objective(weights + step) - objective(weights - step)) / 2e-6 for step in 1e-6 * np.eye(weights.size)]
-    np.testing.assert_allclose(network.gradient(network.layers(weights), inputs, outcomes, row_weights), slopes, atol=1e-6)
+    gradient = network.gradient(network.layers(weights), inputs, outcomes, row_weights)
+    np.testing.assert_allclose(gradient, slopes, atol=1e-6)
 
 
 @pytest.mark.parametrize("chained", [False, True])
 def test_only_a_chained_class_head_follows_the_flag_head(chained):
-    network = Perceptron(1, 1, (1,) * 5, (2, 3), (4,), chained)
-    weights = np.random.default_rng(0).normal(size=network.initial_weights(0).size)
-    before = network.predict(weights, np.ones((1, 7)))
-    network.layers(weights)[1][-1, 1] += 3
-    assert np.array_equal(network.predict(weights, np.ones((1, 7)))[:, 2:], before[:, 2:]) != chained
+    network = Perceptron(7, (4,), (2, 3), chained)
+    layers = network.layers(np.random.default_rng(0).normal(size=network.n_weights))
+    before = network.predict(layers, np.ones((1, 7)))
+    layers[1][-1, 1] += 3
+    assert np.array_equal(network.predict(layers, np.ones((1, 7)))[:, 2:], before[:, 2:]) != chained
 
 
 def test_release_training(spark, data_dir, awkward_dir, tmp_path):
@@ -104,7 +106,7 @@ def test_release_training(spark, data_dir, awkward_dir, tmp_path):
         assert_beats_the_training_shares(rows, output)
     assert len(logged(run, "loss")) == 8
     assert artifacts(run) >= FLAG_REPORTS | CLASS_REPORTS
-    n_unlabelled = read_json(run / "artifacts" / "training_summary.json")["rows_unlabelled"]
+    n_unlabelled = read_json(run / "artifacts" / "summary.json")["rows_unlabelled"]
     assert n_unlabelled == len(load(data_dir, "shipments")) - len(rows) > 0
 
     model = load_model(spark, str(run / "artifacts" / "model"))
@@ -143,7 +145,7 @@ def test_training_with_validation(spark, data_dir, tmp_path, query, stratum, rep
 
     val_loss = sum(loss(rows, "val", output) for output in outputs)
     assert logged(run, "total_loss_val") == [pytest.approx(val_loss)]
-    history = run_files.metric_points(read_run_files(spark, str(tmp_path / "runs")))
+    history = run_files.metric_points(run_files.metric_lines(read_run_files(spark, str(tmp_path / "runs"))))
     (replay,) = run_history.replay_early_stopping(history).collect()
     assert replay.epochs_saved == 0 and (replay.stopped or replay.stop_step == 19)
     assert replay.best_loss == pytest.approx(val_loss, rel=1e-4)
@@ -167,7 +169,8 @@ def test_training_on_the_past(spark, data_dir, tmp_path):
 
 
 def test_the_candidate_with_the_lower_validation_loss_is_kept(spark, data_dir, tmp_path):
-    candidates = dict(list(training.select_late_classifier(spark, data_dir, str(tmp_path)).toPandas().groupby("candidate")))
+    scores = training.select_late_classifier(spark, data_dir, str(tmp_path))
+    candidates = dict(list(scores.toPandas().groupby("candidate")))
     best = min(candidates, key=lambda name: loss(candidates[name], "val", "proba_delay"))
     for name, rows in candidates.items():
         assert held_out_auc(rows) > 0.8
@@ -175,10 +178,11 @@ def test_the_candidate_with_the_lower_validation_loss_is_kept(spark, data_dir, t
     plain, deep = (dict(zip(rows.shipment_id, rows.split_name)) for rows in candidates.values())
     assert plain == deep
     assert len(list(tmp_path.glob("runs/selection/*"))) == 2
-    kept = TrainedModel.load(spark, str(tmp_path / "selected_model"))
+    kept_path = str(current(tmp_path / "selection") / "model")
+    kept = TrainedModel.load(spark, kept_path)
     assert tuple(kept.network.hidden) == recipes.LATE_FLAG_CANDIDATES[best]
     with pytest.raises(ModelError, match="both heads"):
-        load_model(spark, str(tmp_path / "selected_model"))
+        load_model(spark, kept_path)
 
 
 def test_test_rows_and_the_other_target_change_no_score(spark, small_data_dir, tmp_path):
@@ -202,18 +206,27 @@ def test_a_category_that_names_its_row_teaches_nothing(spark, tmp_path):
 
 def test_the_specification_decides_features_vocabulary_and_classes(spark, tmp_path):
     labels = ("early", "late", "lost")
-    rows = frame(
-        spark, "shipments", [{"report_month": n % 5, "y_dpd_delayed": labels[n % 5 % 3], "weight_kg": n} for n in range(3000)]
-    )
-    months = build_integer_vocabulary(rows.where("report_month < 3"), ["report_month"], str(tmp_path))
+    table = [{"report_month": n % 5, "y_dpd_delayed": labels[n % 5 % 3], "weight_kg": n} for n in range(3000)]
+    rows = frame(spark, "shipments", table)
+    months = build_integer_vocabulary(rows.where("report_month < 3"), ["report_month"])
     spec = FeatureSpec({"report_month": "categorical_int_w_vocab"}, {"y_dpd_delayed": "multiclass"}, labels, months)
     scores = train_briefly(rows, recipes.DELAY_CLASS_ONLY, tmp_path, spec).scores
-    by_month = [row.dpd_delay for row in scores.select("report_month", "dpd_delay").distinct().sort("report_month").collect()]
+    by_month = [row.dpd_delay for row in sorted(scores.select("report_month", "dpd_delay").distinct().collect())]
     assert np.shape(by_month) == (5, 3)
     assert np.argmax(by_month[:3], axis=1).tolist() == [0, 1, 2]
     assert by_month[3] == by_month[4]
 
 
+def test_joint_terms_are_counted_where_the_vocabulary_lists_every_part(spark):
+    calls = [("A:1", "B", "MAY"), ("A:1", "B", "MAY"), ("A", "1:B", "MAY"), ("A", "B", "JUN")]
+    names = ("vessel_name", "port_of_unlading", "ade_month")
+    rows = frame(spark, "shipments", [dict(zip(names, call)) for call in calls]).withColumn("outcomes", F.lit([0, 1]))
+    encoder = Encoder.fit(rows, FeatureSpec.of_model_table(token_counts(rows).where("token != 'JUN'")), heads=[2])
+    assert encoder.terms[-1] == names
+    encoded = encoder.encode(rows, ["shipment_id"]).orderBy("shipment_id").collect()
+    assert [row.encoded[-1] for row in encoded] == [2, 2, 1, 0]
+
+
 def test_awkward_rows_train_and_every_class_gets_a_score(spark, awkward_dir, tmp_path):
     rows = train_briefly(read_table(spark, awkward_dir, "shipments"), recipes.DEV_CHAINED, tmp_path).scores.toPandas()
     table = load(awkward_dir, "shipments")

@@ -1,16 +1,14 @@
-"""The whole path from bills to predictions: as one restartable job, and step by step from the command line."""
+"""The whole path from bills to predictions as one restartable job."""
 
 from dataclasses import replace
-from types import SimpleNamespace
 
 import pytest
 
-from quayside import cli, workspace
 from quayside.jobs import recipes, workflow
 from quayside.models.fitting import Schedule
 from quayside.plans import preparation_sql, training
 from tests import brute_force
-from tests.support import read_json, run_sql, text_lines
+from tests.support import current, read_json, run_sql
 
 QUICK = replace(recipes.FINAL_CHAINED, schedule=Schedule(epochs=1), reports=())
 
@@ -42,40 +40,7 @@ def test_a_stopped_workflow_resumes_at_its_first_unfinished_stage(spark, awkward
     assert finished.predictions.count() == sum(map(len, brute_force.valid_requests(awkward_dir).values()))
     assert run(prepare_period=stop, train=stop, score_requests=stop).run_id == finished.run_id
 
-    workflow.files.write_text(spark, str(tmp_path / "stages" / "train.json"), '{"run_id": "cut o')
+    (current(tmp_path / "stages" / "train") / "_FINISHED").unlink()
     with pytest.raises(InterruptedError):
         run(prepare_period=stop, score_requests=stop)
-    assert read_json(tmp_path / "stages" / "train.json")["run_id"] != finished.run_id
-
-
-def test_the_command_line_from_bills_to_responses(spark, small_data_dir, tmp_path, capsys, monkeypatch):
-    monkeypatch.setitem(recipes.RECIPES, QUICK.name, QUICK)
-    requests = f"{small_data_dir}/requests.parquet"
-
-    def run(command: str, **options) -> str:
-        arguments = (f"--{name}={value}" for name, value in {**options, "output": tmp_path / command}.items())
-        cli.main([command, *arguments])
-        return capsys.readouterr().out
-
-    run("prepare", bills=f"{small_data_dir}/bills.parquet", period="p")
-    prepared = tmp_path / "prepare"
-    model = run("train", table=prepared / "model_table_p_csv", spec=prepared / "feature_spec_p.json").strip()
-    assert "mae_binary" in run("check", table=f"{model}/../test_rows", model=model)
-    assert 0 < read_json(tmp_path / "check" / "spot_check_summary.json")["mae_classes"] < 1
-    run("score", requests=requests, model=model)
-    run("serve", requests=f"{requests}*", model=model)
-    n_rejected = read_json(tmp_path / "score" / "validation_summary.json")["requests_rejected"]
-    assert len(text_lines(tmp_path / "serve" / "responses")) + n_rejected == len(brute_force.parsed_requests(small_data_dir))
-    run("catalog", runs=tmp_path / "train")
-    assert spark.read.parquet(str(tmp_path / "catalog" / "run_catalog")).first().run_name == QUICK.name
-    assert "weight_balanced" in run("query", name="class_balance_weights", data=small_data_dir)
-
-
-def test_a_cluster_must_name_a_shared_folder():
-    def session(master: str, settings: dict) -> SimpleNamespace:
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
-
-    assert workspace.shared_root(session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
-    assert workspace.shared_root(session("local[2]", {}))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_root(session("yarn", {}))
+    assert read_json(current(tmp_path / "stages" / "train") / "receipt.json")["outputs"]["run_id"] != finished.run_id
