@@ -7,7 +7,7 @@ from quayside.functions.cleaning import clean_text, nan_to_null
 from quayside.functions.shipping import container_count, delay_class, late_flag
 from quayside.models.base import Model
 from quayside.operators.preparation import container_rows, distinct_bills, modelled_bills, on_container_ship
-from quayside.schema import CLASS_EDGES, CLASS_SCORES, CLASSES, FEATURES, LATE_FLAG, LATE_SCORE
+from quayside.schema import CLASS_EDGES, CLASS_SCORES, CLASSES, CONTAINER_KEY, LATE_FLAG, LATE_SCORE
 
 _DELAY = "arrival_date_delay"
 
@@ -99,24 +99,15 @@ def lane_delays(bills: DataFrame, accuracy: int = 1000) -> DataFrame:
 
 
 def lateness_risk(bills: DataFrame, model: Model) -> DataFrame:
-    """Mean and greatest late score, and mean class scores, over each container-ship bill's containers.
-
-    The containers of a bill differ in their owner prefix only, so each prefix is scored once and
-    weighted by the containers that have it. They are counted where the bill already lies.
-    """
+    """Mean and greatest late score, and mean class scores, over each container-ship bill's containers."""
     rows = container_rows(bills.where(on_container_ship()).dropDuplicates(["bill_id"]))
-    per_prefix = rows.groupBy("bill_id", *FEATURES).agg(F.count("*").alias("n"))
-
-    def mean(score: Column) -> Column:
-        return F.sum(score * F.col("n")) / F.sum("n")
-
     return (
-        model.score(per_prefix, ["bill_id", "container_id_prefix"])
+        model.score(rows, list(CONTAINER_KEY))
         .groupBy("bill_id")
         .agg(
-            F.sum("n").cast("int").alias("n_containers"),
-            mean(F.col(LATE_SCORE)).alias(LATE_SCORE),
+            F.count("*").cast("int").alias("n_containers"),
+            F.avg(LATE_SCORE).alias(LATE_SCORE),
             F.max(LATE_SCORE).alias(f"max_{LATE_SCORE}"),
-            F.array(*(mean(F.get(CLASS_SCORES, index)) for index in range(len(model.classes)))).alias(CLASS_SCORES),
+            F.array(*(F.avg(F.get(CLASS_SCORES, index)) for index in range(len(model.classes)))).alias(CLASS_SCORES),
         )
     )

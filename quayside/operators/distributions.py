@@ -69,46 +69,63 @@ def approximate_quantiles(
     )
 
 
-def density(scores: DataFrame, by: Sequence[str] = SCORE_GROUP, n_points: int = 1000) -> DataFrame:
-    """Gaussian kernel density per group and flag, on a grid twice as wide as the scores.
-
-    The bandwidth follows Scott's rule. Close scores are merged into their mean before the shuffle,
-    and each merged score adds only to the grid points within its reach, so the work after the scan
-    hardly grows with the rows. Where the grid is coarser than the bandwidth its points lie in the
-    kernels' tails, and the merging is made finer to match.
-    """
-    keys = [*by, LATE_FLAG]
-    rows = _usable(scores).select(*keys, "score")
-    grids = (
+def _grids(rows: DataFrame, keys: Sequence[str], n_points: int) -> DataFrame:
+    """Each group's rows, its bandwidth by Scott's rule, and the ``origin`` and ``step`` of its grid."""
+    return (
         rows.groupBy(*keys)
         .agg(
+            F.count("*").alias("n_rows"),
             F.min("score").alias("least"),
             (F.max("score") - F.min("score")).alias("span"),
             (F.pow(F.count("*"), -0.2) * F.stddev_samp("score")).alias("bandwidth"),
         )
         .where("span > 0 AND bandwidth > 0")
-        .selectExpr(*keys, "bandwidth", "least - span / 2 AS origin", f"2 * span / {n_points - 1} AS step")
+        .selectExpr(*keys, "n_rows", "bandwidth", "least - span / 2 AS origin", f"2 * span / {n_points - 1} AS step")
     )
-    merge_width = f"{_MERGE_WIDTH} * bandwidth / greatest(1, step / (2 * bandwidth))"
+
+
+def _merge_close_scores(rows: DataFrame, grid: Sequence[str]) -> DataFrame:
+    """The number ``n`` and the mean ``centre`` of the scores in each narrow interval.
+
+    Where the grid is coarser than the bandwidth its points lie in the kernels' tails, and the intervals
+    are made finer to match.
+    """
+    width = f"{_MERGE_WIDTH} * bandwidth / greatest(1, step / (2 * bandwidth))"
+    intervals = rows.groupBy(*grid, F.expr(f"floor((score - origin) / ({width}))"))
+    return intervals.agg(F.count("*").alias("n"), F.expr("origin + avg(score - origin)").alias("centre"))
+
+
+def _kernel_sums(centres: DataFrame, grid: Sequence[str], n_points: int) -> DataFrame:
+    """The ``mass`` of the kernels at each grid point that any of them reaches."""
     reach = f"({_KERNEL_REACH} * bandwidth + step)"
     first_point = f"greatest(0, ceil((centre - {reach} - origin) / step))"
     last_point = f"least({n_points - 1}, floor((centre + {reach} - origin) / step))"
     kernel = "exp(-pow((origin + point_no * step - centre) / bandwidth, 2) / 2)"
+    reached = centres.selectExpr("*", f"explode(sequence(int({first_point}), int({last_point}))) AS point_no")
+    return reached.groupBy(*grid, "point_no").agg(F.expr(f"sum(n * {kernel})").alias("mass"))
+
+
+def density(scores: DataFrame, by: Sequence[str] = SCORE_GROUP, n_points: int = 1000) -> DataFrame:
+    """Gaussian kernel density per group and flag, on a grid twice as wide as the scores.
+
+    Close scores are merged before the shuffle, and each merged score adds only to the grid points
+    within its reach, so the work after the scan hardly grows with the rows.
+    """
+    keys = [*by, LATE_FLAG]
+    rows = _usable(scores).select(*keys, "score")
+    grids = _grids(rows, keys, n_points)
+    centres = _merge_close_scores(join_summary(rows, grids, keys), grids.columns)
+    mass = F.zeroifnull(F.try_element_at("masses", "point_no"))
     return (
-        join_summary(rows, grids, keys)
-        .groupBy(*grids.columns, F.expr(f"floor((score - origin) / ({merge_width}))"))
-        .agg(F.count("*").alias("n"), F.expr("origin + avg(score - origin)").alias("centre"))
-        .selectExpr("*", f"posexplode(sequence(int({first_point}), int({last_point}))) AS (offset, point_no)")
-        .groupBy(*grids.columns, "point_no")
-        .agg(F.expr(f"sum(n * {kernel})").alias("mass"), F.expr("sum(IF(offset = 0, n, 0))").alias("n"))
+        _kernel_sums(centres, grids.columns, n_points)
         .groupBy(*grids.columns)
-        .agg(F.map_from_entries(F.collect_list(F.struct("point_no", "mass"))).alias("masses"), F.sum("n").alias("n"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("point_no", "mass"))).alias("masses"))
         .selectExpr("*", f"explode(sequence(0, {n_points - 1})) AS point_no")
-        .selectExpr(
+        .select(
             *keys,
             "point_no",
-            "origin + point_no * step AS grid_x",
-            f"coalesce(try_element_at(masses, point_no), 0) / (n * bandwidth * {math.sqrt(math.tau)}D) AS density",
+            F.expr("origin + point_no * step").alias("grid_x"),
+            (mass / (F.col("n_rows") * F.col("bandwidth") * math.sqrt(math.tau))).alias("density"),
         )
     )
 

@@ -1,6 +1,6 @@
 """Joins of many rows with a lookup table: broadcast where it is measured to be small, else shuffled."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +47,13 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> Data
     return rows.join(summary if small is None else F.broadcast(small), list(on))
 
 
+def broadcastable(table: DataFrame, features: Collection[str], value_bytes: int) -> list[str]:
+    """Measure a table of ``feature`` and ``token``, and pick as many features as fit the broadcast limit together."""
+    row_bytes = F.octet_length("token") + value_bytes + _ROW_OVERHEAD
+    measured = table.where(F.col("feature").isin(*features)).groupBy("feature").agg(F.sum(row_bytes)).collect()
+    return smallest_within(dict.fromkeys(features, 0) | dict(measured), broadcast_limit(table))
+
+
 def lookup_tokens(
     rows: DataFrame,
     table: DataFrame,
@@ -62,10 +69,7 @@ def lookup_tokens(
     the broadcast limit together share one broadcast. Each larger one is joined on its token and a
     salt drawn from ``row_key``, so a token that fills much of ``rows`` is spread over all tasks.
     """
-    row_bytes = F.octet_length("token") + value_bytes + _ROW_OVERHEAD
-    measured = table.where(F.col("feature").isin(*tokens)).groupBy("feature").agg(F.sum(row_bytes)).collect()
-    small = smallest_within(dict.fromkeys(tokens, 0) | dict(measured), broadcast_limit(rows))
-
+    small = broadcastable(table, tokens, value_bytes) if tokens else []
     result = rows
     for feature, token in tokens.items():
         if feature not in small:

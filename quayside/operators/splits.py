@@ -1,26 +1,22 @@
 """Train, validation and test splits. Each adds the column ``split_name``."""
 
-from collections import defaultdict
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.lots import LOT_RANGE, lot
+from quayside.functions.lots import lot
 from quayside.functions.ratios import quotient, wide
 from quayside.operators.encoding import fill_features
+from quayside.operators.lot_cuts import Histogram, Stratum, among_lowest, stratum_histograms
 from quayside.operators.ordering import running_count, running_sum, with_running
 from quayside.schema import DELAY_CLASS, FEATURES, LATE_FLAG, SEED
 
 SPLIT = "split_name"
 TRAIN, VAL, TEST = "train", "val", "test"
 
-# Up to this many strata are cut by thresholds, found from histograms of this many cells each.
-MAX_THRESHOLD_STRATA = 64
-HISTOGRAM_CELLS = 1024
-
 
 def in_split(*names: str) -> Column:
     return F.col(SPLIT).isin(*names)
@@ -77,22 +73,19 @@ class RandomSplit:
         """
         stratum = F.col(self.stratify).cast("string") if self.stratify else F.lit("")
         drawn = rows.withColumns({"stratum": stratum, "lot": lot(key, self.seed, "split")})
-        histograms = _stratum_histograms(drawn)
+        histograms = stratum_histograms(drawn)
         assigned = self._by_rank(drawn) if histograms is None else self._by_threshold(drawn, histograms)
         return assigned.select(*rows.columns, SPLIT)
 
-    def _by_threshold(self, drawn: DataFrame, histograms: dict[Hashable, dict[int, int]]) -> DataFrame:
+    def _by_threshold(self, drawn: DataFrame, histograms: Mapping[Stratum, Histogram]) -> DataFrame:
         kept = _apportion([sum(cells.values()) for cells in histograms.values()], self.kept_pct)
-        quotas = {TRAIN: _apportion(kept, self.train_pct), VAL: kept}
-        cuts = [_Cut(name, stratum, rank) for name in quotas for stratum, rank in zip(histograms, quotas[name])]
-        for cut in cuts:
-            cut.narrow(histograms[cut.stratum])
-        while unsettled := [cut for cut in cuts if not cut.settled]:
-            _narrow_all(drawn, unsettled)
-        choices = [F.when(cut.in_stratum() & (F.col("lot") < cut.low), cut.split_below) for cut in cuts]
+        quotas = {TRAIN: list(zip(histograms, _apportion(kept, self.train_pct))), VAL: list(zip(histograms, kept))}
+        within = among_lowest(drawn, histograms, quotas[TRAIN] + quotas[VAL])
+        choices = (F.when(within[quota], name) for name in (TRAIN, VAL) for quota in quotas[name])
         return drawn.withColumn(SPLIT, F.coalesce(*choices, F.lit(TEST)))
 
     def _by_rank(self, drawn: DataFrame) -> DataFrame:
+        """The quotas of :func:`_apportion`, computed in Spark, against each row's rank in its stratum."""
         n_rows = drawn.count()
         n_kept = n_rows * self.kept_pct // 100
         n_train = n_kept * self.train_pct // 100
@@ -160,65 +153,3 @@ def _apportion(sizes: Sequence[int], percent: int) -> list[int]:
         seen += size
         shares.append(seen * wanted // max(total, 1) - sum(shares))
     return shares
-
-
-@dataclass
-class _Cut:
-    """The search for the lot that has exactly ``rank`` of a stratum's lots below it.
-
-    The lot lies in ``[low, low + width)``, a range with ``n_rows`` lots. Each histogram of that
-    range narrows it to one cell, so a trillion rows take four passes over two columns.
-    """
-
-    split_below: str
-    stratum: Hashable
-    rank: int
-    low: int = 0
-    width: int = LOT_RANGE
-    n_rows: int = LOT_RANGE
-
-    @property
-    def settled(self) -> bool:
-        return self.rank == 0 or self.width == 1
-
-    @property
-    def cell_width(self) -> int:
-        return 1 if self.n_rows <= HISTOGRAM_CELLS else max(self.width // HISTOGRAM_CELLS, 1)
-
-    def in_stratum(self) -> Column:
-        return F.col("stratum").eqNullSafe(self.stratum)
-
-    def cell(self) -> Column:
-        """A row's cell in the histogram of the range; null outside it."""
-        in_range = F.expr(f"lot BETWEEN {self.low} AND {self.low + self.width - 1}")
-        return F.when(in_range & self.in_stratum(), F.expr(f"(lot - {self.low}) DIV {self.cell_width}"))
-
-    def narrow(self, histogram: dict[int, int]) -> None:
-        cell_width = self.cell_width
-        for cell, n_rows in sorted(histogram.items()):
-            if self.rank < n_rows:
-                self.low, self.width, self.n_rows = self.low + cell * cell_width, cell_width, n_rows
-                return
-            self.rank -= n_rows
-        self.low, self.width = min(self.low + self.width, LOT_RANGE - 1), 1
-
-
-def _stratum_histograms(drawn: DataFrame) -> dict[Hashable, dict[int, int]] | None:
-    """The lots per cell of each stratum, in a fixed order of strata; None if there are too many."""
-    most = MAX_THRESHOLD_STRATA * HISTOGRAM_CELLS
-    cell = F.expr(f"lot DIV {LOT_RANGE // HISTOGRAM_CELLS}")
-    histograms = defaultdict(dict)
-    for stratum, number, n_rows in drawn.groupBy("stratum", cell).count().limit(most + 1).collect():
-        histograms[stratum][number] = n_rows
-    if len(histograms) > MAX_THRESHOLD_STRATA:
-        return None
-    return {stratum: histograms[stratum] for stratum in sorted(histograms, key=repr)}
-
-
-def _narrow_all(drawn: DataFrame, cuts: Sequence[_Cut]) -> None:
-    cells = drawn.select(F.posexplode(F.array(*(cut.cell() for cut in cuts))).alias("cut", "cell")).dropna()
-    histograms = defaultdict(dict)
-    for number, cell, n_rows in cells.groupBy("cut", "cell").count().collect():
-        histograms[number][cell] = n_rows
-    for number, cut in enumerate(cuts):
-        cut.narrow(histograms[number])

@@ -49,7 +49,7 @@ def read_bill_archive(
     columns count once, under the first of their sources, and NaN equals null.
     """
     if names is None:
-        names = [name for name in files.list_names(spark, folder) if not name.startswith(("_", "."))]
+        names = list(files.list_names(spark, folder))
     if not names:
         raise FileNotFoundError(f"no bill files in {folder}")
     columns = list(columns or BILL_COLUMNS)

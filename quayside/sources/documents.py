@@ -22,5 +22,5 @@ def write_json_file(text: DataFrame, path: str) -> None:
     spark = text.sparkSession
     staged = new_folder(spark, "document")
     text.write.text(staged)
-    (part,) = (name for name in files.list_names(spark, staged) if name.startswith("part-"))
+    (part,) = files.list_names(spark, staged)
     files.copy(spark, f"{staged}/{part}", path)

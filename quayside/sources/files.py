@@ -3,6 +3,8 @@
 PySpark has no interface of its own for these, so this is the one module that calls Hadoop's.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -16,12 +18,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if the folder is absent."""
-    file_system, location = _locate(spark, folder)
+def list_names(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names directly inside a folder, in no order, or a file's own name.
+
+    An absent folder has none. As in Spark's readers, names that start with ``_`` or ``.`` are passed over.
+    """
+    file_system, location = _locate(spark, path)
     if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+        return
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        name = entries.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            yield name
 
 
 def copy(spark: SparkSession, source: str, target: str) -> None:

@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quayside.schema import TABLES, ddl
-from quayside.session import core_count, is_local, overridden, shuffle_partitions
+from quayside.session import (
+    SHUFFLE_PARTITIONS,
+    SMALL_ARROW_BATCHES,
+    core_count,
+    is_local,
+    overridden,
+    shuffle_partitions,
+)
 from quayside.sources.request_files import load_requests
 
 # Rows count however late they come, so no job sets a watermark and state is never evicted. It is
@@ -60,10 +67,10 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
 
 def start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, options: StreamOptions) -> StreamingQuery:
     """Start a job with its checkpoint beside its outputs, so that it resumes given the same folder."""
-    settings = dict(_STATE_SETTINGS)
+    settings = _STATE_SETTINGS | SMALL_ARROW_BATCHES
     if is_local(spark):
         # Every state partition is a database to open, and one machine gains nothing from more than its cores.
-        settings["spark.sql.shuffle.partitions"] = str(min(shuffle_partitions(spark), core_count(spark)))
+        settings[SHUFFLE_PARTITIONS] = str(min(shuffle_partitions(spark), core_count(spark)))
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     with overridden(spark, settings):
         return writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger).start()

@@ -1,16 +1,22 @@
 """The command line, step by step from bills to responses."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from quayside import cli
 from quayside.jobs import recipes
 from quayside.jobs.merge import read_merged_table
 from quayside.plans import preparation_sql, streams_sql
+from quayside.plans.catalog import named_queries
 from quayside.streaming.monitoring import CONFUSION_COUNTS
 from tests import brute_force
 from tests.support import assert_same_rows, current, read_json, run_sql, text_lines
 from tests.test_workflow import QUICK
 
+QUERY_LIST = Path(__file__).parents[1] / "docs" / "queries.md"
+
 
 @pytest.fixture
 def run(spark, tmp_path, capsys):
@@ -67,6 +73,11 @@ def test_follow(spark, run, small_data_dir, tmp_path):
         run("follow", keep="matches", inputs=small_data_dir)
 
 
+def test_every_named_query_is_documented():
+    listed = re.findall(r"^\| `(\w+)` \| (.*) \|$", QUERY_LIST.read_text(), re.MULTILINE)
+    assert dict(listed) == {name: query.__doc__ for name, query in named_queries().items()}
+
+
 def test_query(run, small_data_dir):
     assert "weight_balanced" in run("query", name="class_balance_weights", data=small_data_dir)
     with pytest.raises(SystemExit):

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from quayside.operators import splits
+from quayside.operators import lot_cuts, splits
 from quayside.operators.sampling import shuffle_into_batches
 from quayside.plans import datasets, preparation_sql
 from quayside.sources.tables import read_table
@@ -64,7 +64,7 @@ def test_twins_of_held_out_rows_are_counted(spark, any_data_dir):
     assert_same_rows(datasets.split_leakage(spark, any_data_dir), expected)
 
 
-@pytest.mark.parametrize("n_strata", [3, 10 * splits.MAX_THRESHOLD_STRATA])
+@pytest.mark.parametrize("n_strata", [3, 10 * lot_cuts.MAX_STRATA])
 def test_a_split_is_exact_and_ignores_layout_with_few_or_many_strata(spark, n_strata):
     rows = spark.range(5000).selectExpr("id", f"IF(id % 3 = 0, NULL, pmod(hash(id), {n_strata})) AS label")
     policy = splits.RandomSplit(90, 90, stratify="label")

@@ -59,12 +59,13 @@ def test_a_table_that_keeps_every_core_busy_is_not_spread(spark, tmp_path):
 def test_sums_are_the_same_when_taken_as_a_tree(spark, monkeypatch):
     def total(batches) -> dict[str, np.ndarray]:
         ids = np.concatenate([batch["id"].to_numpy() for batch in batches])
-        return {"all": np.array([ids.size, ids.sum()]), **({"first": np.ones(3)} if 0 in ids else {})}
+        return {"all": np.array([ids.size, ids.sum()]), **({"first": np.arange(5)} if 0 in ids else {})}
 
     monkeypatch.setattr(sums, "FAN_IN", 3)
+    monkeypatch.setattr(sums, "PIECE_VALUES", 2)
     monkeypatch.setattr(sums, "MAX_COLLECTED_BYTES", 0)
-    added = sums.sum_over_partitions(spark.range(100, numPartitions=7), total, n_partitions=7, n_values=5)
-    assert {name: vector.tolist() for name, vector in added.items()} == {"all": [100, 4950], "first": [1, 1, 1]}
+    added = sums.sum_over_partitions(spark.range(100, numPartitions=7), total, n_partitions=7, n_values=7)
+    assert {name: vector.tolist() for name, vector in added.items()} == {"all": [100, 4950], "first": [0, 1, 2, 3, 4]}
 
 
 def test_training_is_unchanged_by_failed_tasks_and_lost_shards(spark, small_data_dir, tmp_path, monkeypatch):

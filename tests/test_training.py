@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from quayside.jobs import recipes
 from quayside.jobs.train import train
 from quayside.models.base import ModelError
-from quayside.models.encoder import Encoder
+from quayside.models.encoder import PRIOR_ROWS, Encoder
 from quayside.models.fitting import Schedule
 from quayside.models.perceptron import Perceptron
 from quayside.models.trained import TrainedModel, load_model
 from quayside.operators import run_files, run_history
+from quayside.operators.lookup import BROADCAST_LIMIT_SETTING
 from quayside.operators.vocabulary import build_integer_vocabulary, token_counts
 from quayside.plans import training
 from quayside.schema import CLASSES, FEATURES
+from quayside.session import overridden
 from quayside.sources.csv_tables import read_holdout
 from quayside.sources.feature_specs import FeatureSpec
 from quayside.sources.run_folders import read_run_files
@@ -223,8 +225,20 @@ def test_joint_terms_are_counted_where_the_vocabulary_lists_every_part(spark):
     rows = frame(spark, "shipments", [dict(zip(names, call)) for call in calls]).withColumn("outcomes", F.lit([0, 1]))
     encoder = Encoder.fit(rows, FeatureSpec.of_model_table(token_counts(rows).where("token != 'JUN'")), heads=[2])
     assert encoder.terms[-1] == names
-    encoded = encoder.encode(rows, ["shipment_id"]).orderBy("shipment_id").collect()
-    assert [row.encoded[-1] for row in encoded] == [2, 2, 1, 0]
+    joined, encoded = encoder.encode(rows, ["shipment_id"])
+    inputs = encoder.evidence.inputs(joined.orderBy("shipment_id").select(encoded).toArrow()[0].combine_chunks())
+    np.testing.assert_allclose(inputs[:, -1], PRIOR_ROWS / (PRIOR_ROWS + np.array([2, 2, 1, 0])), rtol=1e-6)
+
+
+@pytest.mark.parametrize("limit", [0, 50_000], ids=["all joined", "some joined"])
+def test_terms_beyond_the_broadcast_limit_give_the_same_scores(spark, small_data_dir, tmp_path, limit):
+    rows, outputs = read_table(spark, small_data_dir, "shipments"), ("shipment_id", "proba_delay")
+    with overridden(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
+        run = train_briefly(rows, recipes.LATE_FLAG_ONLY, tmp_path)
+    model = TrainedModel.load(spark, run.model_path)
+    n_shipped = len(run.model.encoder.evidence.shipped.value)
+    assert n_shipped < len(model.encoder.evidence.shipped.value) and (n_shipped > 0) == (limit > 0)
+    assert_same_rows(model.score(rows, ["shipment_id"]).select(*outputs), run.scores.select(*outputs), tolerance=0)
 
 
 def test_awkward_rows_train_and_every_class_gets_a_score(spark, awkward_dir, tmp_path):
