@@ -5,6 +5,7 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -17,7 +18,7 @@ from quayside.jobs.split import split_table
 from quayside.jobs.train import train
 from quayside.jobs.workflow import run_workflow
 from quayside.models.trained import load_model
-from quayside.operators.splits import POLICIES
+from quayside.operators.splits import POLICIES, GivenSplit
 from quayside.plans.catalog import named_queries
 from quayside.session import get_session
 from quayside.sources.bills import read_bills
@@ -49,6 +50,7 @@ _OPTIONS = {
     "policy": {"choices": POLICIES, "help": "how to split"},
     "spec": {"help": "feature specification"},
     "recipe": {"choices": RECIPES, "default": FINAL_CHAINED.name, "help": "what to train"},
+    "keep-split": {"action": "store_true", "default": False, "help": "use the table's split, not the recipe's"},
     "experiment": {"default": "release", "help": "name under which runs are grouped"},
     "requests": {"help": "file or folder of scoring requests"},
     "format": {"choices": REQUEST_FORMATS, "default": "parquet", "help": "a request log, or one body per file"},
@@ -86,7 +88,8 @@ def _split(spark: SparkSession, args: Namespace) -> None:
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train a model, log it as a run and print where it is saved."""
     table, key = read_model_table(spark, args.table)
-    run = train(table, read_spec(spark, args.spec), RECIPES[args.recipe], f"{args.output}/runs", args.experiment, key)
+    recipe = replace(RECIPES[args.recipe], split=GivenSplit()) if args.keep_split else RECIPES[args.recipe]
+    run = train(table, read_spec(spark, args.spec), recipe, f"{args.output}/runs", args.experiment, key)
     print(run.model_path)
 
 
@@ -147,7 +150,7 @@ _COMMANDS = {
     "prepare": (_prepare, ("bills", "period", "blank-as-missing")),
     "merge": (_merge, ("bills",)),
     "split": (_split, ("table", "policy")),
-    "train": (_train, ("table", "spec", "recipe", "experiment")),
+    "train": (_train, ("table", "spec", "recipe", "keep-split", "experiment")),
     "evaluate": (_evaluate, ("table", "model", "reports")),
     "check": (_check, ("table", "model", "size")),
     "score": (_score, ("requests", "format", "model")),

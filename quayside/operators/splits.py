@@ -26,6 +26,16 @@ def split_sizes(rows: DataFrame) -> dict[str, int]:
     return dict.fromkeys((TRAIN, VAL, TEST), 0) | dict(rows.groupBy(SPLIT).count().collect())
 
 
+@dataclass(frozen=True)
+class GivenSplit:
+    """Keep the split that the rows already have, for example from a split by bill."""
+
+    def assign(self, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        if SPLIT not in rows.columns:
+            raise ValueError(f"the table has no column {SPLIT} to take its split from")
+        return rows
+
+
 @dataclass(frozen=True)
 class MonthSplit:
     """Train on the months before ``val_month``, validate on it and test on ``test_month``."""
@@ -75,7 +85,7 @@ class RandomSplit:
         drawn = rows.withColumns({"stratum": stratum, "lot": lot(key, self.seed, "split")})
         histograms = stratum_histograms(drawn)
         assigned = self._by_rank(drawn) if histograms is None else self._by_threshold(drawn, histograms)
-        return assigned.select(*rows.columns, SPLIT)
+        return assigned.select(*rows.drop(SPLIT).columns, SPLIT)
 
     def _by_threshold(self, drawn: DataFrame, histograms: Mapping[Stratum, Histogram]) -> DataFrame:
         kept = _apportion([sum(cells.values()) for cells in histograms.values()], self.kept_pct)
@@ -110,7 +120,7 @@ class RandomSplit:
         return ranked.join(quotas, F.col("stratum").eqNullSafe(F.col("quota_stratum"))).withColumn(SPLIT, name)
 
 
-SplitPolicy = RandomSplit | MonthSplit
+SplitPolicy = RandomSplit | MonthSplit | GivenSplit
 
 RELEASE_SPLIT = RandomSplit(99, stratify=DELAY_CLASS)
 THREE_WAY_BY_CLASS = RandomSplit(90, 90, stratify=DELAY_CLASS)

@@ -26,6 +26,12 @@ def _is_list(data_type: str) -> bool:
     return data_type.startswith("array")
 
 
+def _line_end(spark: SparkSession, path: str) -> str:
+    """How the header line ends, which on Windows is with a carriage return as well."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+
 def write_csv(rows: DataFrame, path: str, *, compression: str = "gzip") -> None:
     """Store rows as CSV files, each with the header, in a new folder."""
     lists = {column: F.to_json(column) for column, data_type in rows.dtypes if _is_list(data_type)}
@@ -39,10 +45,11 @@ def read_csv(
     """The chosen columns (all by default) of CSV files whose columns and types are ``layout``.
 
     Empty text comes back as null. A header that differs from the layout, or a value that does not
-    fit its type, fails the read. A leading byte order mark is accepted.
+    fit its type, fails the read. A leading byte order mark and Windows line ends are accepted.
     """
     stored = {name: "string" if _is_list(data_type) else data_type for name, data_type in layout.items()}
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    dialect = _DIALECT | {"lineSep": _line_end(spark, path)}
+    reader = spark.read.options(**dialect, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
     def typed(name: str) -> Column:
         if _is_list(layout[name]):

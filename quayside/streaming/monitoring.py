@@ -1,5 +1,6 @@
 """Streams that watch the scoring service and the quality of its models."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
@@ -10,7 +11,9 @@ from quayside.operators.confusion import class_cells
 from quayside.operators.requests import instance_count, parse_bodies
 from quayside.operators.responses import is_sound
 from quayside.schema import LATE_SCORE, SCORE_GROUP
-from quayside.streaming.runtime import CATCH_UP, StreamOptions, first_arrivals, start, watch
+from quayside.sources import files
+from quayside.sources.versions import current_version, new_version
+from quayside.streaming.runtime import CATCH_UP, StreamOptions, first_arrivals, start, state_partitions, watch
 from quayside.streaming.sinks import AppendedTable, UpsertedTable
 
 HOURLY_TRAFFIC = UpsertedTable(
@@ -58,6 +61,19 @@ def count_confusions(
     return start(spark, CONFUSION_COUNTS.writer(cells, output_dir), output_dir, options)
 
 
+def _salt_count(spark: SparkSession, output_dir: str) -> int:
+    """Over how many tasks one request's replies are spread. The state depends on it, so the first choice is kept.
+
+    More salts shrink a task's part of a busy request, but copy every request more often. If one request
+    has a third of the replies, the busiest task has least to do at the root of a third of the partitions.
+    """
+    folder = f"{output_dir}/salts"
+    if not current_version(spark, folder):
+        with new_version(spark, folder) as version:
+            files.write_text(spark, f"{version}/count", str(math.ceil(math.sqrt(state_partitions(spark) / 3))))
+    return int(files.read_text(spark, f"{current_version(spark, folder)}/count"))
+
+
 def match_replies(
     spark: SparkSession,
     requests_path: str,
@@ -66,14 +82,13 @@ def match_replies(
     options: StreamOptions = CATCH_UP,
     *,
     max_latency: timedelta = timedelta(hours=1),
-    salts: int = 4,
 ) -> StreamingQuery:
     """Append to :data:`MATCHES` each reply stamped within ``max_latency`` of its request.
 
     Either side may arrive first. Only ids, times and counts are held as state. The replies to one
-    request are spread over ``salts`` tasks, each with its own copy of the request; keep that number
-    unchanged for the life of the output folder.
+    request are spread over several tasks, each with its own copy of the request.
     """
+    salts = _salt_count(spark, output_dir)
     arrivals = watch(spark, requests_path, "requests", options).select("request_id", "received_at")
     requests = first_arrivals(arrivals, "request_id").withColumn("salt", F.explode(F.lit(list(range(salts)))))
     replies = watch(spark, replies_path, "replies", options).select(

@@ -51,26 +51,39 @@ def watch(spark: SparkSession, path: str, table: str, options: StreamOptions) ->
     return reader.load(path, options.file_format, ddl(TABLES[table]))
 
 
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """Each ``key`` once, however far apart its copies arrive.
+def thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Drop, without a shuffle, each row whose ``key`` came earlier in its Arrow batch or in the one before.
 
-    Spark sends all copies of a key to the one task that holds its state. Dropping the copies within
-    each Arrow batch first keeps a flood of them out of the shuffle.
+    A key that floods the input is in every batch, and so passes once per task.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = None
         for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+            keys = pc.unique(batch[key])
+            fresh = keys if previous is None else keys.filter(pc.invert(pc.is_in(keys, previous)))
+            previous = keys
+            yield batch.take(pc.index_in(fresh, batch[key]))
+
+    return rows.mapInArrow(thin_out, rows.schema)
+
+
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` once, however far apart its copies arrive.
+
+    On a stream Spark sends every copy to the one task that holds the key's state, so they are thinned out first.
+    """
+    return thin_out_copies(stream, key).dropDuplicates([key])
+
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+def state_partitions(spark: SparkSession) -> int:
+    """Every state partition is a database to open, and one machine gains nothing from more than its cores."""
+    return min(shuffle_partitions(spark), core_count(spark)) if is_local(spark) else shuffle_partitions(spark)
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, options: StreamOptions) -> StreamingQuery:
     """Start a job with its checkpoint beside its outputs, so that it resumes given the same folder."""
-    settings = _STATE_SETTINGS | SMALL_ARROW_BATCHES
-    if is_local(spark):
-        # Every state partition is a database to open, and one machine gains nothing from more than its cores.
-        settings[SHUFFLE_PARTITIONS] = str(min(shuffle_partitions(spark), core_count(spark)))
+    settings = _STATE_SETTINGS | SMALL_ARROW_BATCHES | {SHUFFLE_PARTITIONS: str(state_partitions(spark))}
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     with overridden(spark, settings):
         return writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger).start()

@@ -89,6 +89,12 @@ def test_another_seed_gives_another_split(spark):
     assert 900 < first.intersect(second).count() < 1100
 
 
+def test_splitting_again_replaces_the_earlier_split(spark):
+    again = splits.RandomSplit(50).assign(splits.UNSTRATIFIED.assign(spark.range(100), ["id"]), ["id"])
+    assert again.columns == ["id", "split_name"]
+    assert splits.split_sizes(again) == {"train": 50, "val": 0, "test": 50}
+
+
 def test_impossible_policies_are_refused():
     with pytest.raises(ValueError, match="percentages"):
         splits.RandomSplit(101)

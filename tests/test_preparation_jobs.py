@@ -110,6 +110,15 @@ def test_csv_with_a_byte_order_mark_and_chosen_columns(spark, tmp_path):
     assert list(map(tuple, rows.collect())) == [([1, 2], 1), (None, 2)]
 
 
+def test_a_held_out_table_exported_on_windows(spark, tmp_path):
+    lines = ["weight_kg,vessel_name,y_dpd_delayed", '1.5,"two\nlines","[0, 1, 0, 0, 0, 0]"', "2.0,NA,[22+]", "3.0,B,"]
+    path = tmp_path / "test_rows.csv.gz"
+    path.write_bytes(gzip.compress("".join(f"{line}\r\n" for line in lines).encode("utf-8-sig")))
+    rows, key = read_model_table(spark, str(path))
+    expected = [(1.5, "two\nlines", "[01-03]"), (2.0, "NA", "[22+]"), (3.0, "B", None)]
+    assert sorted(map(tuple, rows.drop(*key).collect())) == expected
+
+
 def test_csv_with_another_header_is_refused(spark, tmp_path):
     (tmp_path / "table.csv").write_text("port,vessel\nA,B\n")
     with pytest.raises(Py4JJavaError, match="header"):

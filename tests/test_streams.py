@@ -12,8 +12,9 @@ import pytest
 from quayside.models.trained import load_model
 from quayside.plans import streams, streams_sql
 from quayside.schema import CLASSES
+from quayside.session import SHUFFLE_PARTITIONS, overridden
 from quayside.streaming import monitoring, preparation, scoring
-from quayside.streaming.runtime import StreamOptions
+from quayside.streaming.runtime import StreamOptions, thin_out_copies
 from tests import brute_force
 from tests.support import arrow_table, assert_same_rows, load, records, run_sql
 
@@ -79,6 +80,23 @@ def test_a_restarted_job_holds_the_whole_result(spark, awkward_dir, tmp_path, jo
     assert_same_rows(stored.read(spark, output_dir), run_sql(statement, awkward_dir))
 
 
+def test_replies_still_match_after_a_restart_with_other_settings(spark, awkward_dir, tmp_path):
+    partitions = iter(("8", "1", "8"))
+
+    def job(*paths):
+        with overridden(spark, {SHUFFLE_PARTITIONS: next(partitions)}):
+            return monitoring.match_replies(spark, *paths)
+
+    output_dir = run_in_deliveries(job, awkward_dir, ["requests", "replies"], tmp_path)
+    assert_same_rows(monitoring.MATCHES.read(spark, output_dir), run_sql(streams_sql.MATCHED_REPLIES, awkward_dir))
+
+
+def test_a_flood_of_copies_leaves_each_task_once(spark):
+    rows = spark.range(90_000, numPartitions=2).selectExpr("IF(id % 3 = 0, -1, id) AS key")
+    thinned = thin_out_copies(rows, "key")
+    assert dict(thinned.groupBy(thinned.key < 0).count().collect()) == {True: 2, False: 60_000}
+
+
 @pytest.mark.parametrize("snapshot_every", [1, 2])
 def test_a_snapshot_keeps_rows_that_its_batch_did_not_change(spark, awkward_dir, tmp_path, monkeypatch, snapshot_every):
     table = replace(monitoring.HOURLY_TRAFFIC, snapshot_every=snapshot_every)

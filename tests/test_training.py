@@ -10,17 +10,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.jobs import recipes
+from quayside.jobs.split import split_bills
 from quayside.jobs.train import train
 from quayside.models.base import ModelError
 from quayside.models.encoder import PRIOR_ROWS, Encoder
 from quayside.models.fitting import Schedule
 from quayside.models.perceptron import Perceptron
 from quayside.models.trained import TrainedModel, load_model
-from quayside.operators import run_files, run_history
+from quayside.operators import run_files, run_history, splits
 from quayside.operators.lookup import BROADCAST_LIMIT_SETTING
 from quayside.operators.vocabulary import build_integer_vocabulary, token_counts
 from quayside.plans import training
-from quayside.schema import CLASSES, FEATURES
+from quayside.schema import CLASSES, CONTAINER_KEY, FEATURES
 from quayside.session import overridden
 from quayside.sources.csv_tables import read_holdout
 from quayside.sources.feature_specs import FeatureSpec
@@ -199,6 +200,16 @@ def test_test_rows_and_the_other_target_change_no_score(spark, small_data_dir, t
     assert_same_rows(first, second, tolerance=1e-5)
 
 
+def test_training_can_keep_a_split_by_bill(spark, small_data_dir, tmp_path):
+    table = split_bills(read_table(spark, small_data_dir, "bills"), splits.THREE_WAY_BY_CLASS, str(tmp_path))
+    spec = FeatureSpec.of_model_table(token_counts(table))
+    recipe = replace(recipes.LATE_FLAG_ONLY, split=splits.GivenSplit(), schedule=BRIEF, reports=())
+    run = train(table, spec, recipe, str(tmp_path / "runs"), "by bill", list(CONTAINER_KEY))
+    assert_same_rows(run.scores.select(*CONTAINER_KEY, "split_name"), table.select(*CONTAINER_KEY, "split_name"))
+    with pytest.raises(ValueError, match="no column split_name"):
+        train(table.drop("split_name"), spec, recipe, str(tmp_path / "runs"), "by bill", list(CONTAINER_KEY))
+
+
 def test_a_category_that_names_its_row_teaches_nothing(spark, tmp_path):
     flags = np.random.default_rng(0).integers(2, size=3000).tolist()
     rows = frame(spark, "shipments", [{"vessel_name": f"V{n}", "y_be_delayed": flag} for n, flag in enumerate(flags)])
