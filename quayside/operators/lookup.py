@@ -14,6 +14,8 @@ DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 _ROW_OVERHEAD = 64
 # Generous room for one row of per-group statistics.
 _SUMMARY_ROW_BYTES = 4096
+# Generous room for a row of a few numbers, with the copies made while a broadcast is built.
+_NUMBER_ROW_BYTES = 512
 
 
 def broadcast_limit(rows: DataFrame) -> int:
@@ -47,6 +49,11 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> Data
     return rows.join(summary if small is None else F.broadcast(small), list(on))
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored table of a few numbers per row, marked for broadcast if its row count allows that."""
+    return F.broadcast(table) if table.count() * _NUMBER_ROW_BYTES <= broadcast_limit(table) else table
+
+
 def broadcastable(table: DataFrame, features: Collection[str], value_bytes: int) -> list[str]:
     """Measure a table of ``feature`` and ``token``, and pick as many features as fit the broadcast limit together."""
     row_bytes = F.octet_length("token") + value_bytes + _ROW_OVERHEAD

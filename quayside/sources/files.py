@@ -41,6 +41,12 @@ def copy(spark: SparkSession, source: str, target: str) -> None:
     )
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder with its content. Only for scratch folders that the running job made itself."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)

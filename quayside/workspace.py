@@ -3,16 +3,26 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from quayside.session import is_local
+from quayside.session import SMALL_ARROW_BATCHES, is_local, overridden
+from quayside.sources import files
+from quayside.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A job that stores each step never reads a finished step's shuffle again, so its files can go at once.
+_STEPWISE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+    **SMALL_ARROW_BATCHES,
+}
+
 
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -49,3 +59,37 @@ def materialize(rows: DataFrame, purpose: str, *, vectors: Collection[str] = ())
     rows.write.parquet(path)
     fields = [StructField(field.name, VectorUDT()) if field.name in vectors else field for field in rows.schema]
     return rows.sparkSession.read.schema(StructType(fields)).parquet(path)
+
+
+class Scratch:
+    """The intermediate tables of one job. It can remove only the folders that it made itself."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, str] = {}
+
+    def store(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Like :func:`materialize`, for a table that the job's result does not read."""
+        folder = new_folder(self._spark, purpose)
+        table = write_table(rows, folder)
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`store` returned and that nothing will read again."""
+        for table in tables:
+            files.remove(self._spark, self._folders.pop(table))
+
+    def release_all(self) -> None:
+        self.release(*self._folders)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
+    """Room for intermediate tables, which are removed when the block ends. Materialize what must outlast it."""
+    scratch = Scratch(spark)
+    try:
+        with overridden(spark, _STEPWISE_SETTINGS):
+            yield scratch
+    finally:
+        scratch.release_all()
