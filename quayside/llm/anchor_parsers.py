@@ -26,8 +26,11 @@ _HEXTETS = re.compile(r"[0-9A-Fa-f:]++")
 _USER_AND_PASSWORD = re.compile(r"[^\s/:@]++:[^\s/@]++(?=@)")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
 _HOUSE_AND_STREET = re.compile(r"\b[0-9]{1,5}[A-Za-z]? (?:[A-Z][\w'.-]* ){1,4}\Z")
-# What may stand between a cue and its value, as in "account no.: 1", "token = 'a'" or "tel:1".
-_LINK = r"(?i: (?:number|no\.?|id))?[\"']?(?P<link> ?[:=#] ?| is | )[\"']?"
+# What may stand between a cue and its value, as in "account no. 1" or "tel:1", and as in "token = 'a'".
+_MENTION = r"(?i: (?:number|no\.?|id))?[\"']?(?: ?[:=#] ?| is | )[\"']?"
+_ASSIGNMENT = r"[\"']? ?[:=] ?[\"']?"
+# In the check of an IBAN, the letters stand for the numbers from 10.
+_LETTER_NUMBERS = {ord(letter): str(number) for number, letter in enumerate(string.ascii_uppercase, 10)}
 
 _MAX_ADDRESS_CHARACTERS = 80
 _MIN_IBAN_CHARACTERS = 15
@@ -108,7 +111,7 @@ def iban(text: str, start: int, end: int, floor: int) -> Reading | None:
     if text[found.end() : found.end() + 1] in _ALPHANUMERIC:
         groups.pop()
     while len(compact := "".join(groups)) >= _MIN_IBAN_CHARACTERS:
-        if int("".join(str(int(character, 36)) for character in compact[4:] + compact[:4])) % 97 == 1:
+        if int((compact[4:] + compact[:4]).translate(_LETTER_NUMBERS)) % 97 == 1:
             return first, first + len(" ".join(groups)), True
         groups.pop()
     return None
@@ -120,24 +123,24 @@ def street_address(text: str, start: int, end: int, floor: int) -> Reading | Non
     return found and (found.start(), end, True) if text[end : end + 1] not in _ALPHANUMERIC else None
 
 
-def after_cue(value_pattern: str, is_valid: Callable[[str, str], bool]) -> Parser:
-    """A parser for the value behind a cue word. ``is_valid`` gets the value and what links it to the cue."""
-    pattern = re.compile(rf"{_LINK}(?P<value>{value_pattern})(?![A-Za-z0-9])")
+def after_cue(link: str, value: str, is_valid: Callable[[str], bool] = bool) -> Parser:
+    """A parser for the ``value`` that follows a cue word and a ``link``, both given as patterns."""
+    pattern = re.compile(rf"{link}(?P<value>{value})(?![A-Za-z0-9])")
 
     def parse(text: str, start: int, end: int, floor: int) -> Reading | None:
         found = None if text[max(start - 1, 0) : start].isalnum() else pattern.match(text, end)
-        return (*found.span("value"), True) if found and is_valid(found["value"], found["link"].strip()) else None
+        return found and (*found.span("value"), is_valid(found["value"]))
 
     return parse
 
 
-def _is_issued_ssn(value: str, link: str) -> bool:
+def _is_issued_ssn(value: str) -> bool:
     digits = _digits(value)
     area, group, serial = int(digits[:3]), int(digits[3:5]), int(digits[5:])
     return 0 < area < 900 and area != 666 and group > 0 and serial > 0
 
 
-ssn = after_cue(r"[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}", _is_issued_ssn)
-account = after_cue(r"[A-Z]{0,3}[0-9](?:[ -]?[0-9]){5,33}+", lambda value, link: True)
-local_phone = after_cue(r"\(?[0-9][ ().0-9-]{5,22}[0-9]", lambda value, link: 7 <= len(_digits(value)) <= 15)
-secret = after_cue(r"[^\s\"',;]{8,}+", lambda value, link: link in (":", "=") and not value.rstrip(".").isalpha())
+ssn = after_cue(_MENTION, r"[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}", _is_issued_ssn)
+account = after_cue(_MENTION, r"[A-Z]{0,3}[0-9](?:[ -]?[0-9]){5,33}+")
+local_phone = after_cue(_MENTION, r"\(?[0-9][ ().0-9-]{5,22}[0-9]", lambda value: 7 <= len(_digits(value)) <= 15)
+secret = after_cue(_ASSIGNMENT, r"[^\s\"',;]{8,}+", lambda value: not value.rstrip(".").isalpha())

@@ -18,7 +18,7 @@ import numpy as np
 N_CLASSES = 128
 MAX_PATTERN_PIECES = 4
 
-_TOLERANCE = 1e-9
+_TOLERANCE = 1e-8
 
 
 class Layout(NamedTuple):
@@ -41,6 +41,10 @@ def enumerate_patterns(total: int, max_parts: int, largest: int) -> Iterator[tup
 
 def non_negative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Lawson and Hanson's active set method. No more weights are positive than the matrix has rows."""
+
+    def least_squares(columns: np.ndarray) -> np.ndarray:
+        return np.linalg.solve(columns.T @ columns, target @ columns)
+
     weights = np.zeros(matrix.shape[1])
     free = np.zeros(0, np.int64)
     least_slope = _TOLERANCE * np.abs(target @ matrix).max(initial=0)
@@ -50,7 +54,7 @@ def non_negative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.nda
         if slopes.max() <= least_slope:
             break
         free = np.append(free, slopes.argmax())
-        while (trial := np.linalg.lstsq(matrix[:, free], target, rcond=None)[0]).min() < 0:
+        while (trial := least_squares(matrix[:, free])).min() < 0:
             # Walk towards the unconstrained optimum until the first weight reaches zero, and drop that one.
             falling = np.flatnonzero(trial < 0)
             steps = weights[free[falling]] / (weights[free[falling]] - trial[falling])

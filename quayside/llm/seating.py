@@ -52,7 +52,7 @@ def _draw_for_crowds(customers: np.ndarray, pulls: np.ndarray, discount: float,
         low, high = np.where(is_below, odds, low), np.where(is_below, high, odds)
     mean = -pulls * np.expm1(-discount * np.logaddexp(0, low)) / discount
     mean_less_variance = others / (1 + (1 - discount) * np.exp(low))
-    trials = np.ceil(np.clip(mean**2 / mean_less_variance, mean, _MAX_TRIALS))
+    trials = np.clip(np.rint(mean**2 / mean_less_variance), np.ceil(mean), _MAX_TRIALS)
     return 1 + np.minimum(rng.binomial(trials.astype(np.int64), mean / trials), others)
 
 
