@@ -2,7 +2,7 @@
 
 A parser gets the text, the anchor's start and end, and a floor below which it must not reach. It
 returns the stretch that it read and whether that is valid, or None if nothing of its kind is there.
-Patterns are only ever matched at a given position, never searched for through the text.
+Patterns are tried only at or just before an anchor, never searched for through the text.
 """
 
 import ipaddress
@@ -24,7 +24,6 @@ _DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _DIALLED = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _HEXTETS = re.compile(r"[0-9A-Fa-f:]++")
 _USER_AND_PASSWORD = re.compile(r"[^\s/:@]++:[^\s/@]++(?=@)")
-_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
 _HOUSE_AND_STREET = re.compile(r"\b[0-9]{1,5}[A-Za-z]? (?:[A-Z][\w'.-]* ){1,4}\Z")
 # What may stand between a cue and its value, as in "account no. 1" or "tel:1", and as in "token = 'a'".
 _MENTION = r"(?i: (?:number|no\.?|id))?[\"']?(?: ?[:=#] ?| is | )[\"']?"
@@ -33,7 +32,18 @@ _ASSIGNMENT = r"[\"']? ?[:=] ?[\"']?"
 _LETTER_NUMBERS = {ord(letter): str(number) for number, letter in enumerate(string.ascii_uppercase, 10)}
 
 _MAX_ADDRESS_CHARACTERS = 80
-_MIN_IBAN_CHARACTERS = 15
+
+# The countries of the IBAN registry, each followed by the length of its account numbers.
+_IBAN_LENGTHS = """
+    AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29
+    ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28
+    LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25
+    QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30
+"""
+_IBAN_DIGITS = {
+    entry[:2]: re.compile(rf"[0-9]{{2}}(?: ?[A-Z0-9]){{{int(entry[2:]) - 4}}}(?![A-Za-z0-9])")
+    for entry in _IBAN_LENGTHS.split()
+}
 
 
 def _expand_left(text: str, start: int, floor: int, characters: frozenset[str]) -> int:
@@ -102,19 +112,13 @@ def login(text: str, start: int, end: int, floor: int) -> Reading | None:
 
 
 def iban(text: str, start: int, end: int, floor: int) -> Reading | None:
-    """From a digit behind a country code: the longest run of groups that passes the modulo 97 check."""
-    first = start - 2
-    found = first >= floor and text[max(first - 1, 0) : first] not in _ALPHANUMERIC and _IBAN.match(text, first)
-    if not found:
+    """From a digit behind a country code: as many characters as that country uses, passing the modulo 97 check."""
+    first = max(start - 2, floor)
+    country = text[first:start]
+    found = country in _IBAN_DIGITS and _IBAN_DIGITS[country].match(text, start)
+    if not found or text[first - 1 : first] in _ALPHANUMERIC:
         return None
-    groups = found[0].split(" ")
-    if text[found.end() : found.end() + 1] in _ALPHANUMERIC:
-        groups.pop()
-    while len(compact := "".join(groups)) >= _MIN_IBAN_CHARACTERS:
-        if int((compact[4:] + compact[:4]).translate(_LETTER_NUMBERS)) % 97 == 1:
-            return first, first + len(" ".join(groups)), True
-        groups.pop()
-    return None
+    return first, found.end(), int((found[0].replace(" ", "") + country).translate(_LETTER_NUMBERS)) % 97 == 1
 
 
 def street_address(text: str, start: int, end: int, floor: int) -> Reading | None:

@@ -22,7 +22,8 @@ BENCHMARK_BLOCK_BYTES = 16 << 20
 
 # Every ASCII character that is neither a letter nor a digit ends a word.
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
-_FOUND = "struct<n_words: bigint, matches: array<struct<start: bigint, length: bigint, item_id: string, item_start: bigint>>>"
+_MATCH = "struct<start: bigint, length: bigint, item_id: string, item_start: bigint>"
+_FOUND = f"struct<n_words: bigint, matches: array<{_MATCH}>>"
 
 
 class Search(NamedTuple):
@@ -77,7 +78,8 @@ def _searched(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFram
     """Each input ``row`` beside its ``n_words`` and ``matches``."""
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
     items = items.where("text IS NOT NULL").distinct()
-    n_blocks = (items.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0) // search.benchmark_block_bytes + 1
+    n_bytes = items.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
+    n_blocks = n_bytes // search.benchmark_block_bytes + 1
 
     def with_block(rows: DataFrame, number: int) -> DataFrame:
         block = items.where(F.pmod(F.xxhash64("*"), F.lit(n_blocks)) == number)

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quayside.functions.ratios import quotient
 from quayside.llm.warc import read_segments
 from quayside.operators.lookup import broadcast_if_small
 from quayside.sources.tables import write_table
@@ -43,8 +44,9 @@ def _parents(children: DataFrame, place: str, span: int, level: int) -> DataFram
     """Hash children in the order of their places. The level is hashed too, so no leaf can pass for a branch."""
     in_order = F.sort_array(F.collect_list(F.struct(place, "sha256")))
     entries = F.transform(in_order, lambda child: F.concat_ws(":", child[place], child["sha256"]))
-    parents = children.groupBy("archive", F.expr(f"{place} div {span}").alias("node"))
-    return parents.agg(F.sha2(F.concat_ws(" ", F.lit(level), entries), 256).alias("sha256"), F.lit(level).alias("level"))
+    return children.groupBy("archive", quotient(place, span).alias("node")).agg(
+        F.sha2(F.concat_ws(" ", F.lit(level), entries), 256).alias("sha256"), F.lit(level).alias("level")
+    )
 
 
 def index_replica(spark: SparkSession, folder: str, path: str) -> FixityIndex:
@@ -59,7 +61,7 @@ def index_replica(spark: SparkSession, folder: str, path: str) -> FixityIndex:
 
 def _below(rows: DataFrame, place: str, span: int, suspects: DataFrame) -> DataFrame:
     parents = suspects.toDF("archive", "parent")
-    return rows.withColumn("parent", F.expr(f"{place} div {span}")).join(parents, parents.columns, "semi").drop("parent")
+    return rows.withColumn("parent", quotient(place, span)).join(parents, parents.columns, "semi").drop("parent")
 
 
 def _side_by_side(expected: DataFrame, found: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -96,7 +98,8 @@ def audit(trusted: FixityIndex, replica: FixityIndex) -> DataFrame:
     with scratch_space(trusted.nodes.sparkSession) as scratch:
         compared = roots = _side_by_side(trusted.level(ROOT_LEVEL), replica.level(ROOT_LEVEL), ["archive", "node"])
         for level in reversed(range(ROOT_LEVEL + 1)):
-            suspects = broadcast_if_small(scratch.store(compared.where(~_agree()).select("archive", "node"), "suspects"))
+            differing = compared.where(~_agree()).select("archive", "node")
+            suspects = broadcast_if_small(scratch.store(differing, "suspects"))
             if level:
                 children = (_below(index.level(level - 1), "node", FAN_OUT, suspects) for index in (trusted, replica))
                 compared = _side_by_side(*children, ["archive", "node"])

@@ -71,7 +71,8 @@ def _quantise(points: DataFrame, n_rows: int, bits: int) -> list[Column]:
         F.grouping_id().alias("dimension"), F.count("*").alias("n")
     )
     with scratch_space(points.sparkSession) as scratch:
-        ranked = with_running(scratch.store(tallies, "tallies"), {"rank": running_sum("n")}, by=["dimension"], order=names)
+        tallies = scratch.store(tallies, "tallies")
+        ranked = with_running(tallies, {"rank": running_sum("n")}, by=["dimension"], order=names)
         cell = F.expr(f"(2 * rank - n) * {1 << bits} div {2 * max(n_rows, 1)}").alias("cell")
         cuts = ranked.groupBy("dimension", cell).agg(*(F.min(name).alias(name) for name in names))
         cuts_json = cuts.agg(F.to_json(F.sort_array(F.collect_list(F.struct("*"))))).first()[0]

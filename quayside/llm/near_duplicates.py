@@ -49,6 +49,10 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return docs.mapInArrow(sketch, _SKETCHES)
 
 
+def _sizes(sketches: DataFrame) -> DataFrame:
+    return sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.count("*").alias("n_rows"))
+
+
 def _least_overlap(similarity: Similarity) -> Column:
     """How many values a sketch shares with that of any linked set. For small sets this is certain."""
     percent, k = similarity.percent, similarity.sketch_size
@@ -93,9 +97,13 @@ def _first_tiles(members: DataFrame) -> DataFrame:
     return tiles.selectExpr("pivot", "row", "row AS column", "doc_id", "doc_id AS component_id", "doc_id AS side")
 
 
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    return rows.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+
+
 def _remaining_tiles(members: DataFrame, components: DataFrame, block_documents: int) -> DataFrame:
     """Tiles in which each member outside its neighbourhood's largest component meets every other member."""
-    labelled = members.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    labelled = _with_component(members, components)
     loads = labelled.groupBy("pivot", "component_id").agg(F.sum("load").alias("load"))
     shapes = loads.groupBy("pivot").agg(
         F.max(F.struct("load", "component_id"))["component_id"].alias("largest"),
@@ -133,7 +141,7 @@ def _verified_links(docs: DataFrame, tiles: DataFrame, similarity: Similarity) -
 
 
 def _components(
-    docs: DataFrame, sketches: DataFrame, sizes: DataFrame, similarity: Similarity, block_documents: int, scratch: Scratch
+    docs: DataFrame, sketches: DataFrame, similarity: Similarity, block_documents: int, scratch: Scratch
 ) -> DataFrame:
     sketches = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     originals = sketches.groupBy("digest").agg(F.min("doc_id").alias("original"))
@@ -141,7 +149,7 @@ def _components(
     copies = scratch.store(copies, "copies")
     distinct = sketches.join(broadcast_if_small(copies), ["doc_id", "digest"], "anti")
 
-    members = _neighbourhoods(scratch.store(_inverted_lists(distinct, similarity), "inverted-lists"), sizes)
+    members = _neighbourhoods(scratch.store(_inverted_lists(distinct, similarity), "inverted-lists"), _sizes(sketches))
     members = scratch.store(members, "neighbourhoods")
     n_blocks = members.groupBy("pivot").agg(F.ceil(F.sum("load") / block_documents).alias("n_blocks"))
     members = members.join(n_blocks, "pivot")
@@ -167,10 +175,8 @@ def group_near_duplicates(
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     with scratch_space(docs.sparkSession) as scratch:
         sketches = scratch.store(_sketch(docs, similarity), "sketches")
-        sizes = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.count("*").alias("n_rows"))
-        components = _components(docs, sketches, sizes, similarity, block_documents, scratch)
-        groups = sizes.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-        return materialize(groups, "near-duplicates")
+        components = _components(docs, sketches, similarity, block_documents, scratch)
+        return materialize(_with_component(_sizes(sketches), components), "near-duplicates")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -187,5 +193,5 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         return single
     rank = F.struct(F.length("text"), F.xxhash64(F.to_json(F.struct("*"))))
     rows = docs.select("doc_id", F.struct("*").alias("row"), rank.alias("rank"))
-    chosen = rows.join(broadcast_if_small(repeated), "doc_id").groupBy("doc_id").agg(F.max_by("row", "rank").alias("row"))
-    return single.union(chosen.select("row.*"))
+    rivals = rows.join(broadcast_if_small(repeated), "doc_id").groupBy("doc_id")
+    return single.union(rivals.agg(F.max_by("row", "rank").alias("row")).select("row.*"))

@@ -57,4 +57,5 @@ def deliver(handle: Callable[..., Sequence[pa.Table]], schema: str, *tables: Dat
         arrived = [unpack(group.filter(pc.equal(group["sender"], number)), own) for number, own in enumerate(names)]
         return pa.concat_tables(handle(group["address"][0].as_py(), *arrived), promote_options="default")
 
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged).groupBy("address").applyInArrow(receive, schema)
+    packets = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+    return packets.groupBy("address").applyInArrow(receive, schema)

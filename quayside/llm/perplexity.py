@@ -35,7 +35,8 @@ def score_documents(docs: DataFrame, model: BigramModel, max_broadcast_keys: int
     with scratch_space(docs.sparkSession) as scratch:
         by_words = scratch.store(sum_weights(docs, _word_keys, words, max_broadcast_keys), "word-sums")
         by_pairs = scratch.store(sum_weights(docs, _pair_keys, model.pairs, max_broadcast_keys), "pair-sums")
-        sums = by_words.withColumn("row", row).join(by_pairs.groupBy(row).agg(F.max("weight").alias("pair_weight")), "row")
+        pair_weights = by_pairs.groupBy(row).agg(F.max("weight").alias("pair_weight"))
+        sums = by_words.withColumn("row", row).join(pair_weights, "row")
 
         n_tokens = F.col("n_keys")
         score = n_tokens * model.unknown_weight + F.col("weight") + F.col("pair_weight")

@@ -75,7 +75,8 @@ def scan_texts(texts: Sequence[str | None]) -> list[list[Span]]:
         for last, (length, numbers) in automaton.iter(text):
             anchor = last + 1 - length
             for number in numbers:
-                if anchor >= floors[number] and (reading := RULES[number].parse(text, anchor, last + 1, floors[number])):
+                floor = floors[number]
+                if anchor >= floor and (reading := RULES[number].parse(text, anchor, last + 1, floor)):
                     start, floors[number], is_valid = reading
                     if is_valid:
                         found.append((start, number, floors[number]))
@@ -85,7 +86,8 @@ def scan_texts(texts: Sequence[str | None]) -> list[list[Span]]:
 
 
 def _decoded(texts: pa.Array) -> list[str | None]:
-    return [None if text is None else text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    return [None if text is None else text.decode(errors="replace") for text in encoded]
 
 
 def personal_data_spans(text: Column | str) -> Column:

@@ -88,6 +88,25 @@ def _in_key_order(columns: Columns, key: str = "key") -> Columns:
     return {name: values[order] for name, values in columns.items()}
 
 
+class _Sweep(NamedTuple):
+    """What a sweep starts from: the tables of all contexts and of the root, and a word's uniform probability."""
+
+    number: int
+    n_tables: int
+    n_root_tables: int
+    uniform: float
+
+    def uniform_mass(self, sampling: Sampling) -> float:
+        return (sampling.root_strength + sampling.root_discount * self.n_root_tables) * self.uniform
+
+    def root_probability(self, mass: np.ndarray | float, sampling: Sampling) -> np.ndarray | float:
+        return (mass + self.uniform_mass(sampling)) / (sampling.root_strength + self.n_tables)
+
+
+def _unknown_weight(outcomes: list[_Sweep], sampling: Sampling) -> float:
+    return math.log10(np.mean([outcome.root_probability(0.0, sampling) for outcome in outcomes]))
+
+
 class _Grid(NamedTuple):
     """The work of cells and stripes. Random draws depend on the seed, sweep and address, so tasks can run again."""
 
@@ -121,9 +140,10 @@ class _Grid(NamedTuple):
 
     def count_in_stripe(self, stripe: int, arrived: Columns) -> list[pa.Table]:
         keys, places = np.unique(arrived["key"], return_inverse=True)
-        return [pack(stripe, key=keys, count=_sums(places, arrived["key_count"]), lone=_sums(places, arrived["key_lone"]))]
+        counts, lone = _sums(places, arrived["key_count"]), _sums(places, arrived["key_lone"])
+        return [pack(stripe, key=keys, count=counts, lone=lone)]
 
-    def seat(self, sweep: "_Sweep", cell: int, pairs: Columns, pulls: Columns) -> tuple[np.ndarray, ...]:
+    def seat(self, sweep: _Sweep, cell: int, pairs: Columns, pulls: Columns) -> tuple[np.ndarray, ...]:
         """The keys of a cell's repeated pairs, the places of both ends of each pair, and its tables."""
         keys, ends = np.unique(np.concatenate([pairs["context"], pairs["dish"]]), return_inverse=True)
         ends, discount = ends.reshape(2, -1), self.sampling.discount
@@ -136,12 +156,12 @@ class _Grid(NamedTuple):
             tables[order] = draw_tables(pairs["count"][order], pull, discount, rng)
         return keys, ends, tables
 
-    def report(self, sweep: "_Sweep", cell: int, pairs: Columns, pulls: Columns | None = None) -> list[pa.Table]:
+    def report(self, sweep: _Sweep, cell: int, pairs: Columns, pulls: Columns | None = None) -> list[pa.Table]:
         keys, ends, tables = self.seat(sweep, cell, pairs, pulls)
         by_key = _sums(ends.ravel(), np.tile(tables, 2))
         return [pack(self.stripe(keys), key=keys, cell=np.full(len(keys), cell), tables=by_key)]
 
-    def seat_root(self, sweep: "_Sweep", stripe: int, vocabulary: Columns, reports: Columns) -> list[pa.Table]:
+    def seat_root(self, sweep: _Sweep, stripe: int, vocabulary: Columns, reports: Columns) -> list[pa.Table]:
         """New pulls for the cells, the totals, and after the burn-in the masses that predictions are made of.
 
         A context's mass is what its restaurant leaves to the root, and a dish's what the root's tables give it.
@@ -153,7 +173,8 @@ class _Grid(NamedTuple):
 
         root_rng = np.random.default_rng([sampling.seed, sweep.number, 2])
         root_pull = draw_restaurant_pulls(sweep.n_root_tables, sampling.root_discount, sampling.root_strength, root_rng)
-        root_tables = draw_tables(customers, np.full(len(customers), root_pull * sweep.uniform), sampling.root_discount, rng)
+        root_pulls = np.full(len(customers), root_pull * sweep.uniform)
+        root_tables = draw_tables(customers, root_pulls, sampling.root_discount, rng)
         dish_mass = customers - sampling.root_discount * root_tables
 
         # The root's distribution is drawn from a Dirichlet around its predictive probabilities.
@@ -168,14 +189,16 @@ class _Grid(NamedTuple):
             pack(stripe, n_tables=customers.sum(keepdims=True), n_root_tables=root_tables.sum(keepdims=True)),
         ]
 
-    def factors(self, outcomes: list["_Sweep"], samples: tuple[Columns, ...]) -> np.ndarray:
+    def factors(self, outcomes: list[_Sweep], samples: tuple[Columns, ...]) -> np.ndarray:
         """Per sample and key of a stripe: a context's mass, or a dish's predictive probability in the root."""
         factors = np.stack([_in_key_order(sample, "mass_key")["mass"] for sample in samples], dtype=np.float64)
         for row, outcome in zip(factors, outcomes):
             row[_DISH::2] = outcome.root_probability(row[_DISH::2], self.sampling)
         return factors
 
-    def word_weights(self, outcomes: list["_Sweep"], stripe: int, vocabulary: Columns, *samples: Columns) -> list[pa.Table]:
+    def word_weights(
+        self, outcomes: list[_Sweep], stripe: int, vocabulary: Columns, *samples: Columns
+    ) -> list[pa.Table]:
         """Each token is predicted once and is a context once, so one weight can stand for both roles."""
         vocabulary = _in_key_order(vocabulary)
         keys, counts = vocabulary["key"][::2], vocabulary["count"][::2]
@@ -184,14 +207,14 @@ class _Grid(NamedTuple):
         weights = np.log10(back_off * probabilities) - _unknown_weight(outcomes, self.sampling)
         return [pack(stripe, key=keys, count=counts, weight=weights)]
 
-    def send_factors(self, outcomes: list["_Sweep"], stripe: int, wanted: Columns, *samples: Columns) -> list[pa.Table]:
+    def send_factors(self, outcomes: list[_Sweep], stripe: int, wanted: Columns, *samples: Columns) -> list[pa.Table]:
         factors = self.factors(outcomes, samples).astype(np.float32)
         places = np.searchsorted(np.sort(samples[0]["mass_key"]), wanted["key"])
         columns = {f"factor_{number}": row[places] for number, row in enumerate(factors)}
         return [pack(wanted["cell"], key=wanted["key"], **columns)]
 
     def pair_weights(
-        self, sweeps: list["_Sweep"], cell: int, lone: Columns, pairs: Columns, arrived: Columns, *pulls: Columns
+        self, sweeps: list[_Sweep], cell: int, lone: Columns, pairs: Columns, arrived: Columns, *pulls: Columns
     ) -> list[pa.Table]:
         """By how much a pair's averaged predictive probability exceeds what backing off would give it."""
         keys, *factors = _in_key_order(arrived).values()
@@ -209,25 +232,6 @@ class _Grid(NamedTuple):
         return [pack(cell, key=pair_keys[order], count=counts[order], weight=weights[order].astype(np.float32))]
 
 
-class _Sweep(NamedTuple):
-    """What a sweep starts from: the tables of all contexts and of the root, and a word's uniform probability."""
-
-    number: int
-    n_tables: int
-    n_root_tables: int
-    uniform: float
-
-    def uniform_mass(self, sampling: Sampling) -> float:
-        return (sampling.root_strength + sampling.root_discount * self.n_root_tables) * self.uniform
-
-    def root_probability(self, mass: np.ndarray | float, sampling: Sampling) -> np.ndarray | float:
-        return (mass + self.uniform_mass(sampling)) / (sampling.root_strength + self.n_tables)
-
-
-def _unknown_weight(outcomes: list[_Sweep], sampling: Sampling) -> float:
-    return math.log10(np.mean([outcome.root_probability(0.0, sampling) for outcome in outcomes]))
-
-
 def _as_rows(packets: DataFrame, purpose: str) -> DataFrame:
     entries = packets.select(F.posexplode("key").alias("place", "key"), "count", "weight")
     return materialize(entries.selectExpr("key", "count[place] AS count", "weight[place] AS weight"), purpose)

@@ -99,7 +99,8 @@ def language_references(docs: DataFrame, n_common_words: int = N_COMMON_WORDS) -
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("common"))
     )
-    counts = F.array_append(F.col("common.count").cast("array<double>"), F.col("reference_words") - _total("common.count"))
+    n_other = F.col("reference_words") - _total("common.count")
+    counts = F.array_append(F.col("common.count").cast("array<double>"), n_other)
     references = common.join(totals, "lang").join(classes, "lang")
     return materialize(
         references.select(
@@ -159,9 +160,12 @@ def _with_word_counts(texts: DataFrame) -> DataFrame:
     """Add ``word_counts``: how often each of the ``common_words`` occurs, followed by all other words."""
     lowered = F.split(F.lower(F.array_join("words", " ")), " ")
     ranks = F.array_remove(F.transform(lowered, lambda word: F.array_position("common_words", word)), 0)
-    n_common = F.size("ranks")
-    counts = F.transform("common_words", lambda _, at: n_common - F.size(F.array_remove("ranks", at.cast("bigint") + 1)))
-    return texts.withColumn("ranks", ranks).withColumn("word_counts", F.array_append(counts, F.size("words") - n_common))
+
+    def count(word: Column, place: Column) -> Column:
+        return F.size("ranks") - F.size(F.array_remove("ranks", place.cast("bigint") + 1))
+
+    counts = F.array_append(F.transform("common_words", count), F.size("words") - F.size("ranks"))
+    return texts.withColumn("ranks", ranks).withColumn("word_counts", counts)
 
 
 def _judged(docs: DataFrame, references: DataFrame, rules: QualityRules) -> DataFrame:

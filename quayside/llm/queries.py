@@ -109,7 +109,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("found", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     return found.select(
         "doc_id",

@@ -23,8 +23,8 @@ _BISECTIONS = 40
 _MAX_TRIALS = 1e15
 
 
-def draw_restaurant_pulls(n_tables: np.ndarray, discount: float, strength: float, rng: np.random.Generator) -> np.ndarray:
-    return discount * rng.standard_gamma(strength / discount + n_tables)
+def draw_restaurant_pulls(tables: np.ndarray, discount: float, strength: float, rng: np.random.Generator) -> np.ndarray:
+    return discount * rng.standard_gamma(strength / discount + tables)
 
 
 def log_stirling_numbers(size: int, discount: float) -> np.ndarray:

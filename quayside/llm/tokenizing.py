@@ -60,7 +60,9 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_length: int)
     return pa.record_batch({"doc_id": doc_ids.take(owners), **columns})
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int, *, by_word: bool = False) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int, *, by_word: bool = False
+) -> DataFrame:
     """Encode each row's text, append ``end_id``, and cut the ids into pieces of ``max_length`` and a remainder.
 
     A piece has its ``doc_id``, its number ``piece``, its ``start`` in the document, its ``length`` and its
@@ -78,6 +80,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
             encoder = encoder or _Encoder(definition.value)
             data, byte_bounds = (encoder.by_word if by_word else encoder.whole)(block["text"])
             bounds = byte_bounds // ID_TYPE.itemsize
-            yield _cut(block["doc_id"], np.insert(data.view(ID_TYPE), bounds[1:], end_id), np.diff(bounds) + 1, max_length)
+            ids = np.insert(data.view(ID_TYPE), bounds[1:], end_id)
+            yield _cut(block["doc_id"], ids, np.diff(bounds) + 1, max_length)
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encode, _PIECES)

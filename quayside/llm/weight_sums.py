@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 from quayside.llm.packets import Columns, pack, unpack
 from quayside.llm.ragged import locate, run_bounds
 from quayside.llm.text import ROW_BYTES, text_blocks
+from quayside.session import shuffle_partitions
 
 MAX_BROADCAST_KEYS = 1 << 20
 BUCKET_KEYS = 1 << 20
@@ -47,13 +48,8 @@ class _Lookup:
     def _message(self, columns: pa.Table, **constants: int) -> list[pa.RecordBatch]:
         for name, value in constants.items():
             columns = columns.append_column(name, pa.array(np.full(len(columns), value)))
-        filled = [columns[own.name] if own.name in columns.schema.names else pa.nulls(len(columns)) for own in self.schema]
-        return pa.table(filled, self.schema.names).cast(self.schema).to_batches()
-
-    def _sums_by_owner(self, entries: Columns, keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, Columns]:
-        places, is_listed = locate(entries["key"], keys)
-        owners, groups = np.unique(owners[is_listed], return_inverse=True)
-        return owners, {name: np.bincount(groups, entries[name][places[is_listed]]) for name in self.weights}
+        nulls = {field.name: pa.nulls(len(columns), field.type) for field in self.schema}
+        return pa.table(nulls | dict(zip(columns.column_names, columns.columns))).cast(self.schema).to_batches()
 
     def send_entries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,7 +75,9 @@ class _Lookup:
     def _answer(self, entries: Columns, packets: pa.RecordBatch) -> list[pa.RecordBatch]:
         occurrences = packets["key"].flatten().to_numpy()
         senders = np.repeat(np.arange(len(packets)), pc.list_value_length(packets["key"]).to_numpy())
-        owners, sums = self._sums_by_owner(entries, occurrences & ~_ROW_MASK, senders << _ROW_BITS | occurrences & _ROW_MASK)
+        places, is_listed = locate(entries["key"], occurrences & ~_ROW_MASK)
+        owners, groups = np.unique((senders << _ROW_BITS | occurrences & _ROW_MASK)[is_listed], return_inverse=True)
+        sums = {name: np.bincount(groups, entries[name][places[is_listed]]) for name in self.weights}
         answers = pack(owners >> _ROW_BITS, row=owners & _ROW_MASK, **sums)
         return self._message(answers.append_column("block", packets["block"].take(answers["address"])), kind=_SUMS)
 
@@ -142,7 +140,7 @@ def sum_weights(
     fetched = frequent.toArrow()
     shared = spark.sparkContext.broadcast(_rising({name: fetched[name].to_numpy() for name in fetched.column_names}))
     weights = {field.name: to_arrow_type(field.dataType) for field in rare.drop("key").schema}
-    lookup = _Lookup(weights, max(n_rare // bucket_keys + 1, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    lookup = _Lookup(weights, max(n_rare // bucket_keys + 1, shuffle_partitions(spark)))
 
     def send_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, texts in enumerate(text_blocks(batches, _BLOCK_BYTES), TaskContext.get().partitionId() << 32):
@@ -152,6 +150,7 @@ def sum_weights(
     texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text")
     texts, schema = texts.sortWithinPartitions("doc_id", "text_hash"), from_arrow_schema(lookup.schema)
     sent = texts.mapInArrow(send_occurrences, schema).union(rare.mapInArrow(lookup.send_entries, schema))
-    in_buckets = sent.repartitionById(lookup.n_buckets, F.col("address").cast("int")).sortWithinPartitions("address", "kind")
+    in_buckets = sent.repartitionById(lookup.n_buckets, F.col("address").cast("int"))
+    answers = in_buckets.sortWithinPartitions("address", "kind").mapInArrow(lookup.look_up, schema)
     result = ", ".join(["doc_id bigint, text_hash bigint, n_keys bigint", *(f"{name} double" for name in weights)])
-    return in_buckets.mapInArrow(lookup.look_up, schema).groupBy("block").applyInArrow(lambda block: lookup.add_up(block), result)
+    return answers.groupBy("block").applyInArrow(lambda block: lookup.add_up(block), result)

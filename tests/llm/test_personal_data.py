@@ -23,6 +23,7 @@ def luhn(numbers: list[int]) -> bool:
     return sum((0, 2, 4, 6, 8, 1, 3, 5, 7, 9)[n] if at % 2 else n for at, n in enumerate(numbers[::-1])) % 10 == 0
 
 
+PIECES = [*"@..+- (0a😀٣:", "1.2", "255", "256", "0000", "4111 1111", "b.c", "+12345", "x@y"]
 PATTERNS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value: True),
     "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda value: max(map(int, value.split("."))) <= 255),
@@ -42,7 +43,7 @@ def searched_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 @settings(database=None, deadline=None, max_examples=1500)
-@given(st.lists(st.sampled_from([*"@..+- (0a😀٣:", "1.2", "255", "256", "0000", "4111 1111", "b.c", "+12345", "x@y"])))
+@given(st.lists(st.sampled_from(PIECES)))
 def test_expanding_anchors_finds_what_a_search_through_the_text_finds(pieces):
     text = "".join(pieces)
     assert [span for span in scan_texts([text])[0] if span[0] in PATTERNS] == searched_spans(text)
@@ -80,7 +81,8 @@ def test_odd_rows_pass_unchanged_and_overlapping_spans_are_masked_together(spark
     private = f"{'é ' * 100_000}1.2.3.4@mail.example.org or +1 202 555 0100"
     docs = with_clashing_columns(documents(spark, [*odd_rows, (50, private)]))
     masked = f"{'é ' * 100_000}[EMAIL] or [PHONE]"
-    expected = [{**row, "text": masked, "n_chars": len(masked)} if row["doc_id"] == 50 else row for row in records(docs)]
+    changes = {"text": masked, "n_chars": len(masked)}
+    expected = [row | changes if row["doc_id"] == 50 else row for row in records(docs)]
     assert_same_rows(redact_documents(docs), expected)
     assert Counter(len(spans) for (spans,) in docs.select(personal_data_spans("text")).collect()) == {0: 15, 3: 1}
     assert redact_documents(documents(spark, [])).collect() == []

@@ -46,7 +46,9 @@ def references(spark):
     return language_references(documents(spark, [(n, prose(n)) for n in range(50)]))
 
 
-@pytest.mark.parametrize(("counts", "shares"), [([2, 2], [0.5, 0.5]), ([3, 0], [0.0, 1.0]), ([1, 0, 7], [0.2, 0.3, 0.5])])
+@pytest.mark.parametrize(
+    ("counts", "shares"), [([2, 2], [0.5, 0.5]), ([3, 0], [0.0, 1.0]), ([1, 0, 7], [0.2, 0.3, 0.5])]
+)
 def test_the_distance_equals_its_definition(spark, counts, shares):
     distance = jensen_shannon_distance(F.lit(counts), F.lit(sum(counts)), F.lit(shares))
     assert spark.range(1).select(distance).first()[0] == pytest.approx(plain_distance(counts, shares), abs=1e-7)
@@ -100,6 +102,6 @@ def test_the_sample_documents_are_judged_as_labelled_without_python(spark, data_
     assert not runs_python(verdicts)
     assert_same_rows(verdicts.select(*BASE), [plain_base(doc["doc_id"], doc["text"]) for doc in sample_documents])
     kept = dict(verdicts.where("NOT base_failed").select("doc_id", "kept").collect())
-    outcomes = Counter((row["quality"], kept[row["doc_id"]]) for row in load(data_dir, "labels") if row["doc_id"] in kept)
+    outcomes = Counter((row["quality"], kept.get(row["doc_id"])) for row in load(data_dir, "labels"))
     assert outcomes[1, False] <= 0.005 * outcomes[1, True]
     assert outcomes[0, True] <= 0.1 * outcomes[0, False]
