@@ -20,6 +20,8 @@ from quayside.sources.versions import new_version
 
 BILL_INPUT_COLUMNS = ("bill_id", *BILL_READ_COLUMNS)
 
+_VOCABULARY = "vocabulary"
+
 
 @dataclass(frozen=True)
 class Prepared:
@@ -27,6 +29,7 @@ class Prepared:
     table_path: str
     csv_path: str
     spec_path: str
+    vocabulary_path: str
 
 
 def period_of(rows: DataFrame) -> str:
@@ -42,7 +45,7 @@ def _period_folder(parent: str, period: str) -> str:
 
 
 def _store_spec(table: DataFrame, period: str, folder: str) -> tuple[FeatureSpec, str]:
-    spec = FeatureSpec.of_model_table(build_text_vocabulary(table, f"{folder}/vocabulary"))
+    spec = FeatureSpec.of_model_table(build_text_vocabulary(table, f"{folder}/{_VOCABULARY}"))
     return spec, write_spec(spec, folder, period)
 
 
@@ -73,4 +76,4 @@ def prepare_period(
             lambda: write_csv(table.select(*MODEL_COLUMNS), csv_path),
         )
         report(spark, folder, {"rows_loaded": rows_loaded, "rows_written": rows_written})
-        return Prepared(table, table_path, csv_path, spec_path)
+        return Prepared(table, table_path, csv_path, spec_path, f"{folder}/{_VOCABULARY}")

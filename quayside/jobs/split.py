@@ -9,7 +9,7 @@ from quayside.operators.preparation import bill_features, explode_containers, mo
 from quayside.operators.splits import SPLIT, SplitPolicy, split_sizes
 from quayside.sources.tables import write_table
 from quayside.sources.versions import new_version
-from quayside.workspace import materialize
+from quayside.workspace import scratch_space
 
 
 def _publish(assigned: DataFrame, output_dir: str) -> DataFrame:
@@ -31,5 +31,6 @@ def split_bills(bills: DataFrame, policy: SplitPolicy, output_dir: str) -> DataF
     The containers of a bill share their targets and nearly all features. Keeping them in one split
     stops a model from passing its test by remembering them.
     """
-    per_bill = materialize(bill_features(modelled_bills(bills)), "bills")
-    return _publish(explode_containers(policy.assign(per_bill, ["bill_id"]), ["bill_id", SPLIT]), output_dir)
+    with scratch_space(bills.sparkSession) as scratch:
+        per_bill = scratch.store(bill_features(modelled_bills(bills)), "bills")
+        return _publish(explode_containers(policy.assign(per_bill, ["bill_id"]), ["bill_id", SPLIT]), output_dir)

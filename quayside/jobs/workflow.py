@@ -14,7 +14,7 @@ from quayside.jobs.train import train
 from quayside.models.trained import load_model
 from quayside.schema import CONTAINER_KEY, MODEL_COLUMNS, ddl
 from quayside.sources import files
-from quayside.sources.feature_specs import read_spec
+from quayside.sources.feature_specs import FeatureSpec
 from quayside.sources.request_files import read_requests
 from quayside.sources.run_folders import model_path
 from quayside.sources.versions import current_version, new_version
@@ -66,13 +66,14 @@ def run_workflow(
 
     def prepare_stage() -> dict:
         result = prepare_period(spark, bill_files, period, output_dir)
-        return {"table": result.table_path, "spec": result.spec_path}
+        return {"table": result.table_path, "spec": result.spec_path, "vocabulary": result.vocabulary_path}
 
     prepared = _stage(spark, f"{stages}/prepare", [period, *sorted(bill_files)], prepare_stage)
 
     def train_stage() -> dict:
         table = spark.read.schema(ddl(CONTAINER_KEY | MODEL_COLUMNS)).parquet(prepared["table"])
-        run = train(table, read_spec(spark, prepared["spec"]), recipe, runs_dir, experiment, list(CONTAINER_KEY))
+        spec = FeatureSpec.of_model_table(spark.read.parquet(prepared["vocabulary"]))
+        run = train(table, spec, recipe, runs_dir, experiment, list(CONTAINER_KEY))
         return {"run_id": run.run_id}
 
     run_id = _stage(spark, f"{stages}/train", [prepared["table"], repr(recipe), experiment], train_stage)["run_id"]

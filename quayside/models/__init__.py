@@ -1,8 +1 @@
 """Lateness models: how they are fitted, stored and applied to rows."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# The NumPy helpers travel with the tasks, so executors do not need this library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

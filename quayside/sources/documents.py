@@ -1,15 +1,22 @@
 """JSON documents as files."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayside.sources import files
+from quayside.sources.tables import write_table
 from quayside.workspace import new_folder
 
 
-def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
-    """Store one JSON object per row and line in a new folder, and return the stored rows."""
-    rows.write.option("ignoreNullFields", "false").json(path)
-    return rows.sparkSession.read.schema(rows.schema).json(path, mode="FAILFAST")
+def write_documents(rows: DataFrame, path: str) -> DataFrame:
+    """Store each row's ``document``, and nothing else, as a JSON line in a new folder. Returns the stored rows.
+
+    The table ``PATH_index`` holds the same texts beside the rows' other columns, such as their ids.
+    """
+    text = F.to_json("document", {"ignoreNullFields": "false"})
+    index = write_table(rows.withColumn("document", text), f"{path}_index")
+    index.select("document").write.text(path)
+    return index.withColumn("document", F.from_json("document", rows.schema["document"].dataType, {"mode": "FAILFAST"}))
 
 
 def write_json_files(texts: DataFrame, path: str) -> None:
@@ -17,10 +24,11 @@ def write_json_files(texts: DataFrame, path: str) -> None:
     texts.write.option("maxRecordsPerFile", 1).text(path)
 
 
-def write_json_file(text: DataFrame, path: str) -> None:
-    """Store the JSON text of a one-row aggregate as a plain file, where Spark would make a folder."""
-    spark = text.sparkSession
+def write_json_file(lines: DataFrame, path: str) -> None:
+    """Store ordered lines of JSON text as one plain file. Tasks write them side by side, and the parts are joined."""
+    spark = lines.sparkSession
     staged = new_folder(spark, "document")
-    text.write.text(staged)
-    (part,) = files.list_names(spark, staged)
-    files.copy(spark, f"{staged}/{part}", path)
+    lines.write.text(staged, compression="none")
+    parts = sorted(files.list_names(spark, staged), key=lambda name: (int(name.split("-")[1]), name))
+    files.concatenate(spark, (f"{staged}/{part}" for part in parts), path)
+    files.remove(spark, staged)

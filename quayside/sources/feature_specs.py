@@ -4,18 +4,17 @@ On disk it is one JSON document. ``x`` and ``y`` list the features and targets,
 ``type_y`` file them by kind, as a list of names or as an object from name to vocabulary.
 """
 
-import logging
-from dataclasses import dataclass, replace
+import json
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from quayside.functions.json_text import with_parsed_json
 from quayside.schema import CLASSES, DELAY_CLASS, LATE_FLAG, TEXT_FEATURES, WEIGHT
 from quayside.sources.documents import write_json_file
-from quayside.sources.tables import write_table
-
-log = logging.getLogger(__name__)
 
 # The kinds of column that the document knows.
 BINARY, FLOAT, INTEGER = "binary", "numeric_float", "numeric_int"
@@ -23,12 +22,14 @@ INTEGER_CATEGORY, TEXT_CATEGORY = "categorical_int_w_vocab", "categorical_str_w_
 MULTICLASS = "multiclass"
 FEATURE_KINDS = (BINARY, FLOAT, INTEGER, INTEGER_CATEGORY, TEXT_CATEGORY, "text")
 TARGET_KINDS = (BINARY, MULTICLASS, "multilabel")
-_TOKEN_TYPES = {INTEGER_CATEGORY: "bigint", TEXT_CATEGORY: "string", MULTICLASS: "string"}
 
-# One task builds and parses the document. Larger vocabularies go into a table that it points to.
-MAX_INLINE_VOCABULARY_BYTES = 64 * 1024 * 1024
-_TABLE_POINTER = "vocabulary_table"
-_VOCABULARY_COLUMNS = ("feature", "token", "token_index")
+_TOKENS = pa.list_(pa.string())
+_COLUMN = pa.struct(
+    {"role": "string", "column_pos": "int32", "column_name": "string", "kind": "string", "vocabulary": _TOKENS}
+)
+_VOCABULARY = pa.struct({"feature": "string", "tokens": _TOKENS})
+# Marks where a vocabulary goes in the outline of a document.
+_GAP = "\0"
 
 
 @dataclass(frozen=True)
@@ -71,50 +72,96 @@ def spec_columns(spec: FeatureSpec) -> DataFrame:
     )
 
 
-def _kinds_sql(role: str, kinds: tuple[str, ...]) -> str:
-    """The ``type_x`` or ``type_y`` object, from the ordered list ``columns``."""
-    fields = []
-    for kind in kinds:
-        members = f"filter(columns, c -> c.role = '{role}' AND c.kind = '{kind}')"
-        value = f"{members}.column_name"
-        if kind in _TOKEN_TYPES:
-            value = f"map_from_arrays({value}, CAST({members}.vocabulary AS array<array<{_TOKEN_TYPES[kind]}>>))"
-        fields.append(f"{value} AS {kind}")
-    return f"struct({', '.join(fields)})"
+def _outline(spec: FeatureSpec) -> list[str]:
+    """The document's text, cut where the tokens of each vocabulary belong."""
+
+    def filed(kinds_of: dict[str, str], kind: str) -> list[str] | dict[str, list[str]]:
+        names = [name for name in kinds_of if kinds_of[name] == kind]
+        lists = {INTEGER_CATEGORY: [_GAP], TEXT_CATEGORY: [_GAP], MULTICLASS: list(spec.classes)}
+        return dict.fromkeys(names, lists[kind]) if kind in lists else names
+
+    document = {
+        "x": list(spec.features),
+        "y": list(spec.targets),
+        "type_x": {kind: filed(spec.features, kind) for kind in FEATURE_KINDS},
+        "type_y": {kind: filed(spec.targets, kind) for kind in TARGET_KINDS},
+    }
+    return json.dumps(document).split(json.dumps(_GAP))
 
 
 def write_spec(spec: FeatureSpec, folder: str, period: str) -> str:
-    """Store the specification as the file ``feature_spec_PERIOD.json`` in ``folder`` and return its path."""
-    stem = f"{folder}/feature_spec_{period}"
-    n_bytes = spec.vocabulary.agg(F.sum(F.octet_length("token") + len('"",'))).first()[0] or 0
-    pointer = None
-    if n_bytes > MAX_INLINE_VOCABULARY_BYTES:
-        pointer = f"{stem}_tokens"
-        log.warning("vocabularies of %d bytes are stored beside the specification, in %s", n_bytes, pointer)
-        write_table(spec.vocabulary.select(*_VOCABULARY_COLUMNS), pointer)
-        spec = replace(spec, vocabulary=spec.vocabulary.limit(0))
-
-    document = F.struct(
-        *(F.expr(f"filter(columns, c -> c.role = '{role}').column_name").alias(role) for role in ("x", "y")),
-        F.expr(_kinds_sql("x", FEATURE_KINDS)).alias("type_x"),
-        F.expr(_kinds_sql("y", TARGET_KINDS)).alias("type_y"),
-        F.lit(pointer).cast("string").alias(_TABLE_POINTER),
+    """Store the specification as the file ``feature_spec_PERIOD.json`` in ``folder`` and return its path.
+
+    Every token is a line of the file. The lines are sorted and written in parallel, so no task holds a vocabulary.
+    """
+    spark, path = spec.vocabulary.sparkSession, f"{folder}/feature_spec_{period}.json"
+    integers = spec.features_of(INTEGER_CATEGORY)
+    listed = [*integers, *spec.features_of(TEXT_CATEGORY)]
+    vocabulary = spec.vocabulary.where(F.col("feature").isin(listed))
+    firsts = vocabulary.groupBy("feature").agg(F.min("token_index").alias("first_index"))
+
+    quoted = F.btrim(F.to_json(F.array("token")), F.lit("[]"))
+    token = F.when(F.col("feature").isin(integers), F.col("token")).otherwise(quoted)
+    tokens = vocabulary.join(F.broadcast(firsts), "feature").select(
+        (F.array_position(F.lit(listed).cast("array<string>"), F.col("feature")) - 1).alias("gap"),
+        "token_index",
+        F.concat(F.expr("IF(token_index = first_index, ' ', ',')"), token).alias("line"),
     )
-    column = F.struct("role", "column_pos", "column_name", "kind", "vocabulary")
-    columns = spec_columns(spec).agg(F.sort_array(F.collect_list(column)).alias("columns"))
-    write_json_file(columns.select(F.to_json(document, {"ignoreNullFields": "true"})), f"{stem}.json")
-    return f"{stem}.json"
+    outline = spark.range(1, numPartitions=1).select(F.posexplode(F.lit(_outline(spec))).alias("gap", "line"))
+    lines = outline.unionByName(tokens, allowMissingColumns=True).orderBy("gap", F.asc_nulls_first("token_index"))
+    write_json_file(lines.select("line"), path)
+    return path
+
+
+def _members(value: object) -> dict:
+    return value if isinstance(value, dict) else {}
+
+
+def _texts(values: object) -> list[str | None] | None:
+    """A JSON list with numbers and the like spelled out; None for anything but a list."""
+    if not isinstance(values, list):
+        return None
+    return [value if isinstance(value, str | None) else json.dumps(value, separators=(",", ":")) for value in values]
+
+
+def _from_document(extract: Callable[[dict], list | None], entry: pa.StructType) -> Column:
+    """A list of entries taken from ``spec_json``, which counts as an empty object if it is no JSON object.
 
+    Spark's own parsers give null for a valid document beyond their limits. Python's has none on size,
+    and fails aloud if it runs out of memory.
+    """
+
+    def parse(text: str | None) -> dict:
+        try:
+            return _members(json.loads(text or ""))
+        except json.JSONDecodeError:
+            return {}
+
+    @F.arrow_udf(from_arrow_type(pa.list_(entry)))
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (pa.array([extract(parse(text.as_py()))], pa.list_(entry)) for text in texts)
 
-def _parsed(specs: DataFrame) -> DataFrame:
-    lists = {role: F.try_variant_get("document", f"$.{role}", "array<string>") for role in ("x", "y")}
-    parsed = with_parsed_json(specs, "spec_json", "document").withColumns(lists)
-    return parsed.withColumn("readable", F.col("x").isNotNull() & F.col("y").isNotNull())
+    return read(F.make_valid_utf8("spec_json"))
+
+
+def _columns(document: dict) -> list[tuple] | None:
+    if not all(isinstance(document.get(role), list) for role in ("x", "y")):
+        return None
+    columns = []
+    for role in ("x", "y"):
+        filed = {}
+        for kind, names in sorted(_members(document.get(f"type_{role}")).items(), reverse=True):
+            filed |= {name: (kind, _texts(_members(names).get(name))) for name in _texts(names) or _members(names)}
+        filed.pop(None, None)
+        for position, name in enumerate(_texts(document[role])):
+            columns.append((role, position, name, *filed.get(name, (None, None))))
+    return columns
 
 
 def unreadable_specs(specs: DataFrame) -> DataFrame:
     """The rows whose ``spec_json`` is not an object with the lists ``x`` and ``y``."""
-    return _parsed(specs).where("NOT readable").select(*specs.columns)
+    return specs.where(_from_document(_columns, _COLUMN).isNull())
 
 
 def parse_specs(specs: DataFrame) -> DataFrame:
@@ -122,34 +169,7 @@ def parse_specs(specs: DataFrame) -> DataFrame:
 
     A name filed under several kinds takes the alphabetically first.
     """
-    kinds = """
-        sort_array(transform(
-            map_entries(try_variant_get(document, concat('$.type_', role), 'map<string,variant>')),
-            entry -> struct(
-                entry.key AS kind,
-                coalesce(
-                    try_cast(entry.value AS array<string>), map_keys(try_cast(entry.value AS map<string,variant>))
-                ) AS names,
-                map_values(try_cast(entry.value AS map<string,array<string>>)) AS vocabularies)))
-    """
-    columns = """
-        transform(IF(role = 'x', x, y), (name, position) -> struct(
-            position AS column_pos,
-            name AS column_name,
-            get(transform(
-                filter(kinds, filed -> array_contains(filed.names, name)),
-                filed -> struct(
-                    filed.kind AS kind,
-                    get(filed.vocabularies, int(array_position(filed.names, name)) - 1) AS vocabulary)), 0) AS filed))
-    """
-    keep = [name for name in specs.columns if name != "spec_json"]
-    return (
-        _parsed(specs)
-        .withColumn("role", F.explode(F.when(F.col("readable"), F.lit(["x", "y"]))))
-        .withColumn("kinds", F.expr(kinds))
-        .select(*keep, "role", F.inline(F.expr(columns)))
-        .select(*keep, "role", "column_pos", "column_name", "filed.kind", "filed.vocabulary")
-    )
+    return specs.select("*", F.inline(_from_document(_columns, _COLUMN))).drop("spec_json")
 
 
 def newest(specs: DataFrame) -> DataFrame:
@@ -158,14 +178,13 @@ def newest(specs: DataFrame) -> DataFrame:
 
 def stored_vocabulary(spec_row: DataFrame, kinds: tuple[str, ...] = (TEXT_CATEGORY,)) -> DataFrame:
     """The vocabulary table of one ``spec_json``. A token listed twice keeps its first index."""
-    parsed = with_parsed_json(spec_row, "spec_json", "document")
-    pointer = parsed.agg(F.max(F.try_variant_get("document", f"$.{_TABLE_POINTER}", "string"))).first()[0]
-    if pointer:
-        return spec_row.sparkSession.read.parquet(pointer).select(*_VOCABULARY_COLUMNS)
-    lists = [F.try_variant_get("document", f"$.type_x.{kind}", "map<string,array<string>>") for kind in kinds]
+
+    def vocabularies(document: dict) -> list[tuple]:
+        filed = _members(document.get("type_x"))
+        return [(name, _texts(tokens)) for kind in kinds for name, tokens in _members(filed.get(kind)).items()]
+
     return (
-        parsed.select(F.explode(F.array(*lists)).alias("lists"))
-        .select(F.explode("lists").alias("feature", "tokens"))
+        spec_row.select(F.inline(_from_document(vocabularies, _VOCABULARY)))
         .select("feature", F.posexplode("tokens").alias("position", "token"))
         .dropna()
         .groupBy("feature", "token")

@@ -3,7 +3,8 @@
 PySpark has no interface of its own for these, so this is the one module that calls Hadoop's.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -18,10 +19,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, path: str) -> Iterator[str]:
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """A path as Spark understands it, spelled so that a task can open it with ``pyarrow.fs``."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+
+
+def list_names(spark: SparkSession, path: str, *, hidden: bool = False) -> Iterator[str]:
     """The names directly inside a folder, in no order, or a file's own name.
 
-    An absent folder has none. As in Spark's readers, names that start with ``_`` or ``.`` are passed over.
+    An absent folder has none. As in Spark's readers, names that start with ``_`` or ``.`` are passed
+    over, unless ``hidden`` ones are asked for.
     """
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
@@ -29,16 +37,18 @@ def list_names(spark: SparkSession, path: str) -> Iterator[str]:
     entries = file_system.listStatusIterator(location)
     while entries.hasNext():
         name = entries.next().getPath().getName()
-        if not name.startswith(("_", ".")):
+        if hidden or not name.startswith(("_", ".")):
             yield name
 
 
-def copy(spark: SparkSession, source: str, target: str) -> None:
-    """Copy a file to a path that does not exist yet."""
-    delete_source, overwrite = False, False
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
-        *_locate(spark, source), *_locate(spark, target), delete_source, overwrite, spark._jsc.hadoopConfiguration()
-    )
+def concatenate(spark: SparkSession, sources: Iterable[str], target: str) -> None:
+    """Stream files, one after the other, into a new one. Nothing but a buffer is held."""
+    file_system, location = _locate(spark, target)
+    with closing(file_system.create(location, False)) as joined:
+        for source in sources:
+            source_system, source_location = _locate(spark, source)
+            with closing(source_system.open(source_location)) as part:
+                part.transferTo(joined)
 
 
 def remove(spark: SparkSession, folder: str) -> None:

@@ -50,15 +50,9 @@ def or_scratch(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark, "outputs")
 
 
-def materialize(rows: DataFrame, purpose: str, *, vectors: Collection[str] = ()) -> DataFrame:
-    """Cut lineage by writing the rows to the shared folder, where they outlive any executor.
-
-    The columns named in ``vectors`` hold the fields of a vector and come back as Spark ML vectors.
-    """
-    path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    fields = [StructField(field.name, VectorUDT()) if field.name in vectors else field for field in rows.schema]
-    return rows.sparkSession.read.schema(StructType(fields)).parquet(path)
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Cut lineage by writing the rows to the shared folder, where they outlive any executor."""
+    return write_table(rows, new_folder(rows.sparkSession, purpose))
 
 
 class Scratch:
@@ -68,10 +62,15 @@ class Scratch:
         self._spark = spark
         self._folders: dict[DataFrame, str] = {}
 
-    def store(self, rows: DataFrame, purpose: str) -> DataFrame:
-        """Like :func:`materialize`, for a table that the job's result does not read."""
+    def store(self, rows: DataFrame, purpose: str, *, vectors: Collection[str] = ()) -> DataFrame:
+        """Like :func:`materialize`, for a table that the job's result does not read.
+
+        The columns named in ``vectors`` hold the fields of a vector and come back as Spark ML vectors.
+        """
         folder = new_folder(self._spark, purpose)
-        table = write_table(rows, folder)
+        rows.write.parquet(folder)
+        fields = [StructField(field.name, VectorUDT()) if field.name in vectors else field for field in rows.schema]
+        table = self._spark.read.schema(StructType(fields)).parquet(folder)
         self._folders[table] = folder
         return table
 
