@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The last of a repeated JSON name counts. Without this, such requests take the slower second reading.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every expression costs milliseconds per column operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job is many queries. These let them, and the sessions of caches and streams, share generated code.
