@@ -1,7 +1,8 @@
 """The upkeep of a model table that is stored by month, one delivery of bills at a time.
 
-Each version of the store holds the months that one delivery changed, in full. A month is read from
-the newest finished version that has it.
+Each version of the store holds the months that one delivery changed, in full. Its manifest says
+where every month of the table lies, so a read needs only the newest one. Month folders that it does
+not list are superseded, and may be expired.
 """
 
 import logging
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 from quayside.operators.preparation import container_rows, modelled_bills, with_fingerprint
 from quayside.schema import CONTAINER_KEY, MODEL_COLUMNS, ddl
 from quayside.session import cached
+from quayside.sources.ledger import read_manifest, write_manifest
 from quayside.sources.tables import read_folders, write_table
-from quayside.sources.versions import finished_versions, new_version, numbered_folders
+from quayside.sources.versions import current_version, finished_versions, new_version, numbered_folders
 
 log = logging.getLogger(__name__)
 
@@ -23,10 +25,8 @@ _STORED_COLUMNS = {"fingerprint": "binary", **CONTAINER_KEY, **MODEL_COLUMNS}
 
 
 def _stored_rows(spark: SparkSession, store: str, months: Collection[int] | None) -> DataFrame:
-    latest = {}
-    for version in finished_versions(spark, store):
-        latest = numbered_folders(spark, version, _MONTH) | latest
-    folders = (folder for month, folder in latest.items() if months is None or month in months)
+    latest = read_manifest(spark, current_version(spark, store))
+    folders = (f"{store}/{folder}" for month, folder in latest.items() if months is None or int(month) in months)
     return read_folders(spark, folders, ddl(_STORED_COLUMNS), basePath=store).select(*_STORED_COLUMNS)
 
 
@@ -39,6 +39,14 @@ def read_merged_table(spark: SparkSession, store: str, months: Collection[int] |
     return _stored_rows(spark, store, months).drop("fingerprint")
 
 
+def superseded_months(spark: SparkSession, store: str) -> list[str]:
+    """The month folders of finished versions that the table no longer reads."""
+    versions = list(finished_versions(spark, store))
+    live = {f"{store}/{folder}" for folder in read_manifest(spark, next(iter(versions), None)).values()}
+    written = (folder for version in versions for folder in numbered_folders(spark, version, _MONTH).values())
+    return sorted(set(written) - live)
+
+
 def merge_delivery(bills: DataFrame, store: str) -> list[int]:
     """Merge bills into the stored model table, and return the months that changed.
 
@@ -58,8 +66,11 @@ def merge_delivery(bills: DataFrame, store: str) -> list[int]:
         if months:
             unchanged = _stored_rows(spark, store, months).join(changes, "fingerprint", "left_anti")
             merged = unchanged.unionByName(container_rows(changes, keep=["fingerprint", "bill_id"]))
+            manifest = read_manifest(spark, current_version(spark, store))
             with new_version(spark, store) as version:
                 # Rebalancing gathers each month into few files, yet splits a month too large for one task.
                 write_table(merged.hint("rebalance", _MONTH), version, partition_by=[_MONTH])
+                name = version.removeprefix(f"{store}/")
+                write_manifest(spark, version, manifest | {str(month): f"{name}/{_MONTH}={month}" for month in months})
     log.info("delivery changed %d months of %s", len(months), store)
     return months

@@ -1,20 +1,20 @@
 """Streams that watch the scoring service and the quality of its models."""
 
-import math
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators.confusion import class_cells
+from quayside.operators.lookup import broadcast_if_small
 from quayside.operators.requests import instance_count, parse_bodies
 from quayside.operators.responses import is_sound
 from quayside.schema import LATE_SCORE, SCORE_GROUP
-from quayside.sources import files
-from quayside.sources.versions import current_version, new_version
-from quayside.streaming.runtime import CATCH_UP, StreamOptions, first_arrivals, start, state_partitions, watch
-from quayside.streaming.sinks import AppendedTable, UpsertedTable
+from quayside.session import cached, overridden, run_concurrently
+from quayside.streaming.runtime import CATCH_UP, StreamOptions, first_arrivals, start, watch
+from quayside.streaming.sinks import BatchTable, UpsertedTable
 
 HOURLY_TRAFFIC = UpsertedTable(
     "hourly_traffic",
@@ -26,7 +26,11 @@ CONFUSION_COUNTS = UpsertedTable(
     "model_name string, split_name string, true_class string, predicted_class string, n_rows bigint",
     (*SCORE_GROUP, "true_class", "predicted_class"),
 )
-MATCHES = AppendedTable(
+SEEN_REQUESTS = BatchTable("seen_requests", "request_id bigint, received_at timestamp")
+EARLY_REPLIES = BatchTable(
+    "early_replies", "request_id bigint, reply_id bigint, replied_at timestamp, n_predictions int"
+)
+MATCHES = BatchTable(
     "matches",
     "reply_id bigint, request_id bigint, received_at timestamp, latency_ms bigint, is_sound boolean, n_predictions int",
 )
@@ -61,17 +65,29 @@ def count_confusions(
     return start(spark, CONFUSION_COUNTS.writer(cells, output_dir), output_dir, options)
 
 
-def _salt_count(spark: SparkSession, output_dir: str) -> int:
-    """Over how many tasks one request's replies are spread. The state depends on it, so the first choice is kept.
+def _match_batch(batch: DataFrame, batch_id: int, output_dir: str, max_latency: timedelta) -> None:
+    """Match a batch of both sides with itself and with what earlier batches stored for its request ids."""
+    spark = batch.sparkSession
+    ids = broadcast_if_small(batch.select("request_id").distinct())
+    seen, early = (
+        table.read(spark, output_dir, before=batch_id).join(ids, "request_id", "left_semi")
+        for table in (SEEN_REQUESTS, EARLY_REPLIES)
+    )
+    new = batch.where("reply_id IS NULL").select(*seen.columns).distinct().join(seen, "request_id", "left_anti")
+    replies, known = batch.where("reply_id IS NOT NULL").select(*early.columns), seen.union(new)
 
-    More salts shrink a task's part of a busy request, but copy every request more often. If one request
-    has a third of the replies, the busiest task has least to do at the root of a third of the partitions.
-    """
-    folder = f"{output_dir}/salts"
-    if not current_version(spark, folder):
-        with new_version(spark, folder) as version:
-            files.write_text(spark, f"{version}/count", str(math.ceil(math.sqrt(state_partitions(spark) / 3))))
-    return int(files.read_text(spark, f"{current_version(spark, folder)}/count"))
+    latency_us = F.unix_micros("replied_at") - F.unix_micros("received_at")
+    paired = replies.join(known, "request_id").union(early.join(new, "request_id"))
+    matches = paired.where(latency_us.between(0, max_latency // timedelta(microseconds=1))).select(
+        "reply_id",
+        "request_id",
+        "received_at",
+        F.floor(latency_us / 1000).alias("latency_ms"),
+        F.col("n_predictions").isNotNull().alias("is_sound"),
+        "n_predictions",
+    )
+    outputs = {MATCHES: matches, SEEN_REQUESTS: new, EARLY_REPLIES: replies.join(known, "request_id", "left_anti")}
+    run_concurrently(spark, *(partial(table.write, rows, output_dir, batch_id) for table, rows in outputs.items()))
 
 
 def match_replies(
@@ -85,30 +101,17 @@ def match_replies(
 ) -> StreamingQuery:
     """Append to :data:`MATCHES` each reply stamped within ``max_latency`` of its request.
 
-    Either side may arrive first. Only ids, times and counts are held as state. The replies to one
-    request are spread over several tasks, each with its own copy of the request.
+    Either side may arrive first. Each request's id and time are stored once, and a reply only if it
+    comes before its request. A batch is an ordinary join with those tables, so adaptive execution splits
+    the replies of a busy request.
     """
-    salts = _salt_count(spark, output_dir)
-    arrivals = watch(spark, requests_path, "requests", options).select("request_id", "received_at")
-    requests = first_arrivals(arrivals, "request_id").withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    replies = watch(spark, replies_path, "replies", options).select(
-        "request_id",
-        F.pmod(F.hash("reply_id"), F.lit(salts)).alias("salt"),
-        "reply_id",
-        "replied_at",
-        F.when(is_sound(), F.array_size(LATE_SCORE)).alias("n_predictions"),
-    )
-    latency_us = F.unix_micros("replied_at") - F.unix_micros("received_at")
-    matches = (
-        replies.join(requests, ["request_id", "salt"])
-        .where(latency_us.between(0, max_latency // timedelta(microseconds=1)))
-        .select(
-            "reply_id",
-            "request_id",
-            "received_at",
-            F.floor(latency_us / 1000).alias("latency_ms"),
-            F.col("n_predictions").isNotNull().alias("is_sound"),
-            "n_predictions",
-        )
-    )
-    return start(spark, MATCHES.writer(matches, output_dir), output_dir, options)
+    requests = watch(spark, requests_path, "requests", options).select("request_id", "received_at")
+    n_predictions = F.when(is_sound(), F.array_size(LATE_SCORE)).alias("n_predictions")
+    replies = watch(spark, replies_path, "replies", options)
+    both = replies.select("request_id", "reply_id", "replied_at", n_predictions).unionByName(requests, True)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}), cached(batch):
+            _match_batch(batch, batch_id, output_dir, max_latency)
+
+    return start(spark, both.writeStream.foreachBatch(handle), output_dir, options)

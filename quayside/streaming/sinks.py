@@ -1,12 +1,14 @@
 """Stored tables that a stream keeps current, exactly once across restarts."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from quayside.sources.ledger import Ledger
 from quayside.sources.tables import read_folders
 from quayside.sources.versions import current_version, new_version, numbered_folders
 
@@ -27,32 +29,44 @@ class AppendedTable:
         return spark.read.schema(self.schema).parquet(f"{output_dir}/{self.name}")
 
 
+def _store_once(rows: DataFrame, store: str, batch_id: int, write: Callable[[str], object]) -> None:
+    """Write a batch unless it is stored. A replayed one is still computed, as that rebuilds the stream's state."""
+    spark, folder = rows.sparkSession, f"{store}/{_BATCH}={batch_id}"
+    if current_version(spark, folder):
+        rows.write.mode("append").format("noop").save()
+        return
+    with new_version(spark, folder) as version:
+        write(version)
+
+
+def _finished(spark: SparkSession, store: str, batch_ids: Iterable[int] | None = None) -> Iterator[tuple[int, str]]:
+    """The number and path of those batches that are stored in full; by default of all, the newest first."""
+    for batch_id in numbered_folders(spark, store, _BATCH) if batch_ids is None else batch_ids:
+        if version := current_version(spark, f"{store}/{_BATCH}={batch_id}"):
+            yield batch_id, version
+
+
 @dataclass(frozen=True)
 class BatchTable:
-    """Rows written from ``foreachBatch``, in one folder per batch."""
+    """Rows appended from ``foreachBatch``, in one folder per batch. The newest batch's manifest lists them all."""
 
     name: str
     schema: str
     file_format: str = "parquet"
 
+    def _as_of(self, spark: SparkSession, output_dir: str, before: int | None) -> tuple[Ledger, str | None]:
+        ledger = Ledger(spark, f"{output_dir}/{self.name}", self.schema, self.file_format)
+        finished = _finished(spark, ledger.store, None if before is None else reversed(range(before)))
+        return ledger, next((version for _, version in finished), None)
+
     def write(self, rows: DataFrame, output_dir: str, batch_id: int) -> None:
-        """Store a batch once. A replayed batch is still computed, because that rebuilds the stream's state."""
-        spark, folder = rows.sparkSession, f"{output_dir}/{self.name}/{_BATCH}={batch_id}"
-        if current_version(spark, folder):
-            rows.write.mode("append").format("noop").save()
-            return
-        with new_version(spark, folder) as version:
-            rows.write.save(version, self.file_format)
-
-    def finished(self, spark: SparkSession, output_dir: str) -> Iterator[tuple[int, str]]:
-        """The number and path of each batch that is stored in full, the newest first."""
-        for batch_id, folder in numbered_folders(spark, f"{output_dir}/{self.name}", _BATCH).items():
-            if version := current_version(spark, folder):
-                yield batch_id, version
+        ledger, previous = self._as_of(rows.sparkSession, output_dir, batch_id)
+        _store_once(rows, ledger.store, batch_id, partial(ledger.append, rows, previous))
 
-    def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
-        paths = (path for _, path in self.finished(spark, output_dir))
-        return read_folders(spark, paths, self.schema, self.file_format)
+    def read(self, spark: SparkSession, output_dir: str, *, before: int | None = None) -> DataFrame:
+        """The rows of all finished batches, or of those ``before`` a given one."""
+        ledger, version = self._as_of(spark, output_dir, before)
+        return ledger.read(version)
 
 
 @dataclass(frozen=True)
@@ -68,29 +82,26 @@ class UpsertedTable:
     key: tuple[str, ...]
     snapshot_every: int = 32
 
-    @property
-    def _changes(self) -> BatchTable:
-        return BatchTable(self.name, f"{self.schema}, changed_in bigint")
-
     def writer(self, aggregated: DataFrame, output_dir: str) -> DataStreamWriter:
         def store(changed: DataFrame, batch_id: int) -> None:
             rows = changed.withColumn("changed_in", F.lit(batch_id).cast("bigint"))
             if batch_id and batch_id % self.snapshot_every == 0:
-                rows = self._latest(self._since_snapshot(rows.sparkSession, output_dir).unionByName(rows))
-            self._changes.write(rows, output_dir, batch_id)
+                earlier = self._since_snapshot(rows.sparkSession, output_dir, reversed(range(batch_id)))
+                rows = self._latest(earlier.unionByName(rows))
+            _store_once(rows, f"{output_dir}/{self.name}", batch_id, rows.write.parquet)
 
         return aggregated.writeStream.outputMode("update").foreachBatch(store)
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         return self._latest(self._since_snapshot(spark, output_dir)).drop("changed_in")
 
-    def _since_snapshot(self, spark: SparkSession, output_dir: str) -> DataFrame:
+    def _since_snapshot(self, spark: SparkSession, output_dir: str, batches: Iterable[int] | None = None) -> DataFrame:
         paths = []
-        for batch_id, path in self._changes.finished(spark, output_dir):
+        for batch_id, path in _finished(spark, f"{output_dir}/{self.name}", batches):
             paths.append(path)
             if batch_id % self.snapshot_every == 0:
                 break
-        return read_folders(spark, paths, self._changes.schema)
+        return read_folders(spark, paths, f"{self.schema}, changed_in bigint")
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in changes.columns if name not in self.key))

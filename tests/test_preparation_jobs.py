@@ -1,6 +1,8 @@
 """Reading bills, the preparation job, merging deliveries, and the files that they exchange."""
 
 import gzip
+import json
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +13,7 @@ from quayside.jobs import merge, prepare
 from quayside.operators.vocabulary import build_text_vocabulary
 from quayside.plans import features_sql, preparation_sql
 from quayside.schema import BILL_COLUMNS, CLASSES, FEATURES, MODEL_COLUMNS, UNKNOWN
+from quayside.session import overridden
 from quayside.sources import feature_specs, files
 from quayside.sources.bills import read_bill_archive
 from quayside.sources.csv_tables import read_csv
@@ -90,10 +93,21 @@ def test_the_stand_in_keeps_its_sorted_place_only_if_it_occurs(spark):
     assert list(tokens.get_group("vessel_name")) == ["!", UNKNOWN]
 
 
-@pytest.mark.parametrize("inline_limit", [10, 10**9])
-def test_a_specification_reads_back_however_large(spark, awkward_dir, tmp_path, monkeypatch, inline_limit):
-    monkeypatch.setattr(feature_specs, "MAX_INLINE_VOCABULARY_BYTES", inline_limit)
-    written, path = prepare.publish_spec(read_table(spark, awkward_dir, "shipments"), "p", str(tmp_path))
+def test_a_specification_larger_than_a_variant_is_read_whole(spark, tmp_path):
+    tokens = [f"{number:04d}" * 10_000 for number in range(3400)] + ["last"]
+    path = tmp_path / "large.json"
+    path.write_text(json.dumps({"x": ["name"], "y": [], "type_x": {"categorical_str_w_vocab": {"name": tokens}}}))
+    assert path.stat().st_size > 128 * 1024**2
+    vocabulary = feature_specs.stored_vocabulary(spark.read.text(str(path), wholetext=True).toDF("spec_json"))
+    assert vocabulary.where("length(token) < 10").collect() == [("name", "last", len(tokens))]
+
+
+def test_a_specification_written_by_many_tasks_is_one_complete_document(spark, awkward_dir, tmp_path):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        written, path = prepare.publish_spec(read_table(spark, awkward_dir, "shipments"), "p", str(tmp_path))
+    listed = feature_specs.spec_columns(written).where("kind = 'categorical_str_w_vocab'")
+    vocabularies = dict(listed.select("column_name", "vocabulary").collect())
+    assert read_json(Path(path))["type_x"]["categorical_str_w_vocab"] == vocabularies
     spec = feature_specs.read_spec(spark, path)
     assert (list(spec.features.items()), spec.targets, spec.classes) == (
         list(written.features.items()),
@@ -155,3 +169,6 @@ def test_a_stopped_merge_is_invisible_and_touches_only_changed_months(spark, tmp
     assert merge.merge_delivery(second, store) == [202101]
     assert stored_ids() == [1, 6]
     assert len(list(tmp_path.glob("*/report_month=202102"))) == 1
+    assert merge.superseded_months(spark, store) == [f"{store}/version=1/report_month=202101"]
+    shutil.rmtree(tmp_path / "version=1" / "report_month=202101")
+    assert stored_ids() == [1, 6]

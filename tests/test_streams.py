@@ -89,6 +89,8 @@ def test_replies_still_match_after_a_restart_with_other_settings(spark, awkward_
 
     output_dir = run_in_deliveries(job, awkward_dir, ["requests", "replies"], tmp_path)
     assert_same_rows(monitoring.MATCHES.read(spark, output_dir), run_sql(streams_sql.MATCHED_REPLIES, awkward_dir))
+    held = sorted(row.request_id for row in monitoring.SEEN_REQUESTS.read(spark, output_dir).collect())
+    assert held == sorted({row["request_id"] for row in load(awkward_dir, "requests")})
 
 
 def test_a_flood_of_copies_leaves_each_task_once(spark):
