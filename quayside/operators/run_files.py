@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from quayside.functions.cleaning import parse_decimal, parse_integer, strip
 from quayside.schema import TABLES
 
+# The tag that holds the name of a run, unless the tracker uses another.
+NAME_TAG = "run_name"
+
 
 def _located(run_files: DataFrame) -> DataFrame:
     """The files that lie in a run folder, with ``inner_path`` relative to it."""
@@ -62,6 +65,31 @@ def parameters(run_files: DataFrame) -> DataFrame:
     return found.select("experiment_id", "run_id", "parameter.*")
 
 
+def _entries_of(run_files: DataFrame, *kinds: str) -> DataFrame:
+    found = _located(run_files).where(F.col("inner_path").rlike(rf"\A({'|'.join(kinds)})/[^/]*\z"))
+    kind, name = (F.substring_index("inner_path", "/", side) for side in (1, -1))
+    return found.withColumns({"entry_kind": kind, "entry_name": name, "entry_text": F.col("file_text")})
+
+
+def tags(run_files: DataFrame) -> DataFrame:
+    """One row per tag file, with its text unchanged."""
+    found = _entries_of(run_files, "tags")
+    return found.selectExpr("experiment_id", "run_id", "entry_name AS tag_name", "entry_text AS tag_value")
+
+
+def entries(run_files: DataFrame, name_tag: str = NAME_TAG) -> DataFrame:
+    """Every parameter, tag and metric file with its text, a metric file's ``n_points``, and its run's name."""
+    points = metric_lines(run_files).groupBy("file_path").agg(F.count_if("is_point").alias("n_points"))
+    names = tags(run_files).where(F.col("tag_name") == name_tag).withColumnRenamed("tag_value", "run_name")
+    n_points = F.when(F.col("entry_kind") == "metrics", F.zeroifnull("n_points")).alias("n_points")
+    return (
+        _entries_of(run_files, "params", "tags", "metrics")
+        .join(points, "file_path", "left")
+        .join(names, ["experiment_id", "run_id"], "left")
+        .select("experiment_id", "run_id", "entry_kind", "entry_name", "entry_text", n_points, "run_name")
+    )
+
+
 def _text_of(inner_path: str) -> Column:
     return F.when(F.col("inner_path") == inner_path, F.col("file_text"))
 
@@ -71,7 +99,7 @@ def _meta_field(name: str) -> Column:
     return strip(F.get(matches, 0))
 
 
-def catalog(run_files: DataFrame) -> DataFrame:
+def catalog(run_files: DataFrame, name_tag: str = NAME_TAG) -> DataFrame:
     """One row per run with its name, state, duration and parameters; what is absent is null.
 
     Fields are taken out of the files before the shuffle, so metrics and artifacts never move.
@@ -80,7 +108,7 @@ def catalog(run_files: DataFrame) -> DataFrame:
         _located(run_files)
         .groupBy("experiment_id", "run_id")
         .agg(
-            F.max(_text_of("tags/run_name")).alias("run_name"),
+            F.max(_text_of(f"tags/{name_tag}")).alias("run_name"),
             F.max(parse_integer(_meta_field("status"), "int")).alias("status"),
             F.max(_meta_field("lifecycle_stage")).alias("lifecycle_stage"),
             F.max(parse_integer(_meta_field("start_time"), "bigint")).alias("start_time"),
