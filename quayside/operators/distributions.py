@@ -13,6 +13,7 @@ from quayside.operators.lookup import join_summary
 from quayside.operators.ordering import running_sum, with_running
 from quayside.operators.splits import TRAIN, in_split
 from quayside.schema import LATE_FLAG, LATE_SCORE, SCORE_GROUP
+from quayside.workspace import materialize
 
 # Scores within this share of a bandwidth are merged, and kernels are cut off this many bandwidths
 # out. Together that moves a density by less than 0.1% of its peak.
@@ -28,13 +29,13 @@ def medians(scores: DataFrame, by: Sequence[str] = SCORE_GROUP) -> DataFrame:
     """Exact median of the raw and of the rounded scores per group and flag.
 
     Spark's own exact percentile holds a whole group in one task; running counts find the middle
-    values without that.
+    values without that. The scores are scanned once.
     """
     keys = [*by, LATE_FLAG]
-    rows = _usable(scores)
-    distinct = rows.groupBy(*keys, "score").agg(F.count("*").alias("ties"))
-    ranked = with_running(distinct, {"last_rank": running_sum("ties")}, by=keys, order=["score"], sample_from=rows)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.sum(predicted_flag("score")).alias("n_high"))
+    distinct = materialize(_usable(scores).groupBy(*keys, "score").agg(F.count("*").alias("ties")), "score-counts")
+    ranked = with_running(distinct, {"last_rank": running_sum("ties")}, by=keys, order=["score"])
+    n_high = F.sum(predicted_flag("score") * F.col("ties"))
+    sizes = distinct.groupBy(*keys).agg(F.sum("ties").alias("n_rows"), n_high.alias("n_high"))
     median_hard = F.expr("max(sign(2 * n_high - n_rows) + 1) / 2")
     return (
         join_summary(ranked, sizes, keys)

@@ -5,7 +5,10 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.lots import lot
+from quayside.schema import SEED
 from quayside.session import shuffle_partitions
+from quayside.workspace import materialize
 
 # Session setting for the most bytes that the library broadcasts at once.
 BROADCAST_LIMIT_SETTING = "spark.quayside.broadcastLimitBytes"
@@ -16,6 +19,8 @@ _ROW_OVERHEAD = 64
 _SUMMARY_ROW_BYTES = 4096
 # Generous room for a row of a few numbers, with the copies made while a broadcast is built.
 _NUMBER_ROW_BYTES = 512
+# A token counts as hot once it is drawn this often.
+_HOT_SAMPLES = 100
 
 
 def broadcast_limit(rows: DataFrame) -> int:
@@ -73,15 +78,12 @@ def lookup_tokens(
     """For each feature in ``tokens``, add its token's ``value`` as ``FEATURE_VALUE``; null if unlisted.
 
     ``table`` is a stored table with one row per ``feature`` and ``token``. The features that fit
-    the broadcast limit together share one broadcast. Each larger one is joined on its token and a
-    salt drawn from ``row_key``, so a token that fills much of ``rows`` is spread over all tasks.
+    the broadcast limit together share one broadcast. Each larger one is joined by a shuffle, in
+    which only the rows of its few hot tokens are salted, by their ``row_key``.
     """
     small = broadcastable(table, tokens, value_bytes) if tokens else []
-    result = rows
-    for feature, token in tokens.items():
-        if feature not in small:
-            entries = table.where(F.col("feature") == feature).select("token", value)
-            result = _join_salted(result, rows, entries.toDF("entry", f"{feature}_{value}"), token, row_key)
+    large = {feature: token for feature, token in tokens.items() if feature not in small}
+    result = _join_large(rows, table, large, value, row_key) if large else rows
 
     if small:
         # With the feature inside the key, all joins have the same build side and Spark sends it once.
@@ -94,11 +96,35 @@ def lookup_tokens(
     return result
 
 
-def _join_salted(
-    result: DataFrame, rows: DataFrame, entries: DataFrame, token: Column, row_key: Sequence[str]
+def hot_tokens(rows: DataFrame, tokens: Mapping[str, Column], row_key: Sequence[str]) -> DataFrame:
+    """Each ``feature`` and ``token`` that would fill half a shuffle partition, judged by a sample of the rows.
+
+    So a feature has at most about two per partition. The sample decides the balance only, never a result.
+    """
+    n_samples = 2 * _HOT_SAMPLES * shuffle_partitions(rows.sparkSession)
+    sample = rows.where(lot(row_key, SEED, "hot") % max(rows.count(), 1) < n_samples)
+    values = sample.select(*(token.alias(feature) for feature, token in tokens.items()))
+    counts = values.unpivot([], list(tokens), "feature", "token").groupBy("feature", "token").count()
+    return counts.where(F.col("count") >= _HOT_SAMPLES).drop("count")
+
+
+def _join_large(
+    rows: DataFrame, table: DataFrame, tokens: Mapping[str, Column], value: str, row_key: Sequence[str]
 ) -> DataFrame:
-    """An entry is copied only to the salts under which its token occurs, so rare ones stay single."""
-    salt = F.pmod(F.hash(*row_key), F.lit(shuffle_partitions(rows.sparkSession)))
-    copies = rows.select(token.alias("entry"), salt.alias("entry_salt")).distinct().join(entries, "entry")
-    matches = (token == F.col("entry")) & (salt == F.col("entry_salt"))
-    return result.join(copies, matches, "left").drop("entry", "entry_salt")
+    """Hot tokens get their values by broadcast, and their rows pass the shuffled join scattered and unmatched.
+
+    Every entry of the table is shuffled once, under the salt 0.
+    """
+    entries = table.select("feature", "token", value)
+    hot = materialize(hot_tokens(rows, tokens, row_key).join(entries, ["feature", "token"], "left"), "hot-tokens")
+    for feature, token in tokens.items():
+        own_hot, own_all = (side.where(F.col("feature") == feature).select("token", value) for side in (hot, entries))
+        is_cold = F.col("hot_token").isNull() & token.isNotNull()
+        salted = F.struct(token.alias("token"), F.when(is_cold, 0).otherwise(F.xxhash64(*row_key)).alias("salt"))
+        cold = own_all.select(F.struct("token", F.lit(0).cast("bigint").alias("salt")), value)
+        rows = (
+            rows.join(F.broadcast(own_hot.toDF("hot_token", "hot_value")), token == F.col("hot_token"), "left")
+            .join(cold.toDF("cold_token", "cold_value"), salted == F.col("cold_token"), "left")
+            .select(*rows.columns, F.coalesce("hot_value", "cold_value").alias(f"{feature}_{value}"))
+        )
+    return rows

@@ -1,6 +1,6 @@
 """Exact ROC curves and areas under them.
 
-Rows are first counted per distinct score, so ties collapse before the shuffle, and the distinct
+Rows are first counted per distinct score, in the only scan of the table. The stored, distinct
 scores of a group are then ranked in slices, so no group is sorted by one task.
 """
 
@@ -17,6 +17,7 @@ from quayside.operators.class_reports import with_summary_lines
 from quayside.operators.lookup import join_summary
 from quayside.operators.ordering import SLICE, running_count, running_sum, slice_by_range, with_running
 from quayside.schema import CLASS_SCORES, CLASSES, DELAY_CLASS, LATE_FLAG, LATE_SCORE, SCORE_GROUP
+from quayside.workspace import materialize
 
 # The cheap AUC uses this many evenly spaced thresholds, the outermost just outside [0, 1].
 AUC_THRESHOLDS = 200
@@ -42,7 +43,7 @@ def ranking_summary(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
     positives, negatives, score = F.col("positives"), F.col("negatives"), F.col("score")
     up_to_score = Window.partitionBy(*by, SLICE).orderBy(score).rowsBetween(Window.unboundedPreceding, 0)
     per_slice = (
-        slice_by_range(_tally(outcomes, *by, "score"), [*by, "score"], sample_from=outcomes)
+        slice_by_range(materialize(_tally(outcomes, *by, "score"), "score-counts"), [*by, "score"])
         .dealt_out()
         .withColumn("points", wide(positives) * (2 * F.sum(negatives).over(up_to_score) - negatives))
         .groupBy(*by, SLICE)
@@ -121,13 +122,14 @@ def class_auc(scores: DataFrame, by: Sequence[str] = SCORE_GROUP, classes: Seque
 
 def roc_curve(scores: DataFrame, by: Sequence[str] = SCORE_GROUP) -> DataFrame:
     """One point per distinct score in falling order, after a start point above the greatest score."""
-    outcomes = _flag_outcomes(scores).withColumn("descent", -F.col("score"))
+    tallies = materialize(_tally(_flag_outcomes(scores).withColumn("descent", -F.col("score")), *by, "descent"), "roc")
+    sizes = tallies.groupBy(*by).agg(*(F.sum(name).alias(name) for name in ("positives", "negatives")))
     totals = {"point_no": running_count(), "tp": running_sum("positives"), "fp": running_sum("negatives")}
-    points = with_running(_tally(outcomes, *by, "descent"), totals, by=by, order=["descent"], sample_from=outcomes)
+    points = with_running(tallies, totals, by=by, order=["descent"])
     point = "struct(point_no, abs(descent) AS threshold, tp, fp)"
     start = "struct(0L AS point_no, abs(descent) + 1 AS threshold, 0L AS tp, 0L AS fp)"
     points = points.selectExpr(*by, f"inline(IF(point_no = 1, array({start}, {point}), array({point})))")
-    return join_summary(points, _tally(outcomes, *by), by).selectExpr(
+    return join_summary(points, sizes, by).selectExpr(
         *points.columns, "try_divide(tp, positives) AS tpr", "try_divide(fp, negatives) AS fpr"
     )
 
