@@ -1,4 +1,13 @@
-"""The baseline for the late flag: ridge logistic regression on the weight and one indicator per value."""
+"""The baseline for the late flag: ridge logistic regression on the weight and one indicator per value.
+
+The coefficients are a Spark table, since there may be as many values as rows. Fitting alternates two
+steps until no coefficient would move any more:
+
+1. Spark ML solves the objective exactly over the frequent values and one direction among the rare ones.
+2. One aggregation gives every value its Newton step, and the rare values' next direction.
+
+Rare values hardly affect each other, so two rounds usually do. Their number never reaches the solver.
+"""
 
 import math
 from collections.abc import Sequence
@@ -11,25 +20,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.vectors import sparse_vector_fields
-from quayside.operators.encoding import Moments, VectorLayout, moments_of, token_of, with_hot_slots
+from quayside.operators.encoding import Moments, moments_of, token_of
 from quayside.operators.lookup import lookup_tokens
-from quayside.operators.vocabulary import build_text_vocabulary, feature_tokens
+from quayside.operators.ordering import with_position
+from quayside.operators.vocabulary import feature_tokens, token_counts
 from quayside.schema import LATE_FLAG, LATE_SCORE, TEXT_FEATURES, WEIGHT
 from quayside.session import spread
-from quayside.workspace import materialize
+from quayside.workspace import Scratch, materialize, scratch_space
 
 # The objective is the mean cross-entropy plus this factor times the sum of squared coefficients.
 PENALTY = 0.0005
-# At the optimum a coefficient is at most its value's share of the rows over twice the penalty.
-# Values too rare to reach this size are solved in Spark after the others, which bounds the solver's
-# vector at two million coefficients per feature, however large the vocabularies are.
-SMALL_COEFFICIENT = 0.0005
+# A value is frequent from this share of the rows, so a feature has at most 20,000 frequent values.
+FREQUENT_SHARE = 0.00005
+# Fitting ends when no rare value's Newton step is larger than this.
+MAX_STEP = 0.0002
 
-_MAX_ITERATIONS = 500
-_TOLERANCE = 1e-9
-# Typical curvature of the cross-entropy, p(1 - p), and the indicator value of the ballast row.
-_CURVATURE = 0.2
-_BALLAST_VALUE = 1e6
+_MAX_ROUNDS = 20
+_MAX_ITERATIONS = 2000
+_TOLERANCE = 1e-10
+# The solver's first inputs. The frequent values follow.
+_WEIGHT_SLOT, _RARE_SLOT = 0, 1
+_VALUE = ["feature", "token"]
 
 
 @dataclass(frozen=True)
@@ -44,11 +55,9 @@ class LinearModel:
     objective: float
 
     def score(self, rows: DataFrame, row_key: Sequence[str]) -> DataFrame:
-        tokens = {name: token_of(name) for name in TEXT_FEATURES}
         logit = _weight_input(self.moments) * self.weight_coefficient + self.intercept
-        for name in tokens:
-            logit += F.zeroifnull(f"{name}_coefficient")
-        joined = lookup_tokens(rows, self.by_token, tokens, "coefficient", row_key=row_key)
+        logit += sum(F.zeroifnull(f"{name}_coefficient") for name in TEXT_FEATURES)
+        joined = lookup_tokens(rows, self.by_token, _tokens(), "coefficient", row_key=row_key)
         return joined.select(*rows.columns, (1 / (1 + F.exp(-logit))).alias(LATE_SCORE))
 
     def coefficients(self) -> DataFrame:
@@ -58,78 +67,73 @@ class LinearModel:
         return self.by_token.unionByName(spark.createDataFrame(pa.table(others)), allowMissingColumns=True)
 
 
-def _weight_input(moments: Moments) -> Column:
-    return moments.standardise(WEIGHT) if moments.variance else F.lit(0.0)
+def _tokens() -> dict[str, Column]:
+    return {name: token_of(name) for name in TEXT_FEATURES}
 
 
-def _by_token(vocabulary: DataFrame, layout: VectorLayout, values: np.ndarray) -> DataFrame:
-    by_slot = vocabulary.sparkSession.createDataFrame(pa.table({"slot": np.arange(values.size), "coefficient": values}))
-    starts = layout.block_starts
-    start = F.element_at(F.map_from_arrays(F.lit(list(starts)), F.lit(list(starts.values()))), F.col("feature"))
-    slotted = vocabulary.withColumn("slot", start + F.col("token_index"))
-    return materialize(slotted.join(by_slot, "slot").select("feature", "token", "coefficient"), "coefficients")
+def _weight_input(moments: Moments) -> Column:
+    return moments.standardise(WEIGHT) if moments.variance else F.lit(0.0)
 
 
-def _with_ballast(examples: DataFrame, size: int, n_rows: int) -> DataFrame:
-    """Precondition the solver with one all but weightless row of huge indicators.
+def _solve(
+    training: DataFrame, row_key: Sequence[str], moments: Moments, values: DataFrame, scratch: Scratch
+) -> LinearModel:
+    """The optimum in which values with a ``slot`` are free, and the others are a multiple of their ``direction``.
 
-    Spark ML always divides a column by its standard deviation. Under a penalty on the unscaled
-    coefficients that makes rare values ever stiffer, and the iterations grow with the data. This row
-    puts a floor under every variance, matched to the penalty, and moves the optimum by about 1e-5.
+    The direction is scaled to unit length, so the penalty on its multiple is that on those coefficients.
     """
-    variance_floor = 2 * PENALTY / _CURVATURE
-    indicators = sparse_vector_fields(
-        F.lit(size), F.sequence(F.lit(1), F.lit(size - 1)), F.array_repeat(F.lit(_BALLAST_VALUE), size - 1)
-    )
-    ballast = examples.sparkSession.range(1, numPartitions=1).select(
-        indicators, F.lit(0), F.lit(variance_floor * n_rows / _BALLAST_VALUE**2)
+    is_rare = F.col("slot").isNull()
+    n_frequent, squares = values.agg(F.count("slot"), F.sum(F.when(is_rare, F.col("direction") ** 2))).first()
+    size = _RARE_SLOT + 1 + n_frequent
+    loading = F.when(is_rare, F.col("direction") / math.sqrt(squares or 1)).otherwise(1.0)
+    entry = F.struct(F.coalesce("slot", F.lit(_RARE_SLOT)).alias("slot"), loading.alias("loading"))
+    entries = values.select(*_VALUE, entry.alias("entry"))
+
+    own = [F.col(f"{name}_entry") for name in TEXT_FEATURES]
+    rare_input = sum(F.when(entry["slot"] == _RARE_SLOT, entry["loading"]).otherwise(0.0) for entry in own)
+    hot_slots = F.sort_array(F.array_remove(F.array(*(entry["slot"] for entry in own)), _RARE_SLOT))
+    features = sparse_vector_fields(
+        F.lit(size),
+        F.concat(F.lit([_WEIGHT_SLOT, _RARE_SLOT]), hot_slots),
+        F.concat(F.array(_weight_input(moments), rare_input), F.array_repeat(F.lit(1.0), F.size(hot_slots))),
     )
-    return examples.select("features", LATE_FLAG, F.lit(1.0).alias("row_weight")).union(ballast)
-
-
-def _solve(training: DataFrame, row_key: Sequence[str], moments: Moments, n_rows: int, min_rows: int) -> LinearModel:
-    """The optimum over the weight and the values that have at least ``min_rows`` rows."""
-    vocabulary = build_text_vocabulary(training, min_rows=min_rows)
-    layout = VectorLayout.of(vocabulary)
-    values = F.array(_weight_input(moments), *(F.lit(1.0) for _ in TEXT_FEATURES))
-    features = sparse_vector_fields(F.lit(layout.size), F.array_prepend("hot_slots", 0), values)
-    examples = with_hot_slots(spread(training, row_key), vocabulary, layout, row_key).withColumn("features", features)
-    estimator = LogisticRegression(
+    joined = lookup_tokens(training, entries, _tokens(), "entry", row_key=row_key, value_bytes=32)
+    examples = scratch.store(joined.select(features.alias("features"), LATE_FLAG), "examples", vectors=["features"])
+    fitted = LogisticRegression(
         labelCol=LATE_FLAG,
-        weightCol="row_weight",
         family="binomial",
         regParam=2 * PENALTY,
         standardization=False,
         maxIter=_MAX_ITERATIONS,
         tol=_TOLERANCE,
-    )
-    fitted = estimator.fit(materialize(_with_ballast(examples, layout.size, n_rows), "examples", vectors=["features"]))
+    ).fit(examples)
+    scratch.release(examples)
     if fitted.summary.totalIterations >= _MAX_ITERATIONS:
         raise RuntimeError(f"the baseline did not converge in {_MAX_ITERATIONS} iterations")
-    coefficients = fitted.coefficients.toArray()
+
+    solved = fitted.coefficients.toArray()
+    by_slot = training.sparkSession.createDataFrame(pa.table({"slot": np.arange(size), "solved": solved}))
+    by_token = entries.select(*_VALUE, "entry.*").join(F.broadcast(by_slot), "slot")
     return LinearModel(
         moments=moments,
         intercept=fitted.intercept,
-        weight_coefficient=float(coefficients[0]),
-        by_token=_by_token(vocabulary, layout, coefficients),
+        weight_coefficient=float(solved[_WEIGHT_SLOT]),
+        by_token=scratch.store(by_token.selectExpr(*_VALUE, "solved * loading AS coefficient"), "coefficients"),
         iterations=fitted.summary.totalIterations,
         objective=fitted.summary.objectiveHistory[-1],
     )
 
 
-def _with_rare_values(model: LinearModel, training: DataFrame, row_key: Sequence[str], n_rows: int) -> LinearModel:
-    """Add the values that the solver left out, each from its own condition for the optimum.
-
-    Their coefficients are too small to move the others, so one Newton step from zero settles each.
-    """
+def _newton_steps(model: LinearModel, training: DataFrame, row_key: Sequence[str], n_rows: int) -> DataFrame:
+    """For each value, the ``step`` that its own coefficient would take, and as ``direction`` where that leads."""
     scored = feature_tokens(model.score(training, row_key), LATE_FLAG, LATE_SCORE)
-    slope = f"sum({LATE_FLAG} - {LATE_SCORE}) / {n_rows}"
-    curvature = f"sum({LATE_SCORE} * (1 - {LATE_SCORE})) / {n_rows} + {2 * PENALTY}"
-    steps = scored.groupBy("feature", "token").agg(F.expr(slope).alias("slope"), F.expr(curvature).alias("curvature"))
-    rare = materialize(steps.join(model.by_token, ["feature", "token"], "left_anti"), "rare-values")
-    gain = rare.agg(F.expr("sum(slope * slope / curvature) / 2")).first()[0] or 0.0
-    by_token = model.by_token.union(rare.selectExpr("feature", "token", "slope / curvature"))
-    return replace(model, by_token=by_token, objective=model.objective - gain)
+    sums = scored.groupBy(*_VALUE).agg(
+        F.expr(f"sum({LATE_FLAG} - {LATE_SCORE}) / {n_rows} AS slope"),
+        F.expr(f"sum({LATE_SCORE} * (1 - {LATE_SCORE})) / {n_rows} AS curvature"),
+    )
+    step = (F.col("slope") - 2 * PENALTY * F.col("coefficient")) / (F.col("curvature") + 2 * PENALTY)
+    stepped = sums.join(model.by_token, _VALUE).withColumn("step", step)
+    return stepped.selectExpr(*_VALUE, "step", "coefficient + step AS direction")
 
 
 def fit_linear(training: DataFrame, row_key: Sequence[str]) -> LinearModel | None:
@@ -138,6 +142,16 @@ def fit_linear(training: DataFrame, row_key: Sequence[str]) -> LinearModel | Non
     n_rows, n_late, statistics = totals.first()
     if n_late in (0, n_rows):
         return None
-    min_rows = math.floor(n_rows * 2 * PENALTY * SMALL_COEFFICIENT)
-    model = _solve(training, row_key, Moments(*statistics), n_rows, min_rows)
-    return _with_rare_values(model, training, row_key, n_rows) if min_rows > 1 else model
+    training = spread(training, row_key)
+    with scratch_space(training.sparkSession) as scratch:
+        counts = scratch.store(token_counts(training).where("n_rows > 0"), "value-counts")
+        frequent = with_position(counts.where(F.col("n_rows") >= n_rows * FREQUENT_SHARE), _VALUE, "place")
+        slots = scratch.store(frequent.selectExpr(*_VALUE, f"int(place) + {_RARE_SLOT + 1} AS slot"), "slots")
+        values, iterations = counts.withColumn("direction", F.lit(0.0)).join(slots, _VALUE, "left"), 0
+        for _ in range(_MAX_ROUNDS):
+            model = _solve(training, row_key, Moments(*statistics), values, scratch)
+            iterations += model.iterations
+            values = scratch.store(_newton_steps(model, training, row_key, n_rows).join(slots, _VALUE, "left"), "steps")
+            if values.where(F.col("slot").isNull() & (F.abs("step") > MAX_STEP)).isEmpty():
+                return replace(model, by_token=materialize(model.by_token, "coefficients"), iterations=iterations)
+    raise RuntimeError(f"the baseline did not converge in {_MAX_ROUNDS} rounds")

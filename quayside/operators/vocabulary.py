@@ -40,12 +40,12 @@ def _store_indexed(counts: DataFrame, order: Sequence[str], path: str | None) ->
         return write_table(indexed.selectExpr(*columns), path or new_folder(counts.sparkSession, "vocabulary"))
 
 
-def build_text_vocabulary(rows: DataFrame, path: str | None = None, *, min_rows: int = 0) -> DataFrame:
+def build_text_vocabulary(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Index the tokens in code point order; a stand-in that never occurs comes first.
 
     The table is stored at ``path``, or else in the shared scratch folder.
     """
-    counts = token_counts(rows).where(F.col("n_rows") >= min_rows).withColumn("occurs", F.col("n_rows") > 0)
+    counts = token_counts(rows).withColumn("occurs", F.col("n_rows") > 0)
     return _store_indexed(counts, ["occurs", "token"], path)
 
 
