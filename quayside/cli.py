@@ -10,14 +10,21 @@ from dataclasses import replace
 from pyspark.sql import SparkSession
 
 from quayside.jobs import evaluate, score
+from quayside.jobs.cross_validate import N_FOLDS, cross_validate
+from quayside.jobs.features import Embeddings, embed_table, publish_embeddings
 from quayside.jobs.merge import merge_delivery
 from quayside.jobs.prepare import BILL_INPUT_COLUMNS, prepare_period
 from quayside.jobs.recipes import FINAL_CHAINED, RECIPES
-from quayside.jobs.runs import catalog_runs, load_metric_files
+from quayside.jobs.refresh import refresh_network
+from quayside.jobs.runs import catalog_runs, import_runs, load_metric_files
+from quayside.jobs.saved_runs import evaluate_run
 from quayside.jobs.split import split_table
 from quayside.jobs.train import train
+from quayside.jobs.weighting import compare_weightings
 from quayside.jobs.workflow import run_workflow
 from quayside.models.trained import load_model
+from quayside.operators.class_weights import TARGET_LABELS, WEIGHTINGS
+from quayside.operators.run_files import NAME_TAG
 from quayside.operators.splits import POLICIES, GivenSplit
 from quayside.plans.catalog import named_queries
 from quayside.session import get_session
@@ -55,18 +62,26 @@ _OPTIONS = {
     "requests": {"help": "file or folder of scoring requests"},
     "format": {"choices": REQUEST_FORMATS, "default": "parquet", "help": "a request log, or one body per file"},
     "model": {"help": "model folder of a run, or Parquet table of tensors"},
-    "reports": {"nargs": "+", "choices": evaluate.REPORTS, "default": evaluate.HOLDOUT_REPORTS},
+    "reports": {"nargs": "+", "choices": evaluate.REPORTS, "default": None, "help": "if not the model's usual ones"},
     "size": {"type": int, "default": 2, "help": "rows to draw"},
     "keep": {"choices": _STREAMS, "help": "the table to keep current"},
     "inputs": {"nargs": "+", "help": "the folder to watch; for matches, that of requests and that of replies"},
     "interval": {"default": None, "help": "keep running at this pace, such as '30 seconds'"},
     "runs": {"help": "folder of experiments"},
+    "run-id": {"help": "id of a training run"},
+    "holdout": {"default": None, "help": "held-out table, if not the test rows that the run saved"},
+    "name-tag": {"default": NAME_TAG, "help": "the tag that holds a run's name"},
+    "weighting": {"choices": WEIGHTINGS, "default": None, "help": "class weights, if not the recipe's"},
+    "target": {"choices": list(TARGET_LABELS), "help": "what to predict"},
+    "folds": {"type": int, "default": N_FOLDS, "help": "number of folds"},
+    "cut-month": {"type": int, "help": "train on the months before this one, as yyyymm"},
+    "embeddings": {"default": None, "help": "saved embeddings to apply, instead of learning them from the table"},
     "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of %(choices)s"},
     "data": {"help": "folder of the standard Parquet tables"},
     "output": {"help": "folder for the job's outputs"},
 }
 # Options that may name the output of another job by a path with @current in it.
-_VERSIONED_OPTIONS = ("table", "spec", "model", "requests")
+_VERSIONED_OPTIONS = ("table", "spec", "model", "requests", "holdout", "embeddings")
 
 
 def _prepare(spark: SparkSession, args: Namespace) -> None:
@@ -89,10 +104,41 @@ def _train(spark: SparkSession, args: Namespace) -> None:
     """Train a model, log it as a run and print where it is saved."""
     table, key = read_model_table(spark, args.table)
     recipe = replace(RECIPES[args.recipe], split=GivenSplit()) if args.keep_split else RECIPES[args.recipe]
+    recipe = replace(recipe, weighting=args.weighting or recipe.weighting)
     run = train(table, read_spec(spark, args.spec), recipe, f"{args.output}/runs", args.experiment, key)
     print(run.model_path)
 
 
+def _cross_validate(spark: SparkSession, args: Namespace) -> None:
+    """Estimate the release model's quality on folds of whole bills, and log it as a run."""
+    bills = read_bills(spark, args.bills, BILL_INPUT_COLUMNS)
+    cross_validate(bills, f"{args.output}/runs", args.experiment, args.folds)
+
+
+def _compare_weightings(spark: SparkSession, args: Namespace) -> None:
+    """Train one model under each class weighting, and log each as a run."""
+    table, key = read_model_table(spark, args.table)
+    compare_weightings(table, read_spec(spark, args.spec), args.target, f"{args.output}/runs", key=key)
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Add new values to a stored network, train it further and print where the new one is saved."""
+    table, key = read_model_table(spark, args.table)
+    print(refresh_network(spark.read.parquet(args.model), table, key, args.cut_month, f"{args.output}/runs").model_path)
+
+
+def _embed(spark: SparkSession, args: Namespace) -> None:
+    """Turn a model table into dense input vectors."""
+    table, key = read_model_table(spark, args.table)
+    embeddings = Embeddings.load(spark, args.embeddings) if args.embeddings else publish_embeddings(table, args.output)
+    embed_table(table, embeddings, key, args.output)
+
+
+def _evaluate_run(spark: SparkSession, args: Namespace) -> None:
+    """Evaluate the model of a logged run, and show its figures."""
+    evaluate_run(spark, args.runs, args.run_id, args.output, args.holdout).figures.show(vertical=True)
+
+
 def _evaluate(spark: SparkSession, args: Namespace) -> None:
     """Score a whole held-out table with a stored model and write its reports."""
     table, key = read_model_table(spark, args.table)
@@ -138,6 +184,11 @@ def _catalog(spark: SparkSession, args: Namespace) -> None:
     load_metric_files(run_files, args.output)
 
 
+def _import_runs(spark: SparkSession, args: Namespace) -> None:
+    """Import a tracker's folder tree as a snapshot of its runs, parameters, tags and metrics."""
+    import_runs(spark, args.runs, args.output, args.name_tag)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query, store its result and show its first rows."""
     query = named_queries()[args.name]
@@ -150,7 +201,12 @@ _COMMANDS = {
     "prepare": (_prepare, ("bills", "period", "blank-as-missing")),
     "merge": (_merge, ("bills",)),
     "split": (_split, ("table", "policy")),
-    "train": (_train, ("table", "spec", "recipe", "keep-split", "experiment")),
+    "train": (_train, ("table", "spec", "recipe", "keep-split", "weighting", "experiment")),
+    "cross-validate": (_cross_validate, ("bills", "folds", "experiment")),
+    "compare-weightings": (_compare_weightings, ("table", "spec", "target")),
+    "refresh": (_refresh, ("model", "table", "cut-month")),
+    "embed": (_embed, ("table", "embeddings")),
+    "evaluate-run": (_evaluate_run, ("runs", "run-id", "holdout")),
     "evaluate": (_evaluate, ("table", "model", "reports")),
     "check": (_check, ("table", "model", "size")),
     "score": (_score, ("requests", "format", "model")),
@@ -158,6 +214,7 @@ _COMMANDS = {
     "follow": (_follow, ("keep", "inputs", "interval")),
     "workflow": (_workflow, ("bills", "requests", "period", "recipe", "experiment")),
     "catalog": (_catalog, ("runs",)),
+    "import-runs": (_import_runs, ("runs", "name-tag")),
     "query": (_query, ("name", "data")),
 }
 
@@ -179,6 +236,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("quayside").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or get_session()
     for option in _VERSIONED_OPTIONS:
-        if option in args:
+        if getattr(args, option, None):
             setattr(args, option, resolve(spark, getattr(args, option)))
     args.action(spark, args)

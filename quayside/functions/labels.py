@@ -6,12 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quayside.functions.cleaning import as_column
-from quayside.schema import CLASSES
+from quayside.schema import CLASSES, DELAY_CLASS, LATE_FLAG
 
 # A score must exceed this value to predict "late".
 THRESHOLD = 0.5
 
 
+def is_labelled(classes: Iterable = CLASSES) -> Column:
+    """Whether a row has both targets. Never null."""
+    return (F.col(LATE_FLAG).isin(0, 1) & F.col(DELAY_CLASS).isin(*classes)).eqNullSafe(True)
+
+
 def label_index(label: Column | str, labels: Iterable = CLASSES) -> Column:
     """The place of a label among ``labels`` from 0, or -1 if it is not among them."""
     return (F.array_position(F.lit(list(labels)), as_column(label)) - 1).cast("int")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.functions.labels import predicted_flag
+from quayside.functions.labels import argmax, label_index, predicted_flag
 from quayside.schema import CLASS_SCORES, CLASSES, DELAY_CLASS, LATE_FLAG, LATE_SCORE
 
 # Inside a logarithm, probabilities stay this far from 0 and 1.
@@ -35,5 +35,9 @@ def flag_is_right() -> Column:
     return predicted_flag(LATE_SCORE) == F.col(LATE_FLAG)
 
 
+def class_is_right(classes: Sequence[str] = CLASSES) -> Column:
+    return argmax(CLASS_SCORES) == label_index(DELAY_CLASS, classes)
+
+
 def cross_entropy(probability_of_truth: Column) -> Column:
     return -F.log(F.least(F.greatest(probability_of_truth, F.lit(EPSILON)), F.lit(1 - EPSILON)))

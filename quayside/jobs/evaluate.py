@@ -10,7 +10,7 @@ from quayside.jobs.runs import merge_metrics
 from quayside.models.base import Model
 from quayside.operators import class_reports, confusion, distributions, losses, roc
 from quayside.operators.splits import SPLIT, TEST, VAL, in_split
-from quayside.schema import CLASSES, SCORE_GROUP, TABLES
+from quayside.schema import CLASS_SCORES, CLASSES, LATE_SCORE, SCORE_GROUP, TABLES
 from quayside.session import run_concurrently, spread
 from quayside.sources.run_folders import now_ms
 from quayside.sources.tables import write_table
@@ -36,7 +36,9 @@ _FROM_CELLS: dict[str, Callable[..., DataFrame]] = {
     "class_auc_hard": class_reports.hard_class_auc,
 }
 REPORTS = (*_FROM_SCORES, *_FROM_CELLS)
-HOLDOUT_REPORTS = ("evaluation", "evaluation_by_month", "flag_confusion", "roc_auc", *_FROM_CELLS)
+# What the evaluation of a stored model writes by default: for any model, and for each head that it has.
+_HOLDOUT_REPORTS = ("evaluation", "evaluation_by_month")
+_HEAD_REPORTS = {LATE_SCORE: ("flag_confusion", "roc_auc"), CLASS_SCORES: tuple(_FROM_CELLS)}
 
 
 def write_reports(
@@ -82,12 +84,17 @@ def publish_reports(scores: DataFrame, names: Collection[str], output_dir: str)
         return write_reports(scores, names, folder)
 
 
+def log_figures(figures: DataFrame, output_dir: str, experiment_id: str) -> None:
+    """Add figures per model and split to the metrics table, as in ``class_loss_test``, with one run per model."""
+    context = {"experiment_id": F.lit(experiment_id), "ts": F.lit(now_ms()), "step": F.lit(0)}
+    points = losses.named_metrics(figures).withColumnRenamed("model_name", "run_id").withColumns(context)
+    merge_metrics(points, output_dir)
+
+
 def evaluate_and_log(scores: DataFrame, output_dir: str, experiment_id: str = "evaluation") -> DataFrame:
     """Publish losses and errors per model and split, and log them as metrics with one run per model."""
     evaluation = publish_reports(scores, ["evaluation"], output_dir)["evaluation"]
-    context = {"experiment_id": F.lit(experiment_id), "ts": F.lit(now_ms()), "step": F.lit(0)}
-    points = losses.named_metrics(evaluation).withColumnRenamed("model_name", "run_id").withColumns(context)
-    merge_metrics(points, output_dir)
+    log_figures(evaluation, output_dir, experiment_id)
     return evaluation
 
 
@@ -98,10 +105,15 @@ def evaluate_model(
     output_dir: str,
     *,
     model_name: str = "stored",
-    reports: Collection[str] = HOLDOUT_REPORTS,
+    reports: Collection[str] | None = None,
 ) -> dict[str, DataFrame]:
-    """Score a whole held-out table with a stored model, publish scores and reports in ``holdout``, and return these."""
+    """Score a whole held-out table with a stored model, publish ``scores`` and reports in ``holdout``, and return them.
+
+    By default the reports are those that the model's heads allow.
+    """
+    if reports is None:
+        reports = (*_HOLDOUT_REPORTS, *(name for head in model.outputs for name in _HEAD_REPORTS[head]))
     rows = spread(holdout, key).withColumn(SPLIT, F.lit(TEST))
     with new_version(holdout.sparkSession, f"{output_dir}/holdout") as folder:
         scores = write_scores(rows, model, model_name, key, f"{folder}/scores")
-        return write_reports(scores, reports, folder, model.classes)
+        return {"scores": scores, **write_reports(scores, reports, folder, model.classes)}

@@ -3,13 +3,18 @@
 from dataclasses import dataclass, field
 
 from quayside.models.fitting import Schedule
+from quayside.operators.class_weights import BALANCED, UNWEIGHTED, WEIGHTINGS
 from quayside.operators.splits import LATEST_MONTHS, RELEASE_SPLIT, THREE_WAY_BY_CLASS, THREE_WAY_BY_FLAG, SplitPolicy
 from quayside.schema import CLASS_SCORES, LATE_SCORE
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """``outputs`` picks the heads. With ``chained`` the class head also reads the late score."""
+    """``outputs`` picks the heads. With ``chained`` the class head also reads the late score.
+
+    ``weighting`` weighs rows by the first head's label. Every run keeps its test rows as a table, and
+    with ``exports_test_rows`` as gzipped CSV too.
+    """
 
     name: str
     outputs: tuple[str, ...]
@@ -17,15 +22,17 @@ class Recipe:
     hidden: tuple[int, ...] = (64, 32)
     chained: bool = False
     schedule: Schedule = field(default_factory=Schedule)
-    class_weighted: bool = False
+    weighting: str = UNWEIGHTED
     reports: tuple[str, ...] = ()
-    saves_test_rows: bool = False
+    exports_test_rows: bool = False
 
     def __post_init__(self) -> None:
         if self.outputs not in ((LATE_SCORE,), (CLASS_SCORES,), (LATE_SCORE, CLASS_SCORES)):
             raise ValueError(f"outputs must be {LATE_SCORE}, {CLASS_SCORES} or both in that order")
         if self.chained and len(self.outputs) < 2:
             raise ValueError("a chained model needs both heads")
+        if self.weighting not in WEIGHTINGS:
+            raise ValueError(f"weighting must be one of {WEIGHTINGS}")
 
 
 _BOTH_HEADS = (LATE_SCORE, CLASS_SCORES)
@@ -40,7 +47,7 @@ FINAL_CHAINED = Recipe(
     chained=True,
     schedule=Schedule(epochs=8, decay=0.7),
     reports=_FLAG_REPORTS + _CLASS_REPORTS,
-    saves_test_rows=True,
+    exports_test_rows=True,
 )
 DEV_CHAINED = Recipe(
     "chained_dev", _BOTH_HEADS, THREE_WAY_BY_CLASS, chained=True, reports=_FLAG_REPORTS + _ROC_REPORTS + _CLASS_REPORTS
@@ -51,13 +58,15 @@ DELAY_CLASS_ONLY = Recipe(
     "multiclass_dev", (CLASS_SCORES,), THREE_WAY_BY_CLASS, reports=(*_CLASS_REPORTS, "one_vs_rest")
 )
 CLASS_WEIGHTED = Recipe(
-    "binary_weighted", (LATE_SCORE,), THREE_WAY_BY_FLAG, class_weighted=True, reports=("flag_confusion",)
+    "binary_weighted", (LATE_SCORE,), THREE_WAY_BY_FLAG, weighting=BALANCED, reports=("flag_confusion",)
 )
 LATEST_MONTH = Recipe("binary_by_month", (LATE_SCORE,), LATEST_MONTHS, reports=("roc_auc",))
 
 _ALL = (FINAL_CHAINED, DEV_CHAINED, TWO_HEADS, LATE_FLAG_ONLY, DELAY_CLASS_ONLY, CLASS_WEIGHTED, LATEST_MONTH)
 RECIPES = {recipe.name: recipe for recipe in _ALL}
 
-# What the candidates for the late flag share, and their hidden layers, simplest first.
-CANDIDATE = Recipe("candidate", (LATE_SCORE,), THREE_WAY_BY_FLAG)
-LATE_FLAG_CANDIDATES = {"plain": (), "deep": (64, 32)}
+# The candidates for the late flag, simplest first.
+LATE_FLAG_CANDIDATES = (
+    Recipe("plain", (LATE_SCORE,), THREE_WAY_BY_FLAG, hidden=()),
+    Recipe("deep", (LATE_SCORE,), THREE_WAY_BY_FLAG, hidden=(64, 32)),
+)

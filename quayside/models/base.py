@@ -11,6 +11,9 @@ class ModelError(ValueError):
 
 
 class Model(Protocol):
+    """``outputs`` names the heads that the model has: the late score, the class scores or both."""
+
+    outputs: tuple[str, ...]
     classes: tuple[str, ...]
 
     def score(self, rows: DataFrame, row_key: Sequence[str]) -> DataFrame:

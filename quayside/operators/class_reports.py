@@ -14,6 +14,13 @@ from quayside.functions.ratios import share_or_zero
 from quayside.operators.confusion import with_margins
 from quayside.schema import CLASSES, SCORE_GROUP
 
+# The mean of the classes' AUCs, that mean weighted by true rows, and the AUC of the classes' counts added up.
+AUC_AVERAGES = {
+    "macro": "avg(auc)",
+    "weighted": "try_divide(sum(auc * n_true), sum(IF(auc IS NULL, 0, n_true)))",
+    "micro": "(try_divide(sum(tp), sum(n_true)) + 1 - try_divide(sum(fp), sum(n_other))) / 2",
+}
+
 _SCORES = ("precision_score", "recall_score", "f1_score")
 # The lines below the classes, and their figures as aggregates over the class lines.
 _SUMMARIES = {
@@ -67,13 +74,24 @@ def report_texts(report: DataFrame, by: Sequence[str] = SCORE_GROUP, classes: Se
     return report.groupBy(*by).agg(F.concat_ws("\n", F.lit(header), lines).alias("text"))
 
 
-def hard_class_auc(cells: DataFrame, by: Sequence[str] = SCORE_GROUP, classes: Sequence[str] = CLASSES) -> DataFrame:
-    """Each class's single ROC point from the predicted labels, its AUC, and the ``macro`` mean."""
-    points = _diagonal(cells, by, classes).selectExpr(
+def hard_class_auc(
+    cells: DataFrame,
+    by: Sequence[str] = SCORE_GROUP,
+    classes: Sequence[str] = CLASSES,
+    averages: Sequence[str] = ("macro",),
+) -> DataFrame:
+    """Each class's single ROC point from the predicted labels, its AUC, and a line for some of :data:`AUC_AVERAGES`."""
+    if unknown := set(averages) - set(AUC_AVERAGES):
+        raise ValueError(f"unknown averages {sorted(unknown)}; choose from {list(AUC_AVERAGES)}")
+    counts = _diagonal(cells, by, classes).selectExpr(
         *by,
-        "true_class AS class_label",
-        "try_divide(n_rows, n_true) AS tpr",
-        "try_divide(n_pred - n_rows, n_all - n_true) AS fpr",
+        "string(true_class) AS class_label",
+        "n_rows AS tp",
+        "n_pred - n_rows AS fp",
+        "n_true",
+        "n_all - n_true AS n_other",
     )
-    lines = points.selectExpr("*", "(tpr + 1 - fpr) / 2 AS auc")
-    return with_summary_lines(lines, by, {"class_label": "'macro'", "auc": "avg(auc)"})
+    points = counts.selectExpr("*", "try_divide(tp, n_true) AS tpr", "try_divide(fp, n_other) AS fpr")
+    summaries = ({"class_label": f"'{name}'", "auc": AUC_AVERAGES[name]} for name in averages)
+    lines = with_summary_lines(points.selectExpr("*", "(tpr + 1 - fpr) / 2 AS auc"), by, *summaries)
+    return lines.select(*by, "class_label", "tpr", "fpr", "auc")

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from quayside.jobs.export import export_holdout, export_model_table
 from quayside.jobs.prepare import period_of, prepare_period
 from quayside.operators import bill_reports, preparation
+from quayside.operators.screening import screen_columns
+from quayside.operators.splits import LATEST_MONTHS
 from quayside.schema import BILL_READ_COLUMNS, DELAY_CLASS, LATE_FLAG, TABLES, WEIGHT
 from quayside.session import spread
 from quayside.sources.csv_tables import read_csv, read_holdout
@@ -60,6 +62,11 @@ def approx_lane_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return bill_reports.lane_delays(read_table(spark, data_dir, "bills"))
 
 
+def screen_bill_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each text column of the raw bills, used by the models or not, predicts lateness in later months."""
+    return screen_columns(read_table(spark, data_dir, "bills"), LATEST_MONTHS.val_month)
+
+
 def model_table_csv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The model table as it reads back after an export to gzipped CSV."""
     path = export_model_table(_shipments(spark, data_dir), or_scratch(spark, output_dir))

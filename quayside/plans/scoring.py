@@ -7,8 +7,9 @@ from quayside.jobs import score
 from quayside.jobs.evaluate import evaluate_model
 from quayside.jobs.export import export_requests
 from quayside.models.stored_network import StoredNetwork, known_tokens
-from quayside.operators import requests
+from quayside.operators import requests, responses
 from quayside.operators.bill_reports import lateness_risk
+from quayside.operators.drift import daily_drift
 from quayside.operators.vocabulary import unknown_token_report
 from quayside.schema import SCORE_GROUP
 from quayside.sources.tables import read_table
@@ -98,3 +99,15 @@ def remote_prediction_table(spark: SparkSession, data_dir: str, output_dir: str
     """Each request's instances beside the outputs that a remote model returned for them."""
     replies = read_table(spark, data_dir, "replies")
     return score.tabulate_replies(_requests(spark, data_dir), replies, or_scratch(spark, output_dir))
+
+
+def replay_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a remote model's logged replies differ from what the stored model answers to the same requests."""
+    parsed, replies = requests.parse_requests(_requests(spark, data_dir)), read_table(spark, data_dir, "replies")
+    return responses.replay(responses.with_fitting_reply(parsed, replies), _model(spark, data_dir))
+
+
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, how far each feature's distribution in the requests lies from the model table's."""
+    instances = requests.explode_instances(requests.parse_requests(_requests(spark, data_dir)), "received_at")
+    return daily_drift(instances, _shipments(spark, data_dir))

@@ -5,13 +5,19 @@ from pyspark.sql import functions as F
 
 from quayside.jobs import recipes
 from quayside.jobs.baseline import train_baseline
-from quayside.jobs.features import publish_embeddings
+from quayside.jobs.cross_validate import cross_validate
+from quayside.jobs.features import embed_table, publish_embeddings
 from quayside.jobs.prepare import period_of
-from quayside.jobs.train import keep_best, train, train_candidates
+from quayside.jobs.refresh import refresh_network
+from quayside.jobs.saved_runs import evaluate_run, score_with_run
+from quayside.jobs.train import keep_best, train, train_variants
+from quayside.jobs.weighting import compare_weightings
 from quayside.jobs.workflow import run_workflow
+from quayside.operators.class_reports import AUC_AVERAGES
+from quayside.operators.lookup import join_summary
 from quayside.operators.splits import LATEST_MONTHS, SPLIT
 from quayside.operators.vocabulary import token_counts
-from quayside.schema import CLASS_SCORES, DELAY_CLASS, LATE_FLAG, LATE_SCORE
+from quayside.schema import CLASS_SCORES, DELAY_CLASS, LATE_FLAG, LATE_SCORE, SCORE_GROUP
 from quayside.session import spread
 from quayside.sources.feature_specs import FeatureSpec
 from quayside.sources.tables import read_table, table_path
@@ -75,9 +81,7 @@ def select_late_classifier(spark: SparkSession, data_dir: str, output_dir: str |
     """A plain and a deep late-flag model on one split; the one with the lower validation loss is kept."""
     shipments = read_table(spark, data_dir, "shipments")
     output_dir = or_scratch(spark, output_dir)
-    runs = train_candidates(
-        shipments, _spec(shipments), recipes.CANDIDATE, recipes.LATE_FLAG_CANDIDATES, f"{output_dir}/runs", "selection"
-    )
+    runs = train_variants(shipments, _spec(shipments), recipes.LATE_FLAG_CANDIDATES, f"{output_dir}/runs", "selection")
     selected = keep_best(runs, output_dir)
     plain, deep = (run.scores for run in runs.values())
     candidate = F.col("model_name")
@@ -95,7 +99,54 @@ def linear_late_baseline(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def category_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A dense vector for every value of each text feature, learned from the lateness targets."""
-    return publish_embeddings(spread(read_table(spark, data_dir, "shipments"), _KEY), or_scratch(spark, output_dir))
+    shipments = spread(read_table(spark, data_dir, "shipments"), _KEY)
+    return publish_embeddings(shipments, or_scratch(spark, output_dir)).vectors
+
+
+def embed_shipments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every row as a dense model input: its standardised weight and the learned vectors of its text values."""
+    shipments, output_dir = read_table(spark, data_dir, "shipments"), or_scratch(spark, output_dir)
+    return embed_table(shipments, publish_embeddings(spread(shipments, _KEY), output_dir), _KEY, output_dir)
+
+
+def evaluate_saved_classifiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A saved late-flag and a saved class model, loaded by run id, evaluated on their test rows and put to work."""
+    shipments, output_dir = read_table(spark, data_dir, "shipments"), or_scratch(spark, output_dir)
+    spec, runs_dir = _spec(shipments), f"{output_dir}/runs"
+    candidates = train_variants(shipments, spec, recipes.LATE_FLAG_CANDIDATES, runs_dir, "selection")
+    flag_run = candidates[keep_best(candidates, output_dir)]
+    class_run = train(shipments, spec, recipes.DELAY_CLASS_ONLY, runs_dir, recipes.DELAY_CLASS_ONLY.name)
+
+    def put_to_work(name: str, head: str, run_id: str) -> DataFrame:
+        score_with_run(read_table(spark, data_dir, "requests"), runs_dir, run_id, f"{output_dir}/{name}")
+        scores, figures = evaluate_run(spark, runs_dir, run_id, f"{output_dir}/{name}")
+        tested = (f"{head}_{figure} AS test_{figure}" for figure in ("loss", "accuracy"))
+        columns = (f"'{name}' AS model_name", *_KEY, LATE_FLAG, DELAY_CLASS, LATE_SCORE, CLASS_SCORES, *tested)
+        return join_summary(scores, figures, SCORE_GROUP).selectExpr(*columns)
+
+    by_flag = put_to_work("late_flag", "binary", flag_run.run_id)
+    return by_flag.union(put_to_work("delay_class", "class", class_run.run_id))
+
+
+def compare_class_weightings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The class model with no, balanced and inverse class weights, and its hard-label AUC under three averages."""
+    shipments = read_table(spark, data_dir, "shipments")
+    scores = compare_weightings(shipments, _spec(shipments), DELAY_CLASS, f"{or_scratch(spark, output_dir)}/runs")
+    aucs = (f"auc_{average}" for average in AUC_AVERAGES)
+    return scores.select("weighting", *_KEY, SPLIT, DELAY_CLASS, "class_weight", CLASS_SCORES, *aucs)
+
+
+def cross_validate_by_bill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every container of the raw bills, scored by a chained model that never saw its bill."""
+    runs_dir = f"{or_scratch(spark, output_dir)}/runs"
+    return cross_validate(read_table(spark, data_dir, "bills"), runs_dir, "cross-validation")
+
+
+def refresh_stored_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The stored network with new values added and trained further on the past, row by row of its tensors."""
+    weights, shipments = (read_table(spark, data_dir, name) for name in ("model_weights", "shipments"))
+    runs_dir = f"{or_scratch(spark, output_dir)}/runs"
+    return refresh_network(weights, shipments, _KEY, LATEST_MONTHS.val_month, runs_dir).rows
 
 
 def bills_to_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

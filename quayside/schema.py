@@ -33,6 +33,7 @@ LATE_FLAG = "y_be_delayed"
 DELAY_CLASS = "y_dpd_delayed"
 LATE_SCORE = "proba_delay"
 CLASS_SCORES = "dpd_delay"
+TARGET_OF = {LATE_SCORE: LATE_FLAG, CLASS_SCORES: DELAY_CLASS}
 
 # Scored rows are evaluated per model and split.
 SCORE_GROUP = ("model_name", "split_name")

@@ -27,7 +27,7 @@ def answer_arriving_requests(
     def handle(requests: DataFrame, batch_id: int) -> None:
         with cached(parse_bodies(requests)) as parsed:
             REJECTIONS.write(rejected(parsed), output_dir, batch_id)
-            answers = answer(parsed, model).select("request_id", document_by_instance(model.classes))
+            answers = answer(parsed, model).select("request_id", document_by_instance(model.classes, model.outputs))
             RESPONSES.write(answers, output_dir, batch_id)
 
     requests = first_arrivals(watch(spark, requests_path, "requests", options), "request_id")

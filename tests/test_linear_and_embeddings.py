@@ -7,11 +7,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from quayside.jobs.features import Embeddings, embed_table
 from quayside.models import embeddings, linear
 from quayside.plans import features_sql, training
 from quayside.schema import TEXT_FEATURES
 from tests import brute_force
-from tests.support import assert_same_rows, auc, current, load, read_json, run_sql, write_tables
+from tests.support import assert_same_rows, auc, current, frame, load, read_json, run_sql, write_tables
 
 
 def exact_optimum(table: list[dict]) -> tuple[np.ndarray, np.ndarray, pd.Series, float]:
@@ -48,12 +49,13 @@ def test_the_baseline_reaches_the_optimum(spark, request, tmp_path, folder):
         assert coefficient == pytest.approx(coefficients.get(f"{feature}={token}", 0), abs=0.002)
 
 
-def test_values_too_rare_for_the_solver_still_get_their_coefficients(spark, tmp_path, monkeypatch):
-    """A value is that rare only among millions of rows, so here the bar is raised above a single row."""
-    monkeypatch.setattr(linear, "SMALL_COEFFICIENT", 0.5)
-    common = [{"vessel_name": f"V{n % 4}", "y_be_delayed": int(n % 7 > n % 4), "weight_kg": n % 9} for n in range(5000)]
-    rare = [{"vessel_name": f"ONCE {flag}", "y_be_delayed": flag, "weight_kg": 4} for flag in (0, 1)]
-    folder = write_tables(tmp_path, shipments=common + rare)
+@pytest.mark.parametrize("frequent_share", [linear.FREQUENT_SHARE, 0.01])
+def test_a_fifth_of_the_rows_with_one_off_values_reach_the_optimum(spark, tmp_path, monkeypatch, frequent_share):
+    """A one-off value is rare only among many rows, so the second case raises the bar above a single row."""
+    monkeypatch.setattr(linear, "FREQUENT_SHARE", frequent_share)
+    common = [{"vessel_name": f"V{n % 4}", "y_be_delayed": int(n % 9 > n % 4), "weight_kg": n % 7} for n in range(2400)]
+    once = [{"vessel_name": f"ONCE {n}", "y_be_delayed": n % 2, "weight_kg": 4} for n in range(600)]
+    folder = write_tables(tmp_path, shipments=common + once)
     _, probabilities, _, objective = exact_optimum(load(folder, "shipments"))
     rows = training.linear_late_baseline(spark, folder, str(tmp_path)).toPandas().sort_values("shipment_id")
     np.testing.assert_allclose(rows.proba_delay, probabilities, rtol=0.002)
@@ -72,9 +74,7 @@ def test_the_baseline_ignores_a_weight_that_was_constant_in_training(spark, tmp_
     np.testing.assert_allclose(rows.proba_delay, 2 / 3, rtol=0.001)
 
 
-@pytest.mark.parametrize("max_slots", [2, embeddings.MAX_HASHED_SLOTS])
-def test_every_value_gets_a_finite_embedding_of_its_features_width(spark, awkward_dir, monkeypatch, max_slots):
-    monkeypatch.setattr(embeddings, "MAX_HASHED_SLOTS", max_slots)
+def test_every_value_gets_a_finite_embedding_of_its_features_width(spark, awkward_dir):
     learned = training.category_embeddings(spark, awkward_dir)
     assert_same_rows(learned.drop("embedding"), run_sql(features_sql.TEXT_VOCABULARIES, awkward_dir))
     for _, rows in learned.toPandas().groupby("feature"):
@@ -116,3 +116,20 @@ def test_embeddings_predict_the_lateness_of_rows_that_they_never_saw(spark, data
     fitted = inputs[::2]
     slopes = np.linalg.solve(fitted.T @ fitted + np.eye(inputs.shape[1]), fitted.T @ (flags[::2] - flags[::2].mean()))
     assert auc(flags[1::2], inputs[1::2] @ slopes) > 0.75
+
+
+def test_rows_are_embedded_with_saved_vectors_whose_dimensions_are_all_learned(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(embeddings, "BAND_WIDTH", 7)
+    rows = training.embed_shipments(spark, data_dir, str(tmp_path)).toPandas().sort_values("shipment_id")
+    saved = Embeddings.load(spark, str(current(tmp_path / "embeddings")))
+    values = pd.DataFrame(map(brute_force.filled, sorted(load(data_dir, "shipments"), key=lambda r: r["shipment_id"])))
+    blocks = [((values.weight_kg - values.weight_kg.mean()) / values.weight_kg.std(ddof=0)).to_frame()]
+    for feature, learned in saved.vectors.toPandas().groupby("feature"):
+        vectors = np.stack(learned.embedding)
+        assert np.linalg.matrix_rank(vectors) == vectors.shape[1] == math.isqrt(len(learned) + 1)
+        blocks.append(pd.DataFrame(vectors, learned.token).loc[values[feature]])
+    np.testing.assert_allclose(np.stack(rows.input_vector), np.hstack(blocks))
+
+    unseen = frame(spark, "shipments", [{**dict.fromkeys(TEXT_FEATURES, "never seen"), "weight_kg": saved.weight.mean}])
+    (row,) = embed_table(unseen, saved, ["shipment_id"], str(tmp_path)).collect()
+    assert row.input_vector == [0] * row.input_width and set(rows.input_width) == {row.input_width}

@@ -6,14 +6,18 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from quayside import workspace
+from quayside.functions import json_text
 from quayside.jobs import recipes
 from quayside.models import fitting, shards, sums
-from quayside.operators import splits
+from quayside.operators import distributions, lookup, roc, splits
+from quayside.operators.requests import is_valid, parse_requests
 from quayside.plans import evaluation, features, preparation, scoring
-from quayside.session import core_count, spread
+from quayside.session import core_count, overridden, spread
 from quayside.sources.tables import read_table, write_table
+from tests import brute_force
 from tests.support import assert_same_rows, physical_plan
 from tests.test_training import train_briefly
 
@@ -39,10 +43,40 @@ def test_an_exact_split_neither_sorts_nor_shuffles_its_rows(spark, small_data_di
     assert not re.search("Exchange|Sort|Window", physical_plan(assigned))
 
 
-def test_a_request_body_is_parsed_once_and_without_python(spark, small_data_dir):
+def test_an_ordinary_request_body_is_parsed_once_and_never_reaches_python(spark, small_data_dir, monkeypatch):
     plan = physical_plan(scoring.request_columns(spark, small_data_dir))
-    assert plan.count("parseJson") == 1
-    assert "Python" not in plan
+    assert len(re.findall(r"parseJson\(concat\(\[, body", plan)) == count_operators(plan, "ArrowEvalPython") == 1
+
+    valid = brute_force.valid_requests(small_data_dir)
+    requests = read_table(spark, small_data_dir, "requests").where(F.col("request_id").isin(*valid))
+    refusal = F.raise_error("read twice").cast("string")
+    monkeypatch.setattr(json_text, "_restated", lambda text, *limits: F.when(text.isNotNull(), refusal))
+    assert parse_requests(requests).where(is_valid()).count() == len(valid)
+
+
+@pytest.mark.parametrize("ranking", [roc.roc_curve, roc.flag_auc, distributions.medians])
+def test_exact_rankings_scan_the_scores_once(spark, small_data_dir, ranking):
+    n_read, scores = spark.sparkContext.accumulator(0), read_table(spark, small_data_dir, "scores")
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    ranking(scores.mapInArrow(counting, scores.schema)).collect()
+    assert n_read.value == scores.count()
+
+
+def test_a_shuffled_lookup_scatters_hot_tokens_and_holds_the_others_once(spark, tmp_path):
+    rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, 'hot', string(id % 1000)) AS name")
+    table = rows.selectExpr("'name' AS feature", "name AS token", "length(name) AS size").distinct()
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with overridden(spark, {lookup.BROADCAST_LIMIT_SETTING: "0", **settings}):
+        found = lookup.lookup_tokens(rows, table, {"name": F.col("name")}, "size", row_key=["id"])
+        found = found.withColumn("task", F.spark_partition_id()).toPandas()
+    tasks = found.groupby("name").task.nunique()
+    assert len(found) == 30_000 and (found.name_size == found.name.str.len()).all()
+    assert tasks.pop("hot") == 8 and set(tasks) == {1}
 
 
 def test_all_vocabularies_share_one_broadcast(spark, small_data_dir):
@@ -57,32 +91,44 @@ def test_a_table_that_keeps_every_core_busy_is_not_spread(spark, tmp_path):
 
 
 def test_sums_are_the_same_when_taken_as_a_tree(spark, monkeypatch):
-    def total(batches) -> dict[str, np.ndarray]:
-        ids = np.concatenate([batch["id"].to_numpy() for batch in batches])
-        return {"all": np.array([ids.size, ids.sum()]), **({"first": np.arange(5)} if 0 in ids else {})}
-
     monkeypatch.setattr(sums, "FAN_IN", 3)
-    monkeypatch.setattr(sums, "PIECE_VALUES", 2)
-    monkeypatch.setattr(sums, "MAX_COLLECTED_BYTES", 0)
-    added = sums.sum_over_partitions(spark.range(100, numPartitions=7), total, n_partitions=7, n_values=7)
+    ids = spark.sparkContext.range(100, numSlices=7)
+    added = sums.tree_sum(ids.map(lambda n: {"all": np.array([1, n]), **({} if n else {"first": np.arange(5)})}))
     assert {name: vector.tolist() for name, vector in added.items()} == {"all": [100, 4950], "first": [0, 1, 2, 3, 4]}
 
 
-def test_training_is_unchanged_by_failed_tasks_and_lost_shards(spark, small_data_dir, tmp_path, monkeypatch):
-    def unreliably(blocks, task, *sizes):
-        def fail_once(batches):
-            result = task(batches)
-            if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 1:
-                raise InterruptedError
-            return result
+def test_training_is_unchanged_by_fewer_cores_failed_tasks_and_lost_shards(spark, data_dir, tmp_path, monkeypatch):
+    def fail_once(partial_sum):
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 1:
+            raise InterruptedError
+        return partial_sum
 
-        return sums.sum_over_partitions(blocks.unpersist(blocking=True), fail_once, *sizes)
+    def unreliably(partial_sums):
+        spark.catalog.clearCache()
+        return sums.tree_sum(partial_sums.map(fail_once))
 
-    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 250)
-    rows = read_table(spark, small_data_dir, "shipments")
+    monkeypatch.setattr(shards, "MIN_SHARD_ROWS", 2000)
+    monkeypatch.setattr(shards, "STEPS_PER_ROUND", 32)
+    rows = read_table(spark, data_dir, "shipments")
     undisturbed = train_briefly(rows, recipes.DEV_CHAINED, tmp_path)
-    monkeypatch.setattr(fitting, "sum_over_partitions", unreliably)
+    monkeypatch.setattr(fitting, "tree_sum", unreliably)
     assert_same_rows(train_briefly(rows, recipes.DEV_CHAINED, tmp_path).scores, undisturbed.scores, tolerance=0)
+    monkeypatch.setattr(fitting, "tree_sum", sums.tree_sum)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    assert_same_rows(train_briefly(rows, recipes.DEV_CHAINED, tmp_path).scores, undisturbed.scores, tolerance=1e-6)
+
+
+def test_scratch_space_removes_its_own_tables_and_nothing_else(spark, tmp_path):
+    (tmp_path / "other").mkdir()
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(workspace, "shared_root", lambda session: str(tmp_path))
+        with workspace.scratch_space(spark) as scratch:
+            kept = workspace.materialize(scratch.store(spark.range(3), "step"), "result")
+            with pytest.raises(KeyError):
+                scratch.release(kept)
+            raise InterruptedError
+    assert sorted(path.name.split("-")[0] for path in tmp_path.iterdir()) == ["other", "result"]
+    assert kept.count() == 3
 
 
 def test_a_cluster_must_name_a_shared_folder():

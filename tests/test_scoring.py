@@ -141,18 +141,22 @@ def test_responses_by_target(spark, any_data_dir, tmp_path, network):
     }
     answers = scoring.response_documents_by_target(spark, any_data_dir, str(tmp_path))
     assert_same_rows(answers, [{"request_id": key, "status_code": 200, **body} for key, body in bodies.items()])
-    documents = [{"request_id": key, "document": {"statusCode": 200, "body": body}} for key, body in bodies.items()]
-    assert_same_rows(map(json.loads, text_lines(current(tmp_path / "gateway") / "responses")), documents)
+    documents = [{"statusCode": 200, "body": body} for body in bodies.values()]
+    index = spark.read.parquet(str(current(tmp_path / "gateway") / "responses_index")).collect()
+    assert sorted(text_lines(current(tmp_path / "gateway") / "responses")) == sorted(row.document for row in index)
+    written = [{"request_id": key, **json.loads(text)} for key, text in index]
+    assert_same_rows(written, [{"request_id": key, **document} for key, document in zip(bodies, documents)])
 
 
 def test_every_reply_is_documented_or_set_aside(spark, awkward_dir, tmp_path):
     scoring.response_documents_by_instance(spark, awkward_dir, str(tmp_path))
     outputs = current(tmp_path / "reply_documents")
     lines = [json.loads(line) for line in text_lines(outputs / "responses")]
-    assert all(list(line["document"]) == ["target", "prediction"] for line in lines)
+    index = records(spark.read.parquet(str(outputs / "responses_index")))
+    assert [list(line) for line in lines] == [["target", "prediction"]] * len(index)
     unsound = records(spark.read.parquet(str(outputs / "unsound_replies")))
     all_ids = [row["reply_id"] for row in load(awkward_dir, "replies")]
-    assert sorted(row["reply_id"] for row in lines + unsound) == all_ids
+    assert sorted(row["reply_id"] for row in index + unsound) == all_ids
 
 
 def test_remote_predictions(spark, any_data_dir, tmp_path):

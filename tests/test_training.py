@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.jobs import recipes
+from quayside.jobs.score import spot_check
 from quayside.jobs.split import split_bills
 from quayside.jobs.train import train
-from quayside.models.base import ModelError
 from quayside.models.encoder import PRIOR_ROWS, Encoder
 from quayside.models.fitting import Schedule
 from quayside.models.perceptron import Perceptron
@@ -101,6 +101,15 @@ def test_only_a_chained_class_head_follows_the_flag_head(chained):
     assert np.array_equal(network.predict(layers, np.ones((1, 7)))[:, 2:], before[:, 2:]) != chained
 
 
+@pytest.mark.parametrize("hidden", [(), (4,)])
+def test_the_scaling_of_the_inputs_folds_into_the_weights(hidden):
+    network, random = Perceptron(7, hidden, (2, 3), chained=True), np.random.default_rng(0)
+    weights, inputs = random.normal(size=network.n_weights), random.normal(size=(9, 7))
+    centre, spread = random.normal(size=7), random.uniform(0.5, 2, 7)
+    folded = network.predict(network.layers(network.for_raw_inputs(weights, centre, spread)), inputs)
+    np.testing.assert_allclose(folded, network.predict(network.layers(weights), (inputs - centre) / spread))
+
+
 def test_release_training(spark, data_dir, awkward_dir, tmp_path):
     scores = training.train_final_chained(spark, data_dir, str(tmp_path))
     rows, run = scores.toPandas(), only_run(tmp_path)
@@ -183,9 +192,10 @@ def test_the_candidate_with_the_lower_validation_loss_is_kept(spark, data_dir, t
     assert len(list(tmp_path.glob("runs/selection/*"))) == 2
     kept_path = str(current(tmp_path / "selection") / "model")
     kept = TrainedModel.load(spark, kept_path)
-    assert tuple(kept.network.hidden) == recipes.LATE_FLAG_CANDIDATES[best]
-    with pytest.raises(ModelError, match="both heads"):
-        load_model(spark, kept_path)
+    assert tuple(kept.network.hidden) == {recipe.name: recipe.hidden for recipe in recipes.LATE_FLAG_CANDIDATES}[best]
+    shipments = read_table(spark, data_dir, "shipments")
+    sample = spot_check(shipments, load_model(spark, kept_path), 3, str(tmp_path)).first()
+    assert 0 < sample.mae_binary < 1 and sample.mae_classes is None
 
 
 def test_test_rows_and_the_other_target_change_no_score(spark, small_data_dir, tmp_path):
