@@ -38,6 +38,7 @@ from quayside.sources.versions import new_version, resolve
 from quayside.streaming import monitoring, preparation
 from quayside.streaming.runtime import StreamOptions
 from quayside.streaming.scoring import answer_arriving_requests
+from quayside.workspace import whole_command
 
 # The streaming jobs other than scoring, and the tables that each one watches.
 _STREAMS = {
@@ -238,4 +239,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     for option in _VERSIONED_OPTIONS:
         if getattr(args, option, None):
             setattr(args, option, resolve(spark, getattr(args, option)))
-    args.action(spark, args)
+    with whole_command(spark):
+        args.action(spark, args)

@@ -54,6 +54,15 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> Data
     return rows.join(summary if small is None else F.broadcast(small), list(on))
 
 
+def join_aggregate(rows: DataFrame, aggregate: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate by the same key, in a way that lets adaptive execution split a hot key.
+
+    It splits only joins whose sides both come straight from a shuffle. Passing the key through a generator
+    hides that the aggregate is already partitioned by it, so its few rows are shuffled once more.
+    """
+    return rows.join(aggregate.withColumn(on, F.explode(F.array(on))), on, how)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """A stored table of a few numbers per row, marked for broadcast if its row count allows that."""
     return F.broadcast(table) if table.count() * _NUMBER_ROW_BYTES <= broadcast_limit(table) else table

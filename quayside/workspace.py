@@ -23,6 +23,8 @@ _STEPWISE_SETTINGS = {
     **SMALL_ARROW_BATCHES,
 }
 
+_command_scratch: list["Scratch"] = []
+
 
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -52,6 +54,8 @@ def or_scratch(spark: SparkSession, output_dir: str | None) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut lineage by writing the rows to the shared folder, where they outlive any executor."""
+    if _command_scratch:
+        return _command_scratch[-1].store(rows, purpose)
     return write_table(rows, new_folder(rows.sparkSession, purpose))
 
 
@@ -92,3 +96,13 @@ def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
             yield scratch
     finally:
         scratch.release_all()
+
+
+@contextmanager
+def whole_command(spark: SparkSession) -> Iterator[None]:
+    """A block that stores all its results itself. Whatever is materialized inside it is removed when it ends."""
+    _command_scratch.append(Scratch(spark))
+    try:
+        yield
+    finally:
+        _command_scratch.pop().release_all()

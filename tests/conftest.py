@@ -29,7 +29,7 @@ def spark(tmp_path_factory):
 
 def _sample_folder(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001 and sf0.01", returncode=4)
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample folders sf0.001, sf0.01 and sf0.1", returncode=4)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -43,6 +43,11 @@ def small_data_dir():
     return _sample_folder("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_data_dir():
+    return _sample_folder("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory, data_dir):
     """Small tables that consist of edge cases, beside the given stored model."""

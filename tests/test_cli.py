@@ -78,6 +78,13 @@ def test_every_named_query_is_documented():
     assert dict(listed) == {name: query.__doc__ for name, query in named_queries().items()}
 
 
+def test_a_command_leaves_no_intermediate_table_behind(spark, run, small_data_dir):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    assert "auc_hard" in run("query", name="roc_auc", data=small_data_dir)
+    assert set(shared.iterdir()) == before
+
+
 def test_query(run, small_data_dir):
     assert "weight_balanced" in run("query", name="class_balance_weights", data=small_data_dir)
     with pytest.raises(SystemExit):

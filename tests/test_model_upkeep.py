@@ -119,11 +119,11 @@ def test_the_stored_networks_gradients_equal_finite_differences(small_data_dir):
         assert (above - below) / 2 == pytest.approx(np.vdot(slope, step), rel=1e-3), name
 
 
-def test_a_refreshed_network_knows_the_new_values_and_predicts_later_months(spark, data_dir, tmp_path):
-    rows = training.refresh_stored_model(spark, data_dir, str(tmp_path)).toPandas().sort_values("row_no")
-    labelled = read_table(spark, data_dir, "shipments").where(F.col("y_dpd_delayed").isin(*CLASSES))
+def test_a_refreshed_network_knows_the_new_values_and_predicts_later_months(spark, large_data_dir, tmp_path):
+    rows = training.refresh_stored_model(spark, large_data_dir, str(tmp_path)).toPandas().sort_values("row_no")
+    labelled = read_table(spark, large_data_dir, "shipments").where(F.col("y_dpd_delayed").isin(*CLASSES))
     past = labelled.where("report_month < 202206").toPandas()
-    for old in load(data_dir, "model_weights"):
+    for old in load(large_data_dir, "model_weights"):
         new, feature = rows[rows.tensor_name == old["tensor_name"]], old["tensor_name"].split("/")[0]
         is_same = (np.stack(new.row_values)[: len(old["matrix"])] == old["matrix"]).all(axis=1)
         if feature in TEXT_FEATURES:
@@ -138,7 +138,7 @@ def test_a_refreshed_network_knows_the_new_values_and_predicts_later_months(spar
     later = model.score(labelled.where("report_month >= 202206"), ["shipment_id"]).toPandas().assign(split_name="test")
     for head in model.outputs:
         shares = np.bincount(head_of(past.assign(proba_delay=0, dpd_delay=0), head)[0]) / len(past)
-        assert loss(later, "test", head) < -np.log(shares[head_of(later, head)[0]]).mean()
+        assert loss(later, "test", head) < 0.95 * -np.log(shares[head_of(later, head)[0]]).mean()
     assert len(logged(only_run(tmp_path), "loss")) == Tuning().rounds
 
 

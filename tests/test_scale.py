@@ -79,6 +79,20 @@ def test_a_shuffled_lookup_scatters_hot_tokens_and_holds_the_others_once(spark,
     assert tasks.pop("hot") == 8 and set(tasks) == {1}
 
 
+def test_a_join_with_an_aggregate_splits_its_hot_key(spark):
+    rows = spark.range(200_000, numPartitions=8).selectExpr("IF(id % 3 = 0, -1, id) AS key", "xxhash64(id) AS load")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with overridden(spark, settings):
+        joined = lookup.join_aggregate(rows, rows.groupBy("key").count(), "key")
+        tasks = joined.withColumn("task", F.spark_partition_id()).toPandas().groupby("key").task.nunique()
+    assert tasks[-1] > 1 and len(tasks) == 133_334
+
+
 def test_all_vocabularies_share_one_broadcast(spark, small_data_dir):
     encoded = features.encode_with_stored_spec(spark, small_data_dir)
     encoded.collect()
