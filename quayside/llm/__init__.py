@@ -6,10 +6,3 @@ Nothing else in the library imports this package. Its operators share these conv
 - A null text is treated as an empty one, and an empty table gives an empty result.
 - Other columns never take part, whatever their names. Filters hand them on unchanged.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# The NumPy helpers travel with the tasks, so executors do not need this library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

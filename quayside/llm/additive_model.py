@@ -5,6 +5,7 @@ The log-odds are an intercept plus one table lookup per feature and per chosen p
 Boosting visits the terms in turn and adds a tree of at most four leaves to the table of each.
 """
 
+import json
 from collections.abc import Sequence
 from itertools import combinations
 from typing import NamedTuple
@@ -42,6 +43,15 @@ class AdditiveModel(NamedTuple):
             logits += table[tuple(bins[feature] for feature in term)]
         return _sigmoid(logits)
 
+    def to_json(self) -> str:
+        return json.dumps({**self._asdict(), "tables": list(self.tables.items())}, default=np.ndarray.tolist)
+
+    @classmethod
+    def from_json(cls, text: str) -> "AdditiveModel":
+        saved = json.loads(text)
+        tables = {tuple(term): np.array(table) for term, table in saved["tables"]}
+        return cls(saved["intercept"], list(map(np.array, saved["edges"])), tables)
+
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)

@@ -11,6 +11,7 @@ cells reseat their customers and report their tables to the stripes. These resea
 with new pulls (see :mod:`quayside.llm.seating`). Only two totals per sweep are collected.
 """
 
+import json
 import math
 from collections.abc import Iterator
 from functools import partial
@@ -18,12 +19,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.packets import Columns, deliver, only, pack, packet_schema
 from quayside.llm.seating import draw_restaurant_pulls, draw_tables
 from quayside.llm.text import chain_hashes, split_words, text_blocks
+from quayside.sources import files
+from quayside.sources.tables import write_table
 from quayside.workspace import Scratch, materialize, scratch_space
 
 CELL_BYTES = 12 << 20
@@ -71,6 +74,18 @@ class BigramModel(NamedTuple):
     n_tokens: int
     n_words: int
 
+    def save(self, path: str) -> None:
+        """The totals are written last, so a model that was cut off while saving does not load."""
+        totals = self._asdict()
+        for name in ("words", "pairs"):
+            write_table(totals.pop(name), f"{path}/{name}")
+        files.write_text(self.words.sparkSession, f"{path}/totals.json", json.dumps(totals))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "BigramModel":
+        totals = json.loads(files.read_text(spark, f"{path}/totals.json"))
+        return cls(spark.read.parquet(f"{path}/words"), spark.read.parquet(f"{path}/pairs"), **totals)
+
 
 def token_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The even hashes of the distinct tokens, all tokens as places among them, and the tokens per text."""

@@ -64,9 +64,9 @@ def page_record(page_id: int | None, url: str | None, html: str | None, captured
     return header.encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
-def save_archive(folder: str, name: str, chunks: Iterable[bytes]) -> int:
+def save_archive(folder_uri: str, name: str, chunks: Iterable[bytes]) -> int:
     """Write a file from inside a task and return its size. It gets its name only once it is complete."""
-    store, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
+    store, path = FileSystem.from_uri(folder_uri)
     store.create_dir(path)
     draft = f"{path}/.{name}.{uuid.uuid4().hex}"
     with store.open_output_stream(draft, compression=None) as stream:
@@ -86,7 +86,7 @@ def write_archives(
     """
     if files.exists(pages.sparkSession, folder):
         raise FileExistsError(folder)
-    pages = pages.select("page_id", "url", "html")
+    pages, uri = pages.select("page_id", "url", "html"), files.arrow_uri(pages.sparkSession, folder)
     total_bytes = pages.agg(F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + _HEADER_BYTES)).first()[0] or 0
     n_archives = total_bytes // archive_bytes + 1
     dealt = pages.select(F.pmod(F.hash("*"), F.lit(n_archives)).alias("number"), "*")
@@ -96,7 +96,7 @@ def write_archives(
         for number, members in groupby(rows, key=itemgetter(0)):
             name = f"pages-{number:06d}.warc.gz"
             records = (gzip.compress(page_record(*page, captured_at), 4, mtime=0) for _, *page in members)
-            yield pa.record_batch({"archive": [name], "n_bytes": [save_archive(folder, name, records)]})
+            yield pa.record_batch({"archive": [name], "n_bytes": [save_archive(uri, name, records)]})
 
     in_order = dealt.repartitionById(n_archives, "number").sortWithinPartitions(dealt.columns)
     listing = materialize(in_order.mapInArrow(write, "archive string, n_bytes bigint"), "archives")

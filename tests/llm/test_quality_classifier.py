@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quayside.llm import quality_classifier, queries
-from quayside.llm.additive_model import Boosting, fit_additive_model
+from quayside.llm.additive_model import AdditiveModel, Boosting, fit_additive_model
 from quayside.llm.quality_classifier import describe_documents, fit_quality_model, quality_score
 from quayside.llm.text_features import FEATURES, feature_matrix
 from tests.llm.corpus import documents, odd_texts, prose, with_clashing_columns
@@ -47,6 +47,7 @@ def test_single_features_get_curved_tables_and_pairs_learn_what_no_sum_can():
     assert held_out_accuracy(same_sign, Boosting(n_pairs=0))[1] < 0.6
     model, accuracy = held_out_accuracy(same_sign, Boosting(n_pairs=1))
     assert (1, 3) in model.tables and accuracy > 0.95
+    assert (AdditiveModel.from_json(model.to_json()).probabilities(features) == model.probabilities(features)).all()
 
 
 def test_held_out_documents_are_ranked_rightly_and_their_labels_play_no_part(spark, data_dir, tmp_path):
