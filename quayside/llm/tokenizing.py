@@ -1,6 +1,8 @@
 """Turn documents into token ids, cut into pieces that fit a training sequence."""
 
-from collections.abc import Iterator, Sequence
+import os
+from array import array
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -15,38 +17,52 @@ from quayside.llm.text import split_words, text_blocks, utf8_bytes
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_MAX_REMEMBERED_WORDS = 750_000
+_MAX_REMEMBERED_BYTES = 48 << 20
 # The tokenizer holds several hundred bytes per token until its results are read.
 _TEXTS_PER_CALL = 256
 
 
+def _as_bytes(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds_of(sizes) * ID_TYPE.itemsize), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)
+
+
 class _Encoder:
     """Encodes blocks of texts within one task, into the ids' bytes and the bounds between the texts."""
 
     def __init__(self, definition: str):
+        # A task has one core. The library's own threads would only compete with the other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
-    def _encode(self, texts: Sequence[bytes]) -> Iterator[bytes]:
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            decoded = [text.decode(errors="replace") for text in texts[start : start + _TEXTS_PER_CALL]]
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        """The bytes of each text's ids."""
+        raw, ids, sizes = texts.to_numpy(zero_copy_only=False), array("I"), []
+        for start in range(0, len(raw), _TEXTS_PER_CALL):
+            decoded = [text.decode(errors="replace") for text in raw[start : start + _TEXTS_PER_CALL]]
             for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
-                yield np.array(encoding.ids, ID_TYPE).tobytes()
+                ids.fromlist(encoding.ids)
+                sizes.append(len(encoding))
+        return _as_bytes(np.array(ids, ID_TYPE), np.array(sizes))
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = self._encode(texts.cast(pa.large_binary()).fill_null(b"").to_pylist())
-        return utf8_bytes(pa.array(encoded, pa.large_binary()))
+        return utf8_bytes(self._encode(texts.cast(pa.large_binary()).fill_null(b"")))
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._known) > _MAX_REMEMBERED_WORDS:
-            self._known.clear()
+        if self._known_words.nbytes + self._known_ids.nbytes > _MAX_REMEMBERED_BYTES:
+            self._forget()
         words = split_words(texts, fold_case=False)
-        spellings = words.spellings()
-        new = [word for word in spellings if word not in self._known]
-        self._known.update(zip(new, self._encode(new)))
-        data, word_bounds = utf8_bytes(pa.array(map(self._known.get, spellings), pa.large_binary()).take(words.ids))
+        # Dictionary codes follow first occurrence, so the known words keep their places.
+        merged = pa.concat_arrays([self._known_words, words.vocabulary]).dictionary_encode()
+        n_known, self._known_words = len(self._known_words), merged.dictionary
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode(merged.dictionary[n_known:])])
+        data, word_bounds = utf8_bytes(self._known_ids.take(merged.indices[n_known:]).take(words.ids))
         return data, word_bounds[words.bounds]
 
 
@@ -54,8 +70,7 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_length: int)
     owners, pieces = expand_ranges(np.zeros_like(sizes), -(-sizes // max_length))
     starts = pieces * max_length
     lengths = np.minimum(sizes[owners] - starts, max_length)
-    buffers = [None, pa.py_buffer(bounds_of(lengths) * ID_TYPE.itemsize), pa.py_buffer(ids)]
-    cut_ids = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
+    cut_ids = _as_bytes(ids, lengths).cast(pa.binary())
     columns = {"piece": pieces.astype(np.int32), "start": starts, "length": lengths, "ids": cut_ids}
     return pa.record_batch({"doc_id": doc_ids.take(owners), **columns})
 
