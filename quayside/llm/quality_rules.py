@@ -7,6 +7,7 @@ only if there are too many languages to broadcast.
 """
 
 import math
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -56,7 +57,8 @@ class QualityRules(NamedTuple):
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, f"[{_SPACE}]+"), "")
+    """Splitting at one plain character needs no regular expression, so other white space is turned into it."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def _total(numbers: Column | str) -> Column:
@@ -70,12 +72,17 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _with_class_counts(texts: DataFrame) -> DataFrame:
-    """Add ``class_counts``. Classes are stripped in turn, so only the first pattern reads the whole text."""
-    remainders = ["text", *(f"without_{name}" for name in CHARACTER_CLASSES)]
-    for (before, after), members in zip(pairwise(remainders), CHARACTER_CLASSES.values()):
+    """Add ``class_counts``. Classes are stripped in turn, so only the first pattern reads much.
+
+    Blanks go before that, which leaves it a few long runs of letters to match instead of every word.
+    """
+    remainders = ["without_blanks", *(f"without_{name}" for name in CHARACTER_CLASSES)]
+    texts, counts = texts.withColumn("without_blanks", F.replace("text", F.lit(" "))), {}
+    for (before, after), (name, members) in zip(pairwise(remainders), CHARACTER_CLASSES.items()):
         texts = texts.withColumn(after, F.regexp_replace(before, f"[{members}]+", ""))
-    counts = F.array(*(F.length(before) - F.length(after) for before, after in pairwise(remainders)))
-    return texts.withColumn("class_counts", counts).drop(*remainders[1:])
+        counts[name] = F.length(before) - F.length(after)
+    counts["space"] += F.octet_length("text") - F.octet_length("without_blanks")
+    return texts.withColumn("class_counts", F.array(*counts.values())).drop(*remainders)
 
 
 def language_references(docs: DataFrame, n_common_words: int = N_COMMON_WORDS) -> DataFrame:
@@ -129,52 +136,58 @@ def jensen_shannon_distance(counts: Column, total: Column, shares: Column) -> Co
 def _with_repeat_words(texts: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``: the ``words`` that lie in a window which occurs twice or more.
 
-    Sorting brings equal windows together. Plain numbers sort fast, so a first round on hashes, with
-    the position in their low bits, picks the suspects. A second round on their words is exact.
+    Sorting brings equal windows together. Plain numbers sort fast, so a first round on the words'
+    ``hashes``, with the position in the low bits, picks the suspects. A second round on their words is exact.
     """
 
-    def window(start: Column) -> list[Column]:
-        return [F.col("words")[start + step] for step in range(_WINDOW_WORDS)]
+    def window(name: str, start: Column) -> list[Column]:
+        return [F.get(name, start + step if step else start) for step in range(_WINDOW_WORDS)]
+
+    def hashed_with_position(start: Column) -> Column:
+        shifted = (F.shiftleft(word, 32 + step) for step, word in enumerate(window("hashes", start)))
+        return reduce(lambda mixed, word: mixed.bitwiseXOR(word), shifted, start)
 
     def beside_an_equal(name: str, key) -> Column:
         return F.filter(name, lambda own, at: key(own).isin(key(F.get(name, at - 1)), key(F.get(name, at + 1))))
 
     def spelled_out(hashed: Column) -> Column:
         start = hashed.bitwiseAND(_LOW_32_BITS).cast("int")
-        return F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))
+        return F.struct(F.concat_ws(" ", *window("words", start)).alias("window"), start.alias("start"))
 
     last_start = F.size("words") - _WINDOW_WORDS
     starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start)).otherwise(F.array())
-    hashed = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*window(start)), 32) + start)
     suspects = beside_an_equal("hashed", lambda number: F.shiftright(number, 32))
     repeats = beside_an_equal("suspects", lambda suspect: suspect["window"])["start"]
     covered = F.flatten(F.transform(repeats, lambda start: F.sequence(start, start + _WINDOW_WORDS - 1)))
     return (
-        texts.withColumn("hashed", F.sort_array(hashed))
+        texts.withColumn("hashed", F.sort_array(F.transform(starts, hashed_with_position)))
         .withColumn("suspects", F.sort_array(F.transform(suspects, spelled_out)))
         .withColumn("n_repeat_words", F.size(F.array_distinct(covered)))
     )
 
 
-def _with_word_counts(texts: DataFrame) -> DataFrame:
-    """Add ``word_counts``: how often each of the ``common_words`` occurs, followed by all other words."""
-    lowered = F.split(F.lower(F.array_join("words", " ")), " ")
-    ranks = F.array_remove(F.transform(lowered, lambda word: F.array_position("common_words", word)), 0)
+def _with_word_counts(texts: DataFrame, most_common_words: int) -> DataFrame:
+    """Add ``word_counts``: how often each of the ``common_words`` is among the ``hashes``, then all other words.
 
-    def count(word: Column, place: Column) -> Column:
-        return F.size("ranks") - F.size(F.array_remove("ranks", place.cast("bigint") + 1))
-
-    counts = F.array_append(F.transform("common_words", count), F.size("words") - F.size("ranks"))
-    return texts.withColumn("ranks", ranks).withColumn("word_counts", counts)
+    The counts are spelled out one by one, because unlike a lambda that runs as generated code.
+    """
+    wanted = (F.xxhash64(F.get("common_words", place)) for place in range(most_common_words))
+    counts = F.array(*(F.size("hashes") - F.size(F.array_remove("hashes", word)) for word in wanted)).cast("array<int>")
+    counted = texts.withColumn("word_counts", F.slice(counts, 1, F.array_size("common_words")))
+    n_other = F.size("hashes") - _total("word_counts").cast("int")
+    return counted.withColumn("word_counts", F.array_append("word_counts", n_other))
 
 
 def _judged(docs: DataFrame, references: DataFrame, rules: QualityRules) -> DataFrame:
     """Each input ``row`` beside its ``verdict``."""
-    reference_bytes = references.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    reference_bytes, most_common_words = (n or 0 for n in references.agg(size, F.max(F.size("common_words"))).first())
     if reference_bytes <= broadcast_limit(docs):
         references = F.broadcast(references)
     texts = _with_class_counts(_texts(docs).join(references, "lang", "left"))
-    texts = _with_word_counts(_with_repeat_words(texts.withColumn("words", _words(F.col("text")))))
+    texts = texts.withColumn("words", _words(F.col("text")))
+    texts = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(F.lower(word))))
+    texts = _with_word_counts(_with_repeat_words(texts), most_common_words)
     texts = texts.withColumns(
         {
             "n_characters": F.length("text"),
