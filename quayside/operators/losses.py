@@ -15,7 +15,7 @@ from quayside.functions.scores import (
     has_late_score,
 )
 from quayside.operators.splits import SPLIT, TRAIN
-from quayside.schema import CLASS_SCORES, CLASSES, DELAY_CLASS, LATE_FLAG, LATE_SCORE, SCORE_GROUP
+from quayside.schema import CLASS_SCORES, CLASSES, DELAY_CLASS, LATE_FLAG, LATE_SCORE, SCORE_GROUP, TABLES
 
 
 def evaluate(scores: DataFrame, by: Sequence[str] = SCORE_GROUP, classes: Sequence[str] = CLASSES) -> DataFrame:
@@ -59,6 +59,12 @@ def evaluate(scores: DataFrame, by: Sequence[str] = SCORE_GROUP, classes: Sequen
     )
 
 
+def with_both_heads(scores: DataFrame) -> DataFrame:
+    """Scored rows with null for any head that their model lacks, which is how the reports expect them."""
+    absent = (head for head in (LATE_SCORE, CLASS_SCORES) if head not in scores.columns)
+    return scores.withColumns({head: F.lit(None).cast(TABLES["scores"][head]) for head in absent})
+
+
 def named_metrics(evaluation: DataFrame) -> DataFrame:
     """Per-split figures as rows of ``model_name``, ``metric`` and ``metric_value``, as in ``class_loss_test``."""
     names = [name for name in evaluation.columns if name not in SCORE_GROUP]

@@ -105,9 +105,9 @@ def test_only_a_chained_class_head_follows_the_flag_head(chained):
 def test_the_scaling_of_the_inputs_folds_into_the_weights(hidden):
     network, random = Perceptron(7, hidden, (2, 3), chained=True), np.random.default_rng(0)
     weights, inputs = random.normal(size=network.n_weights), random.normal(size=(9, 7))
-    centre, spread = random.normal(size=7), random.uniform(0.5, 2, 7)
-    folded = network.predict(network.layers(network.for_raw_inputs(weights, centre, spread)), inputs)
-    np.testing.assert_allclose(folded, network.predict(network.layers(weights), (inputs - centre) / spread))
+    centre, gain = random.normal(size=7), random.uniform(0.5, 2, 7)
+    folded = network.predict(network.layers(network.for_raw_inputs(weights, centre, gain)), inputs)
+    np.testing.assert_allclose(folded, network.predict(network.layers(weights), (inputs - centre) * gain))
 
 
 def test_release_training(spark, data_dir, awkward_dir, tmp_path):
