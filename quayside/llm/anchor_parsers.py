@@ -118,7 +118,8 @@ def iban(text: str, start: int, end: int, floor: int) -> Reading | None:
     found = country in _IBAN_DIGITS and _IBAN_DIGITS[country].match(text, start)
     if not found or text[first - 1 : first] in _ALPHANUMERIC:
         return None
-    return first, found.end(), int((found[0].replace(" ", "") + country).translate(_LETTER_NUMBERS)) % 97 == 1
+    rotated = found[0][2:].replace(" ", "") + country + found[0][:2]
+    return first, found.end(), int(rotated.translate(_LETTER_NUMBERS)) % 97 == 1
 
 
 def street_address(text: str, start: int, end: int, floor: int) -> Reading | None:
