@@ -29,7 +29,7 @@ def spark(tmp_path_factory):
 
 def _sample_folder(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample folders sf0.001, sf0.01 and sf0.1", returncode=4)
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
