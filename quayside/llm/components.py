@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.lookup import join_aggregate
 from quayside.workspace import Scratch
 
 
@@ -12,13 +13,13 @@ def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the higher neighbours of each node to its lowest one."""
-    joined = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
+    joined = join_aggregate(edges, _lowest_neighbours(edges, "low"), "low", "left")
     return joined.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
-    joined = edges.join(_lowest_neighbours(edges, "high"), "high")
+    joined = join_aggregate(edges, _lowest_neighbours(edges, "high"), "high")
     return joined.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

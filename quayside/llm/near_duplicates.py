@@ -21,7 +21,7 @@ from quayside.llm.bottom_k import Similarity, shingle_sets, spanning_links
 from quayside.llm.components import connected_components
 from quayside.llm.ragged import as_lists, bounds_of
 from quayside.llm.text import text_blocks
-from quayside.operators.lookup import broadcast_if_small
+from quayside.operators.lookup import broadcast_if_small, join_aggregate
 from quayside.workspace import Scratch, materialize, scratch_space
 
 BLOCK_DOCUMENTS = 400
@@ -70,14 +70,14 @@ def _inverted_lists(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     shared = values.groupBy("value").count().where("count > 1")
     rarest_first = F.sort_array(F.collect_set(F.struct("count", "value")))["value"]
     listed = F.slice(rarest_first, 1, F.greatest(F.size(rarest_first) - F.min("overlap") + 1, F.lit(0)))
-    prefixes = values.join(shared, "value").groupBy("doc_id").agg(listed.alias("values"))
+    prefixes = join_aggregate(values, shared, "value").groupBy("doc_id").agg(listed.alias("values"))
     return prefixes.select("doc_id", F.explode("values").alias("value"))
 
 
 def _neighbourhoods(lists: DataFrame, sizes: DataFrame) -> DataFrame:
     """The members of all lists that begin with the same ``pivot``, each once and with its ``load``."""
     pivots = lists.groupBy("value").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    members = lists.join(pivots, "value").select("pivot", "doc_id").distinct()
+    members = join_aggregate(lists, pivots, "value").select("pivot", "doc_id").distinct()
     load = 1 + F.expr(f"n_shingles div {_SHINGLES_PER_DOCUMENT}")
     return members.join(sizes, "doc_id").select("pivot", "doc_id", load.alias("load"))
 
@@ -113,7 +113,7 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, block_documents:
     is_inner, n_outer = F.col("component_id") == F.col("largest"), F.col("n_outer")
     block = F.when(is_inner, n_outer + _block("n_inner", 0)).otherwise(_block(n_outer, 0))
     n_partners = F.when(is_inner, n_outer).otherwise(n_outer + F.col("n_inner"))
-    met = labelled.join(shapes.where(n_outer > 0), "pivot").select(
+    met = join_aggregate(labelled, shapes.where(n_outer > 0), "pivot").select(
         "*", block.alias("block"), F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner")
     )
     return met.selectExpr(
@@ -144,15 +144,15 @@ def _components(
     docs: DataFrame, sketches: DataFrame, similarity: Similarity, block_documents: int, scratch: Scratch
 ) -> DataFrame:
     sketches = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    originals = sketches.groupBy("digest").agg(F.min("doc_id").alias("original"))
-    copies = sketches.join(originals, "digest").where("doc_id != original").select("doc_id", "digest", "original")
-    copies = scratch.store(copies, "copies")
+    originals = sketches.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
+    copies = join_aggregate(sketches, originals.where("n > 1"), "digest").where("doc_id != original")
+    copies = scratch.store(copies.select("doc_id", "digest", "original"), "copies")
     distinct = sketches.join(broadcast_if_small(copies), ["doc_id", "digest"], "anti")
 
     members = _neighbourhoods(scratch.store(_inverted_lists(distinct, similarity), "inverted-lists"), _sizes(sketches))
     members = scratch.store(members, "neighbourhoods")
     n_blocks = members.groupBy("pivot").agg(F.ceil(F.sum("load") / block_documents).alias("n_blocks"))
-    members = members.join(n_blocks, "pivot")
+    members = join_aggregate(members, n_blocks, "pivot")
 
     def connect(known: DataFrame, tiles: DataFrame) -> DataFrame:
         return connected_components(known.union(_verified_links(docs, tiles, similarity)), scratch)
