@@ -9,6 +9,7 @@
 4. Tiles return only the links that connect something new, and the components of those are the groups.
 """
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -79,7 +80,7 @@ def _neighbourhoods(lists: DataFrame, sizes: DataFrame) -> DataFrame:
     pivots = lists.groupBy("value").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
     members = join_aggregate(lists, pivots, "value").select("pivot", "doc_id").distinct()
     load = 1 + F.expr(f"n_shingles div {_SHINGLES_PER_DOCUMENT}")
-    return members.join(sizes, "doc_id").select("pivot", "doc_id", load.alias("load"))
+    return members.join(sizes, "doc_id").withColumn("load", load)
 
 
 def _block(n_blocks: Column | str, draw: int) -> Column:
@@ -101,11 +102,28 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
-def _remaining_tiles(members: DataFrame, components: DataFrame, block_documents: int) -> DataFrame:
+def _within_reach(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that have few enough shingles of their own to be linked with another member at all.
+
+    The smaller set of a link must share still more, and ``can_lead`` marks those that do. This settles,
+    without any comparison, a family of texts that have only a long template in common.
+    """
+    texts = docs.join(broadcast_if_small(members), "doc_id", "semi")
+    whole_sets = _sketch(texts, similarity._replace(sketch_size=sys.maxsize))
+    holders = whole_sets.select("doc_id", F.explode("sketch").alias("value")).groupBy("value")
+    lone = holders.agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
+    percent, size = similarity.percent, F.col("n_shingles")
+    shared = size - F.expr("IF(n_rows = 1, zeroifnull(count), 0)")
+    reaching = members.join(lone.groupBy("doc_id").count(), "doc_id", "left").where(100 * shared >= percent * size)
+    return reaching.withColumn("can_lead", (100 + percent) * shared >= 2 * percent * size)
+
+
+def _remaining_tiles(labelled: DataFrame, block_documents: int) -> DataFrame:
     """Tiles in which each member outside its neighbourhood's largest component meets every other member."""
-    labelled = _with_component(members, components)
-    loads = labelled.groupBy("pivot", "component_id").agg(F.sum("load").alias("load"))
+    can_lead = F.bool_or("can_lead").alias("can_lead")
+    loads = labelled.groupBy("pivot", "component_id").agg(F.sum("load").alias("load"), can_lead)
     shapes = loads.groupBy("pivot").agg(
+        can_lead,
         F.max(F.struct("load", "component_id"))["component_id"].alias("largest"),
         F.ceil((F.sum("load") - F.max("load")) / block_documents).alias("n_outer"),
         F.ceil(F.max("load") / block_documents).alias("n_inner"),
@@ -113,7 +131,7 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, block_documents:
     is_inner, n_outer = F.col("component_id") == F.col("largest"), F.col("n_outer")
     block = F.when(is_inner, n_outer + _block("n_inner", 0)).otherwise(_block(n_outer, 0))
     n_partners = F.when(is_inner, n_outer).otherwise(n_outer + F.col("n_inner"))
-    met = join_aggregate(labelled, shapes.where(n_outer > 0), "pivot").select(
+    met = join_aggregate(labelled, shapes.where("can_lead AND n_outer > 0"), "pivot").select(
         "*", block.alias("block"), F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner")
     )
     return met.selectExpr(
@@ -158,7 +176,11 @@ def _components(
         return connected_components(known.union(_verified_links(docs, tiles, similarity)), scratch)
 
     components = connect(copies.select("doc_id", "original"), scratch.store(_first_tiles(members), "tiles"))
-    tiles = scratch.store(_remaining_tiles(members.where("n_blocks > 1"), components, block_documents), "tiles")
+    crowded = scratch.store(_with_component(members.where("n_blocks > 1"), components), "large-neighbourhoods")
+    if crowded.isEmpty():
+        return components
+    reaching = scratch.store(_within_reach(docs, crowded, similarity), "large-neighbourhoods")
+    tiles = scratch.store(_remaining_tiles(reaching, block_documents), "tiles")
     return components if tiles.isEmpty() else connect(components, tiles)
 
 

@@ -88,6 +88,19 @@ def test_a_shared_passage_puts_no_document_into_a_list(spark):
     assert near_duplicates._inverted_lists(sketches, Similarity()).isEmpty()
 
 
+def test_a_large_family_with_only_a_template_in_common_is_not_compared_pair_by_pair(spark, monkeypatch):
+    n_tiled, verify = [], near_duplicates._verified_links
+
+    def counting(docs, tiles, similarity):
+        n_tiled.append(tiles.count())
+        return verify(docs, tiles, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_verified_links", counting)
+    docs = documents(spark, [(n, f"{prose(0, 360)} {prose(n, 60)}") for n in range(1, 301)])
+    assert group_near_duplicates(docs, block_documents=10).where("doc_id != component_id").isEmpty()
+    assert len(n_tiled) == 1 and 300 < n_tiled[0] < 3000
+
+
 def test_one_row_of_each_group_of_odd_rows_stays(spark, odd_rows):
     copies = [(20, "ONE two three\n\nFOUR "), (21, "echo " * 9), (22, None), (23, "ä"), (24, "Ä"), (3, "one, longer")]
     docs = with_clashing_columns(documents(spark, [*odd_rows, *copies, odd_rows[-1]]))
