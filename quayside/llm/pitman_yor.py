@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from quayside.llm.packets import Columns, deliver, only, pack, packet_schema
 from quayside.llm.seating import draw_restaurant_pulls, draw_tables
 from quayside.llm.text import chain_hashes, split_words, text_blocks
+from quayside.session import overridden
 from quayside.sources import files
 from quayside.sources.tables import write_table
 from quayside.workspace import Scratch, materialize, scratch_space
@@ -249,7 +250,9 @@ class _Grid(NamedTuple):
 
 def _as_rows(packets: DataFrame, purpose: str) -> DataFrame:
     entries = packets.select(F.posexplode("key").alias("place", "key"), "count", "weight")
-    return materialize(entries.selectExpr("key", "count[place] AS count", "weight[place] AS weight"), purpose)
+    # The keys of a cell or stripe rise, and this version of Parquet stores only their differences.
+    with overridden(packets.sparkSession, {"parquet.writer.version": "v2"}):
+        return materialize(entries.selectExpr("key", "count[place] AS count", "weight[place] AS weight"), purpose)
 
 
 def _run_sweeps(
@@ -301,9 +304,11 @@ def fit_bigram_model(docs: DataFrame, sampling: Sampling = Sampling(), cell_byte
 
         entries = partial(packet_schema, key="bigint", count="bigint")
         words = deliver(partial(grid.word_weights, outcomes), entries(weight="double"), vocabulary, *masses)
+        words = _as_rows(words, "model-words")
+        scratch.release(vocabulary)
+
         factor_schema = packet_schema(key="bigint", **{f"factor_{number}": "float" for number in range(len(masses))})
         factors = deliver(partial(grid.send_factors, outcomes), factor_schema, only(counted, "key", "cell"), *masses)
         cells = only(counted, "lone_pair"), repeated, scratch.store(factors, "factors"), *pulls
-        pairs = deliver(partial(grid.pair_weights, starts), entries(weight="float"), *cells)
-        tables = _as_rows(words, "model-words"), _as_rows(pairs, "model-pairs")
-    return BigramModel(*tables, _unknown_weight(outcomes, sampling), n_tokens, n_words)
+        pairs = _as_rows(deliver(partial(grid.pair_weights, starts), entries(weight="float"), *cells), "model-pairs")
+    return BigramModel(words, pairs, _unknown_weight(outcomes, sampling), n_tokens, n_words)
