@@ -70,7 +70,8 @@ class _Lookup:
         sums = {name: np.bincount(rows, frequent[name][entries], len(texts)) for name in self.weights}
         yield from self._message(pack(address, row=places, **sums), kind=_SUMS, block=block)
         documents = {"place": places, "doc_id": texts["doc_id"], "text_hash": texts["text_hash"], "n_keys": n_keys}
-        yield from self._message(pa.table(documents), address=address, kind=_DOCUMENTS, block=block)
+        scattered = pa.table({"address": (address + places) % self.n_buckets, **documents})
+        yield from self._message(scattered, kind=_DOCUMENTS, block=block)
 
     def _answer(self, entries: Columns, packets: pa.RecordBatch) -> list[pa.RecordBatch]:
         occurrences = packets["key"].flatten().to_numpy()
