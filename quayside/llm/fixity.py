@@ -1,7 +1,7 @@
 """Audit replicas of WARC files with Merkle trees.
 
 Each replica is hashed once, where it lies. A leaf covers the records that start in one fixed range of
-offsets, and each node above covers ``FAN_OUT`` neighbouring ranges, so the same node stands for the
+offsets, and each node above covers a fixed number of such ranges, so the same node stands for the
 same bytes in every replica. An audit compares the roots and opens only the branches that differ.
 """
 
@@ -13,15 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.ratios import quotient
-from quayside.llm.warc import read_segments
+from quayside.llm.warc import RANGE_BYTES, read_segments
 from quayside.operators.lookup import broadcast_if_small
 from quayside.sources.tables import write_table
 from quayside.workspace import materialize, scratch_space
 
-# The shape of every tree. A root covers 2 GiB, the largest file that Spark reads whole.
-LEAF_BYTES = 64 * 1024
-FAN_OUT = 32
-ROOT_LEVEL = 3
+# The shape of every tree: the bytes of a leaf, then the children of a node on each level. A root covers 64 TiB.
+SPANS = (64 * 1024, 32, 32, 1 << 20)
+ROOT_LEVEL = len(SPANS) - 1
 
 _NODES = "archive string, node bigint, sha256 string, level int"
 
@@ -40,22 +39,25 @@ class FixityIndex(NamedTuple):
         return self.nodes.where(F.col("level") == number).drop("level")
 
 
-def _parents(children: DataFrame, place: str, span: int, level: int) -> DataFrame:
+def _parents(children: DataFrame, place: str, level: int) -> DataFrame:
     """Hash children in the order of their places. The level is hashed too, so no leaf can pass for a branch."""
     in_order = F.sort_array(F.collect_list(F.struct(place, "sha256")))
     entries = F.transform(in_order, lambda child: F.concat_ws(":", child[place], child["sha256"]))
-    return children.groupBy("archive", quotient(place, span).alias("node")).agg(
+    return children.groupBy("archive", quotient(place, SPANS[level]).alias("node")).agg(
         F.sha2(F.concat_ws(" ", F.lit(level), entries), 256).alias("sha256"), F.lit(level).alias("level")
     )
 
 
-def index_replica(spark: SparkSession, folder: str, path: str) -> FixityIndex:
-    """Hash the WARC files of a folder and store their trees at a new path. An empty file counts as absent."""
-    segments = write_table(read_segments(spark, folder), f"{path}/segments")
-    # A file is of bounded size, so one shuffle by file serves all levels.
-    levels = [_parents(segments.repartition("archive"), "offset", LEAF_BYTES, 0)]
+def index_replica(spark: SparkSession, folder: str, path: str, range_bytes: int = RANGE_BYTES) -> FixityIndex:
+    """Hash the WARC files of a folder and store their trees at a new path. An empty file counts as absent.
+
+    A task reads ``range_bytes`` of a file. Unreadable bytes are cut there, so give all replicas the same value.
+    """
+    with scratch_space(spark) as scratch:
+        segments = write_table(read_segments(spark, folder, scratch, range_bytes), f"{path}/segments")
+    levels = [_parents(segments, "offset", 0)]
     for level in range(1, ROOT_LEVEL + 1):
-        levels.append(_parents(levels[-1], "node", FAN_OUT, level))
+        levels.append(_parents(levels[-1], "node", level))
     return FixityIndex(segments, write_table(reduce(DataFrame.union, levels), f"{path}/nodes", partition_by=["level"]))
 
 
@@ -95,16 +97,17 @@ def audit(trusted: FixityIndex, replica: FixityIndex) -> DataFrame:
     Any other gives a row per segment that is ``altered`` in place, ``missing``, ``unexpected``, or
     unchanged but ``moved`` by a loss or gain of bytes before it. Equal records are paired in file order.
     """
+    indexes = trusted, replica
     with scratch_space(trusted.nodes.sparkSession) as scratch:
         compared = roots = _side_by_side(trusted.level(ROOT_LEVEL), replica.level(ROOT_LEVEL), ["archive", "node"])
         for level in reversed(range(ROOT_LEVEL + 1)):
             differing = compared.where(~_agree()).select("archive", "node")
             suspects = broadcast_if_small(scratch.store(differing, "suspects"))
             if level:
-                children = (_below(index.level(level - 1), "node", FAN_OUT, suspects) for index in (trusted, replica))
+                children = (_below(index.level(level - 1), "node", SPANS[level], suspects) for index in indexes)
                 compared = _side_by_side(*children, ["archive", "node"])
 
-        segments = (_below(index.segments, "offset", LEAF_BYTES, suspects) for index in (trusted, replica))
+        segments = (_below(index.segments, "offset", SPANS[0], suspects) for index in indexes)
         finding = (
             F.when(F.isnull("found"), "missing")
             .when(F.isnull("expected"), "unexpected")

@@ -1,4 +1,4 @@
-"""Write and read WARC files (ISO 28500), one file per task."""
+"""Write WARC files (ISO 28500), and read them in ranges of offsets, so that many tasks share a large one."""
 
 import base64
 import gzip
@@ -15,18 +15,22 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from quayside.operators.lookup import broadcast_if_small
 from quayside.sources import files
-from quayside.workspace import materialize
+from quayside.workspace import Scratch, materialize
 
 ARCHIVE_BYTES = 8 << 20
+RANGE_BYTES = 16 << 20
 
 _BLANK_LINE = b"\r\n\r\n"
 _RECORD_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+_RECORD_START_BYTES = 10
 _MAX_HEADER_BYTES = 1 << 20
+_FETCH_BYTES = 1 << 20
 _GZIP_FORMAT = zlib.MAX_WBITS | 16
 _FEED_BYTES = 8192
 # About what the WARC header adds to a page.
@@ -37,6 +41,7 @@ _URI_MARKS = "!#$%&'()*+,-./:;=?@[]_~"
 _SEGMENTS = pa.schema(
     {
         "archive": pa.string(),
+        "range_start": pa.int64(),
         "offset": pa.int64(),
         "length": pa.int64(),
         "sha256": pa.string(),
@@ -112,24 +117,43 @@ class Segment(NamedTuple):
     fields: dict[str, str]
 
 
-def _header(data: bytes, start: int) -> Segment | None:
-    """The record that the header at ``start`` announces."""
-    header_end = data.find(_BLANK_LINE, start, start + _MAX_HEADER_BYTES)
-    if header_end < 0 or not data.startswith(b"WARC/", start):
+class _FileBytes:
+    """An open file that is sliced like bytes. Only the stretch that was fetched last is held."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size, self._start, self._held = file, file.size(), 0, b""
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, part: slice) -> bytes:
+        start, stop, _ = part.indices(self._size)
+        if start >= stop:
+            return b""
+        if start < self._start or stop > self._start + len(self._held):
+            self._start, self._held = start, self._file.read_at(max(stop - start, _FETCH_BYTES), start)
+        return self._held[start - self._start : stop - self._start]
+
+
+def _header(head: bytes, start: int) -> Segment | None:
+    """The record that is announced by ``head``, the first bytes from ``start``."""
+    header_end = head.find(_BLANK_LINE)
+    if header_end < 0 or not head.startswith(b"WARC/"):
         return None
-    lines = (line.partition(":") for line in data[start:header_end].decode(errors="replace").split("\r\n")[1:])
+    lines = (line.partition(":") for line in head[:header_end].decode(errors="replace").split("\r\n")[1:])
     fields = {name.lower(): value.strip() for name, _, value in lines}
     if not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
         return None
-    return Segment(start, header_end + int(fields["content-length"]) + 2 * len(_BLANK_LINE), fields)
+    return Segment(start, start + header_end + int(fields["content-length"]) + 2 * len(_BLANK_LINE), fields)
 
 
-def _plain_record(data: bytes, start: int) -> Segment | None:
-    record = _header(data, start)
+def _plain_record(data: bytes | _FileBytes, start: int) -> Segment | None:
+    head = data[start : start + _FEED_BYTES]
+    record = _header(head if _BLANK_LINE in head else data[start : start + _MAX_HEADER_BYTES], start)
     return record if record and data[record.end - len(_BLANK_LINE) : record.end] == _BLANK_LINE else None
 
 
-def _gzip_record(data: bytes, start: int) -> Segment | None:
+def _gzip_record(data: bytes | _FileBytes, start: int) -> Segment | None:
     """The record in the gzip member at ``start``. Only its header is kept, however far it inflates."""
     inflater, head, inflated, fed = zlib.decompressobj(_GZIP_FORMAT), b"", 0, start
     while not inflater.eof and fed < len(data):
@@ -146,51 +170,87 @@ def _gzip_record(data: bytes, start: int) -> Segment | None:
     return Segment(start, fed - len(inflater.unused_data), record.fields)
 
 
-def split_archive(data: bytes) -> Iterator[Segment]:
-    """Cut a file into segments that cover every byte once. After damage, reading resumes at the next record."""
-    covered = search_from = 0
-    while found := _RECORD_START.search(data, search_from):
+def split_archive(data: bytes | _FileBytes, start: int = 0, stop: int | None = None) -> Iterator[Segment]:
+    """Cut a file, or a range of it, into segments that cover every byte once.
+
+    A record that starts in the range is read to its end. After damage, reading resumes at the next record.
+    """
+    stop = len(data) if stop is None else stop
+    stretch = data[start : stop + _RECORD_START_BYTES]
+    covered = search_from = start
+    while (found := _RECORD_START.search(stretch, search_from - start)) and start + found.start() < stop:
         read = _plain_record if found[0].startswith(b"WARC") else _gzip_record
-        record = read(data, found.start())
+        record = read(data, start + found.start())
         if record is None:
-            search_from = found.end()
+            search_from = start + found.end()
             continue
         if covered < record.start:
             yield Segment(covered, record.start, {})
         yield record
         covered = search_from = record.end
-    if covered < len(data):
-        yield Segment(covered, len(data), {})
-
-
-def _hash_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for name, content in zip(batch["archive"].to_pylist(), batch["content"]):
-            data = content.as_py()
-            rows = [
-                {
-                    "archive": name,
-                    "offset": start,
-                    "length": end - start,
-                    "sha256": hashlib.sha256(memoryview(data)[start:end]).hexdigest(),
-                    "readable": bool(fields),
-                    "record_id": fields.get("warc-record-id"),
-                    "target_uri": fields.get("warc-target-uri"),
-                }
-                for start, end, fields in split_archive(data)
-            ]
+    if covered < stop:
+        yield Segment(covered, stop, {})
+
+
+def _sha256(data: _FileBytes, start: int, end: int) -> str:
+    digest = hashlib.sha256()
+    for place in range(start, end, _FETCH_BYTES):
+        digest.update(data[place : min(place + _FETCH_BYTES, end)])
+    return digest.hexdigest()
+
+
+def _hash_ranges(ranges: DataFrame, folder_uri: str) -> DataFrame:
+    """The segments that start in each range, which is given as a file's name, a start and a stop."""
+
+    def hash_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = FileSystem.from_uri(folder_uri)
+        for name, first, stop in (row for batch in batches for row in zip(*batch.to_pydict().values())):
+            with store.open_input_file(f"{path}/{name}") as file:
+                data = _FileBytes(file)
+                rows = [
+                    {
+                        "archive": name,
+                        "range_start": first,
+                        "offset": start,
+                        "length": end - start,
+                        "sha256": _sha256(data, start, end),
+                        "readable": bool(fields),
+                        "record_id": fields.get("warc-record-id"),
+                        "target_uri": fields.get("warc-target-uri"),
+                    }
+                    for start, end, fields in split_archive(data, first, stop)
+                ]
             yield pa.RecordBatch.from_pylist(rows, _SEGMENTS)
 
+    return ranges.mapInArrow(hash_segments, from_arrow_schema(_SEGMENTS))
+
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The name and ``content`` of each WARC file directly inside a folder. Spark reads files of up to 2 GB."""
-    found = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
-    return found.select(F.col("_metadata.file_name").alias("archive"), "content")
+def _ranges(spark: SparkSession, folder: str, range_bytes: int) -> DataFrame:
+    """The ranges of all WARC files directly inside a folder, dealt to about one task each."""
+    listing = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}").where("length > 0")
+    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes)))
+    ranges = listing.select(F.substring_index("path", "/", -1).alias("archive"), starts.alias("start"), "length")
+    ranges = ranges.select("archive", "start", F.least(F.col("start") + range_bytes, "length").alias("stop"))
+    return ranges.repartition(max(ranges.count(), 1), "archive", "start")
 
 
-def read_segments(spark: SparkSession, folder: str) -> DataFrame:
+def read_segments(spark: SparkSession, folder: str, scratch: Scratch, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """The place and SHA-256 of every record in a folder's plain or record-wise gzipped WARC files.
 
-    Bytes between readable records form rows of their own, so any change to a file changes some row.
+    Bytes between readable records form rows of their own, which end at the latest where their range does.
+    So any change to a file changes some row. A task holds ``range_bytes``, however large a file or record is.
+
+    A range cannot know whether it begins inside a record. It is read as if it did not, and whatever the
+    records of earlier ranges turn out to cover is taken away afterwards.
     """
-    return read_archives(spark, folder).mapInArrow(_hash_segments, from_arrow_schema(_SEGMENTS))
+    uri = files.arrow_uri(spark, folder)
+    found = scratch.store(_hash_ranges(_ranges(spark, folder, range_bytes), uri), "segments")
+    offset, end, covered = F.col("offset"), F.col("offset") + F.col("length"), F.col("covered")
+
+    earlier = Window.partitionBy("archive").orderBy("range_start").rowsBetween(Window.unboundedPreceding, -1)
+    reaches = found.groupBy("archive", "range_start").agg(F.max(end).alias("reach"))
+    reaches = reaches.select("archive", "range_start", F.zeroifnull(F.max("reach").over(earlier)).alias("covered"))
+    placed = found.join(broadcast_if_small(scratch.store(reaches, "reaches")), ["archive", "range_start"])
+
+    remainders = placed.where((offset < covered) & (covered < end)).select("archive", covered, end.alias("stop"))
+    return placed.where(offset >= covered).drop("covered").union(_hash_ranges(remainders, uri)).drop("range_start")

@@ -1,6 +1,7 @@
 """WARC files and the audit of their replicas. All pages, and all damage to the files, are made up for the tests."""
 
 import gzip
+import hashlib
 import shutil
 from datetime import UTC, datetime
 from itertools import pairwise
@@ -11,7 +12,8 @@ from hypothesis import strategies as st
 
 from quayside.llm import fixity
 from quayside.llm.fixity import FixityIndex, audit, index_replica
-from quayside.llm.warc import page_record, split_archive, write_archives
+from quayside.llm.warc import page_record, read_segments, split_archive, write_archives
+from quayside.workspace import scratch_space
 from tests.llm.corpus import odd_texts, prose, with_clashing_columns
 from tests.support import records
 
@@ -59,6 +61,42 @@ def test_segments_cover_every_byte_whatever_the_damage(zipped, start, lost, inse
     assert damaged[segments[-1].start :] == parts[-1] and segments[-1].fields
 
 
+@pytest.mark.parametrize("range_bytes", [1009, 4096])
+def test_ranges_find_the_records_of_one_reading_and_cover_every_byte_once(spark, tmp_path, range_bytes):
+    nested = page_record(7, "https://example.org/nested", b"".join(map(record, range(8))).decode(), CAPTURED_AT)
+    parts = [record(0), record(1, 900), record(2), nested, record(3), record(4), record(5, 400), record(6)]
+    archives = {"plain 100%.warc": parts, "zipped.warc.gz": [gzip.compress(part, 0) for part in parts]}
+    for name, members in archives.items():
+        # Junk follows a record that runs over several ranges, and the last record is cut off.
+        archives[name] = b"".join([*members[:2], b"junk" * 300, *members[2:]])[:-20]
+        (tmp_path / name).write_bytes(archives[name])
+
+    with scratch_space(spark) as scratch:
+        found = read_segments(spark, str(tmp_path), scratch, range_bytes).collect()
+    for name, data in archives.items():
+        rows = sorted((row.offset, row.offset + row.length, row) for row in found if row.archive == name)
+        assert [start for start, _, _ in rows] + [len(data)] == [0] + [end for _, end, _ in rows]
+        assert all(row.sha256 == hashlib.sha256(data[start:end]).hexdigest() for start, end, row in rows)
+        readable = [(start, end) for start, end, row in rows if row.readable]
+        assert len(readable) == 7 and readable == [(start, end) for start, end, fields in split_archive(data) if fields]
+
+
+def test_damage_is_located_beyond_the_first_two_gibibytes_of_a_file(spark, tmp_path):
+    n_zeros, last = 2**31 + 5, record(1)
+    header = f"WARC/1.1\r\nContent-Length: {n_zeros}\r\n\r\n".encode()
+    indexes = []
+    for name, ending in {"trusted": last, "copy": last[:-10] + b"X" + last[-9:]}.items():
+        (tmp_path / name).mkdir()
+        # The zeros of the first record are a hole in the file, which takes no room on disk.
+        with open(tmp_path / name / "huge.warc", "wb") as file:
+            file.write(header)
+            file.seek(len(header) + n_zeros)
+            file.write(b"\r\n\r\n" + ending)
+        indexes.append(index_replica(spark, str(tmp_path / name), f"{tmp_path}/{name}-index", range_bytes=64 << 20))
+    (found,) = audit(*indexes).collect()
+    assert (found.finding, found.found_offset) == ("altered", len(header) + n_zeros + 4)
+
+
 def test_the_audit_names_each_kind_of_damage(spark, tmp_path):
     a, b, c, d = map(record, range(4))
     changed = b[:-10] + b"X" + b[-9:]
