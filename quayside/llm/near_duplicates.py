@@ -7,10 +7,13 @@
 3. Lists with the same first document merge into a neighbourhood, which is cut into tiles of bounded
    size. In a tile, union sketches estimate similarities and the full sets verify them.
 4. Tiles return only the links that connect something new, and the components of those are the groups.
+5. Where a large neighbourhood is left with several components, the shingles that they have in common
+   bound each member's similarity. Only members that could still be linked meet in further tiles.
 """
 
 import sys
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,8 @@ BLOCK_DOCUMENTS = 400
 
 # A document with this many shingles counts for one more when blocks are filled.
 _SHINGLES_PER_DOCUMENT = 2000
+# Kinds of members are numbered: outer leader, inner leader, outer follower, inner follower. These must meet each.
+_PARTNER_KINDS = [[0, 1, 2, 3], [0, 2], [0, 1], [0]]
 _SKETCHES = "doc_id bigint, n_shingles bigint, digest binary, sketch array<bigint>"
 
 
@@ -102,37 +107,51 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
-def _within_reach(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that have few enough shingles of their own to be linked with another member at all.
+def _across_components(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that occur in more than one component."""
+    is_split = F.min("component_id") != F.max("component_id")
+    return rows.groupBy(key).agg(is_split.alias("is_split")).where("is_split").select(key)
+
+
+def _large_components(members: DataFrame, block_documents: int) -> DataFrame:
+    """Each neighbourhood's largest component, marked ``is_largest``, and any others that overflow a block."""
+    loads = members.groupBy("pivot", "component_id").agg(F.sum("load").alias("load"))
+    largest = loads.groupBy("pivot").agg(F.max(F.struct("load", "component_id"))["component_id"].alias("largest"))
+    marked = join_aggregate(loads, largest, "pivot").withColumn("is_largest", F.expr("component_id = largest"))
+    return marked.where(F.col("is_largest") | (F.col("load") > block_documents)).drop("load", "largest")
+
+
+def _within_reach(docs: DataFrame, members: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """The members that share enough shingles with other components to be linked with one of them at all.
 
     The smaller set of a link must share still more, and ``can_lead`` marks those that do. This settles,
-    without any comparison, a family of texts that have only a long template in common.
+    without any comparison, texts and whole groups of near copies that have only a long template in common.
     """
-    texts = docs.join(broadcast_if_small(members), "doc_id", "semi")
-    whole_sets = _sketch(texts, similarity._replace(sketch_size=sys.maxsize))
-    holders = whole_sets.select("doc_id", F.explode("sketch").alias("value")).groupBy("value")
-    lone = holders.agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
+    labels = broadcast_if_small(scratch.store(members.select("doc_id", "component_id").distinct(), "labels"))
+    whole_sets = _sketch(docs.join(labels, "doc_id", "semi"), similarity._replace(sketch_size=sys.maxsize))
+    shingles = whole_sets.join(labels, "doc_id").select("doc_id", "component_id", F.explode("sketch").alias("value"))
+    common = scratch.store(_across_components(shingles, "value"), "common-shingles")
+    counts = shingles.join(broadcast_if_small(common), "value").groupBy("doc_id").count()
+
     percent, size = similarity.percent, F.col("n_shingles")
-    shared = size - F.expr("IF(n_rows = 1, zeroifnull(count), 0)")
-    reaching = members.join(lone.groupBy("doc_id").count(), "doc_id", "left").where(100 * shared >= percent * size)
-    return reaching.withColumn("can_lead", (100 + percent) * shared >= 2 * percent * size)
-
-
-def _remaining_tiles(labelled: DataFrame, block_documents: int) -> DataFrame:
-    """Tiles in which each member outside its neighbourhood's largest component meets every other member."""
-    can_lead = F.bool_or("can_lead").alias("can_lead")
-    loads = labelled.groupBy("pivot", "component_id").agg(F.sum("load").alias("load"), can_lead)
-    shapes = loads.groupBy("pivot").agg(
-        can_lead,
-        F.max(F.struct("load", "component_id"))["component_id"].alias("largest"),
-        F.ceil((F.sum("load") - F.max("load")) / block_documents).alias("n_outer"),
-        F.ceil(F.max("load") / block_documents).alias("n_inner"),
-    )
-    is_inner, n_outer = F.col("component_id") == F.col("largest"), F.col("n_outer")
-    block = F.when(is_inner, n_outer + _block("n_inner", 0)).otherwise(_block(n_outer, 0))
-    n_partners = F.when(is_inner, n_outer).otherwise(n_outer + F.col("n_inner"))
-    met = join_aggregate(labelled, shapes.where("can_lead AND n_outer > 0"), "pivot").select(
-        "*", block.alias("block"), F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner")
+    shared = F.expr("IF(n_rows = 1, zeroifnull(count), n_shingles)")
+    reaching = members.join(counts, "doc_id", "left").where(100 * shared >= percent * size)
+    return scratch.store(reaching.withColumn("can_lead", (100 + percent) * shared >= 2 * percent * size), "reaching")
+
+
+def _remaining_tiles(members: DataFrame, is_inner: Column, block_documents: int) -> DataFrame:
+    """Tiles in which two members of a neighbourhood meet, unless both are inner ones or neither can lead."""
+    kind, other, bounds = F.col("kind"), F.col("other"), F.col("bounds")
+    members = members.withColumn("kind", 2 * (~F.col("can_lead")).cast("int") + is_inner.cast("int"))
+    loads = (F.sum(F.when(kind == number, F.col("load")).otherwise(0)) for number in range(len(_PARTNER_KINDS)))
+    first_blocks = accumulate((F.ceil(load / block_documents) for load in loads), initial=F.lit(0))
+    shapes = members.groupBy("pivot").agg(F.array(*first_blocks).alias("bounds"))
+    met = (
+        join_aggregate(members, shapes, "pivot")
+        .withColumn("block", bounds[kind] + _block(bounds[kind + 1] - bounds[kind], 0))
+        .withColumn("other", F.explode(F.lit(_PARTNER_KINDS)[kind]))
+        .where(bounds[other] < bounds[other + 1])
+        .withColumn("partner", F.explode(F.sequence(bounds[other], bounds[other + 1] - 1)))
     )
     return met.selectExpr(
         "pivot",
@@ -179,9 +198,21 @@ def _components(
     crowded = scratch.store(_with_component(members.where("n_blocks > 1"), components), "large-neighbourhoods")
     if crowded.isEmpty():
         return components
-    reaching = scratch.store(_within_reach(docs, crowded, similarity), "large-neighbourhoods")
-    tiles = scratch.store(_remaining_tiles(reaching, block_documents), "tiles")
-    return components if tiles.isEmpty() else connect(components, tiles)
+    large = scratch.store(_large_components(crowded, block_documents), "large-components")
+    crowded = crowded.join(broadcast_if_small(large), ["pivot", "component_id"], "left")
+    is_large = F.col("is_largest").isNotNull()
+
+    # Small components meet all others first. Large ones then meet among themselves, where the stray texts
+    # around each no longer make all its shingles look shared.
+    for rivals, is_inner in ((crowded, is_large), (crowded.where(is_large), F.col("is_largest"))):
+        rivals = scratch.store(join_aggregate(rivals, _across_components(rivals, "pivot"), "pivot"), "rivals")
+        if rivals.isEmpty():
+            break
+        reaching = _within_reach(docs, rivals, similarity, scratch)
+        tiles = scratch.store(_remaining_tiles(reaching, is_inner, block_documents), "tiles")
+        if not tiles.isEmpty():
+            components = connect(components, tiles)
+    return components
 
 
 def group_near_duplicates(

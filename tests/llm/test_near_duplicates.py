@@ -88,19 +88,55 @@ def test_a_shared_passage_puts_no_document_into_a_list(spark):
     assert near_duplicates._inverted_lists(sketches, Similarity()).isEmpty()
 
 
-def test_a_large_family_with_only_a_template_in_common_is_not_compared_pair_by_pair(spark, monkeypatch):
-    n_tiled, verify = [], near_duplicates._verified_links
+@pytest.fixture
+def n_tiled(monkeypatch):
+    """How many texts each round of comparisons put into tiles."""
+    counts, verify = [], near_duplicates._verified_links
 
     def counting(docs, tiles, similarity):
-        n_tiled.append(tiles.count())
+        counts.append(tiles.count())
         return verify(docs, tiles, similarity)
 
     monkeypatch.setattr(near_duplicates, "_verified_links", counting)
+    return counts
+
+
+def test_a_large_family_with_only_a_template_in_common_is_not_compared_pair_by_pair(spark, n_tiled):
     docs = documents(spark, [(n, f"{prose(0, 360)} {prose(n, 60)}") for n in range(1, 301)])
     assert group_near_duplicates(docs, block_documents=10).where("doc_id != component_id").isEmpty()
     assert len(n_tiled) == 1 and 300 < n_tiled[0] < 3000
 
 
+def two_versions_with_strays() -> list[str]:
+    rng, versions = random.Random(2), [f"{prose(0, 240)} {prose(n, 60)}" for n in (1, 2)]
+    return [edited(version, n_edits, rng) for version in versions for n_edits in [1] * 300 + [9] * 3]
+
+
+def pairs_on_one_template() -> list[str]:
+    pages = [f"{prose(0, 360)} {prose(n, 60)}" for n in range(1, 301)]
+    return [*pages, *(f"{page} Seen again." for page in pages), prose(0, 324)]
+
+
+@pytest.mark.parametrize("texts", [two_versions_with_strays, pairs_on_one_template])
+def test_similar_groups_of_near_copies_are_told_apart_in_linear_work(spark, n_tiled, texts):
+    rows = list(enumerate(texts()))
+    groups = group_near_duplicates(documents(spark, rows), block_documents=10)
+    assert_same_rows(groups.drop("n_rows"), plain_groups(rows, 80))
+    assert sum(n_tiled[1:]) <= n_tiled[0]
+
+
+def test_members_meet_unless_both_are_inner_or_neither_leads(spark):
+    rows = [(n % 2, n, n, 1, n % 3 == 0, n % 5 < 2) for n in range(60)] + [(2, 60, 60, 1, False, True)]
+    members = spark.createDataFrame(rows, ["pivot", "doc_id", "component_id", "load", "can_lead", "is_inner"])
+    tiles = near_duplicates._remaining_tiles(members, members["is_inner"], 4).orderBy("doc_id").collect()
+    met = [(a.doc_id, b.doc_id) for a, b in combinations(tiles, 2) if a[:3] == b[:3] and a.side != b.side]
+    assert sorted(met) == [
+        (a.doc_id, b.doc_id)
+        for a, b in combinations(members.collect(), 2)
+        if a.pivot == b.pivot and (a.can_lead or b.can_lead) and not (a.is_inner and b.is_inner)
+    ]
+
+
 def test_one_row_of_each_group_of_odd_rows_stays(spark, odd_rows):
     copies = [(20, "ONE two three\n\nFOUR "), (21, "echo " * 9), (22, None), (23, "ä"), (24, "Ä"), (3, "one, longer")]
     docs = with_clashing_columns(documents(spark, [*odd_rows, *copies, odd_rows[-1]]))
