@@ -1,15 +1,18 @@
 """Turn documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
+import string
 from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from quayside.llm.ragged import bounds_of, expand_ranges
 from quayside.llm.text import split_words, text_blocks, utf8_bytes
@@ -17,16 +20,28 @@ from quayside.llm.text import split_words, text_blocks, utf8_bytes
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_MAX_REMEMBERED_BYTES = 48 << 20
+# A task remembers this many stems. Later ones are encoded anew in each block.
+_MAX_KNOWN_STEMS = 400_000
+_BLOCK_BYTES = 8 << 20
 # The tokenizer holds several hundred bytes per token until its results are read.
 _TEXTS_PER_CALL = 256
+# A short run of Latin-1 letters. Normalising leaves these alone, and each has one lower-case form.
+_STEM = "^[A-Za-zÀ-ÖØ-öø-ÿ]{1,40}$"
+# A text on which a tokenizer shows whether it can be applied word by word.
+_PROBE = "The  QUAYSIDE, it's\n12 tons... Ärger?!"
 
 
-def _as_bytes(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(bounds_of(sizes) * ID_TYPE.itemsize), pa.py_buffer(ids)]
+def _as_bytes(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds_of(sizes) * values.itemsize), pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)
 
 
+def _without_start(texts: pa.Array, n_bytes: np.ndarray) -> pa.Array:
+    data, bounds = utf8_bytes(texts)
+    _, places = expand_ranges(bounds[:-1] + n_bytes, bounds[1:])
+    return _as_bytes(data[places], np.diff(bounds) - n_bytes)
+
+
 class _Encoder:
     """Encodes blocks of texts within one task, into the ids' bytes and the bounds between the texts."""
 
@@ -36,14 +51,10 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
-
-    def _forget(self) -> None:
-        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def _encode(self, texts: pa.Array) -> pa.Array:
         """The bytes of each text's ids."""
-        raw, ids, sizes = texts.to_numpy(zero_copy_only=False), array("I"), []
+        raw, ids, sizes = texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False), array("I"), []
         for start in range(0, len(raw), _TEXTS_PER_CALL):
             decoded = [text.decode(errors="replace") for text in raw[start : start + _TEXTS_PER_CALL]]
             for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
@@ -51,18 +62,56 @@ class _Encoder:
                 sizes.append(len(encoding))
         return _as_bytes(np.array(ids, ID_TYPE), np.array(sizes))
 
-    def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return utf8_bytes(self._encode(texts.cast(pa.large_binary()).fill_null(b"")))
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return utf8_bytes(self._encode(texts))
+
 
-    def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._known_words.nbytes + self._known_ids.nbytes > _MAX_REMEMBERED_BYTES:
-            self._forget()
+class _WordEncoder(_Encoder):
+    """Gives the same ids by encoding each distinct word once.
+
+    Most words are a stem of letters and perhaps some punctuation. Lower-cased stems need no normalising or
+    splitting, so they go to the tokenizer's model in long strings, whose word ends tell their ids apart.
+    """
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        model = self._tokenizer.model
+        word_end = getattr(model, "end_of_word_suffix", None)
+        if not word_end:
+            raise ValueError("a tokenizer without word ends cannot be applied word by word")
+        self._model_only = Tokenizer(model)
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._model_only.pre_tokenizer = Sequence([WhitespaceSplit(), as_bytes])
+        self._last_ids = np.array([n for token, n in self._model_only.get_vocab().items() if token.endswith(word_end)])
+        self._known_stems, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        if not np.array_equal(self(pa.array([_PROBE]))[0], super().__call__(pa.array([_PROBE]))[0]):
+            raise ValueError("this tokenizer gives other ids when it is applied word by word")
+
+    def _encode_stems(self, stems: pa.Array) -> pa.Array:
+        spellings, ids = stems.to_numpy(zero_copy_only=False).tolist(), array("I")
+        for start in range(0, len(spellings), _TEXTS_PER_CALL):
+            joined = " ".join(spellings[start : start + _TEXTS_PER_CALL])
+            ids.fromlist(self._model_only.encode_batch_fast([joined])[0].ids)
+        ids = np.array(ids, ID_TYPE)
+        return _as_bytes(ids, np.diff(np.flatnonzero(np.isin(ids, self._last_ids)), prepend=-1))
+
+    def _stem_ids(self, stems: pa.Array) -> pa.Array:
+        # Dictionary codes follow first occurrence, so known stems keep their places and common ones come early.
+        merged = pa.concat_arrays([self._known_stems, stems]).dictionary_encode()
+        n_known = len(self._known_stems)
+        ids = pa.concat_arrays([self._known_ids, self._encode_stems(merged.dictionary[n_known:])])
+        self._known_stems, self._known_ids = merged.dictionary[:_MAX_KNOWN_STEMS], ids[:_MAX_KNOWN_STEMS]
+        return ids.take(merged.indices[n_known:])
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts, fold_case=False)
-        # Dictionary codes follow first occurrence, so the known words keep their places.
-        merged = pa.concat_arrays([self._known_words, words.vocabulary]).dictionary_encode()
-        n_known, self._known_words = len(self._known_words), merged.dictionary
-        self._known_ids = pa.concat_arrays([self._known_ids, self._encode(merged.dictionary[n_known:])])
-        data, word_bounds = utf8_bytes(self._known_ids.take(merged.indices[n_known:]).take(words.ids))
+        spellings = words.vocabulary.view(pa.large_string())
+        trimmed = pc.ascii_rtrim(spellings, string.punctuation)
+        stems = pc.if_else(pc.match_substring_regex(trimmed, _STEM), trimmed, None)
+        rests = _without_start(spellings, pc.binary_length(stems).fill_null(0).to_numpy()).dictionary_encode()
+        parts = self._stem_ids(pc.utf8_lower(stems)), self._encode(rests.dictionary).take(rests.indices)
+        ids = pc.binary_join_element_wise(*parts, pa.scalar(b"", pa.large_binary()), null_handling="replace")
+        data, word_bounds = utf8_bytes(ids.take(words.ids))
         return data, word_bounds[words.bounds]
 
 
@@ -84,16 +133,16 @@ def token_pieces(
     ``ids`` as little-endian 32-bit integers. A null or empty text is the end id alone.
 
     ``tokenizer_path`` names a file of the ``tokenizers`` library, which only this process needs to
-    reach. Set ``by_word`` if that tokenizer drops white space and never merges across it: a task then
-    encodes each distinct word once, which gives the same ids in a fraction of the time.
+    reach. Set ``by_word`` if that tokenizer lower-cases, drops white space, parts letters from punctuation
+    and marks word ends: each distinct word is then encoded once, which gives the same ids much sooner.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for block in text_blocks(batches):
-            encoder = encoder or _Encoder(definition.value)
-            data, byte_bounds = (encoder.by_word if by_word else encoder.whole)(block["text"])
+        for block in text_blocks(batches, _BLOCK_BYTES):
+            encoder = encoder or (_WordEncoder if by_word else _Encoder)(definition.value)
+            data, byte_bounds = encoder(block["text"])
             bounds = byte_bounds // ID_TYPE.itemsize
             ids = np.insert(data.view(ID_TYPE), bounds[1:], end_id)
             yield _cut(block["doc_id"], ids, np.diff(bounds) + 1, max_length)

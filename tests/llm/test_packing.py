@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 from quayside.llm import queries
 from quayside.llm.pack_plan import enumerate_patterns, fit_patterns, non_negative_least_squares, plan_sequences
 from quayside.llm.packing import assemble_sequences, pack_pieces
-from quayside.llm.tokenizing import token_pieces
+from quayside.llm.tokenizing import _Encoder, _WordEncoder, token_pieces
 from quayside.workspace import materialize
 from tests.llm.corpus import documents, with_clashing_columns
 from tests.support import records
@@ -78,6 +79,28 @@ def test_patterns_place_most_tokens_of_a_realistic_histogram_with_little_waste()
     assert sum(layout.repeats for layout in plan_sequences(histogram)) < 1.002 * lengths.sum() / 2048
 
 
+@pytest.fixture(scope="module")
+def encoders(tokenizer_dir):
+    definition = Tokenizer.from_file(f"{tokenizer_dir}/word_bpe_49k.json").to_str()
+    return _WordEncoder(definition), _Encoder(definition)
+
+
+FRAGMENTS = [*map(chr, range(256)), *" " * 60, *"İΣẞ\u0301\u0338\u3000中", "'s", "'LL", "<|endoftext|>", "word" * 10]
+MIXED_TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join).map(str.encode)
+
+
+@settings(database=None, deadline=None, max_examples=300)
+@given(st.lists(MIXED_TEXTS | st.binary(), min_size=1))
+def test_encoding_word_by_word_gives_the_ids_of_whole_texts(encoders, texts):
+    by_word, whole = ([part.tolist() for part in encode(pa.array(texts, pa.binary()))] for encode in encoders)
+    assert by_word == whole
+
+
+def test_a_tokenizer_that_merges_across_words_is_not_applied_word_by_word(tokenizer_dir):
+    with pytest.raises(ValueError, match="word by word"):
+        _WordEncoder(Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json").to_str())
+
+
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_odd_rows_round_trip_through_their_sequences(spark, odd_rows, tokenizer_dir, name, by_word):
     path = f"{tokenizer_dir}/{name}"
