@@ -6,6 +6,7 @@ and what earlier slices contribute is added from a table with one row per slice.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -169,6 +170,19 @@ def with_position(
     return _positioned(slices, _slice_starts(slices), order, name)
 
 
+def first_rows(
+    rows: DataFrame,
+    order: Sequence[str],
+    n_rows: int,
+    slicer: Callable[[DataFrame, Sequence[str]], Slices] = slice_by_range,
+) -> DataFrame:
+    """The first ``n_rows`` of the order. Unlike a limit, this does not gather them in one task."""
+    slices = slicer(rows, order)
+    starts = _slice_starts(slices)
+    chosen = slices._replace(rows=slices.rows.where(F.col(SLICE) < bisect_left(starts, n_rows)))
+    return _positioned(chosen, starts, order, "row_position").where(F.col("row_position") < n_rows).drop("row_position")
+
+
 def at_positions(rows: DataFrame, order: Sequence[str], name: str, positions: Iterable[int]) -> DataFrame:
     """The rows at the given positions of the order. Only the slices that hold them are sorted."""
     positions = list(positions)

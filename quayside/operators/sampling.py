@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 
 from quayside.functions.lots import lot
 from quayside.functions.ratios import quotient
-from quayside.operators.ordering import slice_by_lot, with_position
+from quayside.operators.ordering import first_rows, slice_by_lot, with_position
 from quayside.schema import BATCH_SIZE, SEED
 
 
 def sample_exact(rows: DataFrame, size: int, key: Sequence[str], seed: int = SEED) -> DataFrame:
-    """A uniform sample of ``size`` rows without replacement; each task passes on its best only."""
-    return rows.orderBy(lot(key, seed, "sample"), *key).limit(size)
+    """A uniform sample of ``size`` rows without replacement, or all rows if there are fewer. Any size will do."""
+    drawn = rows.withColumn("lot", lot(key, seed, "sample"))
+    return first_rows(drawn, ["lot", *key], size, slice_by_lot).drop("lot")
 
 
 def shuffle_into_batches(
