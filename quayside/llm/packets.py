@@ -3,6 +3,7 @@
 A corpus has nearly as many word pairs as words. Shuffled one by one, each would cost several times its
 own size and far more time than the work done on it. So rows that go to the same ``address`` are packed
 into one Spark row with an array per column, as Spark's own matrix factorisation does with its ratings.
+An array that Spark need not look into is sealed: it travels as bytes, which Spark copies in one piece.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -13,12 +14,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from quayside.llm.ragged import as_lists, run_bounds
 
 Columns = dict[str, np.ndarray]
 
 _MAX_PACKET_ROWS = 1 << 14
+_MAX_PLAIN_NUMBER = 1 << 56
 
 
 def pack(addresses: np.ndarray | int, **columns: np.ndarray) -> pa.Table:
@@ -31,13 +34,47 @@ def pack(addresses: np.ndarray | int, **columns: np.ndarray) -> pa.Table:
     return pa.table({"address": ordered[bounds[:-1]], **lists})
 
 
+def _to_bytes(values: np.ndarray) -> bytes:
+    """The type code, the layout and the bytes of the values, laid out to compress well.
+
+    Hashes stay whole, since they recur whole. Of other numbers all first bytes come first, then all second ones.
+    """
+    layout = "C" if np.abs(values).max() > _MAX_PLAIN_NUMBER else "F"
+    planes = values.view(np.uint8).reshape(-1, values.itemsize)
+    return (values.dtype.char + layout).encode() + planes.ravel(layout).tobytes()
+
+
+def _from_bytes(sealed: bytes) -> np.ndarray:
+    code, layout = sealed[:2].decode()
+    planes = np.frombuffer(sealed, np.uint8, offset=2).reshape(-1, np.dtype(code).itemsize, order=layout)
+    return planes.flatten().view(code)
+
+
+def seal(packets: pa.Table, schema: pa.Schema) -> pa.Table:
+    """The packets with those arrays turned into bytes that the schema declares so."""
+    for place, name in enumerate(packets.column_names):
+        if schema.field(name).type == pa.binary():
+            sealed = pa.array([_to_bytes(values) for values in packets[name].to_numpy()], pa.binary())
+            packets = packets.set_column(place, name, sealed)
+    return packets
+
+
 def unpack(packets: pa.Table | pa.RecordBatch, names: Iterable[str]) -> Columns:
     """The named columns of all packets, end to end. Packets that lack a column add nothing to it."""
-    return {name: pc.list_flatten(packets[name]).to_numpy() for name in names}
+
+    def joined(arrays: pa.Array) -> np.ndarray:
+        if pa.types.is_list(arrays.type):
+            return pc.list_flatten(arrays).to_numpy()
+        parts = [_from_bytes(sealed) for sealed in arrays.drop_null().to_pylist()]
+        return np.concatenate(parts) if parts else np.zeros(0, np.int64)
+
+    return {name: joined(packets[name]) for name in names}
 
 
-def packet_schema(**types: str) -> str:
-    return ", ".join(["address bigint", *(f"{name} array<{kind}>" for name, kind in types.items())])
+def packet_schema(*sealed: str, **open_types: str) -> pa.Schema:
+    """Packets with ``sealed`` columns, and with arrays of the given Arrow types that Spark can read."""
+    lists = {name: pa.list_(pa.type_for_alias(kind)) for name, kind in open_types.items()}
+    return pa.schema({"address": pa.int64(), **dict.fromkeys(sealed, pa.binary()), **lists})
 
 
 def only(packets: DataFrame, *names: str) -> DataFrame:
@@ -45,7 +82,7 @@ def only(packets: DataFrame, *names: str) -> DataFrame:
     return packets.where(F.col(names[0]).isNotNull()).select("address", *names)
 
 
-def deliver(handle: Callable[..., Sequence[pa.Table]], schema: str, *tables: DataFrame) -> DataFrame:
+def deliver(handle: Callable[..., Sequence[pa.Table]], schema: pa.Schema, *tables: DataFrame) -> DataFrame:
     """Call ``handle`` once per address, with the address and the columns that each table holds for it.
 
     It returns new packets, of one kind or of several with different columns.
@@ -55,7 +92,8 @@ def deliver(handle: Callable[..., Sequence[pa.Table]], schema: str, *tables: Dat
 
     def receive(group: pa.Table) -> pa.Table:
         arrived = [unpack(group.filter(pc.equal(group["sender"], number)), own) for number, own in enumerate(names)]
-        return pa.concat_tables(handle(group["address"][0].as_py(), *arrived), promote_options="default")
+        answers = handle(group["address"][0].as_py(), *arrived)
+        return pa.concat_tables([seal(packets, schema) for packets in answers], promote_options="default")
 
     packets = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
-    return packets.groupBy("address").applyInArrow(receive, schema)
+    return packets.groupBy("address").applyInArrow(receive, from_arrow_schema(schema))

@@ -21,8 +21,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from quayside.llm.packets import Columns, deliver, only, pack, packet_schema
+from quayside.llm.packets import Columns, deliver, only, pack, packet_schema, seal
 from quayside.llm.seating import draw_restaurant_pulls, draw_tables
 from quayside.llm.text import chain_hashes, split_words, text_blocks
 from quayside.session import overridden
@@ -37,14 +38,11 @@ _DISH = 1
 # The hash of the token that ends each text, and is the context of each first word.
 _BOUNDARY = 0
 
-_COUNTED = packet_schema(
-    **dict.fromkeys(("lone_pair", "context", "dish", "count", "key", "cell", "key_count", "key_lone"), "bigint")
-)
-_VOCABULARY = packet_schema(key="bigint", count="bigint", lone="bigint")
-_REPORTS = packet_schema(key="bigint", cell="bigint", tables="bigint")
-_SWEPT = packet_schema(
-    key="bigint", pull="float", mass_key="bigint", mass="float", n_tables="bigint", n_root_tables="bigint"
-)
+_PAIRS = packet_schema("context", "dish", "count")
+_COUNTED = packet_schema("lone_pair", "context", "dish", "count", "key", "cell", "key_count", "key_lone")
+_VOCABULARY = packet_schema("key", "lone", count="int64")
+_REPORTS = packet_schema("key", "cell", "tables")
+_SWEPT = packet_schema("key", "pull", "mass_key", "mass", n_tables="int64", n_root_tables="int64")
 
 
 class Sampling(NamedTuple):
@@ -138,7 +136,7 @@ class _Grid(NamedTuple):
             pairs, counts = np.unique(np.roll(tokens, 1) << 32 | tokens, return_counts=True)
             contexts, dishes = hashes[pairs >> 32], hashes[pairs & 0xFFFFFFFF] + _DISH
             cells = self.stripe(contexts) * self.side + self.stripe(dishes)
-            yield from pack(cells, context=contexts, dish=dishes, count=counts.astype(np.int32)).to_batches()
+            yield from seal(pack(cells, context=contexts, dish=dishes, count=counts), _PAIRS).to_batches()
 
     def count_in_cell(self, cell: int, arrived: Columns) -> list[pa.Table]:
         """A lone pair has one customer and so one table for good. It is kept as two places among the cell's keys."""
@@ -289,7 +287,7 @@ def fit_bigram_model(docs: DataFrame, sampling: Sampling = Sampling(), cell_byte
     grid = _Grid(math.isqrt(n_bytes // cell_bytes) + 1, sampling)
 
     with scratch_space(docs.sparkSession) as scratch:
-        in_blocks = texts.mapInArrow(grid.count_in_blocks, packet_schema(context="bigint", dish="bigint", count="int"))
+        in_blocks = texts.mapInArrow(grid.count_in_blocks, from_arrow_schema(_PAIRS))
         counted = scratch.store(deliver(grid.count_in_cell, _COUNTED, in_blocks), "word-pairs")
         repeated = only(counted, "context", "dish", "count")
         vocabulary = deliver(grid.count_in_stripe, _VOCABULARY, only(counted, "key", "key_count", "key_lone"))
@@ -302,12 +300,12 @@ def fit_bigram_model(docs: DataFrame, sampling: Sampling = Sampling(), cell_byte
         pulls = [only(output, "key", "pull") for output in outputs[:-1]]
         masses = [only(output, "mass_key", "mass") for output in outputs[1:]]
 
-        entries = partial(packet_schema, key="bigint", count="bigint")
+        entries = partial(packet_schema, key="int64", count="int64")
         words = deliver(partial(grid.word_weights, outcomes), entries(weight="double"), vocabulary, *masses)
         words = _as_rows(words, "model-words")
         scratch.release(vocabulary)
 
-        factor_schema = packet_schema(key="bigint", **{f"factor_{number}": "float" for number in range(len(masses))})
+        factor_schema = packet_schema("key", *(f"factor_{number}" for number in range(len(masses))))
         factors = deliver(partial(grid.send_factors, outcomes), factor_schema, only(counted, "key", "cell"), *masses)
         cells = only(counted, "lone_pair"), repeated, scratch.store(factors, "factors"), *pulls
         pairs = _as_rows(deliver(partial(grid.pair_weights, starts), entries(weight="float"), *cells), "model-pairs")
