@@ -35,19 +35,21 @@ def pack(addresses: np.ndarray | int, **columns: np.ndarray) -> pa.Table:
 
 
 def _to_bytes(values: np.ndarray) -> bytes:
-    """The type code, the layout and the bytes of the values, laid out to compress well.
+    """Codes for the type, the narrowest type that fits and the layout, then the bytes of the values.
 
-    Hashes stay whole, since they recur whole. Of other numbers all first bytes come first, then all second ones.
+    Hashes stay whole, since they recur whole. Other numbers compress best with all their first bytes first.
     """
-    layout = "C" if np.abs(values).max() > _MAX_PLAIN_NUMBER else "F"
-    planes = values.view(np.uint8).reshape(-1, values.itemsize)
-    return (values.dtype.char + layout).encode() + planes.ravel(layout).tobytes()
+    low, high = values.min().item(), values.max().item()
+    narrow = values.astype(np.min_scalar_type(high)) if values.dtype.kind == "i" and low >= 0 else values
+    layout = "C" if max(high, -low) > _MAX_PLAIN_NUMBER else "F"
+    planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize)
+    return (values.dtype.char + narrow.dtype.char + layout).encode() + planes.ravel(layout).data
 
 
 def _from_bytes(sealed: bytes) -> np.ndarray:
-    code, layout = sealed[:2].decode()
-    planes = np.frombuffer(sealed, np.uint8, offset=2).reshape(-1, np.dtype(code).itemsize, order=layout)
-    return planes.flatten().view(code)
+    code, narrow, layout = sealed[:3].decode()
+    planes = np.frombuffer(sealed, np.uint8, offset=3).reshape(-1, np.dtype(narrow).itemsize, order=layout)
+    return planes.flatten().view(narrow).astype(code, copy=False)
 
 
 def seal(packets: pa.Table, schema: pa.Schema) -> pa.Table:

@@ -9,18 +9,22 @@ from pyspark.sql import functions as F
 
 from quayside.llm.pitman_yor import BigramModel, token_stream
 from quayside.llm.text import chain_hashes
-from quayside.llm.weight_sums import MAX_BROADCAST_KEYS, sum_weights
+from quayside.llm.weight_sums import MAX_BROADCAST_KEYS, Occurrences, sum_weights
 from quayside.workspace import materialize, scratch_space
 
 
-def _word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _word_keys(texts: pa.Array) -> Occurrences:
     hashes, tokens, n_tokens = token_stream(texts)
-    return hashes[tokens], n_tokens
+    keys, places = np.unique(hashes, return_inverse=True)
+    return Occurrences(keys, places[tokens], np.repeat(np.arange(len(texts)), n_tokens))
 
 
-def _pair_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words, n_tokens = _word_keys(texts)
-    return chain_hashes(np.roll(words, 1), words), n_tokens
+def _pair_keys(texts: pa.Array) -> Occurrences:
+    hashes, tokens, n_tokens = token_stream(texts)
+    words = hashes[tokens]
+    keys = chain_hashes(np.roll(words, 1), words)
+    order = np.argsort(keys)
+    return Occurrences(keys[order], slice(None), np.repeat(np.arange(len(texts)), n_tokens)[order])
 
 
 def score_documents(docs: DataFrame, model: BigramModel, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quayside.llm.packets import Columns, deliver, only, pack, packet_schema, seal
+from quayside.llm.ragged import distinct_with_places
 from quayside.llm.seating import draw_restaurant_pulls, draw_tables
 from quayside.llm.text import chain_hashes, split_words, text_blocks
 from quayside.session import overridden
@@ -140,7 +141,7 @@ class _Grid(NamedTuple):
 
     def count_in_cell(self, cell: int, arrived: Columns) -> list[pa.Table]:
         """A lone pair has one customer and so one table for good. It is kept as two places among the cell's keys."""
-        keys, places = np.unique(np.concatenate([arrived["context"], arrived["dish"]]), return_inverse=True)
+        keys, places = distinct_with_places(np.concatenate([arrived["context"], arrived["dish"]]))
         contexts, dishes = places.reshape(2, -1)
         pairs, places = np.unique(contexts << 32 | dishes, return_inverse=True)
         counts, ends = _sums(places, arrived["count"]), np.stack([pairs >> 32, pairs & 0xFFFFFFFF])
@@ -159,7 +160,7 @@ class _Grid(NamedTuple):
 
     def seat(self, sweep: _Sweep, cell: int, pairs: Columns, pulls: Columns) -> tuple[np.ndarray, ...]:
         """The keys of a cell's repeated pairs, the places of both ends of each pair, and its tables."""
-        keys, ends = np.unique(np.concatenate([pairs["context"], pairs["dish"]]), return_inverse=True)
+        keys, ends = distinct_with_places(np.concatenate([pairs["context"], pairs["dish"]]))
         ends, discount = ends.reshape(2, -1), self.sampling.discount
         tables = np.rint(pairs["count"] ** discount).astype(np.int64)
         if sweep.number:

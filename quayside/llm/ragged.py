@@ -33,6 +33,13 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_bounds(ordered)[:-1]]
 
 
+def distinct_with_places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rising distinct values, and the place of each value among them. Only the distinct ones are sorted."""
+    encoded = pa.array(values).dictionary_encode()
+    rising, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return rising, places.take(encoded.indices.to_numpy())
+
+
 def locate(rising: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each wanted value, how many of the rising values lie below it, and whether it is one of them."""
     places = np.searchsorted(rising, wanted)

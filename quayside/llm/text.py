@@ -87,8 +87,9 @@ def split_words(texts: pa.Array, *, fold_case: bool, separators: bytes = b"") ->
     encoded = fields.flatten().cast(pa.large_binary()).dictionary_encode()
     ids = encoded.indices.to_numpy()
     # White space at either end of a text leaves an empty field.
-    is_word = ids != pc.index(encoded.dictionary, b"").as_py()
-    return Words(ids[is_word].astype(np.int64), encoded.dictionary, bounds_of(is_word)[fields.offsets.to_numpy()])
+    is_empty, offsets = ids == pc.index(encoded.dictionary, b"").as_py(), fields.offsets.to_numpy()
+    bounds = offsets - np.searchsorted(np.flatnonzero(is_empty), offsets)
+    return Words(ids[~is_empty].astype(np.int64), encoded.dictionary, bounds)
 
 
 def chain_hashes(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:

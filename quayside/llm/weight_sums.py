@@ -7,6 +7,7 @@ its key. Buckets answer with a partial sum per document. The texts themselves ar
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,16 @@ _BLOCK_BYTES = ROW_BYTES << (_ROW_BITS - 1)
 # The kinds of rows in the first shuffle, in the order in which a bucket reads them.
 _ENTRIES, _OCCURRENCES, _SUMS, _DOCUMENTS = range(4)
 
-KeysOfTexts = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
+class Occurrences(NamedTuple):
+    """The rising keys of a block of texts, and for each occurrence its place among them and the row of its text."""
+
+    keys: np.ndarray
+    places: np.ndarray | slice
+    rows: np.ndarray
+
+
+KeysOfTexts = Callable[[pa.Array], Occurrences]
 
 
 class _Lookup:
@@ -57,17 +67,19 @@ class _Lookup:
             yield from self._message(pack(columns["key"] % self.n_buckets, **columns), kind=_ENTRIES)
 
     def send_occurrences(self, texts: pa.RecordBatch, block: int, keys_of: KeysOfTexts, frequent: Columns) -> Iterator:
-        keys, n_keys = keys_of(texts["text"])
-        order, places = np.argsort(keys), np.arange(len(texts))
-        keys, rows = keys[order], np.repeat(places, n_keys)[order]
+        keys, key_places, rows = keys_of(texts["text"])
+        places, n_keys = np.arange(len(texts)), np.bincount(rows, minlength=len(texts))
         entries, is_frequent = locate(frequent["key"], keys)
-        rare = keys[~is_frequent]
-        occurrences = pack(rare % self.n_buckets, key=rare & ~_ROW_MASK | rows[~is_frequent])
+        is_rare = ~is_frequent[key_places]
+        rare = keys[key_places][is_rare]
+        occurrences = pack(rare % self.n_buckets, key=rare & ~_ROW_MASK | rows[is_rare])
         yield from self._message(occurrences, kind=_OCCURRENCES, block=block)
 
         address = hash((block,)) % self.n_buckets
-        entries, rows = entries[is_frequent], rows[is_frequent]
-        sums = {name: np.bincount(rows, frequent[name][entries], len(texts)) for name in self.weights}
+        sums, weights = {}, np.zeros(len(keys))
+        for name in self.weights:
+            weights[is_frequent] = frequent[name][entries[is_frequent]]
+            sums[name] = np.bincount(rows, weights[key_places], len(texts))
         yield from self._message(pack(address, row=places, **sums), kind=_SUMS, block=block)
         documents = {"place": places, "doc_id": texts["doc_id"], "text_hash": texts["text_hash"], "n_keys": n_keys}
         scattered = pa.table({"address": (address + places) % self.n_buckets, **documents})
@@ -132,7 +144,7 @@ def sum_weights(
 ) -> DataFrame:
     """For every row of ``docs``, its ``doc_id``, ``text_hash``, ``n_keys`` and the sum of each weight over its keys.
 
-    ``keys_of`` gives the 64-bit hashed keys of a block of texts, end to end, and how many each text has.
+    ``keys_of`` gives the occurrences of 64-bit hashed keys in a block of texts.
     ``table`` is stored and has a unique ``key``, its ``count`` and any floating-point weights, in whose
     precision partial sums travel. A key that is not listed weighs nothing.
     """
