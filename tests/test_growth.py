@@ -1,13 +1,17 @@
 """Disk, memory and passes of embedding and training stay small as the tables grow."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow.parquet as pq
 
+from quayside.jobs import cross_validate
 from quayside.jobs.features import Embeddings, embed_table
 from quayside.operators.encoding import Moments
+from quayside.operators.losses import with_both_heads
 from quayside.schema import CLASSES, TEXT_FEATURES
 from quayside.sources.tables import read_table
-from tests.support import current, write_tables
+from tests.support import current, frame, write_tables
 
 KEY = ["shipment_id"]
 
@@ -42,3 +46,18 @@ def test_embedded_rows_store_a_recurring_vector_about_once(spark, tmp_path):
     assert sum(path.stat().st_size for path in stored) < inputs.nbytes / 12
     hot_ids = embedded.shipment_id[embedded.place_of_receipt == "0"]
     assert max(np.isin(pq.read_table(path)[0], hot_ids).sum() for path in stored) < len(hot_ids) / 2
+
+
+def test_cross_validation_holds_the_models_of_two_folds_at_most(spark, tmp_path, monkeypatch):
+    held, n_held = [], []
+
+    def fit(*arguments):
+        held.append(arguments)
+        n_held.append(len(held))
+        evidence = SimpleNamespace(shipped=SimpleNamespace(destroy=held.pop))
+        return SimpleNamespace(score=lambda own, key: with_both_heads(own), encoder=SimpleNamespace(evidence=evidence))
+
+    monkeypatch.setattr(cross_validate, "fit_model", fit)
+    bills = frame(spark, "bills", [{"container_id": f"C{number}", "arrival_date_delay": 2.0} for number in range(10)])
+    assert cross_validate.cross_validate(bills, str(tmp_path), "folds").count() == 10
+    assert len(n_held) == 5 and max(n_held) <= 2 and not held
