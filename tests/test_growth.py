@@ -1,15 +1,19 @@
 """Disk, memory and passes of embedding and training stay small as the tables grow."""
 
+import threading
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from quayside.jobs import cross_validate
 from quayside.jobs.features import Embeddings, embed_table
 from quayside.operators.encoding import Moments
 from quayside.operators.losses import with_both_heads
+from quayside.plans import training
 from quayside.schema import CLASSES, TEXT_FEATURES
+from quayside.session import SMALL_ARROW_BATCHES, overridden
 from quayside.sources.tables import read_table
 from tests.support import current, frame, write_tables
 
@@ -61,3 +65,19 @@ def test_cross_validation_holds_the_models_of_two_folds_at_most(spark, tmp_path,
     bills = frame(spark, "bills", [{"container_id": f"C{number}", "arrival_date_delay": 2.0} for number in range(10)])
     assert cross_validate.cross_validate(bills, str(tmp_path), "folds").count() == 10
     assert len(n_held) == 5 and max(n_held) <= 2 and not held
+
+
+def test_the_saved_classifiers_train_side_by_side_and_leave_the_session_as_it_was(spark, tmp_path, monkeypatch):
+    both_began = threading.Barrier(2, timeout=20)
+
+    def meet(*arguments):
+        with overridden(spark, SMALL_ARROW_BATCHES):
+            both_began.wait()
+        raise InterruptedError
+
+    monkeypatch.setattr(training, "train", meet)
+    monkeypatch.setattr(training, "train_variants", meet)
+    before = [spark.conf.get(name, None) for name in SMALL_ARROW_BATCHES]
+    with pytest.raises(InterruptedError):
+        training.evaluate_saved_classifiers(spark, write_tables(tmp_path, shipments=[{}]), str(tmp_path))
+    assert [spark.conf.get(name, None) for name in SMALL_ARROW_BATCHES] == before
