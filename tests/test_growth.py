@@ -1,19 +1,24 @@
 """Disk, memory and passes of embedding and training stay small as the tables grow."""
 
 import threading
+from dataclasses import replace
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from quayside.jobs import cross_validate
+from quayside.jobs import cross_validate, recipes, train
 from quayside.jobs.features import Embeddings, embed_table
+from quayside.models import fitting, sums
+from quayside.operators.class_weights import WEIGHTINGS
 from quayside.operators.encoding import Moments
 from quayside.operators.losses import with_both_heads
+from quayside.operators.vocabulary import token_counts
 from quayside.plans import training
 from quayside.schema import CLASSES, TEXT_FEATURES
 from quayside.session import SMALL_ARROW_BATCHES, overridden
+from quayside.sources.feature_specs import FeatureSpec
 from quayside.sources.tables import read_table
 from tests.support import current, frame, write_tables
 
@@ -81,3 +86,17 @@ def test_the_saved_classifiers_train_side_by_side_and_leave_the_session_as_it_wa
     with pytest.raises(InterruptedError):
         training.evaluate_saved_classifiers(spark, write_tables(tmp_path, shipments=[{}]), str(tmp_path))
     assert [spark.conf.get(name, None) for name in SMALL_ARROW_BATCHES] == before
+
+
+def test_three_weightings_take_the_passes_of_one_and_give_the_same_models(spark, tmp_path, monkeypatch):
+    passes = []
+    monkeypatch.setattr(fitting, "tree_sum", lambda parts: passes.append(parts) or sums.tree_sum(parts))
+    rows = made_up_shipments(spark, tmp_path, 2000)
+    spec = FeatureSpec.of_model_table(token_counts(rows))
+    brief = replace(recipes.DELAY_CLASS_ONLY, schedule=fitting.Schedule(epochs=2), reports=())
+    variants = [replace(brief, name=name, weighting=name) for name in WEIGHTINGS]
+    alone, n_alone = train.fit_model(rows, spec, variants[1], KEY), len(passes)
+    runs = train.train_variants(rows, spec, variants, str(tmp_path / "runs"), "weightings")
+    assert len(passes) == 2 * n_alone
+    assert np.array_equal(runs["balanced"].model.weights, alone.weights)
+    assert not np.array_equal(runs["none"].model.weights, alone.weights)
