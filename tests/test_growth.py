@@ -1,16 +1,19 @@
 """Disk, memory and passes of embedding and training stay small as the tables grow."""
 
+import pickle
 import threading
+import tracemalloc
 from dataclasses import replace
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.jobs import cross_validate, recipes, train
 from quayside.jobs.features import Embeddings, embed_table
-from quayside.models import fitting, sums
+from quayside.models import encoder, fitting, sums
 from quayside.operators.class_weights import WEIGHTINGS
 from quayside.operators.encoding import Moments
 from quayside.operators.losses import with_both_heads
@@ -100,3 +103,24 @@ def test_three_weightings_take_the_passes_of_one_and_give_the_same_models(spark,
     assert len(passes) == 2 * n_alone
     assert np.array_equal(runs["balanced"].model.weights, alone.weights)
     assert not np.array_equal(runs["none"].model.weights, alone.weights)
+
+
+def made_up_counts(spark, features, n_tokens: int, n_outcomes: int):
+    counts = F.array_repeat((F.col("id") % 50 + 1).cast("float"), n_outcomes).alias("counts")
+    tokens = spark.range(n_tokens).select(F.col("id").cast("string").alias("token"), counts)
+    return tokens.withColumn("feature", F.explode(F.lit(list(features))))
+
+
+def test_a_worker_holds_a_few_bytes_per_token(spark):
+    counts = made_up_counts(spark, ["vessel_name"], 50_000, 8)
+    fitted = encoder.Encoder({}, (("vessel_name",),), [[1] * 2, [1] * 6], counts)
+    sent = pickle.dumps(fitted.evidence.shipped.value)
+    tracemalloc.start()
+    received = pickle.loads(sent)
+    n_bytes, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert list(received) == ["vessel_name"] and n_bytes < 16 * 50_000
+
+    rows, encoded = fitted.encode(frame(spark, "shipments", [{"vessel_name": name} for name in ("7", "7 ", None)]), KEY)
+    inputs = fitted.evidence.inputs(rows.orderBy(*KEY).select(encoded).toArrow()[0].combine_chunks())
+    np.testing.assert_allclose(inputs[:, -1], [encoder.PRIOR_ROWS / (encoder.PRIOR_ROWS + 16), 1, 1], rtol=1e-6)
