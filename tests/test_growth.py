@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.jobs import cross_validate, recipes, train
 from quayside.jobs.features import Embeddings, embed_table
-from quayside.models import encoder, fitting, sums
+from quayside.models import encoder, fitting, shards, sums
 from quayside.operators.class_weights import WEIGHTINGS
 from quayside.operators.encoding import Moments
 from quayside.operators.losses import with_both_heads
@@ -124,3 +124,19 @@ def test_a_worker_holds_a_few_bytes_per_token(spark):
     rows, encoded = fitted.encode(frame(spark, "shipments", [{"vessel_name": name} for name in ("7", "7 ", None)]), KEY)
     inputs = fitted.evidence.inputs(rows.orderBy(*KEY).select(encoded).toArrow()[0].combine_chunks())
     np.testing.assert_allclose(inputs[:, -1], [encoder.PRIOR_ROWS / (encoder.PRIOR_ROWS + 16), 1, 1], rtol=1e-6)
+
+
+@pytest.mark.parametrize("name", ["chained_final"])
+def test_no_cached_partition_holds_the_inputs_of_a_whole_shard(spark, tmp_path, monkeypatch, name):
+    def cached_bytes() -> dict[int, int]:
+        return {rdd.id(): rdd.memSize() + rdd.diskSize() for rdd in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+
+    monkeypatch.setattr(shards, "STEPS_PER_ROUND", 16)
+    rows, earlier = made_up_shipments(spark, tmp_path, 10_000), cached_bytes()
+    with train._training_data(rows, FeatureSpec.of_model_table(token_counts(rows)), recipes.RECIPES[name], KEY) as data:
+        blocks = [block for one in data.shards.rounds for block in one.collect()]
+        largest = max(size for number, size in cached_bytes().items() if number not in earlier)
+    assert data.shards.n_shards == 1 and largest < sum(block.inputs.nbytes for block in blocks) / 2
+    for split, trains in (("rows_train", True), ("rows_val", False)):
+        assert sum(len(block.inputs) for block in blocks if block.trains == trains) == data.row_counts[split]
+    assert not any(one.is_cached for one in data.shards.rounds)
