@@ -16,6 +16,7 @@ from quayside.jobs.features import Embeddings, embed_table
 from quayside.models import encoder, fitting, shards, sums
 from quayside.operators.class_weights import WEIGHTINGS
 from quayside.operators.encoding import Moments
+from quayside.operators.lookup import BROADCAST_LIMIT_SETTING
 from quayside.operators.losses import with_both_heads
 from quayside.operators.vocabulary import token_counts
 from quayside.plans import training
@@ -23,7 +24,7 @@ from quayside.schema import CLASSES, TEXT_FEATURES
 from quayside.session import SMALL_ARROW_BATCHES, overridden
 from quayside.sources.feature_specs import FeatureSpec
 from quayside.sources.tables import read_table
-from tests.support import current, frame, write_tables
+from tests.support import current, frame, physical_plan, write_tables
 
 KEY = ["shipment_id"]
 
@@ -140,3 +141,12 @@ def test_no_cached_partition_holds_the_inputs_of_a_whole_shard(spark, tmp_path,
     for split, trains in (("rows_train", True), ("rows_val", False)):
         assert sum(len(block.inputs) for block in blocks if block.trains == trains) == data.row_counts[split]
     assert not any(one.is_cached for one in data.shards.rounds)
+
+
+def test_an_encoder_spends_the_broadcast_limit_once(spark):
+    names = TEXT_FEATURES[:3]
+    fitted = encoder.Encoder({}, tuple(zip(names)), [[1, 1]], made_up_counts(spark, names, 1000, 2))
+    with overridden(spark, {BROADCAST_LIMIT_SETTING: "100000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows, encoded = fitted.encode(frame(spark, "shipments", [{}]), KEY)
+        assert len(fitted.evidence.shipped.value) == 2
+        assert "SortMergeJoin" in physical_plan(rows.select(encoded))
