@@ -150,3 +150,17 @@ def test_an_encoder_spends_the_broadcast_limit_once(spark):
         rows, encoded = fitted.encode(frame(spark, "shipments", [{}]), KEY)
         assert len(fitted.evidence.shipped.value) == 2
         assert "SortMergeJoin" in physical_plan(rows.select(encoded))
+
+
+def test_a_term_inside_another_is_counted_from_its_sums_and_not_from_the_rows(spark, tmp_path):
+    rows = made_up_shipments(spark, tmp_path, 2000).selectExpr("*", "array(1, y_be_delayed) AS outcomes")
+    terms = [("port_of_unlading",), ("vessel_name",), ("vessel_name", "port_of_unlading"), ("place_of_receipt",)]
+    counts = encoder._count_outcomes(rows, terms, 2, token_counts(rows))
+    assert physical_plan(counts).count("coalesce(vessel_name") == 1
+
+    table, expected = rows.toPandas(), {}
+    for term in terms:
+        for values, own in table.groupby(list(term)):
+            token = ":".join((*(str(len(value)) for value in values[:-1]), *values))
+            expected["+".join(term), token] = [len(own), own.y_be_delayed.sum()]
+    assert {(row.feature, row.token): row.counts for row in counts.collect()} == expected
