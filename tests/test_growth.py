@@ -127,7 +127,7 @@ def test_a_worker_holds_a_few_bytes_per_token(spark):
     np.testing.assert_allclose(inputs[:, -1], [encoder.PRIOR_ROWS / (encoder.PRIOR_ROWS + 16), 1, 1], rtol=1e-6)
 
 
-@pytest.mark.parametrize("name", ["chained_final", "chained_dev"])
+@pytest.mark.parametrize("name", ["chained_final", "chained_dev", "multiclass_dev"])
 def test_no_cached_partition_holds_the_inputs_of_a_whole_shard(spark, tmp_path, monkeypatch, name):
     def cached_bytes() -> dict[int, int]:
         return {rdd.id(): rdd.memSize() + rdd.diskSize() for rdd in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
