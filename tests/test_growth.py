@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quayside.jobs import cross_validate, recipes, train
 from quayside.jobs.features import Embeddings, embed_table
 from quayside.models import encoder, fitting, shards, sums
+from quayside.models.perceptron import Perceptron
 from quayside.operators.class_weights import WEIGHTINGS
 from quayside.operators.encoding import Moments
 from quayside.operators.lookup import BROADCAST_LIMIT_SETTING
@@ -164,3 +165,21 @@ def test_a_term_inside_another_is_counted_from_its_sums_and_not_from_the_rows(sp
             token = ":".join((*(str(len(value)) for value in values[:-1]), *values))
             expected["+".join(term), token] = [len(own), own.y_be_delayed.sum()]
     assert {(row.feature, row.token): row.counts for row in counts.collect()} == expected
+
+
+def test_a_plain_and_a_deep_network_share_passes_and_stop_by_their_own_schedules(spark):
+    random, epochs = np.random.default_rng(0), []
+    inputs = random.normal(size=(4, 200, 5)).astype(np.float32)
+    blocks = [shards.Block(True, part, np.eye(2, dtype=np.float32)[(part[:, 0] > 0).astype(int)]) for part in inputs]
+    data = shards.Shards([spark.sparkContext.parallelize(part, 2) for part in (blocks[:2], blocks[2:])], 2, 50)
+
+    def trainee(hidden: tuple[int, ...], n_epochs: int) -> fitting.Trainee:
+        network, schedule = Perceptron(5, hidden, (2,)), fitting.Schedule(epochs=n_epochs)
+        start = network.initial_weights([np.full(2, 0.5)], 0)
+        return fitting.Trainee(network, start, schedule, [1, 1], lambda metrics, epoch: epochs.append((hidden, epoch)))
+
+    candidates = [trainee((), 1), trainee((4,), 2)]
+    together = fitting.fit_weights(candidates, data, ["late"])
+    assert epochs == [((), 0), ((4,), 0), ((4,), 1)]
+    for candidate, weights in zip(candidates, together):
+        np.testing.assert_array_equal(weights, fitting.fit_weights([candidate], data, ["late"])[0])
