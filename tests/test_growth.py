@@ -144,6 +144,20 @@ def test_no_cached_partition_holds_the_inputs_of_a_whole_shard(spark, tmp_path,
     assert not any(one.is_cached for one in data.shards.rounds)
 
 
+@pytest.mark.parametrize("name", ["chained_dev"])
+def test_a_large_table_gets_more_shards_and_not_larger_ones(spark, tmp_path, monkeypatch, name):
+    def training_rows(blocks):
+        yield sum(len(block.inputs) for block in blocks if block.trains)
+
+    monkeypatch.setattr(shards, "MIN_SHARD_ROWS", 100)
+    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 1000)
+    rows = made_up_shipments(spark, tmp_path, 15_000)
+    with train._training_data(rows, FeatureSpec.of_model_table(token_counts(rows)), recipes.RECIPES[name], KEY) as data:
+        sizes = np.sum([one.mapPartitions(training_rows).collect() for one in data.shards.rounds], axis=0)
+    assert sizes.sum() == data.row_counts["rows_train"] == 12_150
+    assert sizes.max() < 1.1 * shards.MAX_SHARD_ROWS
+
+
 def test_an_encoder_spends_the_broadcast_limit_once(spark):
     names = TEXT_FEATURES[:3]
     fitted = encoder.Encoder({}, tuple(zip(names)), [[1, 1]], made_up_counts(spark, names, 1000, 2))
