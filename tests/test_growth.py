@@ -144,7 +144,7 @@ def test_no_cached_partition_holds_the_inputs_of_a_whole_shard(spark, tmp_path,
     assert not any(one.is_cached for one in data.shards.rounds)
 
 
-@pytest.mark.parametrize("name", ["chained_dev"])
+@pytest.mark.parametrize("name", ["chained_dev", "multiclass_dev"])
 def test_a_large_table_gets_more_shards_and_not_larger_ones(spark, tmp_path, monkeypatch, name):
     def training_rows(blocks):
         yield sum(len(block.inputs) for block in blocks if block.trains)
