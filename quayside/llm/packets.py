@@ -27,8 +27,10 @@ _MAX_PLAIN_NUMBER = 1 << 56
 def pack(addresses: np.ndarray | int, **columns: np.ndarray) -> pa.Table:
     """Rows as packets, each for one address from 0 to 2**31. Packets may arrive in any order."""
     n_rows = len(next(iter(columns.values())))
-    routes = np.sort(np.asarray(addresses, np.int64) << 32 | np.arange(n_rows))
-    ordered, order = routes >> 32, routes & 0xFFFFFFFF
+    ordered, order = np.broadcast_to(np.asarray(addresses, np.int64), n_rows), slice(None)
+    if np.ndim(addresses):
+        routes = np.sort(ordered << 32 | np.arange(n_rows))
+        ordered, order = routes >> 32, routes & 0xFFFFFFFF
     bounds = np.union1d(run_bounds(ordered), np.arange(0, n_rows, _MAX_PACKET_ROWS))
     lists = {name: as_lists(values[order], bounds) for name, values in columns.items()}
     return pa.table({"address": ordered[bounds[:-1]], **lists})

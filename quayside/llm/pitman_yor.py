@@ -9,6 +9,9 @@ Words are hashed into stripes. The pair of a context and a word lies in the cell
 their stripes cross, so even the largest restaurant is shared among a whole row of tasks. In a sweep the
 cells reseat their customers and report their tables to the stripes. These reseat the root and answer
 with new pulls (see :mod:`quayside.llm.seating`). Only two totals per sweep are collected.
+
+Hashes do not compress, so the sweeps shuffle none. While counting, each key gets a ``place`` in every cell
+that has it and an ``entry`` in its stripe's vocabulary, and from then on it goes by these small numbers.
 """
 
 import json
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quayside.llm.packets import Columns, deliver, only, pack, packet_schema, seal
-from quayside.llm.ragged import distinct_with_places
+from quayside.llm.ragged import distinct_with_places, sorted_distinct
 from quayside.llm.seating import draw_restaurant_pulls, draw_tables
 from quayside.llm.text import chain_hashes, split_words, text_blocks
 from quayside.session import overridden
@@ -40,10 +43,12 @@ _DISH = 1
 _BOUNDARY = 0
 
 _PAIRS = packet_schema("context", "dish", "count")
-_COUNTED = packet_schema("lone_pair", "context", "dish", "count", "key", "cell", "key_count", "key_lone")
-_VOCABULARY = packet_schema("key", "lone", count="int64")
-_REPORTS = packet_schema("key", "cell", "tables")
-_SWEPT = packet_schema("key", "pull", "mass_key", "mass", n_tables="int64", n_root_tables="int64")
+_COUNTED = packet_schema(
+    "lone_pair", "context", "dish", "count", "own_key", "key", "cell", "place", "key_count", "key_lone"
+)
+_NUMBERED = packet_schema("key", "entry", "lone", "cell", "stripe", "place", count="int64")
+_REPORTS = packet_schema("entry", "cell", "place", "tables")
+_SWEPT = packet_schema("place", "pull", "entry", "mass", n_tables="int64", n_root_tables="int64")
 
 
 class Sampling(NamedTuple):
@@ -98,8 +103,8 @@ def _sums(places: np.ndarray, values: np.ndarray, size: int = 0) -> np.ndarray:
     return np.bincount(places, values, size).astype(np.int64)
 
 
-def _in_key_order(columns: Columns, key: str = "key") -> Columns:
-    order = np.argsort(columns[key])
+def _in_order(columns: Columns, by: str) -> Columns:
+    order = np.argsort(columns[by])
     return {name: values[order] for name, values in columns.items()}
 
 
@@ -140,51 +145,69 @@ class _Grid(NamedTuple):
             yield from seal(pack(cells, context=contexts, dish=dishes, count=counts), _PAIRS).to_batches()
 
     def count_in_cell(self, cell: int, arrived: Columns) -> list[pa.Table]:
-        """A lone pair has one customer and so one table for good. It is kept as two places among the cell's keys."""
-        keys, places = distinct_with_places(np.concatenate([arrived["context"], arrived["dish"]]))
+        """Pairs are kept as two places among the cell's keys. A lone one has one customer and so one table for good.
+
+        The keys of repeated pairs take the first places, stripe by stripe and rising within each.
+        """
+        keys, places = distinct_with_places(np.concatenate([arrived.pop("context"), arrived.pop("dish")]))
         contexts, dishes = places.reshape(2, -1)
         pairs, places = np.unique(contexts << 32 | dishes, return_inverse=True)
         counts, ends = _sums(places, arrived["count"]), np.stack([pairs >> 32, pairs & 0xFFFFFFFF])
         is_lone = counts == 1
         key_count, key_lone = (_sums(ends.ravel(), np.tile(values, 2)) for values in (counts, is_lone))
+
+        order = np.lexsort([self.stripe(keys), key_count == key_lone])
+        keys, key_count, key_lone = keys[order], key_count[order], key_lone[order]
+        cells, places = np.full(len(keys), cell), np.arange(len(keys))
+        contexts, dishes = np.argsort(order)[ends]
         return [
-            pack(cell, lone_pair=pairs[is_lone]),
-            pack(cell, context=keys[ends[0, ~is_lone]], dish=keys[ends[1, ~is_lone]], count=counts[~is_lone]),
-            pack(self.stripe(keys), key=keys, cell=np.full(len(keys), cell), key_count=key_count, key_lone=key_lone),
+            pack(cell, lone_pair=np.sort(contexts[is_lone] << 32 | dishes[is_lone])),
+            pack(cell, context=contexts[~is_lone], dish=dishes[~is_lone], count=counts[~is_lone]),
+            pack(cell, own_key=keys, place=places),
+            pack(self.stripe(keys), key=keys, cell=cells, place=places, key_count=key_count, key_lone=key_lone),
         ]
 
     def count_in_stripe(self, stripe: int, arrived: Columns) -> list[pa.Table]:
-        keys, places = np.unique(arrived["key"], return_inverse=True)
-        counts, lone = _sums(places, arrived["key_count"]), _sums(places, arrived["key_lone"])
-        return [pack(stripe, key=keys, count=counts, lone=lone)]
-
-    def seat(self, sweep: _Sweep, cell: int, pairs: Columns, pulls: Columns) -> tuple[np.ndarray, ...]:
-        """The keys of a cell's repeated pairs, the places of both ends of each pair, and its tables."""
-        keys, ends = distinct_with_places(np.concatenate([pairs["context"], pairs["dish"]]))
-        ends, discount = ends.reshape(2, -1), self.sampling.discount
+        """Where each entry lies in the cells, the routes by which these report repeated pairs, and the vocabulary."""
+        keys = sorted_distinct(arrived["key"])
+        entries = np.searchsorted(keys, arrived.pop("key"))
+        is_repeated = arrived["key_count"] > arrived["key_lone"]
+        counts, lone = _sums(entries, arrived.pop("key_count")), _sums(entries, arrived.pop("key_lone"))
+        cells, places, stripes = arrived["cell"], arrived["place"], np.full(is_repeated.sum(), stripe)
+        return [
+            pack(stripe, cell=cells, place=places, entry=entries),
+            pack(cells[is_repeated], stripe=stripes, place=places[is_repeated], entry=entries[is_repeated]),
+            pack(stripe, key=keys, entry=np.arange(len(keys)), count=counts, lone=lone),
+        ]
+
+    def seat(self, sweep: _Sweep, cell: int, pairs: Columns, pulls: Columns) -> np.ndarray:
+        """The tables of each of a cell's repeated pairs."""
+        contexts, dishes, discount = pairs["context"], pairs["dish"], self.sampling.discount
         tables = np.rint(pairs["count"] ** discount).astype(np.int64)
         if sweep.number:
-            order = np.argsort(ends[0] << 32 | ends[1])
-            pull = _in_key_order(pulls)["pull"][ends[:, order]].prod(axis=0, dtype=np.float64)
+            order, by_place = np.argsort(contexts << 32 | dishes), _in_order(pulls, "place")["pull"]
+            pull = by_place[contexts[order]].astype(np.float64) * by_place[dishes[order]]
             pull /= self.sampling.root_strength + sweep.n_tables
             rng = np.random.default_rng([self.sampling.seed, sweep.number, 0, cell])
             tables[order] = draw_tables(pairs["count"][order], pull, discount, rng)
-        return keys, ends, tables
+        return tables
 
-    def report(self, sweep: _Sweep, cell: int, pairs: Columns, pulls: Columns | None = None) -> list[pa.Table]:
-        keys, ends, tables = self.seat(sweep, cell, pairs, pulls)
-        by_key = _sums(ends.ravel(), np.tile(tables, 2))
-        return [pack(self.stripe(keys), key=keys, cell=np.full(len(keys), cell), tables=by_key)]
+    def report(
+        self, sweep: _Sweep, cell: int, pairs: Columns, routes: Columns, pulls: Columns | None = None
+    ) -> list[pa.Table]:
+        tables = self.seat(sweep, cell, pairs, pulls)
+        by_place = _sums(np.concatenate([pairs["context"], pairs["dish"]]), np.tile(tables, 2))
+        cells, places = np.full(len(by_place), cell), routes["place"]
+        return [pack(routes["stripe"], entry=routes["entry"], cell=cells, place=places, tables=by_place[places])]
 
     def seat_root(self, sweep: _Sweep, stripe: int, vocabulary: Columns, reports: Columns) -> list[pa.Table]:
         """New pulls for the cells, the totals, and after the burn-in the masses that predictions are made of.
 
         A context's mass is what its restaurant leaves to the root, and a dish's what the root's tables give it.
         """
-        sampling, vocabulary = self.sampling, _in_key_order(vocabulary)
-        keys, rng = vocabulary["key"], np.random.default_rng([sampling.seed, sweep.number, 1, stripe])
-        places = np.searchsorted(keys, reports["key"])
-        opened, customers = (vocabulary["lone"] + _sums(places, reports["tables"], len(keys))).reshape(-1, 2).T
+        sampling, lone = self.sampling, _in_order(vocabulary, "entry")["lone"]
+        rng = np.random.default_rng([sampling.seed, sweep.number, 1, stripe])
+        opened, customers = (lone + _sums(reports["entry"], reports["tables"], len(lone))).reshape(-1, 2).T
 
         root_rng = np.random.default_rng([sampling.seed, sweep.number, 2])
         root_pull = draw_restaurant_pulls(sweep.n_root_tables, sampling.root_discount, sampling.root_strength, root_rng)
@@ -199,14 +222,14 @@ class _Grid(NamedTuple):
         masses = np.column_stack([sampling.strength + sampling.discount * opened, dish_mass]).ravel().astype(np.float32)
         kept = slice(None if sweep.number >= sampling.burn_in else 0)
         return [
-            pack(reports["cell"], key=reports["key"], pull=pulls[places]),
-            pack(stripe, mass_key=keys[kept], mass=masses[kept]),
+            pack(reports["cell"], place=reports["place"], pull=pulls[reports["entry"]]),
+            pack(stripe, entry=np.arange(len(masses))[kept], mass=masses[kept]),
             pack(stripe, n_tables=customers.sum(keepdims=True), n_root_tables=root_tables.sum(keepdims=True)),
         ]
 
     def factors(self, outcomes: list[_Sweep], samples: tuple[Columns, ...]) -> np.ndarray:
-        """Per sample and key of a stripe: a context's mass, or a dish's predictive probability in the root."""
-        factors = np.stack([_in_key_order(sample, "mass_key")["mass"] for sample in samples], dtype=np.float64)
+        """Per sample and entry of a stripe: a context's mass, or a dish's predictive probability in the root."""
+        factors = np.stack([_in_order(sample, "entry")["mass"] for sample in samples], dtype=np.float64)
         for row, outcome in zip(factors, outcomes):
             row[_DISH::2] = outcome.root_probability(row[_DISH::2], self.sampling)
         return factors
@@ -215,7 +238,7 @@ class _Grid(NamedTuple):
         self, outcomes: list[_Sweep], stripe: int, vocabulary: Columns, *samples: Columns
     ) -> list[pa.Table]:
         """Each token is predicted once and is a context once, so one weight can stand for both roles."""
-        vocabulary = _in_key_order(vocabulary)
+        vocabulary = _in_order(vocabulary, "key")
         keys, counts = vocabulary["key"][::2], vocabulary["count"][::2]
         masses, probabilities = self.factors(outcomes, samples).mean(axis=0).reshape(-1, 2).T
         back_off = masses / (self.sampling.strength + counts)
@@ -224,19 +247,26 @@ class _Grid(NamedTuple):
 
     def send_factors(self, outcomes: list[_Sweep], stripe: int, wanted: Columns, *samples: Columns) -> list[pa.Table]:
         factors = self.factors(outcomes, samples).astype(np.float32)
-        places = np.searchsorted(np.sort(samples[0]["mass_key"]), wanted["key"])
-        columns = {f"factor_{number}": row[places] for number, row in enumerate(factors)}
-        return [pack(wanted["cell"], key=wanted["key"], **columns)]
+        columns = {f"factor_{number}": row[wanted["entry"]] for number, row in enumerate(factors)}
+        return [pack(wanted["cell"], place=wanted["place"], **columns)]
 
     def pair_weights(
-        self, sweeps: list[_Sweep], cell: int, lone: Columns, pairs: Columns, arrived: Columns, *pulls: Columns
+        self,
+        sweeps: list[_Sweep],
+        cell: int,
+        own_keys: Columns,
+        lone: Columns,
+        pairs: Columns,
+        arrived: Columns,
+        *pulls: Columns,
     ) -> list[pa.Table]:
         """By how much a pair's averaged predictive probability exceeds what backing off would give it."""
-        keys, *factors = _in_key_order(arrived).values()
+        keys = _in_order(own_keys, "place")["own_key"]
+        _, *factors = _in_order(arrived, "place").values()
         # The same seeds and pulls give the seatings that the stripes were told of.
-        tables = np.mean([self.seat(sweep, cell, pairs, own)[2] for sweep, own in zip(sweeps, pulls)], axis=0)
-        contexts = np.concatenate([lone["lone_pair"] >> 32, np.searchsorted(keys, pairs["context"])])
-        dishes = np.concatenate([lone["lone_pair"] & 0xFFFFFFFF, np.searchsorted(keys, pairs["dish"])])
+        tables = np.mean([self.seat(sweep, cell, pairs, own) for sweep, own in zip(sweeps, pulls)], axis=0)
+        contexts = np.concatenate([lone["lone_pair"] >> 32, pairs["context"]])
+        dishes = np.concatenate([lone["lone_pair"] & 0xFFFFFFFF, pairs["dish"]])
         counts, tables = (np.concatenate([np.ones_like(lone["lone_pair"]), own]) for own in (pairs["count"], tables))
 
         from_root = sum(row[contexts].astype(np.float64) * row[dishes] for row in factors) / len(factors)
@@ -255,14 +285,15 @@ def _as_rows(packets: DataFrame, purpose: str) -> DataFrame:
 
 
 def _run_sweeps(
-    grid: _Grid, repeated: DataFrame, vocabulary: DataFrame, n_words: int, scratch: Scratch
+    grid: _Grid, repeated: DataFrame, numbered: DataFrame, n_words: int, scratch: Scratch
 ) -> tuple[list[_Sweep], list[DataFrame]]:
     """The totals and stored output of the last discarded sweep and of each kept one."""
     sweeps, outputs = [_Sweep(0, 0, n_words, 1 / (n_words + 1))], []
+    routes, vocabulary = only(numbered, "stripe", "place", "entry"), only(numbered, "lone", "entry")
     for number in range(grid.sampling.burn_in + grid.sampling.n_samples):
-        pulls = [only(output, "key", "pull") for output in outputs[-1:]]
-        reports = deliver(partial(grid.report, sweeps[-1]), _REPORTS, repeated, *pulls)
-        swept = deliver(partial(grid.seat_root, sweeps[-1]), _SWEPT, vocabulary.drop("count"), reports)
+        pulls = [only(output, "place", "pull") for output in outputs[-1:]]
+        reports = deliver(partial(grid.report, sweeps[-1]), _REPORTS, repeated, routes, *pulls)
+        swept = deliver(partial(grid.seat_root, sweeps[-1]), _SWEPT, vocabulary, reports)
         outputs.append(scratch.store(swept, "sweep"))
         totals = outputs[-1].selectExpr("sum(n_tables[0])", "sum(n_root_tables[0])").first()
         sweeps.append(_Sweep(number + 1, totals[0] or 0, totals[1] or 0, sweeps[0].uniform))
@@ -291,23 +322,27 @@ def fit_bigram_model(docs: DataFrame, sampling: Sampling = Sampling(), cell_byte
         in_blocks = texts.mapInArrow(grid.count_in_blocks, from_arrow_schema(_PAIRS))
         counted = scratch.store(deliver(grid.count_in_cell, _COUNTED, in_blocks), "word-pairs")
         repeated = only(counted, "context", "dish", "count")
-        vocabulary = deliver(grid.count_in_stripe, _VOCABULARY, only(counted, "key", "key_count", "key_lone"))
-        vocabulary = scratch.store(vocabulary, "vocabulary")
+        keys = only(counted, "key", "cell", "place", "key_count", "key_lone")
+        numbered = scratch.store(deliver(grid.count_in_stripe, _NUMBERED, keys), "vocabulary")
+        vocabulary = only(numbered, "count", "key")
         both_roles = vocabulary.selectExpr("explode(count) AS n").selectExpr("coalesce(sum(n), 0)", "count(*)").first()
         n_tokens, n_words = (total // 2 for total in both_roles)
 
-        sweeps, outputs = _run_sweeps(grid, repeated, vocabulary, n_words, scratch)
+        sweeps, outputs = _run_sweeps(grid, repeated, numbered, n_words, scratch)
         starts, outcomes = sweeps[:-1], sweeps[1:]
-        pulls = [only(output, "key", "pull") for output in outputs[:-1]]
-        masses = [only(output, "mass_key", "mass") for output in outputs[1:]]
+        pulls = [only(output, "place", "pull") for output in outputs[:-1]]
+        masses = [only(output, "entry", "mass") for output in outputs[1:]]
 
         entries = partial(packet_schema, key="int64", count="int64")
         words = deliver(partial(grid.word_weights, outcomes), entries(weight="double"), vocabulary, *masses)
         words = _as_rows(words, "model-words")
-        scratch.release(vocabulary)
 
-        factor_schema = packet_schema("key", *(f"factor_{number}" for number in range(len(masses))))
-        factors = deliver(partial(grid.send_factors, outcomes), factor_schema, only(counted, "key", "cell"), *masses)
-        cells = only(counted, "lone_pair"), repeated, scratch.store(factors, "factors"), *pulls
+        factor_schema = packet_schema("place", *(f"factor_{number}" for number in range(len(masses))))
+        wanted = only(numbered, "cell", "place", "entry")
+        factors = deliver(partial(grid.send_factors, outcomes), factor_schema, wanted, *masses)
+        factors = scratch.store(factors, "factors")
+        scratch.release(numbered)
+
+        cells = only(counted, "own_key", "place"), only(counted, "lone_pair"), repeated, factors, *pulls
         pairs = _as_rows(deliver(partial(grid.pair_weights, starts), entries(weight="float"), *cells), "model-pairs")
     return BigramModel(words, pairs, _unknown_weight(outcomes, sampling), n_tokens, n_words)
