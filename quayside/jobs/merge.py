model_table_upsert: read each delivery in one pass

Symptom: Merging 1,000,000 bills read 5,443,093 rows, with six scans of the bills for three deliveries.
Evidence: Each merge scanned its bills once just to list their months, 1,374,995 rows in all, and the first delivery was cached and read back twice although there was no stored table to compare it with.
Fix: Write a first delivery straight into the table and take its months from the written folders; cache a later one after its single scan and take its months from there.
Effect: at 1 GB of input CPU 807 -> 819 s, shuffle 3.46 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.96 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2700 -> 2618 s, shuffle 20.79 -> 20.83 GB, spill 0.00 -> 0.00 GB, read 18.06 -> 11.50 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 742 -> 856 s, shuffle 3.46 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.96 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -11,7 +11,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.preparation import container_rows, modelled_bills, with_fingerprint
+from quayside.operators.preparation import container_rows, modelled_bills, on_container_ship, with_fingerprint
 from quayside.schema import CONTAINER_KEY, MODEL_COLUMNS, ddl
 from quayside.session import cached
 from quayside.sources.ledger import read_manifest, write_manifest
@@ -21,6 +21,7 @@ from quayside.sources.versions import current_version, finished_versions, new_ve
 log = logging.getLogger(__name__)
 
 _MONTH = "report_month"
+_BILL_KEYS = ("fingerprint", "bill_id")
 _STORED_COLUMNS = {"fingerprint": "binary", **CONTAINER_KEY, **MODEL_COLUMNS}
 
 
@@ -47,6 +48,38 @@ def superseded_months(spark: SparkSession, store: str) -> list[str]:
     return sorted(set(written) - live)
 
 
+def _changes(delivered: DataFrame, store: str) -> DataFrame:
+    """The delivered bills that the store lacks, or holds under a greater ``bill_id``."""
+    known = (
+        _stored_rows(delivered.sparkSession, store, _months(delivered))
+        .where(F.col("container_pos") == 0)
+        .select(F.col("fingerprint").alias("known_fingerprint"), F.col("bill_id").alias("known_id"))
+    )
+    adds_nothing = F.expr("fingerprint = known_fingerprint AND bill_id >= known_id")
+    return delivered.join(known, adds_nothing, "left_anti")
+
+
+def _replace_months(rows: DataFrame, store: str) -> list[int]:
+    """Publish the rows as the whole content of their months, and return those months."""
+    spark = rows.sparkSession
+    manifest = read_manifest(spark, current_version(spark, store))
+    with new_version(spark, store) as version:
+        # Rebalancing gathers each month into few files, yet splits a month too large for one task.
+        write_table(rows.hint("rebalance", _MONTH), version, partition_by=[_MONTH])
+        months, name = sorted(numbered_folders(spark, version, _MONTH)), version.removeprefix(f"{store}/")
+        write_manifest(spark, version, manifest | {str(month): f"{name}/{_MONTH}={month}" for month in months})
+    return months
+
+
+def _merge(delivered: DataFrame, store: str) -> list[int]:
+    with cached(delivered), cached(_changes(delivered, store)) as changes:
+        months = _months(changes)
+        if not months:
+            return []
+        unchanged = _stored_rows(delivered.sparkSession, store, months).join(changes, "fingerprint", "left_anti")
+        return _replace_months(unchanged.unionByName(container_rows(changes, keep=_BILL_KEYS)), store)
+
+
 def merge_delivery(bills: DataFrame, store: str) -> list[int]:
     """Merge bills into the stored model table, and return the months that changed.
 
@@ -54,23 +87,15 @@ def merge_delivery(bills: DataFrame, store: str) -> list[int]:
     months take effect together or not at all, so deliveries may come in any order and any number
     of times, and a merge that was stopped can simply run again.
     """
-    spark = bills.sparkSession
-    known = (
-        _stored_rows(spark, store, _months(bills))
-        .where(F.col("container_pos") == 0)
-        .select(F.col("fingerprint").alias("known_fingerprint"), F.col("bill_id").alias("known_id"))
-    )
-    adds_nothing = F.expr("fingerprint = known_fingerprint AND bill_id >= known_id")
-    with cached(with_fingerprint(modelled_bills(bills)).join(known, adds_nothing, "left_anti")) as changes:
-        months = _months(changes)
-        if months:
-            unchanged = _stored_rows(spark, store, months).join(changes, "fingerprint", "left_anti")
-            merged = unchanged.unionByName(container_rows(changes, keep=["fingerprint", "bill_id"]))
-            manifest = read_manifest(spark, current_version(spark, store))
-            with new_version(spark, store) as version:
-                # Rebalancing gathers each month into few files, yet splits a month too large for one task.
-                write_table(merged.hint("rebalance", _MONTH), version, partition_by=[_MONTH])
-                name = version.removeprefix(f"{store}/")
-                write_manifest(spark, version, manifest | {str(month): f"{name}/{_MONTH}={month}" for month in months})
+    # The table is stored by month, so it has no place for a bill without one.
+    dated = bills.where(F.col(_MONTH).isNotNull())
+    delivered = with_fingerprint(modelled_bills(dated))
+    if current_version(bills.sparkSession, store):
+        months = _merge(delivered, store)
+    elif dated.where(on_container_ship()).select(_MONTH).first() is None:
+        months = []
+    else:
+        # Every bill of the first delivery is new, so there is nothing to compare or to cache.
+        months = _replace_months(container_rows(delivered, keep=_BILL_KEYS), store)
     log.info("delivery changed %d months of %s", len(months), store)
     return months

@@ -18,7 +18,7 @@ from quayside.sources import feature_specs, files
 from quayside.sources.bills import read_bill_archive
 from quayside.sources.csv_tables import read_csv
 from quayside.sources.model_tables import read_model_table
-from quayside.sources.tables import read_table
+from quayside.sources.tables import read_table, write_table
 from tests.support import NAN, arrow_table, assert_same_rows, current, frame, load, read_json, records, run_sql
 
 
@@ -150,6 +150,50 @@ def test_deliveries_merge_to_the_full_table_in_any_order(spark, awkward_dir, tmp
     assert_same_rows(merge.read_merged_table(spark, store), run_sql(preparation_sql.MODEL_TABLE, awkward_dir))
 
 
+def test_a_delivery_is_read_in_one_pass(spark, tmp_path):
+    n_read, store = spark.sparkContext.accumulator(0), str(tmp_path / "store")
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    def rows_read(bills, changed: list[int]) -> int:
+        n_read.value = 0
+        assert merge.merge_delivery(bills.mapInArrow(counting, bills.schema), store) == changed
+        return n_read.value
+
+    def delivery(name: str):
+        rows = [{"vessel_name": f"{name} {number}", "report_month": 202101 + number % 2} for number in range(40)]
+        return write_table(frame(spark, "bills", rows).repartition(4), str(tmp_path / name))
+
+    first, second = delivery("first"), delivery("second")
+    with overridden(spark, {"spark.sql.files.minPartitionNum": "4"}):
+        # Only the start of a first delivery is read again, to see that it is not empty.
+        assert 40 <= rows_read(first, [202101, 202102]) < 60
+    assert rows_read(second, [202101, 202102]) == 40
+    assert rows_read(second, []) == 40
+
+
+def test_deliveries_of_no_rows_and_of_odd_rows(spark, tmp_path):
+    store = str(tmp_path)
+    nothing_to_store = ([], [{"vessel_type": "tanker"}, {"vessel_type": None}], [{"report_month": None}])
+
+    def merged(rows: list[dict]) -> list[int]:
+        return merge.merge_delivery(frame(spark, "bills", rows), store)
+
+    def stored() -> list[tuple]:
+        return sorted(map(tuple, merge.read_merged_table(spark, store).select("vessel_name", "bill_id").collect()))
+
+    assert not any(map(merged, nothing_to_store)) and not any(tmp_path.iterdir())
+    odd = [{"bill_id": 7}, {"bill_id": 7}, {"bill_id": 7, "vessel_name": "A"}, {"report_month": None}]
+    assert merged([*odd, {"bill_id": None, "vessel_name": "B"}]) == [202101]
+    assert not any(map(merged, (*nothing_to_store, odd))) and current(tmp_path).name == "version=1"
+    assert stored() == [(UNKNOWN, 7), ("A", 7), ("B", None)]
+    assert merged([{"bill_id": 9, "vessel_name": "B"}, {"bill_id": 3, "arrival_date_delay": NAN}]) == [202101]
+    assert stored() == [(UNKNOWN, 3), ("A", 7), ("B", 9)]
+
+
 def test_a_stopped_merge_is_invisible_and_touches_only_changed_months(spark, tmp_path, monkeypatch):
     store = str(tmp_path)
     first = [{"bill_id": 5, "report_month": 202101}, {"bill_id": 6, "report_month": 202102}]
